@@ -1,0 +1,422 @@
+"""Plain-SQL definitions of the jobs whose results can be stated exactly.
+
+Each constant is a complete DuckDB query over the raw tables registered as
+views under their own names (``mention_feed``, ``gkg_feed``, ``event_feed``,
+``load_log``, ``serving_theme_day``).  They restate each job's rules from
+scratch, without sharing code with the Spark implementation, and serve as
+an independent check of it.
+"""
+
+from __future__ import annotations
+
+# Shared building blocks: cleaning rules written once in SQL.
+_CLEAN = r"""
+mf AS (
+  SELECT source_file, line, string_split(line, chr(9)) AS f FROM mention_feed WHERE line <> ''
+),
+gf AS (
+  SELECT source_file, line, string_split(line, chr(9)) AS f FROM gkg_feed WHERE line <> ''
+),
+ef AS (
+  SELECT source_file, line, string_split(line, chr(9)) AS f FROM event_feed WHERE line <> ''
+),
+clean_mentions AS (
+  SELECT
+    CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
+    nullif(f[6], '') AS MentionIdentifier,
+    CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END AS MentionTimeDate,
+    nullif(f[5], '') AS MentionSourceName,
+    CASE WHEN regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$')
+         THEN try_cast(trim(f[14]) AS DOUBLE) END AS MentionDocTone,
+    CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS mention_ts
+  FROM mf
+),
+clean_gkg AS (
+  SELECT
+    nullif(f[5], '') AS DocumentIdentifier,
+    CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS DATE,
+    nullif(f[4], '') AS SourceCommonName,
+    regexp_replace(regexp_replace(regexp_replace(regexp_replace(nullif(f[8], ''),
+        'TAX_', '', 'g'), 'WB_', '', 'g'), '[0-9]+', ' ', 'g'), '_', ' ', 'g') AS Themes
+  FROM gf
+),
+clean_events_raw AS (
+  SELECT
+    line,
+    CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
+    CASE WHEN regexp_matches(f[2], '^[0-9]{8}$') THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END AS SQLDATE,
+    nullif(f[7], '') AS Actor1Name,
+    nullif(f[17], '') AS Actor2Name,
+    nullif(f[29], '') AS EventRootCode,
+    CASE WHEN regexp_matches(f[31], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') THEN try_cast(trim(f[31]) AS DOUBLE) END AS GoldsteinScale,
+    CASE WHEN regexp_matches(f[32], '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[32]) AS INTEGER) END AS NumMentions,
+    CASE WHEN regexp_matches(f[35], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') THEN try_cast(trim(f[35]) AS DOUBLE) END AS AvgTone,
+    nullif(f[53], '') AS ActionGeo_FullName,
+    CASE WHEN regexp_matches(f[57], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') THEN try_cast(trim(f[57]) AS DOUBLE) END AS ActionGeo_Lat,
+    CASE WHEN regexp_matches(f[58], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') THEN try_cast(trim(f[58]) AS DOUBLE) END AS ActionGeo_Long,
+    CASE WHEN regexp_matches(f[60], '^[0-9]{14}$') THEN try_strptime(f[60], '%Y%m%d%H%M%S') END AS DATEADDED
+  FROM ef
+),
+clean_events AS (
+  SELECT GLOBALEVENTID, SQLDATE, Actor1Name, Actor2Name, EventRootCode, GoldsteinScale, NumMentions,
+         AvgTone, ActionGeo_FullName, ActionGeo_Lat, ActionGeo_Long
+  FROM clean_events_raw
+),
+latest_events AS (
+  SELECT GLOBALEVENTID, SQLDATE, Actor1Name, Actor2Name, EventRootCode, GoldsteinScale, NumMentions,
+         AvgTone, ActionGeo_FullName, ActionGeo_Lat, ActionGeo_Long, DATEADDED
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY GLOBALEVENTID
+                                 ORDER BY DATEADDED DESC NULLS LAST, line DESC) AS rn
+    FROM clean_events_raw WHERE GLOBALEVENTID IS NOT NULL
+  ) WHERE rn = 1
+),
+document_themes AS (
+  SELECT DocumentIdentifier, DATE, trim(t, ' ') AS Themes
+  FROM (SELECT DocumentIdentifier, DATE, unnest(string_split(Themes, ';')) AS t FROM clean_gkg WHERE Themes IS NOT NULL)
+  WHERE trim(t, ' ') <> ''
+),
+theme_counts AS (
+  SELECT Themes, count(*) AS count FROM document_themes GROUP BY Themes
+),
+top_themes AS (
+  SELECT Themes, count FROM theme_counts ORDER BY count DESC, Themes ASC LIMIT 200
+),
+source_counts AS (
+  SELECT MentionSourceName, count(*) AS count FROM clean_mentions GROUP BY MentionSourceName
+),
+top_sources AS (
+  SELECT MentionSourceName, count FROM source_counts WHERE MentionSourceName IS NOT NULL
+  ORDER BY count DESC, MentionSourceName ASC LIMIT 100
+),
+fact AS (
+  SELECT m.MentionTimeDate, m.MentionSourceName, m.MentionDocTone, trim(t, ' ') AS Themes
+  FROM (SELECT m.*, unnest(string_split(g.Themes, ';')) AS t
+        FROM clean_mentions m JOIN clean_gkg g ON m.MentionIdentifier = g.DocumentIdentifier
+        WHERE m.MentionSourceName IN (SELECT MentionSourceName FROM top_sources)) m
+  WHERE trim(t, ' ') <> '' AND trim(t, ' ') IN (SELECT Themes FROM top_themes)
+),
+theme_daily AS (
+  SELECT Themes, MentionTimeDate, count(*) AS count, avg(MentionDocTone) AS AvgTone
+  FROM fact GROUP BY Themes, MentionTimeDate
+),
+event_avg_tone AS (
+  SELECT GLOBALEVENTID, avg(MentionDocTone) AS EventAvgTone FROM clean_mentions GROUP BY GLOBALEVENTID
+)
+"""
+
+
+def _q(body: str) -> str:
+    return "WITH " + _CLEAN.strip() + "\n" + body.strip() + "\n"
+
+
+CLEAN_MENTIONS_SQL = _q("""
+SELECT GLOBALEVENTID, MentionIdentifier, MentionTimeDate, MentionSourceName, MentionDocTone FROM clean_mentions
+""")
+
+CLEAN_GKG_SQL = _q("SELECT * FROM clean_gkg")
+
+CLEAN_EVENTS_SQL = _q("SELECT * FROM clean_events")
+
+LATEST_EVENTS_SQL = _q("SELECT * FROM latest_events")
+
+DISTINCT_DOCUMENTS_SQL = _q("""
+SELECT DocumentIdentifier, DATE, SourceCommonName, Themes FROM (
+  SELECT g.*, row_number() OVER (PARTITION BY DocumentIdentifier ORDER BY stamp DESC NULLS LAST, line DESC) AS rn
+  FROM (SELECT gf.line,
+               nullif(f[5], '') AS DocumentIdentifier,
+               CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS stamp,
+               CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS DATE,
+               nullif(f[4], '') AS SourceCommonName,
+               regexp_replace(regexp_replace(regexp_replace(regexp_replace(nullif(f[8], ''),
+                   'TAX_', '', 'g'), 'WB_', '', 'g'), '[0-9]+', ' ', 'g'), '_', ' ', 'g') AS Themes
+        FROM gf) g
+  WHERE DocumentIdentifier IS NOT NULL
+) WHERE rn = 1
+""")
+
+DEDUP_MENTIONS_SQL = _q("""
+SELECT DISTINCT GLOBALEVENTID, MentionIdentifier, MentionTimeDate, MentionSourceName, MentionDocTone FROM clean_mentions
+""")
+
+DOCUMENT_THEMES_SQL = _q("SELECT DocumentIdentifier, Themes FROM document_themes")
+
+THEME_COUNTS_SQL = _q("SELECT * FROM theme_counts")
+
+TOP_THEMES_SQL = _q("SELECT * FROM top_themes")
+
+SOURCE_COUNTS_SQL = _q("SELECT * FROM source_counts")
+
+TOP_SOURCES_SQL = _q("SELECT * FROM top_sources")
+
+MENTION_THEME_FACT_SQL = _q("SELECT MentionTimeDate, MentionSourceName, MentionDocTone, Themes FROM fact")
+
+THEME_DAILY_TONE_SQL = _q("SELECT * FROM theme_daily")
+
+THEME_SOURCE_DAILY_TONE_SQL = _q("""
+SELECT Themes, MentionTimeDate, MentionSourceName, count(*) AS count, avg(MentionDocTone) AS AvgTone
+FROM fact GROUP BY Themes, MentionTimeDate, MentionSourceName
+""")
+
+EVENT_AVG_TONE_SQL = _q("SELECT * FROM event_avg_tone")
+
+TOP_EVENTS_SQL = _q("""
+SELECT e.*, t.EventAvgTone
+FROM clean_events e JOIN event_avg_tone t ON e.GLOBALEVENTID = t.GLOBALEVENTID
+ORDER BY e.NumMentions DESC NULLS LAST, e.GLOBALEVENTID ASC LIMIT 1000
+""")
+
+THEME_FIRST_SEEN_SQL = _q("""
+SELECT Themes, min(DATE) AS first_day, max(DATE) AS last_day, count(DISTINCT DocumentIdentifier) AS documents
+FROM document_themes GROUP BY Themes
+""")
+
+THEME_MONTHLY_TOP_SQL = _q("""
+SELECT month, rank, Themes, count FROM (
+  SELECT month, Themes, count,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY count DESC, Themes ASC) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('month', DATE) AS DATE) AS month, Themes, count(*) AS count
+        FROM document_themes WHERE DATE IS NOT NULL GROUP BY 1, 2)
+) WHERE rank <= 20
+""")
+
+THEME_COOCCURRENCE_SQL = _q("""
+, sets AS (
+  SELECT DISTINCT rid, Themes FROM (
+    SELECT rid, trim(t, ' ') AS Themes FROM (
+      SELECT row_number() OVER () AS rid, unnest(string_split(Themes, ';')) AS t FROM clean_gkg WHERE Themes IS NOT NULL))
+  WHERE Themes <> '' AND Themes IN (SELECT Themes FROM top_themes)
+)
+SELECT a.Themes AS theme_a, b.Themes AS theme_b, count(*) AS documents
+FROM sets a JOIN sets b ON a.rid = b.rid AND a.Themes < b.Themes
+GROUP BY 1, 2
+""")
+
+SOURCE_DAILY_VOLUME_SQL = _q("""
+SELECT MentionSourceName, MentionTimeDate, count(*) AS mentions, count(DISTINCT GLOBALEVENTID) AS events,
+       avg(MentionDocTone) AS AvgTone
+FROM clean_mentions WHERE MentionSourceName IS NOT NULL AND MentionTimeDate IS NOT NULL
+GROUP BY 1, 2
+""")
+
+THEME_DAILY_RANK_SQL = _q("""
+SELECT MentionTimeDate, rank, Themes, count FROM (
+  SELECT MentionTimeDate, Themes, count,
+         CAST(row_number() OVER (PARTITION BY MentionTimeDate ORDER BY count DESC, Themes ASC) AS INTEGER) AS rank
+  FROM theme_daily WHERE MentionTimeDate IS NOT NULL
+) WHERE rank <= 10
+""")
+
+THEME_TONE_ROLLING_7D_SQL = _q("""
+, days AS (SELECT DISTINCT Themes, MentionTimeDate FROM fact WHERE MentionTimeDate IS NOT NULL)
+SELECT d.Themes, d.MentionTimeDate, count(*) AS mentions7, avg(f.MentionDocTone) AS AvgTone7
+FROM days d JOIN fact f ON f.Themes = d.Themes
+ AND f.MentionTimeDate BETWEEN d.MentionTimeDate - INTERVAL 6 DAY AND d.MentionTimeDate
+GROUP BY 1, 2
+""")
+
+THEME_TONE_DAY_CHANGE_SQL = _q("""
+SELECT Themes, MentionTimeDate, AvgTone,
+       lag(MentionTimeDate) OVER w AS prev_day,
+       lag(AvgTone) OVER w AS prev_AvgTone,
+       AvgTone - lag(AvgTone) OVER w AS change
+FROM theme_daily WHERE MentionTimeDate IS NOT NULL
+WINDOW w AS (PARTITION BY Themes ORDER BY MentionTimeDate)
+""")
+
+TONE_ANOMALY_DAYS_SQL = _q("""
+, d AS (SELECT * FROM theme_daily WHERE MentionTimeDate IS NOT NULL AND AvgTone IS NOT NULL),
+b AS (
+  SELECT x.Themes, x.MentionTimeDate, x.AvgTone, count(y.AvgTone) AS n,
+         avg(y.AvgTone) AS baseline_mean, stddev_samp(y.AvgTone) AS baseline_sd
+  FROM d x JOIN d y ON x.Themes = y.Themes
+   AND y.MentionTimeDate BETWEEN x.MentionTimeDate - INTERVAL 28 DAY AND x.MentionTimeDate - INTERVAL 1 DAY
+  GROUP BY 1, 2, 3
+)
+SELECT Themes, MentionTimeDate, AvgTone, baseline_mean, baseline_sd,
+       (AvgTone - baseline_mean) / baseline_sd AS z
+FROM b WHERE n >= 7 AND baseline_sd > 0 AND abs((AvgTone - baseline_mean) / baseline_sd) >= 3
+""")
+
+SOURCE_THEME_SHARE_SQL = _q("""
+SELECT MentionSourceName, Themes, count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY MentionSourceName) AS share
+FROM fact GROUP BY 1, 2
+""")
+
+THEME_WEEKDAY_PIVOT_SQL = _q("""
+SELECT Themes,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 1) AS mon,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 2) AS tue,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 3) AS wed,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 4) AS thu,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 5) AS fri,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 6) AS sat,
+  count(*) FILTER (WHERE isodow(MentionTimeDate) = 7) AS sun
+FROM fact WHERE MentionTimeDate IS NOT NULL GROUP BY Themes
+""")
+
+TONE_ROLLUP_SQL = _q("""
+SELECT Themes, MentionSourceName, 0 AS level, count(*) AS count, avg(MentionDocTone) AS AvgTone FROM fact GROUP BY 1, 2
+UNION ALL
+SELECT Themes, NULL, 1, count(*), avg(MentionDocTone) FROM fact GROUP BY 1
+UNION ALL
+SELECT NULL, NULL, 2, count(*), avg(MentionDocTone) FROM fact
+""")
+
+SOURCE_TONE_BIAS_SQL = _q("""
+, p AS (SELECT MentionSourceName, Themes, count(*) AS count, avg(MentionDocTone) AS AvgTone FROM fact GROUP BY 1, 2),
+t AS (SELECT Themes, avg(MentionDocTone) AS theme_AvgTone FROM fact GROUP BY 1)
+SELECT p.MentionSourceName, p.Themes, p.count, p.AvgTone, t.theme_AvgTone, p.AvgTone - t.theme_AvgTone AS bias
+FROM p JOIN t USING (Themes) WHERE p.AvgTone IS NOT NULL
+""")
+
+THEME_MOMENTUM_SQL = _q("""
+, d AS (SELECT * FROM fact WHERE MentionTimeDate IS NOT NULL),
+mx AS (SELECT max(MentionTimeDate) AS D FROM d),
+c AS (
+  SELECT Themes,
+         count(*) FILTER (WHERE MentionTimeDate BETWEEN D - INTERVAL 6 DAY AND D) AS recent,
+         count(*) FILTER (WHERE MentionTimeDate BETWEEN D - INTERVAL 34 DAY AND D - INTERVAL 7 DAY) AS base
+  FROM d, mx GROUP BY Themes
+)
+SELECT Themes, recent, base, (recent / 7.0) / (base / 28.0) AS momentum
+FROM c WHERE base >= 1 ORDER BY momentum DESC, Themes ASC LIMIT 50
+""")
+
+THEME_TONE_TREND_SQL = _q("""
+SELECT Themes, CAST(date_trunc('week', MentionTimeDate) AS DATE) AS period, MentionSourceName,
+       count(*) AS count, avg(MentionDocTone) AS AvgTone
+FROM fact WHERE MentionTimeDate IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+TONE_DISTRIBUTION_SQL = _q("""
+SELECT Themes, CAST(floor(MentionDocTone) AS DOUBLE) AS bin_start, count(*) AS count
+FROM fact WHERE MentionDocTone IS NOT NULL GROUP BY 1, 2
+""")
+
+EVENT_FIRST_REPORT_SQL = _q("""
+SELECT GLOBALEVENTID, min(mention_ts) AS first_time,
+       min(MentionSourceName) FILTER (WHERE mention_ts = mts) AS first_source,
+       count(DISTINCT MentionSourceName) AS sources
+FROM (SELECT *, min(mention_ts) OVER (PARTITION BY GLOBALEVENTID) AS mts FROM clean_mentions
+      WHERE GLOBALEVENTID IS NOT NULL AND mention_ts IS NOT NULL AND MentionSourceName IS NOT NULL)
+GROUP BY GLOBALEVENTID
+""")
+
+MENTION_LAG_DAILY_SQL = _q("""
+SELECT CAST(m AS DATE) AS MentionTimeDate, count(*) AS mentions,
+       avg(epoch(m) - epoch(e)) / 3600.0 AS avg_lag_hours, max(epoch(m) - epoch(e)) / 3600.0 AS max_lag_hours
+FROM (SELECT CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS e,
+             CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS m
+      FROM mf)
+WHERE e IS NOT NULL AND m IS NOT NULL GROUP BY 1
+""")
+
+ACTOR_PAIR_TONE_SQL = _q("""
+SELECT Actor1Name, Actor2Name, count(*) AS events, avg(GoldsteinScale) AS avg_goldstein, avg(AvgTone) AS avg_tone
+FROM latest_events WHERE Actor1Name IS NOT NULL AND Actor2Name IS NOT NULL GROUP BY 1, 2
+""")
+
+EVENT_ROOT_DAILY_SQL = _q("""
+SELECT SQLDATE, EventRootCode, count(*) AS events, avg(GoldsteinScale) AS avg_goldstein,
+       CAST(sum(NumMentions) AS BIGINT) AS mentions
+FROM latest_events WHERE SQLDATE IS NOT NULL AND EventRootCode IS NOT NULL GROUP BY 1, 2
+""")
+
+GOLDSTEIN_TONE_CORRELATION_SQL = _q("""
+SELECT EventRootCode, count(*) AS events,
+       CASE WHEN count(*) >= 2 AND min(GoldsteinScale) < max(GoldsteinScale) AND min(AvgTone) < max(AvgTone)
+            THEN corr(GoldsteinScale, AvgTone) END AS correlation
+FROM latest_events
+WHERE EventRootCode IS NOT NULL AND GoldsteinScale IS NOT NULL AND AvgTone IS NOT NULL
+GROUP BY 1
+""")
+
+PLACE_TONE_SQL = _q("""
+SELECT CASE WHEN strpos(ActionGeo_FullName, ', ') > 0
+            THEN regexp_extract(ActionGeo_FullName, '.*, (.*)$', 1) ELSE ActionGeo_FullName END AS country,
+       count(*) AS events, avg(AvgTone) AS avg_tone
+FROM latest_events WHERE ActionGeo_FullName IS NOT NULL GROUP BY 1
+""")
+
+EVENT_SOURCE_REACH_SQL = _q("""
+SELECT GLOBALEVENTID, count(*) AS mentions, count(DISTINCT MentionSourceName) AS sources,
+       count(DISTINCT MentionIdentifier) AS documents, min(MentionTimeDate) AS first_day, max(MentionTimeDate) AS last_day
+FROM clean_mentions WHERE GLOBALEVENTID IS NOT NULL GROUP BY 1
+""")
+
+EVENT_TONE_CONSISTENCY_SQL = _q("""
+SELECT e.GLOBALEVENTID, e.AvgTone, t.EventAvgTone, t.EventAvgTone - e.AvgTone AS diff
+FROM latest_events e JOIN event_avg_tone t ON e.GLOBALEVENTID = t.GLOBALEVENTID
+WHERE e.AvgTone IS NOT NULL AND t.EventAvgTone IS NOT NULL
+""")
+
+EVENT_MENTION_COUNTS_SQL = _q("""
+SELECT e.GLOBALEVENTID, e.NumMentions, coalesce(d.n, 0) AS delivered, e.NumMentions - coalesce(d.n, 0) AS gap
+FROM latest_events e LEFT JOIN (SELECT GLOBALEVENTID, count(*) AS n FROM clean_mentions GROUP BY 1) d
+  ON e.GLOBALEVENTID = d.GLOBALEVENTID
+""")
+
+EVENT_MAP_CELLS_SQL = _q("""
+SELECT floor(e.ActionGeo_Lat / 10) * 10 AS lat_start, floor(e.ActionGeo_Long / 10) * 10 AS long_start,
+       count(*) AS events, CAST(sum(e.NumMentions) AS BIGINT) AS mentions, avg(t.EventAvgTone) AS AvgTone
+FROM clean_events e JOIN event_avg_tone t ON e.GLOBALEVENTID = t.GLOBALEVENTID
+WHERE e.ActionGeo_Lat IS NOT NULL AND e.ActionGeo_Long IS NOT NULL
+GROUP BY 1, 2
+""")
+
+ORPHAN_MENTIONS_SQL = _q("""
+SELECT * FROM (
+  SELECT GLOBALEVENTID, MentionIdentifier, MentionTimeDate, MentionSourceName, MentionDocTone,
+         NOT EXISTS (SELECT 1 FROM clean_gkg g WHERE g.DocumentIdentifier = m.MentionIdentifier) AS no_document,
+         NOT EXISTS (SELECT 1 FROM clean_events e WHERE e.GLOBALEVENTID = m.GLOBALEVENTID) AS no_event
+  FROM clean_mentions m
+) WHERE no_document OR no_event
+""")
+
+# Query name -> SQL, for every job above.
+REFERENCE_SQL = {
+    "clean_mentions": CLEAN_MENTIONS_SQL,
+    "clean_gkg": CLEAN_GKG_SQL,
+    "clean_events": CLEAN_EVENTS_SQL,
+    "latest_events": LATEST_EVENTS_SQL,
+    "distinct_documents": DISTINCT_DOCUMENTS_SQL,
+    "dedup_mentions": DEDUP_MENTIONS_SQL,
+    "document_themes": DOCUMENT_THEMES_SQL,
+    "theme_counts": THEME_COUNTS_SQL,
+    "top_themes": TOP_THEMES_SQL,
+    "source_counts": SOURCE_COUNTS_SQL,
+    "top_sources": TOP_SOURCES_SQL,
+    "mention_theme_fact": MENTION_THEME_FACT_SQL,
+    "theme_daily_tone": THEME_DAILY_TONE_SQL,
+    "theme_source_daily_tone": THEME_SOURCE_DAILY_TONE_SQL,
+    "event_avg_tone": EVENT_AVG_TONE_SQL,
+    "top_events": TOP_EVENTS_SQL,
+    "theme_first_seen": THEME_FIRST_SEEN_SQL,
+    "theme_monthly_top": THEME_MONTHLY_TOP_SQL,
+    "theme_cooccurrence": THEME_COOCCURRENCE_SQL,
+    "source_daily_volume": SOURCE_DAILY_VOLUME_SQL,
+    "theme_daily_rank": THEME_DAILY_RANK_SQL,
+    "theme_tone_rolling_7d": THEME_TONE_ROLLING_7D_SQL,
+    "theme_tone_day_change": THEME_TONE_DAY_CHANGE_SQL,
+    "tone_anomaly_days": TONE_ANOMALY_DAYS_SQL,
+    "source_theme_share": SOURCE_THEME_SHARE_SQL,
+    "theme_weekday_pivot": THEME_WEEKDAY_PIVOT_SQL,
+    "tone_rollup": TONE_ROLLUP_SQL,
+    "source_tone_bias": SOURCE_TONE_BIAS_SQL,
+    "theme_momentum": THEME_MOMENTUM_SQL,
+    "theme_tone_trend": THEME_TONE_TREND_SQL,
+    "tone_distribution": TONE_DISTRIBUTION_SQL,
+    "event_first_report": EVENT_FIRST_REPORT_SQL,
+    "mention_lag_daily": MENTION_LAG_DAILY_SQL,
+    "actor_pair_tone": ACTOR_PAIR_TONE_SQL,
+    "event_root_daily": EVENT_ROOT_DAILY_SQL,
+    "goldstein_tone_correlation": GOLDSTEIN_TONE_CORRELATION_SQL,
+    "place_tone": PLACE_TONE_SQL,
+    "event_source_reach": EVENT_SOURCE_REACH_SQL,
+    "event_tone_consistency": EVENT_TONE_CONSISTENCY_SQL,
+    "event_mention_counts": EVENT_MENTION_COUNTS_SQL,
+    "event_map_cells": EVENT_MAP_CELLS_SQL,
+    "orphan_mentions": ORPHAN_MENTIONS_SQL,
+}
