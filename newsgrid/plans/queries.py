@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsgrid.operators import clean, events, themes, tone, trends
+from newsgrid.operators import clean, events, quality, serving, themes, tone, trends
+from newsgrid.plans import pipeline, storage
 from newsgrid.plans.tables import NewsTables
+from newsgrid.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, root: str) -> NewsTables:
@@ -220,3 +222,109 @@ def event_map_cells(spark: SparkSession, root: str) -> DataFrame:
 def orphan_mentions(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return events.orphan_mentions(t.mentions, t.documents, t.events)
+
+
+# Data quality and operations -------------------------------------------------
+
+def _feeds(t: NewsTables) -> dict[str, DataFrame]:
+    return {"mentions": t.mention_feed, "gkg": t.gkg_feed, "events": t.event_feed}
+
+
+def feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_quality_report(_feeds(_t(spark, root)))
+
+
+def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine_lines(_feeds(_t(spark, root)))
+
+
+def load_log_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.load_log_reconcile(t.table("load_log"), _feeds(t))
+
+
+def daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_coverage(_feeds(_t(spark, root)))
+
+
+# Serving ---------------------------------------------------------------------
+
+def serving_conform(spark: SparkSession, root: str) -> DataFrame:
+    return serving.serving_conform(_t(spark, root).theme_daily)
+
+
+def serving_violations(spark: SparkSession, root: str) -> DataFrame:
+    return serving.serving_violations(_t(spark, root).theme_daily)
+
+
+def serving_table_audit(spark: SparkSession, root: str) -> DataFrame:
+    return serving.serving_table_audit(_t(spark, root).table("serving_theme_day"))
+
+
+# Jobs with stored stages (write under the session's shared checkpoint folder) ----
+
+def serving_upsert_theme_day(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out = storage.new_run_dir(spark, "serving_upsert_theme_day")
+    return pipeline.upsert_serving_theme_day(spark, t.theme_daily, t.table("serving_theme_day"),
+                                             f"{out}/serving_theme_day")
+
+
+def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out = storage.new_run_dir(spark, "end_to_end_run")
+    return pipeline.end_to_end_run(spark, t.mention_feed, t.gkg_feed, t.event_feed, out)
+
+
+def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out = storage.new_run_dir(spark, "resume_ingest")
+    return pipeline.resume_ingest(spark, _feeds(t), t.table("load_log"), out)
+
+
+# Streams (caught up over the whole feed with an available-now trigger) ----------
+
+def stream_clean_mentions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_clean_mentions(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_dedup_lines(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_late_mentions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_late_mentions(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_source_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_source_windows(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_source_sliding_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_source_sliding_hour(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_event_bursts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_event_bursts(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_top_sources(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return streams.stream_top_sources(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+
+
+def stream_theme_tone_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    out = storage.new_run_dir(spark, "stream")
+    stored = {"documents": t.documents, "top_themes": t.top_themes, "top_sources": t.top_sources}
+    for name, df in stored.items():
+        df.write.mode("overwrite").parquet(f"{out}/static/{name}")
+    s = {name: spark.read.parquet(f"{out}/static/{name}") for name in stored}
+    return streams.stream_theme_tone_windows(spark, t.path("mention_feed"), s["documents"],
+                                             s["top_themes"], s["top_sources"], out)
