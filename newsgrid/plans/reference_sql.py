@@ -375,6 +375,242 @@ SELECT * FROM (
 ) WHERE no_document OR no_event
 """)
 
+FEED_QUALITY_SQL = _q("""
+, m AS (
+  SELECT 'mentions' AS feed, c.col AS column, count(*) AS rows,
+         count(*) FILTER (WHERE nullif(c.v, '') IS NULL) AS missing,
+         count(*) FILTER (WHERE nullif(c.v, '') IS NOT NULL AND c.bad) AS malformed
+  FROM (SELECT unnest([
+          {'col': 'GLOBALEVENTID', 'v': f[1], 'bad': NOT coalesce(regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') AND try_cast(trim(f[1]) AS BIGINT) IS NOT NULL, false)},
+          {'col': 'MentionIdentifier', 'v': f[6], 'bad': false},
+          {'col': 'MentionTimeDate', 'v': f[3], 'bad': NOT coalesce(regexp_matches(f[3], '^[0-9]{14}$') AND try_strptime(f[3], '%Y%m%d%H%M%S') IS NOT NULL, false)},
+          {'col': 'MentionSourceName', 'v': f[5], 'bad': false},
+          {'col': 'MentionDocTone', 'v': f[14], 'bad': NOT coalesce(regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'), false)}
+        ]) AS c FROM mf)
+  GROUP BY c.col
+),
+g AS (
+  SELECT 'gkg' AS feed, c.col AS column, count(*) AS rows,
+         count(*) FILTER (WHERE nullif(c.v, '') IS NULL) AS missing,
+         count(*) FILTER (WHERE nullif(c.v, '') IS NOT NULL AND c.bad) AS malformed
+  FROM (SELECT unnest([
+          {'col': 'DocumentIdentifier', 'v': f[5], 'bad': false},
+          {'col': 'DATE', 'v': f[2], 'bad': NOT coalesce(regexp_matches(f[2], '^[0-9]{14}$') AND try_strptime(f[2], '%Y%m%d%H%M%S') IS NOT NULL, false)},
+          {'col': 'SourceCommonName', 'v': f[4], 'bad': false},
+          {'col': 'Themes', 'v': f[8], 'bad': false}
+        ]) AS c FROM gf)
+  GROUP BY c.col
+),
+e AS (
+  SELECT 'events' AS feed, c.col AS column, count(*) AS rows,
+         count(*) FILTER (WHERE nullif(c.v, '') IS NULL) AS missing,
+         count(*) FILTER (WHERE nullif(c.v, '') IS NOT NULL AND c.bad) AS malformed
+  FROM (SELECT unnest([
+          {'col': 'GLOBALEVENTID', 'v': f[1], 'bad': NOT coalesce(regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') AND try_cast(trim(f[1]) AS BIGINT) IS NOT NULL, false)},
+          {'col': 'SQLDATE', 'v': f[2], 'bad': NOT coalesce(regexp_matches(f[2], '^[0-9]{8}$') AND try_strptime(f[2], '%Y%m%d') IS NOT NULL, false)},
+          {'col': 'Actor1Name', 'v': f[7], 'bad': false},
+          {'col': 'Actor2Name', 'v': f[17], 'bad': false},
+          {'col': 'EventRootCode', 'v': f[29], 'bad': false},
+          {'col': 'GoldsteinScale', 'v': f[31], 'bad': NOT coalesce(regexp_matches(f[31], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'), false)},
+          {'col': 'NumMentions', 'v': f[32], 'bad': NOT coalesce(regexp_matches(f[32], '^ *[+-]?[0-9]+ *$') AND try_cast(trim(f[32]) AS INTEGER) IS NOT NULL, false)},
+          {'col': 'AvgTone', 'v': f[35], 'bad': NOT coalesce(regexp_matches(f[35], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'), false)},
+          {'col': 'ActionGeo_FullName', 'v': f[53], 'bad': false},
+          {'col': 'ActionGeo_Lat', 'v': f[57], 'bad': NOT coalesce(regexp_matches(f[57], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'), false)},
+          {'col': 'ActionGeo_Long', 'v': f[58], 'bad': NOT coalesce(regexp_matches(f[58], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'), false)}
+        ]) AS c FROM ef)
+  GROUP BY c.col
+)
+SELECT * FROM m UNION ALL SELECT * FROM g UNION ALL SELECT * FROM e
+""")
+
+QUARANTINE_LINES_SQL = _q("""
+, allf AS (
+  SELECT 'mentions' AS feed, source_file, line, 15 AS width, true AS numeric_key, 1 AS key_pos FROM mention_feed
+  UNION ALL SELECT 'gkg', source_file, line, 26, false, 5 FROM gkg_feed
+  UNION ALL SELECT 'events', source_file, line, 61, true, 1 FROM event_feed
+),
+r AS (
+  SELECT feed, source_file, line,
+    CASE WHEN line = '' THEN 'empty'
+         WHEN len(string_split(line, chr(9))) <> width THEN 'field_count'
+         WHEN nullif(string_split(line, chr(9))[key_pos], '') IS NULL THEN 'bad_key'
+         WHEN numeric_key AND NOT coalesce(regexp_matches(string_split(line, chr(9))[key_pos], '^ *[+-]?[0-9]+ *$')
+              AND try_cast(trim(string_split(line, chr(9))[key_pos]) AS BIGINT) IS NOT NULL, false) THEN 'bad_key'
+    END AS reason
+  FROM allf
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+""")
+
+_LINES_PER_FILE = """
+, per_file AS (
+  SELECT 'mentions' AS feed, source_file, count(*) FILTER (WHERE line <> '') AS lines FROM mention_feed GROUP BY 2
+  UNION ALL SELECT 'gkg', source_file, count(*) FILTER (WHERE line <> '') FROM gkg_feed GROUP BY 2
+  UNION ALL SELECT 'events', source_file, count(*) FILTER (WHERE line <> '') FROM event_feed GROUP BY 2
+)
+"""
+
+LOAD_LOG_RECONCILE_SQL = _q(_LINES_PER_FILE + """
+, last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, source_file ORDER BY finished_at DESC, attempt_id DESC) AS rn
+    FROM load_log WHERE finished_at IS NOT NULL) WHERE rn = 1
+)
+SELECT l.feed, l.source_file, l.line_count AS logged, coalesce(p.lines, 0) AS actual, l.attempt_id
+FROM last l LEFT JOIN per_file p ON p.feed = l.feed AND p.source_file = l.source_file
+WHERE l.line_count IS NULL OR l.line_count <> coalesce(p.lines, 0)
+""")
+
+DAILY_COVERAGE_SQL = _q("""
+, allf AS (
+  SELECT 'mentions' AS feed, source_file FROM mention_feed WHERE line <> ''
+  UNION ALL SELECT 'gkg', source_file FROM gkg_feed WHERE line <> ''
+  UNION ALL SELECT 'events', source_file FROM event_feed WHERE line <> ''
+)
+SELECT CAST(try_strptime(substr(source_file, 1, 8), '%Y%m%d') AS DATE) AS day,
+       count(*) FILTER (WHERE feed = 'mentions') AS mention_lines,
+       count(*) FILTER (WHERE feed = 'gkg') AS gkg_lines,
+       count(*) FILTER (WHERE feed = 'events') AS event_lines
+FROM allf WHERE try_strptime(substr(source_file, 1, 8), '%Y%m%d') IS NOT NULL GROUP BY 1
+""")
+
+RESUME_INGEST_SQL = _q(_LINES_PER_FILE + """
+SELECT p.feed, p.source_file, p.lines FROM per_file p
+WHERE NOT EXISTS (SELECT 1 FROM load_log l WHERE l.feed = p.feed AND l.source_file = p.source_file
+                  AND l.finished_at IS NOT NULL)
+""")
+
+SERVING_CONFORM_SQL = _q("""
+SELECT Themes, CAST(MentionTimeDate AS TIMESTAMP) AS MentionTimeDate, try_cast(count AS INTEGER) AS count,
+       try_cast(AvgTone AS DECIMAL(9, 6)) AS AvgTone
+FROM theme_daily
+""")
+
+SERVING_VIOLATIONS_SQL = _q("""
+, c AS (SELECT Themes, MentionTimeDate, try_cast(count AS INTEGER) AS cnt,
+               try_cast(AvgTone AS DECIMAL(9, 6)) AS tone, AvgTone FROM theme_daily)
+SELECT 'themes_null' AS rule, count(*) FILTER (WHERE Themes IS NULL) AS violations FROM c
+UNION ALL SELECT 'themes_too_long', count(*) FILTER (WHERE length(Themes) > 45) FROM c
+UNION ALL SELECT 'count_invalid', count(*) FILTER (WHERE cnt IS NULL) FROM c
+UNION ALL SELECT 'tone_invalid', count(*) FILTER (WHERE tone IS NULL AND AvgTone IS NOT NULL) FROM c
+UNION ALL SELECT 'duplicate_key', coalesce(sum(n) FILTER (WHERE n > 1), 0)
+          FROM (SELECT count(*) AS n FROM c GROUP BY Themes, MentionTimeDate)
+""")
+
+SERVING_TABLE_AUDIT_SQL = """
+SELECT 'themes_null' AS rule, count(*) FILTER (WHERE Themes IS NULL) AS violations FROM serving_theme_day
+UNION ALL SELECT 'themes_too_long', count(*) FILTER (WHERE length(Themes) > 45) FROM serving_theme_day
+UNION ALL SELECT 'count_invalid', count(*) FILTER (WHERE count IS NULL OR count < 0) FROM serving_theme_day
+UNION ALL SELECT 'exact_repeat', coalesce(sum(n - 1), 0)
+          FROM (SELECT count(*) AS n FROM serving_theme_day GROUP BY Themes, MentionTimeDate, count, AvgTone, loaded_at)
+UNION ALL SELECT 'duplicate_key', coalesce(sum(n) FILTER (WHERE n > 1), 0)
+          FROM (SELECT count(*) AS n FROM serving_theme_day GROUP BY Themes, MentionTimeDate)
+"""
+
+SERVING_UPSERT_THEME_DAY_SQL = _q("""
+, n AS (SELECT Themes, CAST(MentionTimeDate AS TIMESTAMP) AS MentionTimeDate, try_cast(count AS INTEGER) AS count,
+               try_cast(AvgTone AS DECIMAL(9, 6)) AS AvgTone FROM theme_daily),
+s AS (
+  SELECT Themes, MentionTimeDate, count, AvgTone FROM (
+    SELECT Themes, CAST(timezone('UTC', MentionTimeDate) AS TIMESTAMP) AS MentionTimeDate, count, AvgTone,
+           row_number() OVER (PARTITION BY Themes, timezone('UTC', MentionTimeDate)
+                              ORDER BY loaded_at DESC NULLS LAST, count DESC NULLS LAST, AvgTone DESC NULLS LAST) AS rn
+    FROM serving_theme_day) WHERE rn = 1
+)
+SELECT Themes, MentionTimeDate, count, AvgTone, 'new' AS origin FROM n
+UNION ALL
+SELECT Themes, MentionTimeDate, count, AvgTone, 'stored' FROM s
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.Themes IS NOT DISTINCT FROM s.Themes
+                  AND n.MentionTimeDate IS NOT DISTINCT FROM s.MentionTimeDate)
+""")
+
+END_TO_END_RUN_SQL = _q("""
+SELECT 'clean_mentions' AS name, count(*) AS rows FROM clean_mentions
+UNION ALL SELECT 'clean_gkg', count(*) FROM clean_gkg
+UNION ALL SELECT 'clean_events', count(*) FROM clean_events
+UNION ALL SELECT 'top_themes', count(*) FROM top_themes
+UNION ALL SELECT 'top_sources', count(*) FROM top_sources
+UNION ALL SELECT 'theme_daily_tone', count(*) FROM theme_daily
+UNION ALL SELECT 'theme_source_daily_tone', count(*) FROM (SELECT DISTINCT Themes, MentionTimeDate, MentionSourceName FROM fact)
+UNION ALL SELECT 'top_events', count(*) FROM (SELECT * FROM clean_events e JOIN event_avg_tone t
+          ON e.GLOBALEVENTID = t.GLOBALEVENTID LIMIT 1000)
+""")
+
+_TIMED = """
+, timed AS (SELECT * FROM clean_mentions WHERE mention_ts IS NOT NULL)
+"""
+
+STREAM_CLEAN_MENTIONS_SQL = CLEAN_MENTIONS_SQL
+
+STREAM_DEDUP_LINES_SQL = _q("""
+, u AS (SELECT DISTINCT line FROM mention_feed WHERE line <> ''),
+uf AS (SELECT string_split(line, chr(9)) AS f FROM u)
+SELECT
+  CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
+  nullif(f[6], '') AS MentionIdentifier,
+  CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END AS MentionTimeDate,
+  nullif(f[5], '') AS MentionSourceName,
+  CASE WHEN regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$')
+       THEN try_cast(trim(f[14]) AS DOUBLE) END AS MentionDocTone
+FROM uf
+""")
+
+STREAM_LATE_MENTIONS_SQL = _q("""
+, t AS (
+  SELECT mf.source_file,
+    CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
+    CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS mention_time,
+    CASE WHEN regexp_matches(substr(mf.source_file, 1, 14), '^[0-9]{14}$')
+         THEN try_strptime(substr(mf.source_file, 1, 14), '%Y%m%d%H%M%S') END AS arrival
+  FROM mf
+)
+SELECT source_file, GLOBALEVENTID, mention_time, CAST(epoch(arrival) - epoch(mention_time) AS BIGINT) AS lateness_seconds
+FROM t WHERE mention_time IS NOT NULL AND epoch(arrival) - epoch(mention_time) > 3600
+""")
+
+STREAM_SOURCE_WINDOWS_SQL = _q(_TIMED + """
+SELECT MentionSourceName, time_bucket(INTERVAL 15 MINUTE, mention_ts) AS window_start,
+       count(*) AS mentions, avg(MentionDocTone) AS AvgTone
+FROM timed WHERE MentionSourceName IS NOT NULL GROUP BY 1, 2
+""")
+
+STREAM_SOURCE_SLIDING_HOUR_SQL = _q(_TIMED + """
+SELECT MentionSourceName, time_bucket(INTERVAL 15 MINUTE, mention_ts) - INTERVAL (o * 15) MINUTE AS window_start,
+       count(*) AS mentions
+FROM timed, (SELECT unnest([0, 1, 2, 3]) AS o)
+WHERE MentionSourceName IS NOT NULL GROUP BY 1, 2
+""")
+
+STREAM_EVENT_BURSTS_SQL = _q(_TIMED + """
+, s AS (
+  SELECT GLOBALEVENTID, mention_ts,
+         CASE WHEN lag(mention_ts) OVER w IS NULL OR epoch(mention_ts) - epoch(lag(mention_ts) OVER w) >= 7200
+              THEN 1 ELSE 0 END AS new_session
+  FROM timed WHERE GLOBALEVENTID IS NOT NULL
+  WINDOW w AS (PARTITION BY GLOBALEVENTID ORDER BY mention_ts)
+),
+n AS (SELECT *, sum(new_session) OVER (PARTITION BY GLOBALEVENTID ORDER BY mention_ts, new_session DESC
+                                       ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT GLOBALEVENTID, min(mention_ts) AS session_start, max(mention_ts) + INTERVAL 2 HOUR AS session_end,
+       count(*) AS mentions
+FROM n GROUP BY GLOBALEVENTID, sid
+""")
+
+STREAM_THEME_TONE_WINDOWS_SQL = _q("""
+, tf AS (
+  SELECT m.mention_ts, m.MentionDocTone, trim(t, ' ') AS Themes
+  FROM (SELECT m.*, unnest(string_split(g.Themes, ';')) AS t
+        FROM clean_mentions m JOIN clean_gkg g ON m.MentionIdentifier = g.DocumentIdentifier
+        WHERE m.mention_ts IS NOT NULL AND m.MentionSourceName IN (SELECT MentionSourceName FROM top_sources)) m
+  WHERE trim(t, ' ') <> '' AND trim(t, ' ') IN (SELECT Themes FROM top_themes)
+)
+SELECT Themes, date_trunc('hour', mention_ts) AS window_start, count(*) AS count, avg(MentionDocTone) AS AvgTone
+FROM tf GROUP BY 1, 2
+""")
+
+STREAM_TOP_SOURCES_SQL = TOP_SOURCES_SQL
+
+
 # Query name -> SQL, for every job above.
 REFERENCE_SQL = {
     "clean_mentions": CLEAN_MENTIONS_SQL,
@@ -419,4 +655,22 @@ REFERENCE_SQL = {
     "event_mention_counts": EVENT_MENTION_COUNTS_SQL,
     "event_map_cells": EVENT_MAP_CELLS_SQL,
     "orphan_mentions": ORPHAN_MENTIONS_SQL,
+    "feed_quality": FEED_QUALITY_SQL,
+    "quarantine_lines": QUARANTINE_LINES_SQL,
+    "load_log_reconcile": LOAD_LOG_RECONCILE_SQL,
+    "daily_coverage": DAILY_COVERAGE_SQL,
+    "resume_ingest": RESUME_INGEST_SQL,
+    "serving_conform": SERVING_CONFORM_SQL,
+    "serving_violations": SERVING_VIOLATIONS_SQL,
+    "serving_table_audit": SERVING_TABLE_AUDIT_SQL,
+    "serving_upsert_theme_day": SERVING_UPSERT_THEME_DAY_SQL,
+    "end_to_end_run": END_TO_END_RUN_SQL,
+    "stream_clean_mentions": STREAM_CLEAN_MENTIONS_SQL,
+    "stream_dedup_lines": STREAM_DEDUP_LINES_SQL,
+    "stream_late_mentions": STREAM_LATE_MENTIONS_SQL,
+    "stream_source_windows": STREAM_SOURCE_WINDOWS_SQL,
+    "stream_source_sliding_hour": STREAM_SOURCE_SLIDING_HOUR_SQL,
+    "stream_event_bursts": STREAM_EVENT_BURSTS_SQL,
+    "stream_theme_tone_windows": STREAM_THEME_TONE_WINDOWS_SQL,
+    "stream_top_sources": STREAM_TOP_SOURCES_SQL,
 }
