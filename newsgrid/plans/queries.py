@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsgrid.operators import clean, events, quality, serving, themes, tone, trends
+from newsgrid.operators import clean, events, graph, models, quality, serving, themes, tone, trends
 from newsgrid.plans import pipeline, storage
 from newsgrid.plans.tables import NewsTables
 from newsgrid.streaming import jobs as streams
@@ -328,3 +328,40 @@ def stream_theme_tone_windows(spark: SparkSession, root: str) -> DataFrame:
     s = {name: spark.read.parquet(f"{out}/static/{name}") for name in stored}
     return streams.stream_theme_tone_windows(spark, t.path("mention_feed"), s["documents"],
                                              s["top_themes"], s["top_sources"], out)
+
+
+# Graphs ----------------------------------------------------------------------
+
+def story_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.story_clusters(_t(spark, root).mentions)
+
+
+def source_rank(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return graph.source_rank(events.event_first_report(t.timed_mentions), t.timed_mentions)
+
+
+def theme_communities(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return graph.theme_communities(t.documents, themes.theme_cooccurrence(t.documents, t.top_themes))
+
+
+# Models ----------------------------------------------------------------------
+
+def theme_tone_effects(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.theme_tone_effects(t.mentions, t.documents, t.top_themes, t.top_sources)
+
+
+def theme_tone_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.theme_tone_forecast(_t(spark, root).theme_daily)
+
+
+def mention_tone_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.mention_tone_model(t.mentions, t.documents)
+
+
+def event_popularity_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.event_popularity_model(t.timed_mentions, t.latest_events)
