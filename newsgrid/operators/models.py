@@ -178,16 +178,20 @@ def early_event_features(timed_mentions: DataFrame, hours: int = 6) -> DataFrame
 
 
 def popularity_labels(latest: DataFrame, k: int = 1000) -> DataFrame:
-    """1.0 for events whose feed mention count reaches the k-th largest, else 0.0."""
-    cut = (latest.where(F.col("NumMentions").isNotNull())
+    """1.0 for the ``k`` events ranked first by feed mention count (ties by id), else 0.0.
+
+    The top-k set is a ``TakeOrderedAndProject`` of at most k ids, so joining
+    it back is a join against a table bounded by k.
+    """
+    top = (latest.where(F.col("NumMentions").isNotNull())
                  .orderBy(F.col("NumMentions").desc(), "GLOBALEVENTID").limit(k)
-                 .agg(F.min("NumMentions")).scalar())
-    return latest.select("GLOBALEVENTID",
-                         F.when(F.col("NumMentions") >= cut, 1.0).otherwise(0.0).alias("label"))
+                 .select("GLOBALEVENTID", F.lit(1.0).alias("label")))
+    return (latest.select("GLOBALEVENTID").join(F.broadcast(top), "GLOBALEVENTID", "left")
+                  .select("GLOBALEVENTID", F.coalesce("label", F.lit(0.0)).alias("label")))
 
 
 def event_popularity_model(timed_mentions: DataFrame, latest: DataFrame, hours: int = 6,
-                           holdout_share: float = 0.2) -> DataFrame:
+                           holdout_share: float = 0.2, k: int = 1000) -> DataFrame:
     """Chance that an event reaches the top events, judged from its first hours of mentions.
 
     Events are split into training and held-out sets by a hash of their id, so
@@ -198,7 +202,7 @@ def event_popularity_model(timed_mentions: DataFrame, latest: DataFrame, hours:
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = early_event_features(timed_mentions, hours).join(popularity_labels(latest), "GLOBALEVENTID")
+    feats = early_event_features(timed_mentions, hours).join(popularity_labels(latest, k), "GLOBALEVENTID")
     feats = feats.withColumn("log_mentions", F.log1p("early_mentions")) \
                  .withColumn("log_sources", F.log1p("early_sources"))
     bucket = F.abs(F.xxhash64("GLOBALEVENTID")) % 1000
