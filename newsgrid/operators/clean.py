@@ -27,6 +27,12 @@ def _split(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return feed.where(F.col("line") != "").select(*extra, split_fields("line").alias("f"))
 
 
+def named_fields(feed: DataFrame, names: list[str]) -> DataFrame:
+    """Each non-empty line as text fields named by position; missing or empty pieces are NULL."""
+    f = F.col("f")
+    return _split(feed).select(*[field(f, i).alias(n) for i, n in enumerate(names)])
+
+
 def mention_columns(f: Column) -> list[Column]:
     return [
         parse_long(field(f, _M["GLOBALEVENTID"])).alias("GLOBALEVENTID"),

@@ -147,14 +147,16 @@ def mention_tone_pipeline(reg: float = 0.1, hash_features: int = 1 << 14):
         HashingTF(inputCol="themes", outputCol="theme_vec", numFeatures=hash_features),
         VectorAssembler(inputCols=["source_vec", "theme_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="MentionDocTone", regParam=reg,
-                         elasticNetParam=0.0, maxIter=50),
+                         elasticNetParam=0.0, maxIter=25, tol=1e-6),
     ])
 
 
 def mention_tone_model(mentions: DataFrame, documents: DataFrame) -> DataFrame:
     """Predicted tone for mentions whose tone is missing, from source and document themes."""
     rows = mention_tone_features(mentions, documents)
-    train = rows.where(F.col("MentionDocTone").isNotNull())
+    # The optimiser passes over the training rows once per iteration; a reliable
+    # checkpoint stores them once instead of re-running the feed join each pass.
+    train = rows.where(F.col("MentionDocTone").isNotNull()).checkpoint()
     todo = rows.where(F.col("MentionDocTone").isNull())
     model = mention_tone_pipeline().fit(train)
     return (model.transform(todo)
@@ -206,7 +208,7 @@ def event_popularity_model(timed_mentions: DataFrame, latest: DataFrame, hours:
     feats = feats.withColumn("log_mentions", F.log1p("early_mentions")) \
                  .withColumn("log_sources", F.log1p("early_sources"))
     bucket = F.abs(F.xxhash64("GLOBALEVENTID")) % 1000
-    feats = feats.withColumn("holdout", bucket < int(holdout_share * 1000))
+    feats = feats.withColumn("holdout", bucket < int(holdout_share * 1000)).checkpoint()
     cols = ["log_mentions", "log_sources", "early_documents", "early_tone"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

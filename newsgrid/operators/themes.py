@@ -27,6 +27,11 @@ def document_themes(documents: DataFrame, keep: list[str] | None = None) -> Data
     return documents.select(*carry, F.explode(theme_pieces("Themes")).alias("Themes"))
 
 
+def explode_theme_list(documents: DataFrame) -> DataFrame:
+    """Every ';'-separated piece of each theme list as it stands: blanks, spaces and repeats kept."""
+    return documents.select("DocumentIdentifier", F.explode(F.split("Themes", ";", -1)).alias("Themes"))
+
+
 def theme_counts(documents: DataFrame) -> DataFrame:
     """Occurrences of every theme over all documents, unweighted by mentions."""
     return document_themes(documents, keep=[]).groupBy("Themes").agg(F.count(F.lit(1)).alias("count"))
@@ -78,9 +83,27 @@ def theme_monthly_top(documents: DataFrame, k: int = 20) -> DataFrame:
     occ = (document_themes(documents.where(F.col("DATE").isNotNull()), keep=["DATE"])
            .select(F.trunc("DATE", "month").alias("month"), "Themes"))
     counts = occ.groupBy("month", "Themes").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("month").orderBy(F.col("count").desc(), F.col("Themes").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select("month", F.col("rank").cast("int"), "Themes", "count")
+    return top_k_per_group(counts, "month", [F.col("count").desc(), F.col("Themes").asc()], "Themes", k) \
+        .select("month", "rank", "Themes", "count")
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, spread_key: str, k: int,
+                    buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, numbered from 1 in ``rank``.
+
+    A group can hold any number of rows (every distinct theme of a month), so
+    ranking it in one window partition would put the whole group in one task.
+    Instead rows are first ranked within ``buckets`` hash slices of the group
+    (by ``spread_key``), each slice keeps its own first k, and only those
+    candidates, at most ``buckets * k`` per group, meet in the final ranking.
+    The result is exact: a row in the group's first k is in its slice's first k.
+    """
+    slice_ = F.pmod(F.xxhash64(spread_key), F.lit(buckets))
+    candidates = (df.withColumn("slice", slice_)
+                    .withColumn("r", F.row_number().over(Window.partitionBy(group, "slice").orderBy(*order)))
+                    .where(F.col("r") <= k).drop("slice", "r"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= k)
 
 
 def _pairs(sorted_set: str):

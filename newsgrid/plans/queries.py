@@ -8,10 +8,14 @@ a ranking and the preview that is the point of ``fact_preview``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsgrid.functions import parsing
 from newsgrid.operators import clean, events, graph, models, quality, serving, themes, tone, trends
 from newsgrid.plans import pipeline, storage
 from newsgrid.plans.tables import NewsTables
+from newsgrid.schemas import MENTION_COLUMNS, MENTION_FIELDS
+from newsgrid.sources import sinks
 from newsgrid.streaming import jobs as streams
 
 
@@ -365,3 +369,145 @@ def mention_tone_model(spark: SparkSession, root: str) -> DataFrame:
 def event_popularity_model(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return models.event_popularity_model(t.timed_mentions, t.latest_events)
+
+
+# Building blocks as jobs over whole tables -------------------------------------
+
+def split_named_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw mention line split into its 15 named text fields."""
+    return clean.named_fields(_t(spark, root).mention_feed, MENTION_FIELDS)
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The five kept mention fields, still as text."""
+    kept = ["GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate", "MentionSourceName", "MentionDocTone"]
+    return split_named_columns(spark, root).select(*kept)
+
+
+def explode_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Every ';'-separated piece of every document's theme list, blanks and repeats kept."""
+    return themes.explode_theme_list(_t(spark, root).documents)
+
+
+def filter_nonblank(spark: SparkSession, root: str) -> DataFrame:
+    """Theme pieces after stripping spaces, with blank pieces dropped."""
+    return themes.document_themes(_t(spark, root).documents)
+
+
+def join_mention_document(spark: SparkSession, root: str) -> DataFrame:
+    """Every mention paired with every document row of the URL it names."""
+    t = _t(spark, root)
+    return tone.mention_document_pairs(t.mentions, t.documents,
+                                       ["GLOBALEVENTID", "MentionTimeDate", "MentionSourceName", "MentionDocTone"])
+
+
+def join_event_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events with the average tone of their mentions; unmentioned events drop out."""
+    t = _t(spark, root)
+    return tone.join_event_tone(t.events, tone.event_avg_tone(t.mentions))
+
+
+def semi_join_top_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Theme occurrences whose theme is one of the leading themes."""
+    t = _t(spark, root)
+    return themes.keep_top(themes.document_themes(t.documents), t.top_themes, "Themes")
+
+
+def semi_join_top_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions from one of the leading sources."""
+    t = _t(spark, root)
+    return themes.keep_top(t.mentions, t.top_sources, "MentionSourceName")
+
+
+def limit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Any 1000 rows of the mention-theme fact table."""
+    return tone.fact_preview(_t(spark, root).fact)
+
+
+def pipeline_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    """The stored end-to-end run; one row per stored result with its row count."""
+    return end_to_end_run(spark, root)
+
+
+def string_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw mention line as its array of tab-separated pieces."""
+    return _t(spark, root).mention_feed.select(parsing.split_fields("line").alias("fields"))
+
+
+def array_get(spark: SparkSession, root: str) -> DataFrame:
+    """Piece 5 (the document URL) of each raw mention line; NULL when absent or empty."""
+    feed = _t(spark, root).mention_feed.where(F.col("line") != "")
+    return feed.select(parsing.field(parsing.split_fields("line"), 5).alias("MentionIdentifier"))
+
+
+def _gkg_field(spark: SparkSession, root: str, i: int) -> DataFrame:
+    feed = _t(spark, root).gkg_feed.where(F.col("line") != "")
+    return feed.select(parsing.field(parsing.split_fields("line"), i).alias("raw"))
+
+
+def normalize_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's raw theme list next to its normalised form."""
+    return _gkg_field(spark, root, 7).select("raw", parsing.normalize_themes("raw").alias("Themes"))
+
+
+def trim_theme(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw theme piece next to the piece with surrounding spaces stripped."""
+    pieces = themes.explode_theme_list(_t(spark, root).documents).select(F.col("Themes").alias("raw"))
+    return pieces.select("raw", F.trim("raw").alias("Themes"))
+
+
+def _mention_field(spark: SparkSession, root: str, i: int) -> DataFrame:
+    feed = _t(spark, root).mention_feed.where(F.col("line") != "")
+    return feed.select(parsing.field(parsing.split_fields("line"), i).alias("raw"))
+
+
+def parse_integer(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw event id next to its 64-bit integer value (NULL when malformed)."""
+    return _mention_field(spark, root, 0).select("raw", parsing.parse_long("raw").alias("value"))
+
+
+def parse_float(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw mention tone next to its floating-point value (NULL when malformed)."""
+    return _mention_field(spark, root, 13).select("raw", parsing.parse_double("raw").alias("value"))
+
+
+def parse_stamp_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw mention stamp next to the date it names (NULL unless a valid 14-digit time)."""
+    return _mention_field(spark, root, 2).select("raw", parsing.stamp_date("raw").alias("value"))
+
+
+def parse_compact_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw event day next to the date it names (NULL unless a valid 8-digit date)."""
+    feed = _t(spark, root).event_feed.where(F.col("line") != "")
+    raw = feed.select(parsing.field(parsing.split_fields("line"), 1).alias("raw"))
+    return raw.select("raw", parsing.compact_date("raw").alias("value"))
+
+
+# Sinks, read back from what they stored ------------------------------------------
+
+def sink_parquet_append(spark: SparkSession, root: str) -> DataFrame:
+    """Clean mentions appended, day-partitioned, to a fresh clean table, read back."""
+    path = f"{storage.new_run_dir(spark, 'sink')}/clean_mentions"
+    pipeline.store_clean(_t(spark, root).mentions, path, "MentionTimeDate", "append")
+    return spark.read.parquet(path).select(*MENTION_COLUMNS)
+
+
+def sink_parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """The theme ranking written twice in overwrite mode, read back: one copy remains."""
+    path = f"{storage.new_run_dir(spark, 'sink')}/top_themes"
+    ranking = _t(spark, root).top_themes
+    sinks.write_parquet(ranking, path)
+    sinks.write_parquet(ranking, path)
+    return spark.read.parquet(path)
+
+
+def sink_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The source ranking as headerless CSV in its own folder, read back with its schema."""
+    path = f"{storage.new_run_dir(spark, 'sink')}/top_sources_csv"
+    sinks.write_csv(_t(spark, root).top_sources, path)
+    return spark.read.schema("MentionSourceName string, count bigint").csv(path)
+
+
+def repartition_for_write(spark: SparkSession, root: str) -> DataFrame:
+    """Daily theme tone spread over write tasks; the rows themselves do not change."""
+    return sinks.repartition_for_write(_t(spark, root).theme_daily, 8)

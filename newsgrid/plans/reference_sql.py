@@ -611,6 +611,109 @@ FROM tf GROUP BY 1, 2
 STREAM_TOP_SOURCES_SQL = TOP_SOURCES_SQL
 
 
+SPLIT_NAMED_COLUMNS_SQL = _q("""
+SELECT nullif(f[1], '') AS GLOBALEVENTID,
+       nullif(f[2], '') AS EventTimeDate,
+       nullif(f[3], '') AS MentionTimeDate,
+       nullif(f[4], '') AS MentionType,
+       nullif(f[5], '') AS MentionSourceName,
+       nullif(f[6], '') AS MentionIdentifier,
+       nullif(f[7], '') AS SentenceID,
+       nullif(f[8], '') AS Actor1CharOffset,
+       nullif(f[9], '') AS Actor2CharOffset,
+       nullif(f[10], '') AS ActionCharOffset,
+       nullif(f[11], '') AS InRawText,
+       nullif(f[12], '') AS Confidence,
+       nullif(f[13], '') AS MentionDocLen,
+       nullif(f[14], '') AS MentionDocTone,
+       nullif(f[15], '') AS MentionDocTranslationInfo
+FROM mf
+""")
+
+PROJECT_COLUMNS_SQL = _q("""
+SELECT nullif(f[1], '') AS GLOBALEVENTID, nullif(f[6], '') AS MentionIdentifier, nullif(f[3], '') AS MentionTimeDate,
+       nullif(f[5], '') AS MentionSourceName, nullif(f[14], '') AS MentionDocTone
+FROM mf
+""")
+
+EXPLODE_THEMES_SQL = _q("""
+SELECT DocumentIdentifier, unnest(string_split(Themes, ';')) AS Themes FROM clean_gkg WHERE Themes IS NOT NULL
+""")
+
+FILTER_NONBLANK_SQL = DOCUMENT_THEMES_SQL
+
+JOIN_MENTION_DOCUMENT_SQL = _q("""
+SELECT m.MentionIdentifier, m.GLOBALEVENTID, m.MentionTimeDate, m.MentionSourceName, m.MentionDocTone,
+       g.DocumentIdentifier, g.Themes
+FROM clean_mentions m JOIN clean_gkg g ON m.MentionIdentifier = g.DocumentIdentifier
+WHERE g.Themes IS NOT NULL
+""")
+
+JOIN_EVENT_TONE_SQL = _q("""
+SELECT e.*, t.EventAvgTone FROM clean_events e JOIN event_avg_tone t ON e.GLOBALEVENTID = t.GLOBALEVENTID
+""")
+
+SEMI_JOIN_TOP_THEMES_SQL = _q("""
+SELECT Themes, DocumentIdentifier FROM document_themes WHERE Themes IN (SELECT Themes FROM top_themes)
+""")
+
+SEMI_JOIN_TOP_SOURCES_SQL = _q("""
+SELECT MentionSourceName, GLOBALEVENTID, MentionIdentifier, MentionTimeDate, MentionDocTone
+FROM clean_mentions WHERE MentionSourceName IN (SELECT MentionSourceName FROM top_sources)
+""")
+
+STRING_SPLIT_SQL = "SELECT string_split(line, chr(9)) AS fields FROM mention_feed"
+
+ARRAY_GET_SQL = _q("SELECT nullif(f[6], '') AS MentionIdentifier FROM mf")
+
+NORMALIZE_THEMES_SQL = _q("""
+SELECT nullif(f[8], '') AS raw,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(nullif(f[8], ''),
+           'TAX_', '', 'g'), 'WB_', '', 'g'), '[0-9]+', ' ', 'g'), '_', ' ', 'g') AS Themes
+FROM gf
+""")
+
+TRIM_THEME_SQL = _q("""
+SELECT raw, trim(raw, ' ') AS Themes
+FROM (SELECT unnest(string_split(Themes, ';')) AS raw FROM clean_gkg WHERE Themes IS NOT NULL)
+""")
+
+PARSE_INTEGER_SQL = _q("""
+SELECT nullif(f[1], '') AS raw,
+       CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS value
+FROM mf
+""")
+
+PARSE_FLOAT_SQL = _q("""
+SELECT nullif(f[14], '') AS raw,
+       CASE WHEN regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$')
+            THEN try_cast(trim(f[14]) AS DOUBLE) END AS value
+FROM mf
+""")
+
+PARSE_STAMP_TO_DATE_SQL = _q("""
+SELECT nullif(f[3], '') AS raw, MentionTimeDate AS value FROM (
+  SELECT f, CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END
+            AS MentionTimeDate FROM mf)
+""")
+
+PARSE_COMPACT_DATE_SQL = _q("""
+SELECT nullif(f[2], '') AS raw,
+       CASE WHEN regexp_matches(f[2], '^[0-9]{8}$') THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END AS value
+FROM ef
+""")
+
+SINK_PARQUET_APPEND_SQL = CLEAN_MENTIONS_SQL
+
+SINK_PARQUET_OVERWRITE_SQL = TOP_THEMES_SQL
+
+SINK_CSV_SQL = TOP_SOURCES_SQL
+
+REPARTITION_FOR_WRITE_SQL = THEME_DAILY_TONE_SQL
+
+PIPELINE_END_TO_END_SQL = END_TO_END_RUN_SQL
+
+
 # Query name -> SQL, for every job above.
 REFERENCE_SQL = {
     "clean_mentions": CLEAN_MENTIONS_SQL,
@@ -673,4 +776,25 @@ REFERENCE_SQL = {
     "stream_event_bursts": STREAM_EVENT_BURSTS_SQL,
     "stream_theme_tone_windows": STREAM_THEME_TONE_WINDOWS_SQL,
     "stream_top_sources": STREAM_TOP_SOURCES_SQL,
+    "split_named_columns": SPLIT_NAMED_COLUMNS_SQL,
+    "project_columns": PROJECT_COLUMNS_SQL,
+    "explode_themes": EXPLODE_THEMES_SQL,
+    "filter_nonblank": FILTER_NONBLANK_SQL,
+    "join_mention_document": JOIN_MENTION_DOCUMENT_SQL,
+    "join_event_tone": JOIN_EVENT_TONE_SQL,
+    "semi_join_top_themes": SEMI_JOIN_TOP_THEMES_SQL,
+    "semi_join_top_sources": SEMI_JOIN_TOP_SOURCES_SQL,
+    "string_split": STRING_SPLIT_SQL,
+    "array_get": ARRAY_GET_SQL,
+    "normalize_themes": NORMALIZE_THEMES_SQL,
+    "trim_theme": TRIM_THEME_SQL,
+    "parse_integer": PARSE_INTEGER_SQL,
+    "parse_float": PARSE_FLOAT_SQL,
+    "parse_stamp_to_date": PARSE_STAMP_TO_DATE_SQL,
+    "parse_compact_date": PARSE_COMPACT_DATE_SQL,
+    "sink_parquet_append": SINK_PARQUET_APPEND_SQL,
+    "sink_parquet_overwrite": SINK_PARQUET_OVERWRITE_SQL,
+    "sink_csv": SINK_CSV_SQL,
+    "repartition_for_write": REPARTITION_FOR_WRITE_SQL,
+    "pipeline_end_to_end": PIPELINE_END_TO_END_SQL,
 }

@@ -9,12 +9,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
     """Write Parquet.  ``append`` adds rows to a clean table; ``overwrite`` replaces a result.
 
-    When partitioning by a column, rows are first clustered by it so each task
-    writes few files per partition value instead of one per value per task.
+    When partitioning by a column, a ``rebalance`` hint clusters rows by it so
+    each task writes few files per partition value.  Unlike a plain
+    ``repartition``, AQE may split a partition value that holds a large share
+    of the rows (a hot day) over several tasks and merge small ones.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*partition_by)
+        writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
