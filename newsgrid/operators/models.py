@@ -213,7 +213,7 @@ def event_popularity_model(timed_mentions: DataFrame, latest: DataFrame, hours:
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-6),
     ])
     model = pipe.fit(feats.where(~F.col("holdout")))
     scored = model.transform(feats)

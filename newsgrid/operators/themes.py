@@ -115,21 +115,25 @@ def _pairs(sorted_set: str):
     )
 
 
+def ranked_values(ranking: DataFrame, column: str) -> list:
+    """The values of a top-k ranking, sorted; bounded by k, so safe to hold as literals."""
+    return sorted(r[0] for r in ranking.select(column).collect())
+
+
 def theme_cooccurrence(documents: DataFrame, ranking: DataFrame) -> DataFrame:
     """Documents in which two leading themes appear together.
 
-    Each document row keeps only its distinct leading themes (at most k), so
-    the pairs one row can emit are bounded by the ranking size, not by the
-    length of its theme list.
+    Each document row is reduced in place to its sorted set of distinct leading
+    themes by a hash-based intersection with the ranking held as a literal
+    array (at most k values), so no shuffle is needed to rebuild per-row sets.  The pairs one
+    row can emit are bounded by the ranking size, not by the length of its
+    theme list; the only shuffle is the final count per pair, combined map-side.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row_id"),
-                            F.array_distinct(theme_pieces("Themes")).alias("themes"))
-    occ = rows.select("row_id", F.explode("themes").alias("Themes"))
-    occ = keep_top(occ, ranking, "Themes")
-    sets = (occ.groupBy("row_id").agg(F.array_sort(F.collect_list("Themes")).alias("s"))
-               .where(F.size("s") >= 2))
-    pairs = sets.select(F.explode(_pairs("s")).alias("p")).select("p.theme_a", "p.theme_b")
-    return pairs.groupBy("theme_a", "theme_b").agg(F.count(F.lit(1)).alias("documents"))
+    leading = F.array(*[F.lit(v) for v in ranked_values(ranking, "Themes")])
+    sets = documents.select(F.array_sort(F.array_intersect(theme_pieces("Themes"), leading)).alias("s"))
+    pairs = sets.where(F.size("s") >= 2).select(F.explode(_pairs("s")).alias("p"))
+    return (pairs.groupBy(F.col("p.theme_a").alias("theme_a"), F.col("p.theme_b").alias("theme_b"))
+                 .agg(F.count(F.lit(1)).alias("documents")))
 
 
 def approx_top_themes(documents: DataFrame, share: float = 0.002) -> DataFrame:
