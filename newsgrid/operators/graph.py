@@ -1,23 +1,37 @@
 """Graph jobs as iterated DataFrame joins: connected stories, source influence
 and theme communities.
 
-Each iteration is a join plus an aggregation, and the vertex table is
-checkpointed to the shared checkpoint folder every round, so the plan never
-grows with the number of rounds and a lost executor recomputes at most one
-round.  The loops stop when a round changes nothing; the only values that
-reach the driver are per-round scalars (rows changed, rank moved).
+Each iteration is a join plus an aggregation, and each round's vertex table
+is written as Parquet under the shared checkpoint folder and read back.  That
+cuts the lineage every round, so the plan never grows with the number of
+rounds (a round's plan refers to the previous table more than once, so an
+uncut plan would grow geometrically), and a lost executor recomputes at most
+one round.  The loops stop when a round changes nothing; the only values
+that reach the driver are per-round scalars (rows changed, rank moved).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgrid.plans import storage
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a vertex table in the checkpoint folder, cutting its lineage."""
-    return df.checkpoint(eager=True)
+
+class _Rounds:
+    """Stores each round's table under one fresh folder of the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = storage.new_run_dir(spark, job)
+        self.round = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.round += 1
+        path = f"{self.folder}/round={self.round}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -29,8 +43,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     its label's label, which halves path lengths.  Returns ``(node, label)``,
     the label being the smallest node id of the component.
     """
-    e = edges.select("group", "node").distinct()
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    rounds = _Rounds(edges.sparkSession, "components")
+    e = rounds.keep(edges.select("group", "node").distinct())
+    labels = rounds.keep(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         group_min = e.join(labels, "node").groupBy("group").agg(F.min("label").alias("g"))
         reached = e.join(group_min, "group").groupBy("node").agg(F.min("g").alias("g"))
@@ -39,9 +54,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (stepped.join(hop, "label", "left")
                          .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        new = _cut(jumped)
+        new = rounds.keep(jumped)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
+                      .where(F.col("label") != F.col("old")).count())
         labels = new
         if changed == 0:
             break
@@ -60,38 +75,39 @@ def story_clusters(mentions: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300, check_every: int = 10) -> DataFrame:
+             max_rounds: int = 300) -> DataFrame:
     """PageRank over weighted edges ``(src, dst, weight)``; dangling rank is spread evenly.
 
-    One round is one job: the dangling mass enters as a scalar subquery, so
-    the new ranks are computed and checkpointed in a single pass.  The L1
-    change is measured every ``check_every`` rounds.  Returns ``(node, rank)``
-    with ranks summing to 1.
+    Each round stores the new ranks next to the previous ones; one small
+    aggregate over the stored round yields both the dangling mass for the next
+    round and the L1 change.  Returns ``(node, rank)`` with ranks summing to 1.
     """
+    rounds = _Rounds(edges.sparkSession, "pagerank")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
-    v = _cut(nodes.select("node").distinct()
-                  .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-                  .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    v = rounds.keep(nodes.select("node").distinct()
+                    .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+                    .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n = v.count()
     if n == 0:
         return v.select("node", F.lit(0.0).alias("rank"))
-    links = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
-    ranks = _cut(v.withColumn("rank", F.lit(1.0 / n)))
-    for round_no in range(1, max_rounds + 1):
-        dangling = F.coalesce(ranks.where(~F.col("has_out")).agg(F.sum("rank")).scalar(), F.lit(0.0))
+    links = rounds.keep(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
+    ranks = v.withColumn("rank", F.lit(1.0 / n))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(max_rounds):
         contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                         .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
-        new = _cut(v.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                    .select("node", "has_out", (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        if round_no % check_every == 0:
-            moved = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                        .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0)
-            ranks = new
-            if moved < tol:
-                break
-        else:
-            ranks = new
+        base = (1.0 - damping) / n + damping * dangling / n
+        new = rounds.keep(
+            v.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+             .join(ranks.select("node", F.col("rank").alias("old")), "node")
+             .select("node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+                     "old"))
+        stats = new.agg(F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("d"),
+                        F.sum(F.abs(F.col("rank") - F.col("old"))).alias("moved")).first()
+        ranks = new.select("node", "has_out", "rank")
+        dangling = stats["d"] or 0.0
+        if (stats["moved"] or 0.0) < tol:
+            break
     return ranks.select("node", "rank")
 
 
@@ -116,17 +132,18 @@ def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
     """
     both = (edges.select(F.col("a").alias("node"), F.col("b").alias("nbr"), "weight")
                  .unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("nbr"), "weight")))
-    both = _cut(both)
-    labels = _cut(both.select("node").distinct().withColumn("label", F.col("node")))
+    rounds = _Rounds(edges.sparkSession, "label-propagation")
+    both = rounds.keep(both)
+    labels = rounds.keep(both.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         votes = (both.join(labels.withColumnRenamed("node", "nbr"), "nbr")
                      .groupBy("node", "label").agg(F.sum("weight").alias("w")))
         best = votes.groupBy("node").agg(F.max("w").alias("w"))
         top = (votes.join(best, ["node", "w"])
                     .groupBy("node").agg(F.min("label").alias("label")))
-        new = _cut(top)
+        new = rounds.keep(top)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
+                      .where(F.col("label") != F.col("old")).count())
         labels = new
         if changed == 0:
             break
