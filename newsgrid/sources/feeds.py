@@ -37,10 +37,7 @@ def read_feed_files(spark: SparkSession, path: str, glob: str | None = None) ->
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(path)
-    return df.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("source_file"),
-        F.col("value").alias("line"),
-    )
+    return df.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
 
 
 def read_delimited(spark: SparkSession, path: str, layout, glob: str | None = None) -> DataFrame:

@@ -50,6 +50,22 @@ def read_feed_stream(spark: SparkSession, feed: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
+def read_feed_text_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Delivered feed text files arriving in ``folder`` as ``(source_file, line)`` rows.
+
+    ``glob`` keeps only matching file names (for example ``*.mentions.csv``);
+    each file's name comes from the file metadata column.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.load(folder)
+    return df.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+
+
 def _run(writer, checkpoint: str, available_now: bool = True, path: str | None = None) -> None:
     """Start a query with its checkpoint and, for a catch-up run, wait until it has read everything."""
     writer = writer.option("checkpointLocation", checkpoint)
@@ -99,6 +115,16 @@ def stream_clean_mentions(spark: SparkSession, feed_path: str, out_dir: str,
     return spark.read.schema(MENTIONS_SCHEMA).parquet(table).select(*MENTIONS_SCHEMA.fieldNames())
 
 
+def stream_clean_mention_files(spark: SparkSession, folder: str, out_dir: str, glob: str = "*.mentions.csv",
+                               available_now: bool = True) -> DataFrame:
+    """Continuous ingestion from delivered mention text files into the day-partitioned clean table."""
+    table = f"{out_dir}/clean_mentions"
+    stream = clean.clean_mentions(read_feed_text_stream(spark, folder, glob))
+    writer = stream.writeStream.format("parquet").partitionBy("MentionTimeDate").outputMode("append")
+    _run(writer, f"{out_dir}/checkpoints/clean_mention_files", available_now, table)
+    return spark.read.schema(MENTIONS_SCHEMA).parquet(table).select(*MENTIONS_SCHEMA.fieldNames())
+
+
 def stream_dedup_lines(spark: SparkSession, feed_path: str, out_dir: str,
                        available_now: bool = True) -> DataFrame:
     """Drop mention lines already seen earlier in the stream, then clean the rest.

@@ -8,6 +8,7 @@ import pytest
 
 from compare import data_dir
 from newsgrid.plans import queries
+from newsgrid.plans.reference_sql import REFERENCE_SQL
 
 ROOT = "sf0.001"
 
@@ -46,3 +47,15 @@ def test_rankings_are_broadcast_semi_joins(spark):
 def test_no_python_in_plan(spark, name):
     text = _plan(getattr(queries, name)(spark, data_dir(ROOT)))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+PURE_JOBS = sorted(set(REFERENCE_SQL) - {
+    "end_to_end_run", "pipeline_end_to_end", "resume_ingest", "serving_upsert_theme_day",
+    "sink_parquet_append", "sink_parquet_overwrite", "sink_csv"} - {n for n in REFERENCE_SQL if n.startswith("stream_")})
+
+
+@pytest.mark.parametrize("name", PURE_JOBS)
+def test_no_pairwise_join_or_python(spark, name):
+    text = _plan(getattr(queries, name)(spark, data_dir(ROOT)))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "PythonUDF"):
+        assert bad not in text, (name, bad)
