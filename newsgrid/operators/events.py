@@ -40,8 +40,8 @@ def event_first_report(timed_mentions: DataFrame) -> DataFrame:
 
 def mention_lag_daily(mention_feed: DataFrame) -> DataFrame:
     """Hours from event time to mention time, summarised per mention day."""
-    f = split_fields("line")
-    rows = mention_feed.where(F.col("line") != "").select(
+    f = F.col("f")
+    rows = mention_feed.where(F.col("line") != "").select(split_fields("line").alias("f")).select(
         parse_stamp(field(f, 1)).alias("event_time"),
         parse_stamp(field(f, 2)).alias("mention_time"),
         stamp_date(field(f, 2)).alias("MentionTimeDate"),

@@ -87,9 +87,11 @@ _KEY_FIELD = {"mentions": (0, True), "gkg": (GKG_FIELDS.index("DocumentIdentifie
 
 
 def reject_reason(feed_name: str) -> Column:
-    """Why a raw line cannot be trusted, NULL when it passes; first match wins."""
+    """Why a raw line cannot be trusted, NULL when it passes; first match wins.
+
+    Expects the line's pieces in column ``f`` (see ``quarantine_lines``)."""
     line = F.col("line")
-    pieces = split_fields(line)
+    pieces = F.col("f")
     pos, numeric = _KEY_FIELD[feed_name]
     key = field(pieces, pos)
     bad_key = key.isNull()
@@ -102,7 +104,8 @@ def reject_reason(feed_name: str) -> Column:
 
 def quarantine_lines(feeds: dict[str, DataFrame]) -> DataFrame:
     """Rejected raw lines with their reason, repeats kept, across all feeds."""
-    parts = [df.select(F.lit(name).alias("feed"), "source_file", "line", reject_reason(name).alias("reason"))
+    parts = [df.select("source_file", "line", split_fields("line").alias("f"))
+               .select(F.lit(name).alias("feed"), "source_file", "line", reject_reason(name).alias("reason"))
              for name, df in feeds.items()]
     return reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
 

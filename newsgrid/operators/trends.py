@@ -124,13 +124,19 @@ def approx_tone_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def theme_momentum(fact: DataFrame, k: int = 50) -> DataFrame:
-    """Themes whose last-week daily rate most exceeds that of the four weeks before."""
-    dated = fact.where(F.col("MentionTimeDate").isNotNull())
-    last = dated.agg(F.max("MentionTimeDate")).scalar()
+    """Themes whose last-week daily rate most exceeds that of the four weeks before.
+
+    Fact rows are first counted per theme and day; the latest day is a scalar
+    subquery over those counts, so both read the same shuffle, which Spark
+    computes once and reuses.
+    """
+    daily = (fact.where(F.col("MentionTimeDate").isNotNull())
+                 .groupBy("Themes", "MentionTimeDate").agg(F.count(F.lit(1)).alias("n")))
+    last = daily.agg(F.max("MentionTimeDate")).scalar()
     age = F.datediff(last, F.col("MentionTimeDate"))
-    counts = dated.groupBy("Themes").agg(
-        F.count_if(age.between(0, 6)).alias("recent"),
-        F.count_if(age.between(7, 34)).alias("base"),
+    counts = daily.groupBy("Themes").agg(
+        F.coalesce(F.sum(F.when(age.between(0, 6), F.col("n"))), F.lit(0)).cast("bigint").alias("recent"),
+        F.coalesce(F.sum(F.when(age.between(7, 34), F.col("n"))), F.lit(0)).cast("bigint").alias("base"),
     ).where(F.col("base") >= 1)
     scored = counts.withColumn("momentum", (F.col("recent") / 7.0) / (F.col("base") / 28.0))
     return scored.orderBy(F.col("momentum").desc(), F.col("Themes").asc()).limit(k)
