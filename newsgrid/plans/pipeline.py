@@ -40,7 +40,8 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
                    partition_events: bool = False) -> DataFrame:
     """Raw feeds to clean tables, rankings and the three serving results.
 
-    Every stored table under ``out_dir`` is replaced, so running twice on the
+    Untrusted raw lines are written with their reason to a quarantine table
+    beside the clean tables.  Every stored table under ``out_dir`` is replaced, so running twice on the
     same input stores the same results.  Returns one row per stored result with
     its row count.
     """
@@ -56,6 +57,8 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
         "top_events": f"{out}/results/top_events",
     }
 
+    feeds = {"mentions": mention_feed, "gkg": gkg_feed, "events": event_feed}
+    write_parquet(quality.quarantine_lines(feeds), f"{out}/clean/quarantine", partition_by=["feed"])
     store_clean(clean.clean_mentions(mention_feed), paths["clean_mentions"], "MentionTimeDate", "overwrite")
     store_clean(clean.clean_gkg(gkg_feed), paths["clean_gkg"], "DATE", "overwrite")
     store_clean(clean.clean_events(event_feed), paths["clean_events"],

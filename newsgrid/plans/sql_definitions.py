@@ -715,7 +715,7 @@ PIPELINE_END_TO_END_SQL = END_TO_END_RUN_SQL
 
 
 # Query name -> SQL, for every job above.
-REFERENCE_SQL = {
+SQL_DEFINITIONS = {
     "clean_mentions": CLEAN_MENTIONS_SQL,
     "clean_gkg": CLEAN_GKG_SQL,
     "clean_events": CLEAN_EVENTS_SQL,

@@ -18,6 +18,7 @@ simply adds another partial row to its window.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,27 +160,56 @@ def stream_late_mentions(spark: SparkSession, feed_path: str, out_dir: str,
 # Windowed aggregates ---------------------------------------------------------
 
 def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
-                          available_now: bool = True, minutes: int = 15) -> DataFrame:
-    """Mentions and average tone per source in fixed windows of mention time."""
+                          available_now: bool = True, minutes: int = 15, lateness_minutes: int = 60) -> DataFrame:
+    """Mentions and average tone per source in fixed windows of mention time.
+
+    Each micro-batch adds its partial rows (stored by batch and window day).
+    Windows that end at least ``lateness_minutes`` before the latest mention
+    time seen are then emitted once to ``emitted/``; reading the partials only
+    for the days those windows cover keeps the emission cost per batch
+    independent of the stream's history.  Rows later than the allowed lateness
+    still count in the final figures, which this function returns.
+    """
     out = f"{out_dir}/source_windows"
     rows = _timed(read_feed_stream(spark, feed_path)).where(F.col("MentionSourceName").isNotNull())
+    schema = "MentionSourceName string, window_start timestamp, n bigint, tone_sum double, tone_n bigint, day date"
 
-    def build(batch: DataFrame) -> DataFrame:
-        w = F.window("mention_time", f"{minutes} minutes").start.alias("window_start")
-        return _tone_partial(batch, ["MentionSourceName", w])
-
-    _run(rows.writeStream.foreachBatch(_partials_sink(out, build)),
-         f"{out_dir}/checkpoints/source_windows", available_now)
-    return (_read_partials(spark, out, "MentionSourceName string, window_start timestamp, n bigint, tone_sum double, tone_n bigint")
-            .groupBy("MentionSourceName", "window_start")
-            .agg(F.sum("n").alias("mentions"), (F.sum("tone_sum") / F.sum("tone_n")).alias("AvgTone")))
-
+    def final(partials: DataFrame) -> DataFrame:
+        return (partials.groupBy("MentionSourceName", "window_start")
+                .agg(F.sum("n").alias("mentions"), (F.sum("tone_sum") / F.sum("tone_n")).alias("AvgTone")))
 
-def closed_windows(windows: DataFrame, latest_time, minutes: int = 15, lateness_minutes: int = 60) -> DataFrame:
-    """Windows that no further row is expected for: ended at least the allowed lateness
-    before the latest mention time seen."""
-    end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
-    return windows.where(end <= F.lit(latest_time) - F.expr(f"INTERVAL {lateness_minutes} MINUTES"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        w = F.window("mention_time", f"{minutes} minutes").start.alias("window_start")
+        parts = _tone_partial(batch, ["MentionSourceName", w]).withColumn("day", F.to_date("window_start"))
+        write_parquet(parts, f"{out}/partials/batch={batch_id}", partition_by=["day"])
+        stored = spark.read.parquet(f"{out}/partials/batch={batch_id}")
+        # The start of the latest window is at most the latest mention time, so the
+        # cut-off derived from it never closes a window early.
+        latest = stored.agg(F.max("window_start")).first()[0]
+        spark.createDataFrame([(batch_id, latest)], "batch long, latest timestamp") \
+             .write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
+        seen = spark.read.parquet(f"{out}/progress").agg(F.max("latest")).first()[0]
+        if seen is None:
+            return
+        cutoff = seen - timedelta(minutes=lateness_minutes)
+        log = f"{out}/emitted_upto"
+        before = (spark.read.parquet(log).agg(F.max("upto")).first()[0]
+                  if storage.exists(spark, log) else None)
+        if before is not None and cutoff <= before:
+            return
+        end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
+        window_days = F.col("day") <= F.lit(cutoff.date())
+        closing = end <= F.lit(cutoff)
+        if before is not None:
+            window_days = window_days & (F.col("day") >= F.lit((before - timedelta(minutes=minutes)).date()))
+            closing = closing & (end > F.lit(before))
+        partials = spark.read.parquet(f"{out}/partials").where(window_days & closing)
+        write_parquet(final(partials), f"{out}/emitted/batch={batch_id}")
+        spark.createDataFrame([(batch_id, cutoff)], "batch long, upto timestamp") \
+             .write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    _run(rows.writeStream.foreachBatch(handle), f"{out_dir}/checkpoints/source_windows", available_now)
+    return final(_read_partials(spark, out, schema))
 
 
 def stream_source_sliding_hour(spark: SparkSession, feed_path: str, out_dir: str,

@@ -4,7 +4,7 @@ import pytest
 
 from compare import data_dir, diff_rows, duckdb_rows
 from newsgrid.plans import queries
-from newsgrid.plans.reference_sql import REFERENCE_SQL
+from newsgrid.plans.sql_definitions import SQL_DEFINITIONS
 
 # Jobs whose cut may fall among rows equal in every ranking key; checked separately.
 TIED_CUTS = {"top_events"}
@@ -16,11 +16,11 @@ def _rank_key(row):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL_DEFINITIONS))
 def test_matches_sql(spark, name, folder):
     root = data_dir(folder)
     got = [tuple(r) for r in getattr(queries, name)(spark, root).collect()]
-    _, want = duckdb_rows(REFERENCE_SQL[name], root)
+    _, want = duckdb_rows(SQL_DEFINITIONS[name], root)
     if name in TIED_CUTS:
         assert len(got) == len(want)
         assert sorted(map(_rank_key, got)) == sorted(map(_rank_key, want))

@@ -8,7 +8,7 @@ import pytest
 
 from compare import data_dir
 from newsgrid.plans import queries
-from newsgrid.plans.reference_sql import REFERENCE_SQL
+from newsgrid.plans.sql_definitions import SQL_DEFINITIONS
 
 ROOT = "sf0.001"
 
@@ -49,9 +49,9 @@ def test_no_python_in_plan(spark, name):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
-PURE_JOBS = sorted(set(REFERENCE_SQL) - {
+PURE_JOBS = sorted(set(SQL_DEFINITIONS) - {
     "end_to_end_run", "pipeline_end_to_end", "resume_ingest", "serving_upsert_theme_day",
-    "sink_parquet_append", "sink_parquet_overwrite", "sink_csv"} - {n for n in REFERENCE_SQL if n.startswith("stream_")})
+    "sink_parquet_append", "sink_parquet_overwrite", "sink_csv"} - {n for n in SQL_DEFINITIONS if n.startswith("stream_")})
 
 
 @pytest.mark.parametrize("name", PURE_JOBS)

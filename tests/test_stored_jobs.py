@@ -122,3 +122,26 @@ def test_stream_windows_count_late_rows(spark, scratch):
     assert diff_rows(_rows(got), _rows(want)) is None
     assert got.agg(F.sum("mentions")).first()[0] == clean.mentions_with_time(feed).where(
         "mention_time is not null and MentionSourceName is not null").count()
+
+
+def test_stream_windows_emit_closed_windows_once(spark, scratch):
+    feed, folder = _two_files(spark, scratch)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    out = f"{scratch}/out"
+    for part in ("a", "b"):
+        for f in os.listdir(f"{folder}/{part}"):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{folder}/{part}/{f}", f"{landing}/{part}-{f}")
+        final = streams.stream_source_windows(spark, f"{landing}/*.parquet", out)
+    emitted = spark.read.parquet(f"{out}/source_windows/emitted").drop("batch")
+    latest = clean.mentions_with_time(feed).agg(F.max("mention_time")).first()[0]
+    rows = emitted.collect()
+    assert rows
+    keys = [(r["MentionSourceName"], r["window_start"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert all(r["window_start"].timestamp() + 15 * 60 <= latest.timestamp() - 3600 for r in rows)
+    want = {(r[0], r[1]): (r[2], r[3]) for r in final.collect()}
+    for r in rows:
+        m, t = want[(r["MentionSourceName"], r["window_start"])]
+        assert r["mentions"] == m and (r["AvgTone"] == t or abs(r["AvgTone"] - t) < 1e-9)
