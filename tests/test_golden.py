@@ -25,6 +25,7 @@ def _event(eid, num):
 
 
 def _tables(spark):
+    # Mentions, documents and events made up for the test.
     m = clean.clean_mentions(feed_df(spark, [
         _mention(1, "u1", "20180101", "a", 2.0), _mention(2, "u1", "20180101", "a", 2.0),
         _mention(1, "u2", "20180101", "b", -4.0), _mention(1, "u2", "20180102", "b", None),

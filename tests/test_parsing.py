@@ -50,6 +50,7 @@ def test_theme_pieces_strip_only_spaces(spark):
 
 
 def test_clean_mentions_ragged_and_empty(spark):
+    # Feed lines made up for the test, including ragged and junk ones.
     good = "\t".join(["5", "20180101000000", "20180101010203", "1", "src.example", "http://u/1"]
                      + [""] * 7 + [" -1.5 ", ""])
     short = "7\t\t20180102000000\t1\tsrc.example"
@@ -65,6 +66,7 @@ def test_clean_mentions_ragged_and_empty(spark):
 
 
 def test_clean_events_keeps_text_and_zeros(spark):
+    # An event line made up for the test, with an impossible date and bad numbers.
     f = [""] * 61
     f[0], f[1], f[6], f[28], f[30], f[31], f[34] = "11", "20180230", "ACTOR", "04", "2.5", "12.5", "n/a"
     f[52], f[56], f[57] = "Paris, Ile-de-France, France", "48.8", ""
@@ -76,6 +78,7 @@ def test_clean_events_keeps_text_and_zeros(spark):
 
 
 def test_quoted_field_does_not_swallow_tabs(spark):
+    # A made-up mention line whose source field starts with a double quote.
     f = ["9", "20180101000000", "20180101000000", "1", '"quoted', "http://u/9"] + [""] * 7 + ["1.0", ""]
     row = clean.clean_mentions(feed_df(spark, ["\t".join(f)])).collect()[0]
     assert row["MentionSourceName"] == '"quoted' and row["MentionIdentifier"] == "http://u/9"
