@@ -82,3 +82,11 @@ def test_quoted_field_does_not_swallow_tabs(spark):
     f = ["9", "20180101000000", "20180101000000", "1", '"quoted', "http://u/9"] + [""] * 7 + ["1.0", ""]
     row = clean.clean_mentions(feed_df(spark, ["\t".join(f)])).collect()[0]
     assert row["MentionSourceName"] == '"quoted' and row["MentionIdentifier"] == "http://u/9"
+
+
+def test_cluster_settings_scale_with_input():
+    from newsgrid.plans.settings import cluster_settings
+    big = cluster_settings(100 * 2 ** 40, 4000)
+    small = cluster_settings(10 * 2 ** 20, 8)
+    assert int(big["spark.sql.shuffle.partitions"]) == 412000
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
