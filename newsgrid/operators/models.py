@@ -132,7 +132,8 @@ def mention_tone_features(mentions: DataFrame, documents: DataFrame) -> DataFram
                                    ["GLOBALEVENTID", "MentionTimeDate", "MentionSourceName", "MentionDocTone"])
     return pairs.select("GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate",
                         F.coalesce("MentionSourceName", F.lit(NO_SOURCE)).alias("source"),
-                        theme_pieces("Themes").alias("themes"), "MentionDocTone")
+                        F.coalesce(theme_pieces("Themes"), F.array().cast("array<string>")).alias("themes"),
+                        "MentionDocTone")
 
 
 def mention_tone_pipeline(reg: float = 0.1, hash_features: int = 1 << 14):

@@ -7,9 +7,10 @@ Plan shape, for any input size:
 * mentions are cut to leading sources first, by a broadcast semi-join against
   a ranking of at most k rows, so the join shuffles only mentions that can
   contribute;
-* the document join shuffles one row per document row (its theme list still
-  packed in one string), and the themes are exploded after the join;
-* the theme cut is a second broadcast semi-join, applied map-side.
+* the theme cut is applied to each document row before the join, as a hash
+  lookup in the ranking (at most k values), so the document side shuffles one
+  short array of leading themes per document row, and the themes are exploded
+  after the join.
 
 AQE's skew-join handling splits a document that a third of all mentions point
 at across tasks, so a hot key does not serialise the join.
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgrid.functions.parsing import theme_pieces
-from newsgrid.operators.themes import keep_top
+from newsgrid.operators.themes import keep_top, ranked_values
 from newsgrid.schemas import EVENT_COLUMNS
 
 FACT_COLUMNS = ["MentionTimeDate", "MentionSourceName", "MentionDocTone", "Themes"]
@@ -35,19 +36,37 @@ def mention_document_pairs(mentions: DataFrame, documents: DataFrame,
     Only the join key, the theme list and ``mention_columns`` are carried.
     """
     m = mentions.where(F.col("MentionIdentifier").isNotNull()).select("MentionIdentifier", *mention_columns)
-    d = (documents.where(F.col("DocumentIdentifier").isNotNull() & F.col("Themes").isNotNull())
-                  .select("DocumentIdentifier", "Themes"))
+    d = documents.where(F.col("DocumentIdentifier").isNotNull()).select("DocumentIdentifier", "Themes")
     return m.join(d, m.MentionIdentifier == d.DocumentIdentifier, "inner")
 
 
+def leading_theme_documents(documents: DataFrame, top_themes: DataFrame) -> DataFrame:
+    """Document rows reduced to their leading-theme occurrences, repeats kept.
+
+    The ranking holds at most k values, so it is applied as a literal set that
+    Spark evaluates as a hash lookup per theme piece (``INSET``).  Each row
+    then carries only its leading themes, so the document side of the big join
+    shuffles short arrays instead of full theme lists.  Rows whose array is
+    empty or NULL are not filtered here: a filter on the derived array would be
+    pushed below the projection and evaluate the theme normalisation twice;
+    the explode after the join drops them instead.
+    """
+    leading = ranked_values(top_themes, "Themes")
+    lead = F.filter(theme_pieces("Themes"), lambda t: t.isin(leading))
+    return (documents.where(F.col("DocumentIdentifier").isNotNull())
+                     .select("DocumentIdentifier", lead.alias("lead")))
+
+
 def mention_theme_fact(mentions: DataFrame, documents: DataFrame,
                        top_themes: DataFrame, top_sources: DataFrame) -> DataFrame:
     """Mention-theme pairs for leading themes in leading sources."""
-    m = keep_top(mentions, top_sources, "MentionSourceName")
-    pairs = mention_document_pairs(m, documents, ["MentionTimeDate", "MentionSourceName", "MentionDocTone"])
-    fact = pairs.select("MentionTimeDate", "MentionSourceName", "MentionDocTone",
-                        F.explode(theme_pieces("Themes")).alias("Themes"))
-    return keep_top(fact, top_themes, "Themes").select(*FACT_COLUMNS)
+    m = (keep_top(mentions, top_sources, "MentionSourceName")
+         .where(F.col("MentionIdentifier").isNotNull())
+         .select("MentionIdentifier", "MentionTimeDate", "MentionSourceName", "MentionDocTone"))
+    d = leading_theme_documents(documents, top_themes)
+    pairs = m.join(d, m.MentionIdentifier == d.DocumentIdentifier, "inner")
+    return pairs.select("MentionTimeDate", "MentionSourceName", "MentionDocTone",
+                        F.explode("lead").alias("Themes"))
 
 
 def fact_preview(fact: DataFrame, n: int = 1000) -> DataFrame:

@@ -646,7 +646,6 @@ JOIN_MENTION_DOCUMENT_SQL = _q("""
 SELECT m.MentionIdentifier, m.GLOBALEVENTID, m.MentionTimeDate, m.MentionSourceName, m.MentionDocTone,
        g.DocumentIdentifier, g.Themes
 FROM clean_mentions m JOIN clean_gkg g ON m.MentionIdentifier = g.DocumentIdentifier
-WHERE g.Themes IS NOT NULL
 """)
 
 JOIN_EVENT_TONE_SQL = _q("""

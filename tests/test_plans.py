@@ -36,9 +36,9 @@ def test_top_k_has_no_global_sort(spark):
         assert "TakeOrderedAndProject" in text, name
 
 
-def test_rankings_are_broadcast_semi_joins(spark):
+def test_rankings_are_bounded_lookups(spark):
     text = _plan(queries.mention_theme_fact(spark, data_dir(ROOT)))
-    assert text.count("BroadcastHashJoin") >= 2 and "LeftSemi" in text
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text and "INSET" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
