@@ -26,91 +26,112 @@ def _t(spark: SparkSession, root: str) -> NewsTables:
 # Cleaning ------------------------------------------------------------------
 
 def clean_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Raw mention lines typed into the five-column mentions table every later job reads."""
     return _t(spark, root).mentions
 
 
 def clean_gkg(spark: SparkSession, root: str) -> DataFrame:
+    """Raw document lines reduced to URL, day, source and normalised theme list."""
     return _t(spark, root).documents
 
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Raw event lines typed into the eleven-column events table; re-exports stay separate."""
     return _t(spark, root).events
 
 
 def latest_events(spark: SparkSession, root: str) -> DataFrame:
+    """The current state of each event: its most recent export."""
     return _t(spark, root).latest_events
 
 
 def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per document URL when a document is crawled again."""
     return clean.distinct_documents(_t(spark, root).gkg_feed)
 
 
 def dedup_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct mention record once, for consumers that need no repeats."""
     return clean.dedup_mentions(_t(spark, root).mentions)
 
 
 # Themes and sources --------------------------------------------------------
 
 def document_themes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per theme occurrence of each document: the unit of theme counts and tone."""
     return themes.document_themes(_t(spark, root).documents)
 
 
 def theme_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each theme occurs across all documents, unweighted by mentions."""
     return themes.theme_counts(_t(spark, root).documents)
 
 
 def top_themes(spark: SparkSession, root: str) -> DataFrame:
+    """The 200 most frequent themes of the period."""
     return _t(spark, root).top_themes
 
 
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions per source, keeping the group of mentions without a source."""
     return themes.source_counts(_t(spark, root).mentions)
 
 
 def top_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 sources with most mentions."""
     return _t(spark, root).top_sources
 
 
 def theme_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First and last document day of each theme, and how many documents carry it."""
     return themes.theme_first_seen(_t(spark, root).documents)
 
 
 def theme_monthly_top(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent themes of each month by document date."""
     return themes.theme_monthly_top(_t(spark, root).documents)
 
 
 def theme_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How often two leading themes appear in the same document."""
     t = _t(spark, root)
     return themes.theme_cooccurrence(t.documents, t.top_themes)
 
 
 def approx_top_themes(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter themes holding at least 0.2% of all theme occurrences."""
     return themes.approx_top_themes(_t(spark, root).documents)
 
 
 # Tone ----------------------------------------------------------------------
 
 def mention_theme_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Mention-theme pairs for leading themes in leading sources: input of all theme tone figures."""
     return _t(spark, root).fact
 
 
 def fact_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Any 1000 fact rows, for a first look before full aggregation."""
     return tone.fact_preview(_t(spark, root).fact)
 
 
 def theme_daily_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mentions and average tone of each leading theme in the leading sources."""
     return _t(spark, root).theme_daily
 
 
 def theme_source_daily_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mentions and average tone of each leading theme per leading source."""
     return tone.theme_source_daily_tone(_t(spark, root).fact)
 
 
 def event_avg_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Average tone of each event over all of its mentions."""
     return tone.event_avg_tone(_t(spark, root).mentions)
 
 
 def top_events(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 events with the largest feed mention count, with their mention tone."""
     t = _t(spark, root)
     return tone.top_events(t.events, t.mentions)
 
@@ -118,112 +139,138 @@ def top_events(spark: SparkSession, root: str) -> DataFrame:
 # Trends over the fact table --------------------------------------------------
 
 def theme_daily_rank(spark: SparkSession, root: str) -> DataFrame:
+    """The ten leading themes of each day by mentions."""
     return trends.theme_daily_rank(_t(spark, root).theme_daily)
 
 
 def theme_tone_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day rolling mentions and tone of each leading theme."""
     return trends.theme_tone_rolling_7d(_t(spark, root).fact)
 
 
 def theme_tone_day_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change in a theme's tone from its previous active day."""
     return trends.theme_tone_day_change(_t(spark, root).theme_daily)
 
 
 def tone_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    """Theme-days whose tone departs sharply from the theme's recent baseline."""
     return trends.tone_anomaly_days(_t(spark, root).theme_daily)
 
 
 def source_theme_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each leading source's mix of leading themes."""
     return trends.source_theme_share(_t(spark, root).fact)
 
 
 def theme_weekday_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of each leading theme by weekday, one column per day."""
     return trends.theme_weekday_pivot(_t(spark, root).fact)
 
 
 def tone_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and tone at theme-and-source, theme and overall level."""
     return trends.tone_rollup(_t(spark, root).fact)
 
 
 def source_tone_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's tone on a theme lies from all sources' tone on it."""
     return trends.source_tone_bias(_t(spark, root).fact)
 
 
 def approx_tone_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th tone percentiles per leading theme."""
     return trends.approx_tone_quantiles(_t(spark, root).fact)
 
 
 def theme_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Leading themes rising fastest: last week's rate against the four weeks before."""
     return trends.theme_momentum(_t(spark, root).fact)
 
 
 def theme_tone_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly tone of each leading theme by source."""
     return trends.theme_tone_trend(_t(spark, root).fact)
 
 
 def tone_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of mention tone per leading theme in bins of width one."""
     return trends.tone_distribution(_t(spark, root).fact)
 
 
 # Events and sources ---------------------------------------------------------
 
 def source_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions, distinct events and average tone per source and day."""
     return events.source_daily_volume(_t(spark, root).mentions)
 
 
 def event_first_report(spark: SparkSession, root: str) -> DataFrame:
+    """The first source to report each event, when, and how many followed."""
     return events.event_first_report(_t(spark, root).timed_mentions)
 
 
 def mention_lag_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from event to mention, summarised per mention day."""
     return events.mention_lag_daily(_t(spark, root).mention_feed)
 
 
 def actor_pair_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Events, Goldstein score and tone per ordered pair of named actors."""
     return events.actor_pair_tone(_t(spark, root).latest_events)
 
 
 def event_root_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Events, Goldstein score and feed mentions per root code and event day."""
     return events.event_root_daily(_t(spark, root).latest_events)
 
 
 def goldstein_tone_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of Goldstein score and tone per event root code."""
     return events.goldstein_tone_correlation(_t(spark, root).latest_events)
 
 
 def place_tone(spark: SparkSession, root: str) -> DataFrame:
+    """Events and average tone per country of the action place."""
     return events.place_tone(_t(spark, root).latest_events)
 
 
 def event_source_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions, distinct sources and documents, first and last day per event."""
     return events.event_source_reach(_t(spark, root).mentions)
 
 
 def event_tone_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Event-feed tone against the average tone of the event's mentions."""
     t = _t(spark, root)
     return events.event_tone_consistency(t.latest_events, t.mentions)
 
 
 def event_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reported mention count against mentions delivered, per event."""
     t = _t(spark, root)
     return events.event_mention_counts(t.latest_events, t.mentions)
 
 
 def approx_distinct_events_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct events mentioned per day."""
     return events.approx_distinct_events_daily(_t(spark, root).mentions)
 
 
 def approx_sources_per_theme(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct sources mentioning documents with each theme."""
     t = _t(spark, root)
     return events.approx_sources_per_theme(t.mentions, t.documents)
 
 
 def event_map_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Events, feed mention totals and mean mention tone per 10-degree map cell."""
     t = _t(spark, root)
     return events.event_map_cells(t.events, t.mentions)
 
 
 def orphan_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions naming a document or an event the feeds never delivered."""
     t = _t(spark, root)
     return events.orphan_mentions(t.mentions, t.documents, t.events)
 
@@ -235,39 +282,47 @@ def _feeds(t: NewsTables) -> dict[str, DataFrame]:
 
 
 def feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and malformed values per kept column of each feed."""
     return quality.feed_quality_report(_feeds(_t(spark, root)))
 
 
 def quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines that cannot be trusted, with the reason."""
     return quality.quarantine_lines(_feeds(_t(spark, root)))
 
 
 def load_log_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Finished loads whose logged line count disagrees with the lines delivered."""
     t = _t(spark, root)
     return quality.load_log_reconcile(t.table("load_log"), _feeds(t))
 
 
 def daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Lines delivered per feed per batch day."""
     return quality.daily_coverage(_feeds(_t(spark, root)))
 
 
 # Serving ---------------------------------------------------------------------
 
 def serving_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Theme-day tone shaped to the serving table's columns and types."""
     return serving.serving_conform(_t(spark, root).theme_daily)
 
 
 def serving_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the theme-day result that would break the serving rules."""
     return serving.serving_violations(_t(spark, root).theme_daily)
 
 
 def serving_table_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The stored serving table checked against its rules."""
     return serving.serving_table_audit(_t(spark, root).table("serving_theme_day"))
 
 
 # Jobs with stored stages (write under the session's shared checkpoint folder) ----
 
 def serving_upsert_theme_day(spark: SparkSession, root: str) -> DataFrame:
+    """This period's theme-day tone merged into the serving table, published as a new version."""
     t = _t(spark, root)
     out = storage.new_run_dir(spark, "serving_upsert_theme_day")
     return pipeline.upsert_serving_theme_day(spark, t.theme_daily, t.table("serving_theme_day"),
@@ -275,12 +330,14 @@ def serving_upsert_theme_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
+    """Raw feeds to stored clean tables, rankings and serving results; row count per result."""
     t = _t(spark, root)
     out = storage.new_run_dir(spark, "end_to_end_run")
     return pipeline.end_to_end_run(spark, t.mention_feed, t.gkg_feed, t.event_feed, out)
 
 
 def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load each feed file the log does not show as finished, exactly once; returns the files loaded."""
     t = _t(spark, root)
     out = storage.new_run_dir(spark, "resume_ingest")
     return pipeline.resume_ingest(spark, _feeds(t), t.table("load_log"), out)
@@ -289,41 +346,49 @@ def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
 # Streams (caught up over the whole feed with an available-now trigger) ----------
 
 def stream_clean_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous cleaning of arriving mention files into the day-partitioned clean table."""
     t = _t(spark, root)
     return streams.stream_clean_mentions(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous cleaning that drops mention lines already seen in the stream."""
     t = _t(spark, root)
     return streams.stream_dedup_lines(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_late_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Side table of mentions arriving more than an hour after their time."""
     t = _t(spark, root)
     return streams.stream_late_mentions(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_source_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions and tone per source in 15-minute windows, from the stream."""
     t = _t(spark, root)
     return streams.stream_source_windows(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_source_sliding_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling one-hour mention volume per source, every 15 minutes, from the stream."""
     t = _t(spark, root)
     return streams.stream_source_sliding_hour(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_event_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of mentions per event split by two-hour gaps, from the stream."""
     t = _t(spark, root)
     return streams.stream_event_bursts(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_top_sources(spark: SparkSession, root: str) -> DataFrame:
+    """A live leaderboard of the 100 sources with most mentions."""
     t = _t(spark, root)
     return streams.stream_top_sources(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
 
 
 def stream_theme_tone_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mentions and tone of leading themes, from the stream joined to stored documents."""
     t = _t(spark, root)
     out = storage.new_run_dir(spark, "stream")
     stored = {"documents": t.documents, "top_themes": t.top_themes, "top_sources": t.top_sources}
@@ -337,15 +402,18 @@ def stream_theme_tone_windows(spark: SparkSession, root: str) -> DataFrame:
 # Graphs ----------------------------------------------------------------------
 
 def story_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Events grouped into stories: linked through shared documents, transitively."""
     return graph.story_clusters(_t(spark, root).mentions)
 
 
 def source_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Source influence by PageRank over who covered whose first reports."""
     t = _t(spark, root)
     return graph.source_rank(events.event_first_report(t.timed_mentions), t.timed_mentions)
 
 
 def theme_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of leading themes from their co-occurrence graph."""
     t = _t(spark, root)
     return graph.theme_communities(t.documents, themes.theme_cooccurrence(t.documents, t.top_themes))
 
@@ -353,20 +421,24 @@ def theme_communities(spark: SparkSession, root: str) -> DataFrame:
 # Models ----------------------------------------------------------------------
 
 def theme_tone_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Ridge coefficients of each leading theme on mention tone."""
     t = _t(spark, root)
     return models.theme_tone_effects(t.mentions, t.documents, t.top_themes, t.top_sources)
 
 
 def theme_tone_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day tone of each leading theme from its daily history."""
     return models.theme_tone_forecast(_t(spark, root).theme_daily)
 
 
 def mention_tone_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted tone for mentions whose tone is missing, from source and themes."""
     t = _t(spark, root)
     return models.mention_tone_model(t.mentions, t.documents)
 
 
 def event_popularity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that an event reaches the top events, from its first hours of mentions."""
     t = _t(spark, root)
     return models.event_popularity_model(t.timed_mentions, t.latest_events)
 
