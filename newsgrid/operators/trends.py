@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from newsgrid.operators.tone import theme_daily_tone, tone_measures
+from newsgrid.operators.tone import tone_measures
 
 
 def _day_number(c: str) -> Column:
@@ -147,10 +147,33 @@ def iso_week_start(c: str) -> Column:
     return F.date_sub(F.col(c), F.weekday(F.col(c)))
 
 
-def theme_tone_trend(fact: DataFrame) -> DataFrame:
-    """Weekly mentions and tone of each theme by source."""
-    return (fact.where(F.col("MentionTimeDate").isNotNull())
-                .withColumn("period", iso_week_start("MentionTimeDate"))
+def period_start(c: str, grain: str) -> Column:
+    """The first day of the day, ISO week (Monday) or month containing a date."""
+    if grain == "day":
+        return F.col(c)
+    if grain == "week":
+        return iso_week_start(c)
+    if grain == "month":
+        return F.trunc(F.col(c), "month")
+    raise ValueError(f"grain must be day, week or month, not {grain!r}")
+
+
+def theme_tone_trend(fact: DataFrame, grain: str = "week", themes: list[str] | None = None,
+                     start=None, end=None) -> DataFrame:
+    """Mentions and tone of each theme by source per day, week or month.
+
+    ``themes`` keeps only the named themes; ``start`` and ``end`` bound the
+    mention day (inclusive).  Both filters apply before the aggregation, so
+    they reach the scan of the fact table when it is stored.
+    """
+    rows = fact.where(F.col("MentionTimeDate").isNotNull())
+    if themes is not None:
+        rows = rows.where(F.col("Themes").isin(list(themes)))
+    if start is not None:
+        rows = rows.where(F.col("MentionTimeDate") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("MentionTimeDate") <= F.lit(end))
+    return (rows.withColumn("period", period_start("MentionTimeDate", grain))
                 .groupBy("Themes", "period", "MentionSourceName").agg(*tone_measures()))
 
 
@@ -163,7 +186,7 @@ def tone_distribution(fact: DataFrame, width: float = 1.0) -> DataFrame:
 
 
 __all__ = [
-    "theme_daily_tone", "theme_daily_rank", "theme_tone_rolling_7d", "theme_tone_day_change",
+    "theme_daily_rank", "theme_tone_rolling_7d", "theme_tone_day_change",
     "tone_anomaly_days", "source_theme_share", "theme_weekday_pivot", "tone_rollup",
     "source_tone_bias", "approx_tone_quantiles", "theme_momentum", "theme_tone_trend",
     "tone_distribution",

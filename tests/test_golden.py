@@ -61,3 +61,14 @@ def test_events(spark):
     top = tone.top_events(e, m, k=1).collect()
     assert [r["GLOBALEVENTID"] for r in top] == [1]
     assert tone.top_events(e, m).count() == 2
+
+
+def test_trend_grains_and_filters(spark):
+    m, g, _ = _tables(spark)
+    from newsgrid.operators import trends
+    fact = tone.mention_theme_fact(m, g, themes.top_themes(g), themes.top_sources(m))
+    by_month = trends.theme_tone_trend(fact, grain="month", themes=["ECON"]).collect()
+    assert {(r["Themes"], str(r["period"]), r["MentionSourceName"], r["count"]) for r in by_month} == {
+        ("ECON", "2018-01-01", "a", 2), ("ECON", "2018-01-01", "b", 2)}
+    by_day = trends.theme_tone_trend(fact, grain="day", start=dt.date(2018, 1, 2)).collect()
+    assert {(r["Themes"], r["count"]) for r in by_day} == {("ECON", 1)}
