@@ -167,19 +167,21 @@ def orphan_mentions(mentions: DataFrame, documents: DataFrame, events: DataFrame
     return flagged.where(F.col("no_document") | F.col("no_event"))
 
 
-def approx_sources_per_theme(mentions: DataFrame, documents: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_sources_per_theme(mentions: DataFrame, documents: DataFrame, lg_k: int = 12) -> DataFrame:
     """Estimated distinct sources mentioning documents that carry each theme.
 
-    Distinct counts ignore repeats, so both sides are de-duplicated before the
-    join: (document, source) on the mention side, (document, theme) on the
-    document side.  Each theme then keeps a fixed-size HyperLogLog++ sketch.
-    A theme whose matched mentions all lack a source is still reported, with 0.
+    Mergeable sketches keep the join narrow: the mention side is reduced to
+    one HyperLogLog sketch of sources per document (a single aggregation), the
+    document side to its distinct themes, and the join then carries one sketch
+    per (document, theme) instead of one row per (document, source, theme).
+    Sketches are unioned per theme and estimated.  A theme whose matched
+    mentions all lack a source is still reported, with 0.
     """
-    m = (mentions.where(F.col("MentionIdentifier").isNotNull())
-                 .select("MentionIdentifier", "MentionSourceName").distinct())
+    per_doc = (mentions.where(F.col("MentionIdentifier").isNotNull())
+                       .groupBy("MentionIdentifier")
+                       .agg(F.hll_sketch_agg("MentionSourceName", lg_k).alias("sources")))
     d = (documents.where(F.col("DocumentIdentifier").isNotNull())
-                  .select("DocumentIdentifier", F.explode(F.array_distinct(theme_pieces("Themes"))).alias("Themes"))
-                  .distinct())
-    pairs = m.join(d, m.MentionIdentifier == d.DocumentIdentifier)
-    return (pairs.groupBy("Themes")
-                 .agg(F.approx_count_distinct("MentionSourceName", rsd).cast("double").alias("sources_estimate")))
+                  .select("DocumentIdentifier", F.explode(F.array_distinct(theme_pieces("Themes"))).alias("Themes")))
+    pairs = per_doc.join(d, per_doc.MentionIdentifier == d.DocumentIdentifier)
+    merged = pairs.groupBy("Themes").agg(F.hll_union_agg("sources", True).alias("sources"))
+    return merged.select("Themes", F.hll_sketch_estimate("sources").cast("double").alias("sources_estimate"))
