@@ -68,13 +68,20 @@ def read_feed_text_stream(spark: SparkSession, folder: str, glob: str | None = N
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, path: str | None = None) -> None:
-    """Start a query with its checkpoint and, for a catch-up run, wait until it has read everything."""
+    """Start a query with its checkpoint and wait until it has processed what is available.
+
+    With ``available_now`` the query reads everything present and stops (a
+    catch-up run, for example scheduled every 15 minutes).  Otherwise it keeps
+    running in the background after the data present at start is processed.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start(path) if path else writer.start()
     if available_now:
         query.awaitTermination()
+    else:
+        query.processAllAvailable()
 
 
 def _partials_sink(out: str, build: Callable[[DataFrame], DataFrame]):
