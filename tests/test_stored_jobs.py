@@ -145,3 +145,25 @@ def test_stream_windows_emit_closed_windows_once(spark, scratch):
     for r in rows:
         m, t = want[(r["MentionSourceName"], r["window_start"])]
         assert r["mentions"] == m and (r["AvgTone"] == t or abs(r["AvgTone"] - t) < 1e-9)
+
+
+def test_continuous_stream_picks_up_new_files(spark, scratch):
+    feed, folder = _two_files(spark, scratch)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for f in os.listdir(f"{folder}/a"):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{folder}/a/{f}", f"{landing}/a-{f}")
+    out = f"{scratch}/out"
+    try:
+        streams.stream_top_sources(spark, f"{landing}/*.parquet", out, available_now=False)
+        (query,) = spark.streams.active
+        for f in os.listdir(f"{folder}/b"):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{folder}/b/{f}", f"{landing}/b-{f}")
+        query.processAllAvailable()
+        got = storage.read_current(spark, f"{out}/top_sources")
+        assert diff_rows(_rows(got), _rows(queries.top_sources(spark, data_dir(ROOT)))) is None
+    finally:
+        for q in spark.streams.active:
+            q.stop()
