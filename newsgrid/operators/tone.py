@@ -90,6 +90,33 @@ def theme_source_daily_tone(fact: DataFrame) -> DataFrame:
                 .select("Themes", "MentionTimeDate", "MentionSourceName", "count", "AvgTone"))
 
 
+def theme_source_day_partials(fact: DataFrame) -> DataFrame:
+    """Per theme, day and source: rows, tone sum and non-NULL tone count.
+
+    Both daily tone tables follow from these partials, so the fact table is
+    scanned and shuffled once.  Averages must be rebuilt from sums and non-NULL
+    counts: averaging per-source averages weighted by row counts would be wrong
+    whenever some tones are NULL.
+    """
+    return fact.groupBy("Themes", "MentionTimeDate", "MentionSourceName").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("MentionDocTone").alias("tone_sum"),
+        F.count("MentionDocTone").alias("tone_n"),
+    )
+
+
+def source_daily_from_partials(partials: DataFrame) -> DataFrame:
+    """Theme-source-day tone from its partials."""
+    return partials.select("Themes", "MentionTimeDate", "MentionSourceName", F.col("n").alias("count"),
+                           (F.col("tone_sum") / F.col("tone_n")).alias("AvgTone"))
+
+
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    """Theme-day tone by summing the per-source partials over sources."""
+    return (partials.groupBy("Themes", "MentionTimeDate")
+                    .agg(F.sum("n").alias("count"), (F.sum("tone_sum") / F.sum("tone_n")).alias("AvgTone")))
+
+
 def event_avg_tone(mentions: DataFrame) -> DataFrame:
     """Average tone of each event over all of its mentions."""
     return mentions.groupBy("GLOBALEVENTID").agg(F.avg("MentionDocTone").alias("EventAvgTone"))

@@ -79,8 +79,11 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
     write_parquet(fact, fact_path)
     fact = spark.read.parquet(fact_path)
 
-    write_parquet(tone.theme_daily_tone(fact), paths["theme_daily_tone"])
-    write_parquet(tone.theme_source_daily_tone(fact), paths["theme_source_daily_tone"])
+    partials_path = f"{out}/stages/theme_source_day_partials"
+    write_parquet(tone.theme_source_day_partials(fact), partials_path)
+    partials = spark.read.parquet(partials_path)
+    write_parquet(tone.source_daily_from_partials(partials), paths["theme_source_daily_tone"])
+    write_parquet(tone.daily_from_partials(partials), paths["theme_daily_tone"])
     write_parquet(tone.top_events(events, mentions), paths["top_events"])
 
     violations = serving.serving_violations(spark.read.parquet(paths["theme_daily_tone"]))

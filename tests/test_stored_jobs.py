@@ -27,6 +27,8 @@ def test_end_to_end_twice_stores_same_results(spark, scratch):
     assert first == second
     assert diff_rows(stored, _rows(spark.read.parquet(f"{scratch}/results/theme_daily_tone"))) is None
     assert diff_rows(stored, _rows(queries.theme_daily_tone(spark, data_dir(ROOT)))) is None
+    per_source = _rows(spark.read.parquet(f"{scratch}/results/theme_source_daily_tone"))
+    assert diff_rows(per_source, _rows(queries.theme_source_daily_tone(spark, data_dir(ROOT)))) is None
     csv = spark.read.csv(f"{scratch}/rankings_csv/top_themes", schema="Themes string, count long")
     assert diff_rows(_rows(csv), _rows(spark.read.parquet(f"{scratch}/rankings/top_themes"))) is None
 
