@@ -23,21 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from newsgrid.functions.parsing import theme_pieces
-from newsgrid.operators.themes import keep_top
-from newsgrid.operators.tone import mention_document_pairs
+from newsgrid.operators.themes import keep_top, ranked_values
+from newsgrid.operators.tone import leading_theme_documents, mention_document_pairs
 
 # Stand-in category for mentions without a source (an encoder level needs a name).
 NO_SOURCE = "(no source)"
 
 
 def _gram_partials(k: int):
-    """``mapInPandas`` function: fold rows of (idx array, y) into one partial system per task."""
+    """``mapInPandas`` function: fold rows of (idx array, y) into one partial system per task.
+
+    Rows with an empty or NULL index array are not training rows and are skipped."""
     size = k + 1
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gram = np.zeros((size, size))
         rhs = np.zeros(size)
         for pdf in batches:
+            pdf = pdf[pdf["idx"].map(lambda a: a is not None and len(a) > 0)]
             if pdf.empty:
                 continue
             m = len(pdf)
@@ -89,16 +92,18 @@ def theme_tone_effects(mentions: DataFrame, documents: DataFrame, top_themes: Da
     document's list.
     """
     spark = mentions.sparkSession
-    slots = top_themes.select("Themes").orderBy("Themes").collect()
-    names = [r["Themes"] for r in slots]
+    names = ranked_values(top_themes, "Themes")
     k = len(names)
-    m = keep_top(mentions.where(F.col("MentionDocTone").isNotNull()), top_sources, "MentionSourceName")
-    pairs = mention_document_pairs(m, documents, ["MentionDocTone"])
-    slot_map = F.map_from_entries(F.array(*[F.struct(F.lit(n), F.lit(i + 1)) for i, n in enumerate(names)]))
-    idx = F.filter(F.transform(theme_pieces("Themes"), lambda t: F.element_at(slot_map, t)),
-                   lambda s: s.isNotNull())
-    rows = (pairs.select(idx.alias("idx"), F.col("MentionDocTone").alias("y"))
-                 .where(F.size("idx") > 0))
+    m = (keep_top(mentions.where(F.col("MentionDocTone").isNotNull()), top_sources, "MentionSourceName")
+         .where(F.col("MentionIdentifier").isNotNull()).select("MentionIdentifier", "MentionDocTone"))
+    d = leading_theme_documents(documents, top_themes)
+    pairs = m.join(d, m.MentionIdentifier == d.DocumentIdentifier)
+    # Slot of each leading theme in the sorted ranking, 1-based (slot 0 is the intercept).
+    ranking = F.array(*[F.lit(n) for n in names])
+    idx = F.transform("lead", lambda t: F.array_position(ranking, t).cast("int"))
+    # Rows without a leading theme are skipped inside the fold: a filter on the
+    # derived array would be pushed below the join and normalise theme lists twice.
+    rows = pairs.select(idx.alias("idx"), F.col("MentionDocTone").alias("y"))
     gram, rhs = ridge_system(rows, k)
     if gram[0, 0] == 0:
         coef = np.zeros(k + 1)
