@@ -131,7 +131,9 @@ def theme_cooccurrence(documents: DataFrame, ranking: DataFrame) -> DataFrame:
     """
     leading = F.array(*[F.lit(v) for v in ranked_values(ranking, "Themes")])
     sets = documents.select(F.array_sort(F.array_intersect(theme_pieces("Themes"), leading)).alias("s"))
-    pairs = sets.where(F.size("s") >= 2).select(F.explode(_pairs("s")).alias("p"))
+    # A guard inside the projection rather than a filter: Catalyst would push a
+    # filter on the derived set below it and normalise each theme list twice.
+    pairs = sets.select(F.explode(F.when(F.size("s") >= 2, _pairs("s"))).alias("p"))
     return (pairs.groupBy(F.col("p.theme_a").alias("theme_a"), F.col("p.theme_b").alias("theme_b"))
                  .agg(F.count(F.lit(1)).alias("documents")))
 
