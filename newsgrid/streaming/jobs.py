@@ -10,9 +10,8 @@ the batch id, which a replayed batch overwrites.
 Windowed figures must count every row, however late.  Spark's stateful
 window aggregation drops rows behind the watermark, so these jobs instead
 aggregate each micro-batch into small partial rows (count, tone sum, tone
-count per key) and re-aggregate the partials when read.  The state that
-grows is bounded by keys per batch, not by the stream, and a late row
-simply adds another partial row to its window.
+count per key), compact them periodically, and re-aggregate when read.  A
+late row simply adds another partial row to its window.
 """
 
 from __future__ import annotations
@@ -84,19 +83,53 @@ def _run(writer, checkpoint: str, available_now: bool = True, path: str | None =
         query.processAllAvailable()
 
 
-def _partials_sink(out: str, build: Callable[[DataFrame], DataFrame]):
-    """``foreachBatch`` handler writing each batch's partial aggregates to ``partials/batch=<id>``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(build(batch), f"{out}/partials/batch={batch_id}")
-    return handle
+# Micro-batches between compactions of the stored partials (a day of 15-minute batches).
+COMPACT_EVERY = 96
+
 
+class _Partials:
+    """Per-batch partial aggregates of one windowed stream, with periodic compaction.
 
-def _read_partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All partial rows written so far; empty (with ``schema``) before the first batch."""
-    path = f"{out}/partials"
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
+    Batch ``N`` writes ``partials/batch=N`` (replacing it when a batch is
+    replayed).  Every ``compact_every`` batches the rows up to that batch are
+    merged into ``compacted/upto=N`` and the cut is logged afterwards; readers
+    take the latest logged compaction plus the partial folders after it, so a
+    read costs the compacted table and at most ``compact_every`` small folders,
+    however long the stream has run.  Nothing is deleted: older folders are
+    simply no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+                 partition_by: list[str] | None = None, compact_every: int = COMPACT_EVERY):
+        self.spark, self.out, self.schema, self.merge = spark, out, schema, merge
+        self.partition_by, self.compact_every = partition_by, compact_every
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_parquet(rows, f"{self.out}/partials/batch={batch_id}", partition_by=self.partition_by)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            merged = self.merge(self.read())
+            write_parquet(merged, f"{self.out}/compacted/upto={batch_id}", partition_by=self.partition_by)
+            self.spark.createDataFrame([(batch_id,)], "upto long") \
+                .write.mode("overwrite").parquet(f"{self.out}/compacted_log/upto={batch_id}")
+
+    def sink(self, build: Callable[[DataFrame], DataFrame]):
+        """``foreachBatch`` handler storing ``build(batch)`` as the batch's partial rows."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.write(build(batch), batch_id)
+        return handle
+
+    def read(self) -> DataFrame:
+        """All partial rows so far (compacted ones included); empty before the first batch."""
+        path = f"{self.out}/partials"
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], self.schema)
+        parts = self.spark.read.parquet(path)
+        log = f"{self.out}/compacted_log"
+        if not storage.exists(self.spark, log):
+            return parts.drop("batch")
+        upto = self.spark.read.parquet(log).agg(F.max("upto")).first()[0]
+        compacted = self.spark.read.parquet(f"{self.out}/compacted/upto={upto}")
+        return parts.where(F.col("batch") > upto).drop("batch").unionByName(compacted)
 
 
 def _timed(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -111,6 +144,14 @@ def _tone_partial(df: DataFrame, keys: list) -> DataFrame:
     )
 
 
+def _merge_tone(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge tone partial rows of equal key into one."""
+    def merge(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("tone_sum").alias("tone_sum"),
+                                     F.sum("tone_n").alias("tone_n"))
+    return merge
+
+
 # Clean ingestion ------------------------------------------------------------
 
 def stream_clean_mentions(spark: SparkSession, feed_path: str, out_dir: str,
@@ -167,7 +208,8 @@ def stream_late_mentions(spark: SparkSession, feed_path: str, out_dir: str,
 # Windowed aggregates ---------------------------------------------------------
 
 def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
-                          available_now: bool = True, minutes: int = 15, lateness_minutes: int = 60) -> DataFrame:
+                          available_now: bool = True, minutes: int = 15, lateness_minutes: int = 60,
+                          compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Mentions and average tone per source in fixed windows of mention time.
 
     Each micro-batch adds its partial rows (stored by batch and window day).
@@ -180,6 +222,8 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
     out = f"{out_dir}/source_windows"
     rows = _timed(read_feed_stream(spark, feed_path)).where(F.col("MentionSourceName").isNotNull())
     schema = "MentionSourceName string, window_start timestamp, n bigint, tone_sum double, tone_n bigint, day date"
+    store = _Partials(spark, out, schema, _merge_tone(["MentionSourceName", "window_start", "day"]),
+                      partition_by=["day"], compact_every=compact_every)
 
     def final(partials: DataFrame) -> DataFrame:
         return (partials.groupBy("MentionSourceName", "window_start")
@@ -188,7 +232,7 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         w = F.window("mention_time", f"{minutes} minutes").start.alias("window_start")
         parts = _tone_partial(batch, ["MentionSourceName", w]).withColumn("day", F.to_date("window_start"))
-        write_parquet(parts, f"{out}/partials/batch={batch_id}", partition_by=["day"])
+        store.write(parts, batch_id)
         stored = spark.read.parquet(f"{out}/partials/batch={batch_id}")
         # The start of the latest window is at most the latest mention time, so the
         # cut-off derived from it never closes a window early.
@@ -210,17 +254,17 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
         if before is not None:
             window_days = window_days & (F.col("day") >= F.lit((before - timedelta(minutes=minutes)).date()))
             closing = closing & (end > F.lit(before))
-        partials = spark.read.parquet(f"{out}/partials").where(window_days & closing)
+        partials = store.read().where(window_days & closing)
         write_parquet(final(partials), f"{out}/emitted/batch={batch_id}")
         spark.createDataFrame([(batch_id, cutoff)], "batch long, upto timestamp") \
              .write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     _run(rows.writeStream.foreachBatch(handle), f"{out_dir}/checkpoints/source_windows", available_now)
-    return final(_read_partials(spark, out, schema))
+    return final(store.read())
 
 
 def stream_source_sliding_hour(spark: SparkSession, feed_path: str, out_dir: str,
-                               available_now: bool = True) -> DataFrame:
+                               available_now: bool = True, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Rolling one-hour mention volume per source, in windows starting every 15 minutes."""
     out = f"{out_dir}/source_sliding_hour"
     rows = _timed(read_feed_stream(spark, feed_path)).where(F.col("MentionSourceName").isNotNull())
@@ -229,15 +273,19 @@ def stream_source_sliding_hour(spark: SparkSession, feed_path: str, out_dir: str
         w = F.window("mention_time", "1 hour", "15 minutes").start.alias("window_start")
         return batch.groupBy("MentionSourceName", w).agg(F.count(F.lit(1)).alias("n"))
 
-    _run(rows.writeStream.foreachBatch(_partials_sink(out, build)),
+    def merge(df: DataFrame) -> DataFrame:
+        return df.groupBy("MentionSourceName", "window_start").agg(F.sum("n").alias("n"))
+
+    store = _Partials(spark, out, "MentionSourceName string, window_start timestamp, n bigint", merge,
+                      compact_every=compact_every)
+    _run(rows.writeStream.foreachBatch(store.sink(build)),
          f"{out_dir}/checkpoints/source_sliding_hour", available_now)
-    return (_read_partials(spark, out, "MentionSourceName string, window_start timestamp, n bigint")
-            .groupBy("MentionSourceName", "window_start").agg(F.sum("n").alias("mentions")))
+    return merge(store.read()).withColumnRenamed("n", "mentions")
 
 
 def stream_theme_tone_windows(spark: SparkSession, feed_path: str, documents: DataFrame,
                               top_themes: DataFrame, top_sources: DataFrame, out_dir: str,
-                              available_now: bool = True) -> DataFrame:
+                              available_now: bool = True, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Hourly mentions and tone of leading themes in leading sources, from the mention
     stream joined against stored documents and rankings (stream-static joins)."""
     out = f"{out_dir}/theme_tone_windows"
@@ -249,15 +297,18 @@ def stream_theme_tone_windows(spark: SparkSession, feed_path: str, documents: Da
     def build(batch: DataFrame) -> DataFrame:
         return _tone_partial(batch, ["Themes", F.date_trunc("hour", "mention_time").alias("window_start")])
 
-    _run(fact.writeStream.foreachBatch(_partials_sink(out, build)),
+    store = _Partials(spark, out, "Themes string, window_start timestamp, n bigint, tone_sum double, tone_n bigint",
+                      _merge_tone(["Themes", "window_start"]), compact_every=compact_every)
+    _run(fact.writeStream.foreachBatch(store.sink(build)),
          f"{out_dir}/checkpoints/theme_tone_windows", available_now)
-    return (_read_partials(spark, out, "Themes string, window_start timestamp, n bigint, tone_sum double, tone_n bigint")
+    return (store.read()
             .groupBy("Themes", "window_start")
             .agg(F.sum("n").alias("count"), (F.sum("tone_sum") / F.sum("tone_n")).alias("AvgTone")))
 
 
 def stream_event_bursts(spark: SparkSession, feed_path: str, out_dir: str,
-                        available_now: bool = True, gap_hours: int = 2) -> DataFrame:
+                        available_now: bool = True, gap_hours: int = 2,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Sessions of mentions per event, split by quiet gaps of ``gap_hours`` or more.
 
     Two times inside one aligned ``gap_hours`` bucket are always less than the
@@ -276,12 +327,15 @@ def stream_event_bursts(spark: SparkSession, feed_path: str, out_dir: str,
             F.min("mention_time").alias("first"), F.max("mention_time").alias("last"),
             F.count(F.lit(1)).alias("n"))
 
-    _run(rows.writeStream.foreachBatch(_partials_sink(out, build)),
+    def merge(df: DataFrame) -> DataFrame:
+        return (df.groupBy("GLOBALEVENTID", "bucket")
+                  .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
+
+    store = _Partials(spark, out, "GLOBALEVENTID bigint, bucket bigint, first timestamp, last timestamp, n bigint",
+                      merge, compact_every=compact_every)
+    _run(rows.writeStream.foreachBatch(store.sink(build)),
          f"{out_dir}/checkpoints/event_bursts", available_now)
-    partials = _read_partials(spark, out, "GLOBALEVENTID bigint, bucket bigint, first timestamp, last timestamp, n bigint")
-    buckets = (partials.groupBy("GLOBALEVENTID", "bucket")
-               .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
-    return sessions_from_buckets(buckets, gap)
+    return sessions_from_buckets(merge(store.read()), gap)
 
 
 def sessions_from_buckets(buckets: DataFrame, gap_seconds: int) -> DataFrame:

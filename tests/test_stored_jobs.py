@@ -169,3 +169,19 @@ def test_continuous_stream_picks_up_new_files(spark, scratch):
     finally:
         for q in spark.streams.active:
             q.stop()
+
+
+def test_compacted_partials_give_the_same_figures(spark, scratch):
+    feed, folder = _two_files(spark, scratch)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    out = f"{scratch}/out"
+    for part in ("a", "b"):
+        for f in os.listdir(f"{folder}/{part}"):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{folder}/{part}/{f}", f"{landing}/{part}-{f}")
+        windows = streams.stream_source_windows(spark, f"{landing}/*.parquet", out, compact_every=1)
+        bursts = streams.stream_event_bursts(spark, f"{landing}/*.parquet", out, compact_every=1)
+    assert os.path.isdir(f"{out}/source_windows/compacted/upto=1")
+    assert diff_rows(_rows(windows), _rows(queries.stream_source_windows(spark, data_dir(ROOT)))) is None
+    assert diff_rows(_rows(bursts), _rows(queries.stream_event_bursts(spark, data_dir(ROOT)))) is None
