@@ -185,3 +185,10 @@ def test_compacted_partials_give_the_same_figures(spark, scratch):
     assert os.path.isdir(f"{out}/source_windows/compacted/upto=1")
     assert diff_rows(_rows(windows), _rows(queries.stream_source_windows(spark, data_dir(ROOT)))) is None
     assert diff_rows(_rows(bursts), _rows(queries.stream_event_bursts(spark, data_dir(ROOT)))) is None
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from newsgrid.__main__ import jobs, run
+    assert "theme_daily_tone" in jobs() and len(jobs()) >= 90
+    rows = run(spark, "top_sources", data_dir(ROOT), f"{scratch}/top_sources")
+    assert rows == queries.top_sources(spark, data_dir(ROOT)).count()
