@@ -249,10 +249,12 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
         if before is not None and cutoff <= before:
             return
         end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
-        window_days = F.col("day") <= F.lit(cutoff.date())
+        # Day bounds only prune folders; they are widened by a day on each side so a
+        # difference between the session and the Python time zone cannot drop a window.
+        window_days = F.col("day") <= F.lit((cutoff + timedelta(days=1)).date())
         closing = end <= F.lit(cutoff)
         if before is not None:
-            window_days = window_days & (F.col("day") >= F.lit((before - timedelta(minutes=minutes)).date()))
+            window_days = window_days & (F.col("day") >= F.lit((before - timedelta(days=1)).date()))
             closing = closing & (end > F.lit(before))
         partials = store.read().where(window_days & closing)
         write_parquet(final(partials), f"{out}/emitted/batch={batch_id}")
