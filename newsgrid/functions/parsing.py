@@ -65,7 +65,7 @@ def parse_stamp(c: Column | str) -> Column:
         _digits(c, 9, 2), _digits(c, 11, 2), _digits(c, 13, 2),
         F.lit("UTC"),
     )
-    return F.when(c.rlike(STAMP_14), ts)
+    return F.when(c.rlike(STAMP_14) & _real_time(c), ts)
 
 
 def stamp_date(c: Column | str) -> Column:
@@ -75,7 +75,17 @@ def stamp_date(c: Column | str) -> Column:
         _digits(c, 1, 4), _digits(c, 5, 2), _digits(c, 7, 2),
         _digits(c, 9, 2), _digits(c, 11, 2), _digits(c, 13, 2),
     )
-    return F.when(c.rlike(STAMP_14), ntz.cast("date"))
+    return F.when(c.rlike(STAMP_14) & _real_time(c), ntz.cast("date"))
+
+
+def _real_year(c: Column) -> Column:
+    """Year 0000 is not a calendar year (the calendar goes from 1 BC to AD 1)."""
+    return F.substring(c, 1, 4) != F.lit("0000")
+
+
+def _real_time(c: Column) -> Column:
+    """A real year and seconds below 60 (``make_timestamp`` would roll 60 over to the next minute)."""
+    return _real_year(c) & (F.substring(c, 13, 2) < F.lit("60"))
 
 
 def compact_date(c: Column | str) -> Column:
@@ -85,7 +95,7 @@ def compact_date(c: Column | str) -> Column:
         _digits(c, 1, 4), _digits(c, 5, 2), _digits(c, 7, 2),
         F.lit(0), F.lit(0), F.lit(0),
     )
-    return F.when(c.rlike(DATE_8), ntz.cast("date"))
+    return F.when(c.rlike(DATE_8) & _real_year(c), ntz.cast("date"))
 
 
 def normalize_themes(c: Column | str) -> Column:
