@@ -87,3 +87,27 @@ def test_label_propagation_two_cliques(spark):
     assert len({got["a1"], got["a2"], got["a3"]}) == 1
     assert len({got["b1"], got["b2"], got["b3"]}) == 1
     assert got["a1"] != got["b1"]
+
+
+def test_theme_communities_match_python_label_propagation(spark):
+    root = data_dir(ROOT)
+    edges = [(r[0], r[1], float(r[2])) for r in queries.theme_cooccurrence(spark, root).collect()]
+    nbrs = defaultdict(list)
+    for a, b, w in edges:
+        nbrs[a].append((b, w))
+        nbrs[b].append((a, w))
+    labels = {n: n for n in nbrs}
+    for _ in range(20):
+        new = {}
+        for n, ns in nbrs.items():
+            votes = defaultdict(float)
+            for m, w in ns:
+                votes[labels[m]] += w
+            best = max(votes.values())
+            new[n] = min(lab for lab, v in votes.items() if v == best)
+        changed = new != labels
+        labels = new
+        if not changed:
+            break
+    got = {r["Themes"]: r["community"] for r in queries.theme_communities(spark, root).collect()}
+    assert got == labels
