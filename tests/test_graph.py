@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from compare import data_dir
 from newsgrid.operators import graph
@@ -11,8 +12,9 @@ from newsgrid.plans import queries
 ROOT = "sf0.001"
 
 
-def test_story_clusters_match_union_find(spark):
-    root = data_dir(ROOT)
+@pytest.mark.parametrize("folder", [ROOT, "odd"])
+def test_story_clusters_match_union_find(spark, folder):
+    root = data_dir(folder)
     parent = {}
 
     def find(x):

@@ -109,3 +109,19 @@ def test_popularity_model_scores_every_event(spark):
 def test_top_k_ranking_size(spark):
     t = NewsTables(spark, data_dir(ROOT))
     assert themes.top_themes(t.documents, k=5).count() == 5
+
+
+def test_forecast_matches_weighted_mean_on_real_days(spark):
+    t = NewsTables(spark, data_dir(ROOT))
+    days = {}
+    for r in t.theme_daily.collect():
+        if r["MentionTimeDate"] is not None and r["AvgTone"] is not None:
+            days.setdefault(r["Themes"], []).append((r["MentionTimeDate"], r["AvgTone"]))
+    got = {r["Themes"]: r for r in models.theme_tone_forecast(t.theme_daily).collect()}
+    assert set(got) == set(days)
+    for theme, rows in days.items():
+        last = max(d for d, _ in rows)
+        w = [0.7 ** (last - d).days for d, _ in rows]
+        want = sum(wi * v for wi, (_, v) in zip(w, rows)) / sum(w)
+        assert abs(got[theme]["forecast_tone"] - want) < 1e-9
+        assert got[theme]["history_days"] == len(rows)
