@@ -9,7 +9,8 @@ an independent check of it.
 
 from __future__ import annotations
 
-# Shared building blocks: cleaning rules written once in SQL.
+# Shared building blocks: cleaning rules written once in SQL.  A stamp or date
+# needs a real year (0001 or later) before it is parsed.
 _CLEAN = r"""
 mf AS (
   SELECT source_file, line, string_split(line, chr(9)) AS f FROM mention_feed WHERE line <> ''
@@ -24,17 +25,17 @@ clean_mentions AS (
   SELECT
     CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
     nullif(f[6], '') AS MentionIdentifier,
-    CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END AS MentionTimeDate,
+    CASE WHEN regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END AS MentionTimeDate,
     nullif(f[5], '') AS MentionSourceName,
     CASE WHEN regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$')
          THEN try_cast(trim(f[14]) AS DOUBLE) END AS MentionDocTone,
-    CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS mention_ts
+    CASE WHEN regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS mention_ts
   FROM mf
 ),
 clean_gkg AS (
   SELECT
     nullif(f[5], '') AS DocumentIdentifier,
-    CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS DATE,
+    CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS DATE,
     nullif(f[4], '') AS SourceCommonName,
     regexp_replace(regexp_replace(regexp_replace(regexp_replace(nullif(f[8], ''),
         'TAX_', '', 'g'), 'WB_', '', 'g'), '[0-9]+', ' ', 'g'), '_', ' ', 'g') AS Themes
@@ -44,7 +45,7 @@ clean_events_raw AS (
   SELECT
     line,
     CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
-    CASE WHEN regexp_matches(f[2], '^[0-9]{8}$') THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END AS SQLDATE,
+    CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{4}$') THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END AS SQLDATE,
     nullif(f[7], '') AS Actor1Name,
     nullif(f[17], '') AS Actor2Name,
     nullif(f[29], '') AS EventRootCode,
@@ -54,7 +55,7 @@ clean_events_raw AS (
     nullif(f[53], '') AS ActionGeo_FullName,
     CASE WHEN regexp_matches(f[57], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') THEN try_cast(trim(f[57]) AS DOUBLE) END AS ActionGeo_Lat,
     CASE WHEN regexp_matches(f[58], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') THEN try_cast(trim(f[58]) AS DOUBLE) END AS ActionGeo_Long,
-    CASE WHEN regexp_matches(f[60], '^[0-9]{14}$') THEN try_strptime(f[60], '%Y%m%d%H%M%S') END AS DATEADDED
+    CASE WHEN regexp_matches(f[60], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN try_strptime(f[60], '%Y%m%d%H%M%S') END AS DATEADDED
   FROM ef
 ),
 clean_events AS (
@@ -125,8 +126,8 @@ SELECT DocumentIdentifier, DATE, SourceCommonName, Themes FROM (
   SELECT g.*, row_number() OVER (PARTITION BY DocumentIdentifier ORDER BY stamp DESC NULLS LAST, line DESC) AS rn
   FROM (SELECT gf.line,
                nullif(f[5], '') AS DocumentIdentifier,
-               CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS stamp,
-               CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS DATE,
+               CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS stamp,
+               CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS DATE,
                nullif(f[4], '') AS SourceCommonName,
                regexp_replace(regexp_replace(regexp_replace(regexp_replace(nullif(f[8], ''),
                    'TAX_', '', 'g'), 'WB_', '', 'g'), '[0-9]+', ' ', 'g'), '_', ' ', 'g') AS Themes
@@ -307,8 +308,8 @@ GROUP BY GLOBALEVENTID
 MENTION_LAG_DAILY_SQL = _q("""
 SELECT CAST(m AS DATE) AS MentionTimeDate, count(*) AS mentions,
        avg(epoch(m) - epoch(e)) / 3600.0 AS avg_lag_hours, max(epoch(m) - epoch(e)) / 3600.0 AS max_lag_hours
-FROM (SELECT CASE WHEN regexp_matches(f[2], '^[0-9]{14}$') THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS e,
-             CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS m
+FROM (SELECT CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS e,
+             CASE WHEN regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS m
       FROM mf)
 WHERE e IS NOT NULL AND m IS NOT NULL GROUP BY 1
 """)
@@ -383,7 +384,7 @@ FEED_QUALITY_SQL = _q("""
   FROM (SELECT unnest([
           {'col': 'GLOBALEVENTID', 'v': f[1], 'bad': NOT coalesce(regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') AND try_cast(trim(f[1]) AS BIGINT) IS NOT NULL, false)},
           {'col': 'MentionIdentifier', 'v': f[6], 'bad': false},
-          {'col': 'MentionTimeDate', 'v': f[3], 'bad': NOT coalesce(regexp_matches(f[3], '^[0-9]{14}$') AND try_strptime(f[3], '%Y%m%d%H%M%S') IS NOT NULL, false)},
+          {'col': 'MentionTimeDate', 'v': f[3], 'bad': NOT coalesce(regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') AND try_strptime(f[3], '%Y%m%d%H%M%S') IS NOT NULL, false)},
           {'col': 'MentionSourceName', 'v': f[5], 'bad': false},
           {'col': 'MentionDocTone', 'v': f[14], 'bad': NOT coalesce(regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'), false)}
         ]) AS c FROM mf)
@@ -395,7 +396,7 @@ g AS (
          count(*) FILTER (WHERE nullif(c.v, '') IS NOT NULL AND c.bad) AS malformed
   FROM (SELECT unnest([
           {'col': 'DocumentIdentifier', 'v': f[5], 'bad': false},
-          {'col': 'DATE', 'v': f[2], 'bad': NOT coalesce(regexp_matches(f[2], '^[0-9]{14}$') AND try_strptime(f[2], '%Y%m%d%H%M%S') IS NOT NULL, false)},
+          {'col': 'DATE', 'v': f[2], 'bad': NOT coalesce(regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') AND try_strptime(f[2], '%Y%m%d%H%M%S') IS NOT NULL, false)},
           {'col': 'SourceCommonName', 'v': f[4], 'bad': false},
           {'col': 'Themes', 'v': f[8], 'bad': false}
         ]) AS c FROM gf)
@@ -407,7 +408,7 @@ e AS (
          count(*) FILTER (WHERE nullif(c.v, '') IS NOT NULL AND c.bad) AS malformed
   FROM (SELECT unnest([
           {'col': 'GLOBALEVENTID', 'v': f[1], 'bad': NOT coalesce(regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') AND try_cast(trim(f[1]) AS BIGINT) IS NOT NULL, false)},
-          {'col': 'SQLDATE', 'v': f[2], 'bad': NOT coalesce(regexp_matches(f[2], '^[0-9]{8}$') AND try_strptime(f[2], '%Y%m%d') IS NOT NULL, false)},
+          {'col': 'SQLDATE', 'v': f[2], 'bad': NOT coalesce(regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{4}$') AND try_strptime(f[2], '%Y%m%d') IS NOT NULL, false)},
           {'col': 'Actor1Name', 'v': f[7], 'bad': false},
           {'col': 'Actor2Name', 'v': f[17], 'bad': false},
           {'col': 'EventRootCode', 'v': f[29], 'bad': false},
@@ -548,7 +549,7 @@ uf AS (SELECT string_split(line, chr(9)) AS f FROM u)
 SELECT
   CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
   nullif(f[6], '') AS MentionIdentifier,
-  CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END AS MentionTimeDate,
+  CASE WHEN regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END AS MentionTimeDate,
   nullif(f[5], '') AS MentionSourceName,
   CASE WHEN regexp_matches(f[14], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$')
        THEN try_cast(trim(f[14]) AS DOUBLE) END AS MentionDocTone
@@ -559,8 +560,8 @@ STREAM_LATE_MENTIONS_SQL = _q("""
 , t AS (
   SELECT mf.source_file,
     CASE WHEN regexp_matches(nullif(f[1], ''), '^ *[+-]?[0-9]+ *$') THEN try_cast(trim(f[1]) AS BIGINT) END AS GLOBALEVENTID,
-    CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS mention_time,
-    CASE WHEN regexp_matches(substr(mf.source_file, 1, 14), '^[0-9]{14}$')
+    CASE WHEN regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS mention_time,
+    CASE WHEN regexp_matches(substr(mf.source_file, 1, 14), '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$')
          THEN try_strptime(substr(mf.source_file, 1, 14), '%Y%m%d%H%M%S') END AS arrival
   FROM mf
 )
@@ -692,13 +693,13 @@ FROM mf
 
 PARSE_STAMP_TO_DATE_SQL = _q("""
 SELECT nullif(f[3], '') AS raw, MentionTimeDate AS value FROM (
-  SELECT f, CASE WHEN regexp_matches(f[3], '^[0-9]{14}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END
+  SELECT f, CASE WHEN regexp_matches(f[3], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$') THEN CAST(try_strptime(f[3], '%Y%m%d%H%M%S') AS DATE) END
             AS MentionTimeDate FROM mf)
 """)
 
 PARSE_COMPACT_DATE_SQL = _q("""
 SELECT nullif(f[2], '') AS raw,
-       CASE WHEN regexp_matches(f[2], '^[0-9]{8}$') THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END AS value
+       CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{4}$') THEN CAST(try_strptime(f[2], '%Y%m%d') AS DATE) END AS value
 FROM ef
 """)
 
