@@ -34,33 +34,42 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite graph given as ``(group, node)`` edges.
-
-    Two nodes are linked when they share a group.  Every node starts labelled
-    with its own id; each round a group takes the smallest label of its nodes,
-    each node the smallest label of its groups, and then each node jumps to
-    its label's label, which halves path lengths.  Returns ``(node, label)``,
-    the label being the smallest node id of the component.
+def linked_components(links: DataFrame) -> DataFrame:
+    """Components of an undirected graph given as links ``(a, b)``: ``(node, label)`` for every linked node.
+
+    The label is the component's smallest node.  Two steps alternate until no
+    link changes: every node passes its larger neighbours on to its smallest
+    one, then its smaller neighbours.  The number of rounds grows with the
+    logarithm of the component's size, however long its chains are.
     """
-    rounds = _Rounds(edges.sparkSession, "components")
-    e = rounds.keep(edges.select("group", "node").distinct())
-    labels = rounds.keep(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        group_min = e.join(labels, "node").groupBy("group").agg(F.min("label").alias("g"))
-        reached = e.join(group_min, "group").groupBy("node").agg(F.min("g").alias("g"))
-        stepped = (labels.join(reached, "node", "left")
-                         .select("node", F.least("label", F.coalesce("g", "label")).alias("label")))
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (stepped.join(hop, "label", "left")
-                         .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        new = rounds.keep(jumped)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                      .where(F.col("label") != F.col("old")).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    rounds = _Rounds(links.sparkSession, "components")
+    edges = rounds.keep(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct())
+        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        edges = rounds.keep(large)
+        low = edges.groupBy("u").agg(F.min("v").alias("low"))
+        small = edges.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = rounds.keep(small.unionByName(low.select("u", F.col("low").alias("v"))).distinct())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Components of a bipartite graph given as ``(group, node)`` edges: ``(node, label)`` for every node.
+
+    Two nodes are linked when they share a group; linking each to the group's
+    smallest node joins the same nodes.  The label is the smallest node of the
+    component.
+    """
+    low = edges.groupBy("group").agg(F.min("node").alias("b"))
+    labels = linked_components(edges.join(low, "group").select(F.col("node").alias("a"), "b"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
 def story_clusters(mentions: DataFrame) -> DataFrame:
