@@ -2,6 +2,12 @@
 
 Each module holds one operator over a table of documents or web pages; the
 functions of ``queries`` apply them to a data folder.  Python code runs inside
-Spark tasks over Arrow batches, so this package must be importable on the
-executors.
+Spark tasks over Arrow batches and is sent to the executors with each job, so
+they need NumPy, pandas, xxhash and tokenizers but not this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

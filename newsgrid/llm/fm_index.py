@@ -146,21 +146,19 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13)
     and wordless items.  The benchmark is searched in blocks of at most
     64 MiB, one pass over the documents for all blocks.
     """
-    spark = documents.sparkSession
     blocks, rows, size = [], [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), utf8("text")).where("text is not null").toLocalIterator():
         if rows and size + len(text) > BLOCK_BYTES:
-            blocks.append(spark.sparkContext.broadcast(phrases(rows, window)))
+            blocks.append(phrases(rows, window))
             rows, size = [], 0
         rows.append((item_id, bytes(text)))
         size += len(text)
-    blocks.append(spark.sparkContext.broadcast(phrases(rows, window)))
+    blocks.append(phrases(rows, window))
 
     def search(keys: list, texts: list[list[bytes]]) -> pd.DataFrame:
         spans: list[list[tuple[int, int]]] = [[] for _ in keys]
         items: list[set[str]] = [set() for _ in keys]
-        for block in blocks:
-            p = block.value
+        for p in blocks:
             numbered = [np.fromiter((p.number.get(w, 0) for w in t), np.int64, len(t)) for t in texts]
             for k, (s, i) in enumerate(zip(*_search_shard(numbered, p))):
                 spans[k] += s

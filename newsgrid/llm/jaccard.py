@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgrid.llm.text import WordHashes, rolling, runs, stored, utf8, words
+from newsgrid.llm.text import WordHashes, rolling, stored, utf8, words
 from newsgrid.operators.graph import linked_components
 
 SHINGLE = 5
@@ -24,6 +24,7 @@ TREES, DEPTH = 16, 8
 #: Largest number of texts of a bucket that one task compares with each other at once.
 BLOCK = 512
 _TREE_BITS = 58
+_MEMBER = ["bucket", "i", "j", "own", "set_id", "buckets", "shingles"]
 
 
 def prefix_depth(threshold: float, recall: float) -> int:
@@ -78,26 +79,42 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[int, int, int], dict[str, tuple]]]:
+    """Rows with equal ``bucket, i, j``, which arrive next to each other; each text once."""
+    at, found = None, {}
+    for pdf in batches:
+        for bucket, i, j, own, text, buckets, shingled in zip(*(pdf[c].tolist() for c in _MEMBER)):
+            if (bucket, i, j) != at:
+                if found:
+                    yield at, found
+                at, found = (bucket, i, j), {}
+            found[text] = own, buckets, shingled
+    if found:
+        yield at, found
+
+
+def _compare(at: tuple[int, int, int], group: dict[str, tuple], threshold: float) -> list[tuple[str, str, int]]:
     """Links within one block, or between two, of a bucket: each linked text with its number of links and a root.
 
     A pair counts in the first of its common buckets only.  The roots join the
     same texts as the links do.
     """
-    group = group.drop_duplicates("set_id")
-    sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+    if len(group) < 2:
+        return []
+    ids, (own, buckets, sets) = list(group), zip(*group.values())
+    sets = [np.frombuffer(x, np.uint64) for x in sets]
     sizes = np.array([len(s) for s in sets], np.float32)
     shared = _overlaps(sets)
     linked = shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-3
     np.fill_diagonal(linked, False)
-    own, i, j = group["own"].to_numpy(), group["i"].iat[0], group["j"].iat[0]
+    bucket, i, j = at
     if i != j:
-        linked &= own[:, None] != own
+        linked &= np.array(own)[:, None] != np.array(own)
     trees = -np.arange(1, len(sets) + 1)[:, None].repeat(TREES, axis=1)
-    for r, buckets in enumerate(group["buckets"]):
-        buckets = np.asarray(buckets, np.int64)
-        trees[r, buckets >> _TREE_BITS] = buckets
-    for t in range(int(group["bucket"].iat[0]) >> _TREE_BITS):
+    for r, found in enumerate(buckets):
+        found = np.asarray(found, np.int64)
+        trees[r, found >> _TREE_BITS] = found
+    for t in range(bucket >> _TREE_BITS):
         linked &= trees[:, t][:, None] != trees[:, t]
     root, free = np.arange(len(sets)), linked.any(axis=1)
     while free.any():
@@ -109,9 +126,7 @@ def _compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
             front = np.flatnonzero(linked[front].any(axis=0) & ~inside)
         root[inside] = start
         free &= ~inside
-    some = linked.any(axis=1)
-    ids = group["set_id"].to_numpy()
-    return pd.DataFrame({"set_id": ids[some], "root": ids[root[some]], "n_links": linked.sum(axis=1)[some]})
+    return [(ids[r], ids[root[r]], n) for r, n in enumerate(linked.sum(axis=1).tolist()) if n]
 
 
 def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.998) -> DataFrame:
@@ -144,8 +159,13 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
             yield pd.DataFrame({"set_id": pdf["set_id"].array, "shingles": [shingles(known, t).tobytes() for t in pdf["text"]]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in runs(batches, ["bucket", "i", "j"]):
-            yield _compare(group, threshold)
+        rows: list[tuple[str, str, int]] = []
+        for at, group in _groups(batches):
+            rows += _compare(at, group, threshold)
+            if len(rows) > 10_000:
+                yield pd.DataFrame(rows, columns=["set_id", "root", "n_links"])
+                rows = []
+        yield pd.DataFrame(rows, columns=["set_id", "root", "n_links"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     keyed = documents.select("doc_id", row_key().alias("row_key"), utf8("text"))
@@ -165,7 +185,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
                      .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                      .select("set_id", "bucket", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     found = stored(spread.join(buckets.join(sets, "set_id"), "set_id").repartition("bucket", "i", "j")
-                         .sortWithinPartitions("bucket", "i", "j")
+                         .sortWithinPartitions("bucket", "i", "j").select(*_MEMBER)
                          .mapInPandas(compare, "set_id string, root string, n_links long"), "links")
 
     links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))

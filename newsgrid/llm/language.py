@@ -101,12 +101,9 @@ def identify(documents: DataFrame, model: CodeModel) -> DataFrame:
     A text that is null or has no letter, and any text under a model without
     languages, is ``und`` with score 0.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
         for pdf in batches:
-            found = [m.decode(trigram_shares(t)) if known and m.languages else (UNDETERMINED, 0.0, True)
+            found = [model.decode(trigram_shares(t)) if known and model.languages else (UNDETERMINED, 0.0, True)
                      for t, known in zip(pdf["text"], pdf["known"])]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "lang_pred": [x[0] for x in found],
                                 "score": [x[1] for x in found], "ambiguous": [x[2] for x in found]})

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 
 from newsgrid.llm.jaccard import row_key
 from newsgrid.llm.suffixes import permuted_common_prefixes, suffix_array
-from newsgrid.llm.text import runs, stored, utf8
+from newsgrid.llm.text import stored, utf8
 
 ANCHOR = 24
 #: Bytes of a text whose anchors are found at once, and of a shard whose suffixes are sorted at once.
@@ -97,28 +97,42 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
             yield pd.DataFrame({"row_key": pdf["row_key"].array, "anchor": [x[0].view(np.int64) for x in found],
                                 "start": [x[1] for x in found], "count": [x[2] for x in found]})
 
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["doc_id", "row_key", "anchor", "start", "context"]
+        for pdf in batches:
+            rows = []
+            for key, row, text, parts in zip(pdf["doc_id"], pdf["row_key"], pdf["text"], pdf["parts"]):
+                rows += [(key, row, p["anchor"], p["start"], text[p["start"]:p["start"] + p["count"] + length - 1]) for p in parts]
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
+
     def sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        contexts: dict[bytes, tuple[int, int]] = {}
+        copies, size, last = [], 0, None
+
         def search() -> pd.DataFrame:
-            keys, starts = zip(*where)
-            spans = _earlier_strings(list(contexts), length)
-            rows = [(k, s + a, s + b) for k, s, found in zip(keys, starts, spans) for a, b in found]
-            return pd.DataFrame(rows, columns=["row_key", "start", "end"])
-
-        contexts, where, size = {}, [], 0
-        for group in runs(batches, ["anchor"]):
-            copies = []
-            for key, start, context in zip(group["row_key"].tolist(), group["start"].tolist(), group["context"]):
+            rows = [(key, start + a, start + b) for (key, start), found
+                    in zip(contexts.values(), _earlier_strings(list(contexts), length)) for a, b in found]
+            return pd.DataFrame(copies + rows, columns=["row_key", "start", "end"])
+
+        for pdf in batches:
+            for anchor, key, start, context in zip(*(pdf[c].tolist() for c in ("anchor", "row_key", "start", "context"))):
+                if size > SHARD and anchor != last:
+                    yield search()
+                    contexts, copies, size = {}, [], 0
+                last = anchor
+                # Rows arrive by anchor and then in document order, so the first of equal contexts is the earliest.
                 first = contexts.setdefault(context, (key, start))
                 if first != (key, start):
                     copies.append((key, start, start + len(context)))
-                elif not where or where[-1] != first:
-                    where.append((key, start))
+                else:
                     size += len(context) + 1
-            yield pd.DataFrame(copies, columns=["row_key", "start", "end"])
-            if size > SHARD:
-                yield search()
-                contexts, where, size = {}, [], 0
-        if where:
+            if len(copies) > 50_000:
+                yield pd.DataFrame(copies, columns=["row_key", "start", "end"])
+                copies = []
+        if contexts:
             yield search()
 
     keyed = documents.select("doc_id", row_key().alias("row_key"), utf8("text"))
@@ -127,11 +141,9 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                  .select("row_key", "a.*"))
     several = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     around = each.join(several, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("parts"))
-    cut = F.transform("parts", lambda p: F.struct(
-        p["anchor"].alias("anchor"), p["start"].alias("start"),
-        F.substring(F.col("text"), p["start"] + 1, p["count"] + (length - 1)).alias("context")))
-    contexts = (keyed.join(around, "row_key").select("doc_id", "row_key", F.explode(cut).alias("c"))
-                     .select("doc_id", "row_key", "c.*"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    contexts = (keyed.join(around, "row_key").select("doc_id", "row_key", "text", "parts")
+                     .mapInPandas(cut, f"doc_id {kind}, row_key long, anchor long, start long, context binary"))
     return (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start")
                     .select("anchor", "row_key", "start", "context")
                     .mapInPandas(sort_shards, "row_key long, start long, end long"))

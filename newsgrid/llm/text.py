@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -88,21 +86,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def crc32_fold(key: str, folds: int) -> Column:
     """Fold number of a row: the CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
-
-
-def runs(batches: Iterable, keys: list[str]):
-    """Yields the rows of each key as one pandas frame from batches sorted by ``keys``."""
-    import pandas as pd
-
-    rest = None
-    for pdf in batches:
-        pdf = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        cuts = np.flatnonzero((pdf[keys].to_numpy()[1:] != pdf[keys].to_numpy()[:-1]).any(axis=1)) + 1
-        edges = [0, *cuts.tolist()]
-        for a, b in zip(edges, edges[1:]):
-            yield pdf.iloc[a:b]
-        rest = pdf.iloc[edges[-1]:]
-    if rest is not None and not rest.empty:
-        yield rest

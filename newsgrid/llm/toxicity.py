@@ -116,8 +116,6 @@ def score(documents: DataFrame, model: SentenceModel) -> DataFrame:
     and their own ``score``.  Null and empty texts have none and score as one
     sentence without words.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
     def characters(data: bytes, spans: list[tuple[int, int, float]]) -> list[dict]:
         out, at, before = [], 0, 0
         for a, b, s in spans:
@@ -128,9 +126,8 @@ def score(documents: DataFrame, model: SentenceModel) -> DataFrame:
         return out
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
         for pdf in batches:
-            found = [m.score(t) for t in pdf["text"]]
+            found = [model.score(t) for t in pdf["text"]]
             yield pd.DataFrame({"doc_id": pdf["doc_id"].array, "score": [x[0] for x in found],
                                 "sentences": [characters(t, x[1]) if x[1] else [] for t, x in zip(pdf["text"], found)]})
 
