@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -38,9 +38,9 @@ def _anchor_hashes(a: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, start, count)``: which starts of ``length``-byte strings share an anchor, in text order."""
-    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(hash, end)``: the anchors of ``length``-byte strings in text order, and the start at which each ends to be theirs."""
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
     width = length - ANCHOR + 1
     for first in range(0, len(data) - length + 1, PIECE):
         h = _anchor_hashes(np.frombuffer(data[first:first + PIECE + length - 1], np.uint8))
@@ -54,7 +54,7 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         n = len(h) - width + 1
         at = (np.minimum(back[:n], ahead[width - 1:width - 1 + n]) & np.uint64(2 ** 21 - 1)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        found.append((h[at[starts]], starts + first, np.diff(np.append(starts, n))))
+        found.append((h[at[starts]], np.append(starts[1:], n) + first))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -85,24 +85,33 @@ def _earlier_strings(contexts: list[bytes], length: int) -> list[list[tuple[int,
     return spans
 
 
+def equal_texts(documents: DataFrame) -> DataFrame:
+    """``row_key`` of every row whose whole text stands in an earlier row."""
+    rows = documents.select("doc_id", row_key().alias("row_key"), F.md5(utf8("text")).alias("text_id"))
+    first = rows.groupBy("text_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"), F.count(F.lit(1)).alias("n"))
+    return (rows.join(first.where("n > 1"), "text_id").where(F.col("row_key") != F.col("first.row_key"))
+                .select("row_key").distinct())
+
+
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """``row_key, start, end`` of bytes in ``length``-byte strings that start earlier in rows of ``doc_id, text``.
 
     Earlier means in a row with a smaller id (of equal ids, a smaller row key;
     a null id comes first) or before it in the same text.  Spans may overlap.
+    Rows whose whole text occurred before are left out: all of it is repeated.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             found = [anchors(t or b"", length) for t in pdf["text"]]
             yield pd.DataFrame({"row_key": pdf["row_key"].array, "anchor": [x[0].view(np.int64) for x in found],
-                                "start": [x[1] for x in found], "count": [x[2] for x in found]})
+                                "end": [x[1] for x in found]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["doc_id", "row_key", "anchor", "start", "context"]
         for pdf in batches:
             rows = []
             for key, row, text, parts in zip(pdf["doc_id"], pdf["row_key"], pdf["text"], pdf["parts"]):
-                rows += [(key, row, p["anchor"], p["start"], text[p["start"]:p["start"] + p["count"] + length - 1]) for p in parts]
+                rows += [(key, row, p["anchor"], p["start"], text[p["start"]:p["end"] + length - 1]) for p in parts]
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -136,13 +145,14 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
             yield search()
 
     keyed = documents.select("doc_id", row_key().alias("row_key"), utf8("text"))
-    found = stored(keyed.mapInPandas(find, "row_key long, anchor array<long>, start array<int>, count array<int>"), "anchors")
-    each = (found.select("row_key", F.explode(F.arrays_zip("anchor", "start", "count")).alias("a"))
+    found = stored(keyed.mapInPandas(find, "row_key long, anchor array<long>, end array<int>"), "anchors")
+    starts = F.slice(F.concat(F.array(F.lit(0)), "end"), F.lit(1), F.size("end"))
+    each = (found.select("row_key", F.explode(F.arrays_zip("anchor", starts.alias("start"), "end")).alias("a"))
                  .select("row_key", "a.*"))
-    several = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    around = each.join(several, "anchor").groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("parts"))
+    several = each.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1")
+    around = several.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("parts"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    contexts = (keyed.join(around, "row_key").select("doc_id", "row_key", "text", "parts")
+    contexts = (keyed.join(around, "row_key").join(equal_texts(documents), "row_key", "left_anti").select("doc_id", "row_key", "text", "parts")
                      .mapInPandas(cut, f"doc_id {kind}, row_key long, anchor long, start long, context binary"))
     return (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start")
                     .select("anchor", "row_key", "start", "context")
@@ -166,9 +176,10 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for key, row, text, spans in zip(pdf["doc_id"], pdf["row_key"], pdf["text"], pdf["spans"]):
+            for key, row, text, spans, copy in zip(*(pdf[c] for c in ("doc_id", "row_key", "text", "spans", "copy"))):
                 text, out, kept, at = text or b"", [], [], 0
-                for s in sorted((x["start"], x["end"]) for x in (() if spans is None else spans)):
+                found = [] if spans is None else [(x["start"], x["end"]) for x in spans]
+                for s in [(0, len(text))] if copy and len(text) >= length else sorted(found):
                     if out and s[0] <= out[-1]["end"]:
                         out[-1]["end"] = max(out[-1]["end"], s[1])
                     else:
@@ -181,6 +192,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     keyed = documents.select("doc_id", row_key().alias("row_key"), utf8("text"))
-    spans = repeated_spans(documents, length).distinct().groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return keyed.join(spans, "row_key", "left").mapInPandas(
+    spans = repeated_spans(documents, length).groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    copies = equal_texts(documents).withColumn("copy", F.lit(True))
+    return keyed.join(spans, "row_key", "left").join(copies, "row_key", "left").withColumn("copy", F.coalesce("copy", F.lit(False))).mapInPandas(
         cut, f"doc_id {kind}, row_key long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
