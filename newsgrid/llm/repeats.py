@@ -10,12 +10,14 @@ which byte strings occurred before.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from newsgrid.llm.jaccard import row_key
 from newsgrid.llm.suffixes import permuted_common_prefixes, suffix_array
@@ -24,6 +26,8 @@ from newsgrid.llm.text import stored, utf8
 ANCHOR = 24
 #: Bytes of a text whose anchors are found at once, and of a shard whose suffixes are sorted at once.
 PIECE, SHARD = 1 << 20, 1 << 20
+#: How an anchor stands in its batch: just once, first of several, or a later one of several.
+ALONE, FIRST, COPY = 0, 1, 2
 
 
 def _anchor_hashes(a: np.ndarray) -> np.ndarray:
@@ -85,6 +89,20 @@ def _earlier_strings(contexts: list[bytes], length: int) -> list[list[tuple[int,
     return spans
 
 
+@F.pandas_udf(BinaryType())
+def pack(texts: pd.Series) -> pd.Series:
+    """Texts compressed for the shuffle that the two later steps share."""
+    return texts.map(lambda data: None if data is None else zstandard.compress(data))
+
+
+def unpack(packed: bytes | None) -> bytes:
+    return zstandard.decompress(packed) if packed else b""
+
+
+def packed_texts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", row_key().alias("row_key"), pack(utf8("text")).alias("packed"))
+
+
 def equal_texts(documents: DataFrame) -> DataFrame:
     """``row_key`` of every row whose whole text stands in an earlier row."""
     rows = documents.select("doc_id", row_key().alias("row_key"), F.md5(utf8("text")).alias("text_id"))
@@ -103,18 +121,30 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             found = [anchors(t or b"", length) for t in pdf["text"]]
+            every = np.concatenate([x[0] for x in found]) if found else np.empty(0, np.uint64)
+            _, first, back, counts = np.unique(every, return_index=True, return_inverse=True, return_counts=True)
+            kind = np.where(counts[back] == 1, ALONE, COPY).astype(np.int8)
+            kind[first[counts > 1]] = FIRST
+            kinds = np.split(kind, np.cumsum([len(x[0]) for x in found])[:-1]) if found else []
             yield pd.DataFrame({"row_key": pdf["row_key"].array, "anchor": [x[0].view(np.int64) for x in found],
-                                "end": [x[1] for x in found]})
+                                "end": [x[1] for x in found], "kind": kinds})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "row_key", "anchor", "start", "context"]
+        columns = ["doc_id", "row_key", "shard_key", "start", "end", "context"]
         for pdf in batches:
-            rows = []
-            for key, row, text, parts in zip(pdf["doc_id"], pdf["row_key"], pdf["text"], pdf["parts"]):
-                rows += [(key, row, p["anchor"], p["start"], text[p["start"]:p["end"] + length - 1]) for p in parts]
-                if len(rows) > 50_000:
-                    yield pd.DataFrame(rows, columns=columns)
-                    rows = []
+            rows, seen = [], {}
+            pdf = pdf.sort_values(["doc_id", "row_key"], na_position="first")
+            for doc_id, key, packed, parts in zip(*(pdf[c] for c in ("doc_id", "row_key", "packed", "parts"))):
+                text = unpack(packed)
+                for p in sorted(parts, key=itemgetter("start")):
+                    start, end = p["start"], p["end"] + length - 1
+                    context = text[start:end]
+                    # Of equal contexts at hand the first goes on; the others' strings all start earlier.
+                    first = seen.setdefault(context, (key, start, len(rows)))
+                    if first[:2] == (key, start) and first[2] != len(rows):
+                        continue  # an equal row
+                    again = first[:2] != (key, start)
+                    rows.append((doc_id, key, (key if again else p["anchor"]) & 0x7FFFFFFF, start, end, None if again else context))
             yield pd.DataFrame(rows, columns=columns)
 
     def sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,35 +157,37 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
             return pd.DataFrame(copies + rows, columns=["row_key", "start", "end"])
 
         for pdf in batches:
-            for anchor, key, start, context in zip(*(pdf[c].tolist() for c in ("anchor", "row_key", "start", "context"))):
-                if size > SHARD and anchor != last:
+            for shard_key, key, start, end, context in zip(*(pdf[c].tolist() for c in ("shard_key", "row_key", "start", "end", "context"))):
+                if size > SHARD and shard_key != last:
                     yield search()
                     contexts, copies, size = {}, [], 0
-                last = anchor
+                last = shard_key
                 # Rows arrive by anchor and then in document order, so the first of equal contexts is the earliest.
-                first = contexts.setdefault(context, (key, start))
-                if first != (key, start):
-                    copies.append((key, start, start + len(context)))
+                if context is None or contexts.setdefault(context, (key, start)) != (key, start):
+                    copies.append((key, start, end))
                 else:
-                    size += len(context) + 1
+                    size += end - start + 1
             if len(copies) > 50_000:
                 yield pd.DataFrame(copies, columns=["row_key", "start", "end"])
                 copies = []
-        if contexts:
+        if contexts or copies:
             yield search()
 
     keyed = documents.select("doc_id", row_key().alias("row_key"), utf8("text"))
-    found = stored(keyed.mapInPandas(find, "row_key long, anchor array<long>, end array<int>"), "anchors")
+    found = stored(keyed.mapInPandas(find, "row_key long, anchor array<long>, end array<int>, kind array<byte>"), "anchors")
     starts = F.slice(F.concat(F.array(F.lit(0)), "end"), F.lit(1), F.size("end"))
-    each = (found.select("row_key", F.explode(F.arrays_zip("anchor", starts.alias("start"), "end")).alias("a"))
+    each = (found.select("row_key", F.explode(F.arrays_zip("anchor", starts.alias("start"), "end", "kind")).alias("a"))
                  .select("row_key", "a.*"))
-    several = each.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("n > 1")
+    # An anchor that one batch holds many times is counted once for it, so frequent ones stay small.
+    counted = each.where(F.col("kind") != COPY).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+    several = counted.where((F.col("n") > 1) | (F.col("kind") == FIRST)).drop("n").unionByName(each.where(F.col("kind") == COPY))
     around = several.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("parts"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    contexts = (keyed.join(around, "row_key").join(equal_texts(documents), "row_key", "left_anti").select("doc_id", "row_key", "text", "parts")
-                     .mapInPandas(cut, f"doc_id {kind}, row_key long, anchor long, start long, context binary"))
-    return (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start")
-                    .select("anchor", "row_key", "start", "context")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    contexts = (packed_texts(documents).join(around, "row_key").join(equal_texts(documents), "row_key", "left_anti")
+                         .select("doc_id", "row_key", "packed", "parts")
+                         .mapInPandas(cut, f"doc_id {id_type}, row_key long, shard_key int, start int, end int, context binary"))
+    return (contexts.repartition("shard_key").sortWithinPartitions("shard_key", "doc_id", "row_key", "start")
+                    .select("shard_key", "row_key", "start", "end", "context")
                     .mapInPandas(sort_shards, "row_key long, start long, end long"))
 
 
@@ -176,8 +208,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for key, row, text, spans, copy in zip(*(pdf[c] for c in ("doc_id", "row_key", "text", "spans", "copy"))):
-                text, out, kept, at = text or b"", [], [], 0
+            for key, row, text, spans, copy in zip(*(pdf[c] for c in ("doc_id", "row_key", "packed", "spans", "copy"))):
+                text, out, kept, at = unpack(text), [], [], 0
                 found = [] if spans is None else [(x["start"], x["end"]) for x in spans]
                 for s in [(0, len(text))] if copy and len(text) >= length else sorted(found):
                     if out and s[0] <= out[-1]["end"]:
@@ -191,8 +223,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "row_key", "n_bytes", "removed", "kept"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    keyed = documents.select("doc_id", row_key().alias("row_key"), utf8("text"))
     spans = repeated_spans(documents, length).groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     copies = equal_texts(documents).withColumn("copy", F.lit(True))
-    return keyed.join(spans, "row_key", "left").join(copies, "row_key", "left").withColumn("copy", F.coalesce("copy", F.lit(False))).mapInPandas(
+    return packed_texts(documents).join(spans, "row_key", "left").join(copies, "row_key", "left").withColumn("copy", F.coalesce("copy", F.lit(False))).mapInPandas(
         cut, f"doc_id {kind}, row_key long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
