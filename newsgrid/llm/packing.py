@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from newsgrid.llm.text import WordHashes, mix, utf8, words
+from newsgrid.llm.text import WordHashes, mix, stored, utf8, words
 
 DIMENSIONS, BITS = 3, 10
 PIECE = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
@@ -76,8 +76,14 @@ class _Tokens(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = value = np.array(ids, "<u4").tobytes()
+        # The tokenizer ignores case and splits letters from punctuation, so known words need no second look.
+        if piece[-1] in ".," and piece[:-1].isalpha():
+            value = self[piece[:-1]] + self[piece[-1]]
+        elif piece.isascii() and piece != piece.lower():
+            value = self[piece.lower()]
+        else:
+            value = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        self[piece] = value
         return value
 
     def of(self, text: str) -> bytes:
@@ -111,7 +117,8 @@ def pack(documents: DataFrame, tokenizer_path: str, length: int = 2048, end_id:
             yield pd.DataFrame(rows, columns=["doc_id", *(x.split()[0] for x in PIECE.split(", "))])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    keyed = documents.select("doc_id", F.col("text").cast("string").alias("text"), curve_key(utf8("text")).alias("key"))
+    # Stored, as Spark reads the keys once to choose the ranges and again to deal the documents out.
+    keyed = stored(documents.select("doc_id", F.col("text").cast("string").alias("text"), curve_key(utf8("text")).alias("key")), "curve")
     order = [F.col("key"), F.xxhash64("doc_id")]
     return (keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
                  .mapInPandas(cut, f"doc_id {kind}, {PIECE}"))

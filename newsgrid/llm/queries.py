@@ -124,8 +124,7 @@ def toxicity_scores(documents: DataFrame, folder: str) -> DataFrame:
     """Scores of ``documents`` by a model of the folder's labelled documents; a third of those is held out."""
     spark = documents.sparkSession
     learned = F.coalesce(crc32_fold("doc_id", 3) != 1, F.lit(False))
-    labels = read(spark, folder, "labels").where(learned & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    model = toxicity.train(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(read(spark, folder, "documents"), read(spark, folder, "labels").where(learned))
     return toxicity.score(documents, model)
 
 

@@ -98,14 +98,17 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 400, penalty: float
     return SentenceModel(float(now[-1]), dict(zip(odds, now[:-1].tolist())))
 
 
-def train(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SentenceModel:
-    """Learns from at most ``limit`` rows of ``doc_id, text, toxic`` of each label, picked by a hash of the id.
+def train(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SentenceModel:
+    """Learns from rows of ``doc_id, text`` with a label in ``doc_id, toxic``, at most ``limit`` ids of each label.
 
-    Rows with a null text or label are left out and equal texts count once.
+    A hash of the id picks them.  Rows with a null text or label are left out
+    and equal texts count once.
     """
-    rows = labelled.where("text is not null and toxic is not null").select("doc_id", "toxic", utf8("text"))
-    parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(limit) for label in (0, 1)]
-    found = parts[0].unionByName(parts[1]).select("text", "toxic").toPandas().drop_duplicates()
+    known = labels.where("doc_id is not null").select("doc_id", "toxic").distinct()
+    picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for label in (0, 1)]
+    # At most twice ``limit`` ids, small enough to broadcast.
+    found = (documents.where("text is not null").select("doc_id", utf8("text"))
+                      .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("text", "toxic").toPandas().drop_duplicates())
     return fit([bytes(t) for t in found["text"]], found["toxic"].to_numpy() == 1)
 
 
