@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number, optionally signed, with surrounding spaces allowed.
-WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *$"
+WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
 # A decimal or exponent-notation number, optionally signed, surrounding spaces allowed.
-DECIMAL_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 # A batch or event stamp: exactly fourteen digits, yyyyMMddHHmmss.
-STAMP_14 = r"^[0-9]{14}$"
+STAMP_14 = r"^[0-9]{14}\z"
 # A compact calendar date: exactly eight digits, yyyyMMdd.
-DATE_8 = r"^[0-9]{8}$"
+DATE_8 = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

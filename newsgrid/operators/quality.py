@@ -133,7 +133,7 @@ def load_log_reconcile(load_log: DataFrame, feeds: dict[str, DataFrame]) -> Data
 def daily_coverage(feeds: dict[str, DataFrame]) -> DataFrame:
     """Non-empty lines per feed per batch day (from the file name), zero-filled."""
     day = compact_date(F.substring("source_file", 1, 8))
-    rows = labelled_feeds(feeds).where(F.col("line") != "").select(day.alias("day"), "feed")
+    rows = labelled_feeds(feeds).select(day.alias("day"), F.when(F.col("line") != "", F.col("feed")).alias("feed"))
     return (rows.where(F.col("day").isNotNull()).groupBy("day")
                 .agg(F.count_if(F.col("feed") == "mentions").alias("mention_lines"),
                      F.count_if(F.col("feed") == "gkg").alias("gkg_lines"),

@@ -138,7 +138,7 @@ def theme_momentum(fact: DataFrame, k: int = 50) -> DataFrame:
         F.coalesce(F.sum(F.when(age.between(0, 6), F.col("n"))), F.lit(0)).cast("bigint").alias("recent"),
         F.coalesce(F.sum(F.when(age.between(7, 34), F.col("n"))), F.lit(0)).cast("bigint").alias("base"),
     ).where(F.col("base") >= 1)
-    scored = counts.withColumn("momentum", (F.col("recent") / 7.0) / (F.col("base") / 28.0))
+    scored = counts.withColumn("momentum", F.col("recent") * 4 / F.col("base"))
     return scored.orderBy(F.col("momentum").desc(), F.col("Themes").asc()).limit(k)
 
 
@@ -179,7 +179,10 @@ def theme_tone_trend(fact: DataFrame, grain: str = "week", themes: list[str] | N
 
 def tone_distribution(fact: DataFrame, width: float = 1.0) -> DataFrame:
     """Histogram of mention tone per theme; NULL tones left out, nothing clamped."""
-    bin_start = (F.floor(F.col("MentionDocTone") / F.lit(width)) * F.lit(width)).cast("double")
+    steps = F.col("MentionDocTone") / F.lit(width)
+    # From 2^53 on every double is whole already, and may be too large for floor's result.
+    whole = F.when(F.abs(steps) < 2.0 ** 53, F.floor(steps).cast("double")).otherwise(steps)
+    bin_start = whole * F.lit(width)
     return (fact.where(F.col("MentionDocTone").isNotNull())
                 .groupBy("Themes", bin_start.alias("bin_start"))
                 .agg(F.count(F.lit(1)).alias("count")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from newsgrid.operators import clean, quality, serving, themes, tone
 from newsgrid.plans import storage
+from newsgrid.schemas import EVENTS_SCHEMA, GKG_SCHEMA, MENTIONS_SCHEMA
 from newsgrid.sources.sinks import repartition_for_write, write_csv, write_jdbc, write_parquet
 
 
@@ -64,9 +65,9 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
     store_clean(clean.clean_events(event_feed), paths["clean_events"],
                 "SQLDATE" if partition_events else None, "overwrite")
 
-    mentions = spark.read.parquet(paths["clean_mentions"])
-    documents = spark.read.parquet(paths["clean_gkg"])
-    events = spark.read.parquet(paths["clean_events"])
+    mentions = spark.read.schema(MENTIONS_SCHEMA).parquet(paths["clean_mentions"])
+    documents = spark.read.schema(GKG_SCHEMA).parquet(paths["clean_gkg"])
+    events = spark.read.schema(EVENTS_SCHEMA).parquet(paths["clean_events"])
 
     for name, ranking in (("top_themes", themes.top_themes(documents)),
                           ("top_sources", themes.top_sources(mentions))):
@@ -91,7 +92,8 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
     if jdbc is not None:
         load_serving_tables(spark, paths, jdbc)
 
-    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    stored = {"clean_mentions": mentions, "clean_gkg": documents, "clean_events": events}
+    counts = [(name, (stored[name] if name in stored else spark.read.parquet(path)).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 

@@ -281,7 +281,7 @@ c AS (
          count(*) FILTER (WHERE MentionTimeDate BETWEEN D - INTERVAL 34 DAY AND D - INTERVAL 7 DAY) AS base
   FROM d, mx GROUP BY Themes
 )
-SELECT Themes, recent, base, (recent / 7.0) / (base / 28.0) AS momentum
+SELECT Themes, recent, base, recent * 4 / base AS momentum
 FROM c WHERE base >= 1 ORDER BY momentum DESC, Themes ASC LIMIT 50
 """)
 
@@ -464,14 +464,14 @@ WHERE l.line_count IS NULL OR l.line_count <> coalesce(p.lines, 0)
 
 DAILY_COVERAGE_SQL = _q("""
 , allf AS (
-  SELECT 'mentions' AS feed, source_file FROM mention_feed WHERE line <> ''
-  UNION ALL SELECT 'gkg', source_file FROM gkg_feed WHERE line <> ''
-  UNION ALL SELECT 'events', source_file FROM event_feed WHERE line <> ''
+  SELECT 'mentions' AS feed, source_file, line FROM mention_feed
+  UNION ALL SELECT 'gkg', source_file, line FROM gkg_feed
+  UNION ALL SELECT 'events', source_file, line FROM event_feed
 )
 SELECT CAST(try_strptime(substr(source_file, 1, 8), '%Y%m%d') AS DATE) AS day,
-       count(*) FILTER (WHERE feed = 'mentions') AS mention_lines,
-       count(*) FILTER (WHERE feed = 'gkg') AS gkg_lines,
-       count(*) FILTER (WHERE feed = 'events') AS event_lines
+       count(*) FILTER (WHERE feed = 'mentions' AND line <> '') AS mention_lines,
+       count(*) FILTER (WHERE feed = 'gkg' AND line <> '') AS gkg_lines,
+       count(*) FILTER (WHERE feed = 'events' AND line <> '') AS event_lines
 FROM allf WHERE try_strptime(substr(source_file, 1, 8), '%Y%m%d') IS NOT NULL GROUP BY 1
 """)
 

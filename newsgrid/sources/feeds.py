@@ -48,7 +48,7 @@ def read_delimited(spark: SparkSession, path: str, layout, glob: str | None = No
     """
     reader = (spark.read.schema(layout)
               .option("sep", "\t").option("quote", "").option("escape", "")
-              .option("header", "false").option("mode", "PERMISSIVE"))
+              .option("header", "false").option("mode", "PERMISSIVE").option("lineSep", "\n"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.csv(path)

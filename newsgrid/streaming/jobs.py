@@ -35,19 +35,17 @@ from newsgrid.sources.sinks import write_parquet
 def read_feed_stream(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet feed files arriving in a folder, as a stream of ``(source_file, line)`` rows.
 
-    ``feed`` is a folder, optionally followed by a file-name pattern after the
-    last ``/`` (``<folder>/*.parquet`` or ``<folder>/mention_feed.parquet``);
-    new files matching it are picked up as they land.
+    ``feed`` is a table stored as one Parquet file or as a folder of them, or a
+    pattern such as ``<folder>/*.parquet``; new files are picked up as they land.
     """
-    folder, _, pattern = feed.rstrip("/").rpartition("/")
+    feed = feed.rstrip("/")
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if any(ch in pattern for ch in "*?[") or pattern.endswith(".parquet"):
-        reader = reader.option("pathGlobFilter", pattern)
-    else:
-        folder = feed
+    if feed.endswith(".parquet") and not any(ch in feed.rpartition("/")[2] for ch in "*?["):
+        # As a pattern for this one name, the path may be a file or a folder of part files.
+        feed = f"{feed[:-1]}[{feed[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(feed)
 
 
 def read_feed_text_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -233,7 +231,7 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
         w = F.window("mention_time", f"{minutes} minutes").start.alias("window_start")
         parts = _tone_partial(batch, ["MentionSourceName", w]).withColumn("day", F.to_date("window_start"))
         store.write(parts, batch_id)
-        stored = spark.read.parquet(f"{out}/partials/batch={batch_id}")
+        stored = spark.read.schema(schema).parquet(f"{out}/partials/batch={batch_id}")
         # The start of the latest window is at most the latest mention time, so the
         # cut-off derived from it never closes a window early.
         latest = stored.agg(F.max("window_start")).first()[0]
@@ -297,7 +295,7 @@ def stream_theme_tone_windows(spark: SparkSession, feed_path: str, documents: Da
     fact = themes.keep_top(fact, top_themes, "Themes")
 
     def build(batch: DataFrame) -> DataFrame:
-        return _tone_partial(batch, ["Themes", F.date_trunc("hour", "mention_time").alias("window_start")])
+        return _tone_partial(batch, ["Themes", F.window("mention_time", "1 hour").start.alias("window_start")])
 
     store = _Partials(spark, out, "Themes string, window_start timestamp, n bigint, tone_sum double, tone_n bigint",
                       _merge_tone(["Themes", "window_start"]), compact_every=compact_every)
