@@ -8,6 +8,7 @@ sequences without gaps.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ from pyspark.sql.types import LongType
 from newsgrid.llm.text import WordHashes, mix, stored, utf8, words
 
 DIMENSIONS, BITS = 3, 10
+#: Python splits text at these four, the tokenizer does not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_PIECES = re.compile(r"(?:\S|[\x1c-\x1f])+")
 PIECE = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -77,9 +81,10 @@ class _Tokens(dict):
         if len(self) >= self.limit:
             self.clear()
         # The tokenizer ignores case and splits letters from punctuation, so known words need no second look.
+        # Its special tokens, such as <|endoftext|>, do depend on case.
         if piece[-1] in ".," and piece[:-1].isalpha():
             value = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isascii() and piece != piece.lower():
+        elif piece.isascii() and "<|" not in piece and piece != piece.lower():
             value = self[piece.lower()]
         else:
             value = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
@@ -87,7 +92,8 @@ class _Tokens(dict):
         return value
 
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        pieces = _PIECES.findall(text) if _SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def pack(documents: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1) -> DataFrame:
