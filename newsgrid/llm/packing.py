@@ -9,6 +9,7 @@ sequences without gaps.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ DIMENSIONS, BITS = 3, 10
 #: Python splits text at these four, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile(r"(?:\S|[\x1c-\x1f])+")
+#: The tokenizer always parts these from the letters before them.
+_MARKS = ".,!?;:#$%&*"
 PIECE = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -76,18 +79,27 @@ class _Tokens(dict):
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.model = self.tokenizer.model
+        # Letters below U+0300 never combine with each other, so words of them can be spelt letter by letter.
+        spelt = {c: self._spell(c) for c in map(chr, range(0x300)) if c.isalpha()}
+        self.spelling = {ord(c): parts[0] for c, parts in spelt.items() if len(parts) == 1}
+        self.is_word = re.compile(f"[{''.join(map(chr, self.spelling))}]+").fullmatch
+
+    def _spell(self, letter: str) -> list[str]:
+        """The parts of the letter as the tokenizer's model reads them, after folding and byte encoding."""
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        # The tokenizer ignores case and splits letters from punctuation, so known words need no second look.
-        # Its special tokens, such as <|endoftext|>, do depend on case.
-        if piece[-1] in ".," and piece[:-1].isalpha():
-            value = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isascii() and "<|" not in piece and piece != piece.lower():
-            value = self[piece.lower()]
-        else:
+        head = piece.rstrip(_MARKS)
+        if not self.is_word(head):
             value = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        elif head != piece:
+            value = self[head] + self[piece[len(head):]]
+        else:
+            ids = [t.id for t in self.model.tokenize(piece.translate(self.spelling))]
+            value = struct.pack(f"<{len(ids)}I", *ids)
         self[piece] = value
         return value
 
@@ -101,7 +113,8 @@ def pack(documents: DataFrame, tokenizer_path: str, length: int = 2048, end_id:
 
     A document is its token ids and then ``end_id``; a null text is empty.
     ``tokenizer_path`` names a ``tokenizers`` file that every executor can read
-    and that drops white space, so a text may be tokenised between white space.
+    and that drops white space and splits letters from other characters, so a
+    text may be tokenised word by word.
     Documents are cut where a sequence is full.  Only the last sequence of each
     sorted range is shorter than ``length`` and needs padding.  Equal texts share
     a curve key; a hash of the id spreads them over several ranges.
