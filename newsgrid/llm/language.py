@@ -51,7 +51,7 @@ def codewords(n: int) -> np.ndarray:
     """All splits of up to five languages; for more, the random code of 200 tries with the widest least distance."""
     if n <= 5:
         bits = [[1 if s >> i & 1 else -1 for i in range(n)] for s in range(1, 1 << n, 2) if s != (1 << n) - 1]
-        return np.array(bits, dtype=float).reshape(-1, n).T
+        return np.array(bits, dtype=float).reshape(len(bits), n).T
     rng, best, widest = np.random.default_rng(7), None, -1
     for _ in range(200):
         code = rng.choice([-1.0, 1.0], (n, int(np.ceil(10 * np.log2(n)))))
