@@ -83,15 +83,16 @@ def story_clusters(mentions: DataFrame) -> DataFrame:
                   .select(F.col("node").alias("GLOBALEVENTID"), F.col("label").alias("cluster_id"), "cluster_size"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over weighted edges ``(src, dst, weight)``; dangling rank is spread evenly.
 
     Each round stores the new ranks next to the previous ones; one small
     aggregate over the stored round yields both the dangling mass for the next
-    round and the L1 change.  Returns ``(node, rank)`` with ranks summing to 1.
+    round and the L1 change, which shrinks by ``damping`` each round until it is
+    under ``tol``.  Returns ``(node, rank)`` with ranks summing to 1.
     """
     rounds = _Rounds(edges.sparkSession, "pagerank")
+    edges = rounds.keep(edges)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     v = rounds.keep(nodes.select("node").distinct()
                     .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
@@ -102,7 +103,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     links = rounds.keep(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
     ranks = v.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    moved = tol
+    while moved >= tol:
         contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                         .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -114,9 +116,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         stats = new.agg(F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("d"),
                         F.sum(F.abs(F.col("rank") - F.col("old"))).alias("moved")).first()
         ranks = new.select("node", "has_out", "rank")
-        dangling = stats["d"] or 0.0
-        if (stats["moved"] or 0.0) < tol:
-            break
+        dangling, moved = stats["d"] or 0.0, stats["moved"]
     return ranks.select("node", "rank")
 
 
@@ -166,8 +166,9 @@ def theme_communities(documents: DataFrame, cooccurrence: DataFrame) -> DataFram
     together.  Returns each theme with its community (named after the label
     theme), the community's size and the theme's weighted degree.
     """
-    edges = cooccurrence.select(F.col("theme_a").alias("a"), F.col("theme_b").alias("b"),
-                                F.col("documents").cast("double").alias("weight"))
+    edges = _Rounds(cooccurrence.sparkSession, "theme-edges").keep(
+        cooccurrence.select(F.col("theme_a").alias("a"), F.col("theme_b").alias("b"),
+                            F.col("documents").cast("double").alias("weight")))
     labels = label_propagation(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     degree = (edges.select(F.col("a").alias("node"), "weight")
