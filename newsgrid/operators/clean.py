@@ -93,67 +93,46 @@ def clean_events(feed: DataFrame) -> DataFrame:
     return _split(feed).select(*event_columns(F.col("f")))
 
 
-def _latest_by(df: DataFrame, key: str, stamp: str, columns: list[str]) -> DataFrame:
-    """One row per non-NULL ``key``: latest ``stamp`` (NULL loses), ties to the greatest raw line.
+def latest_lines(feed: DataFrame, key: Column, stamp: Column) -> DataFrame:
+    """The raw line of each non-NULL ``key`` with the latest ``stamp`` (NULL loses), ties to the greatest line.
 
-    A ``max`` over an ordered struct is a plain aggregate, so Spark combines
-    partial maxima map-side before the shuffle; a hot key costs one row per
-    task, not all of its copies.
+    ``key`` and ``stamp`` are built on the line's pieces ``f``.  Only they and
+    the line are shuffled; the other fields are parsed from the winning lines.
     """
-    order = F.struct(
-        F.col(stamp).isNotNull().alias("has_stamp"),
-        F.col(stamp).alias("stamp"),
-        F.col("line").alias("line"),
-        F.struct(*[F.col(c) for c in columns]).alias("row"),
-    )
-    best = (df.where(F.col(key).isNotNull())
-              .groupBy(key).agg(F.max(order).alias("best")))
-    return best.select(*[F.col("best.row")[c].alias(c) for c in columns])
+    rows = _split(feed, ["line"]).select(key.alias("key"), F.struct(stamp.alias("stamp"), "line").alias("version"))
+    best = rows.where(F.col("key").isNotNull()).groupBy("key").agg(F.max("version").alias("best"))
+    return best.select("best.line")
+
 
+def latest_event_lines(feed: DataFrame) -> DataFrame:
+    """The raw line of each event's most recent export.
 
-def events_with_stamp(feed: DataFrame) -> DataFrame:
-    """Clean events plus ``DATEADDED`` (UTC timestamp) and the raw line."""
+    Serves a fresh feed as well as stored lines together with new ones.
+    """
     f = F.col("f")
-    return _split(feed, ["line"]).select(
-        "line", *event_columns(f),
-        parse_stamp(field(f, _E["DATEADDED"])).alias("DATEADDED"),
-    )
+    return latest_lines(feed, parse_long(field(f, _E["GLOBALEVENTID"])), parse_stamp(field(f, _E["DATEADDED"])))
 
 
-LATEST_EVENT_COLUMNS = [
-    "GLOBALEVENTID", "SQLDATE", "Actor1Name", "Actor2Name", "EventRootCode",
-    "GoldsteinScale", "NumMentions", "AvgTone", "ActionGeo_FullName",
-    "ActionGeo_Lat", "ActionGeo_Long", "DATEADDED",
-]
+def events_with_stamp(lines: DataFrame) -> DataFrame:
+    """Clean events plus ``DATEADDED`` (UTC timestamp)."""
+    f = F.col("f")
+    return _split(lines).select(*event_columns(f), parse_stamp(field(f, _E["DATEADDED"])).alias("DATEADDED"))
 
 
 def latest_events(feed: DataFrame) -> DataFrame:
     """Current state of each event: its most recent export."""
-    return reduce_latest_events(events_with_stamp(feed))
+    return events_with_stamp(latest_event_lines(feed))
 
 
-def reduce_latest_events(rows: DataFrame) -> DataFrame:
-    """Keep the most recent export per event from rows carrying ``line`` and ``DATEADDED``.
-
-    Used both for a fresh feed and for merging new exports into a stored
-    current-state table (stored rows keep their raw line for tie-breaks).
-    """
-    cols = LATEST_EVENT_COLUMNS + ["line"]
-    return _latest_by(rows, "GLOBALEVENTID", "DATEADDED", cols)
-
-
-def documents_with_stamp(feed: DataFrame) -> DataFrame:
-    """Clean documents plus their full crawl stamp and the raw line."""
+def latest_document_lines(feed: DataFrame) -> DataFrame:
+    """The raw line of each document's latest crawl."""
     f = F.col("f")
-    return _split(feed, ["line"]).select(
-        "line", *gkg_columns(f), parse_stamp(field(f, _G["DATE"])).alias("stamp"),
-    )
+    return latest_lines(feed, field(f, _G["DocumentIdentifier"]), parse_stamp(field(f, _G["DATE"])))
 
 
 def distinct_documents(feed: DataFrame) -> DataFrame:
     """One current record per document: the latest crawl wins."""
-    cols = ["DocumentIdentifier", "DATE", "SourceCommonName", "Themes"]
-    return _latest_by(documents_with_stamp(feed), "DocumentIdentifier", "stamp", cols)
+    return clean_gkg(latest_document_lines(feed))
 
 
 def dedup_mentions(mentions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ mentions arrives at the reducer as one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgrid.functions.parsing import field, parse_stamp, split_fields, stamp_date, theme_pieces
@@ -23,19 +23,23 @@ def source_daily_volume(mentions: DataFrame) -> DataFrame:
                          F.avg("MentionDocTone").alias("AvgTone")))
 
 
-def event_first_report(timed_mentions: DataFrame) -> DataFrame:
+def source_first_mentions(timed_mentions: DataFrame) -> DataFrame:
+    """When each source first mentioned each event: ``(GLOBALEVENTID, MentionSourceName, first_time)``."""
+    rows = timed_mentions.where(F.col("GLOBALEVENTID").isNotNull() & F.col("mention_time").isNotNull()
+                                & F.col("MentionSourceName").isNotNull())
+    return rows.groupBy("GLOBALEVENTID", "MentionSourceName").agg(F.min("mention_time").alias("first_time"))
+
+
+def event_first_report(first_mentions: DataFrame) -> DataFrame:
     """First source to report each event, when, and how many distinct sources covered it.
 
-    ``min`` over (time, source) picks the earliest time and, among rows at that
-    time, the smallest name, in one partial-aggregatable pass.
+    Takes the rows of ``source_first_mentions``; sources tied on time go by name.
     """
-    rows = timed_mentions.where(F.col("GLOBALEVENTID").isNotNull() & F.col("mention_time").isNotNull()
-                                & F.col("MentionSourceName").isNotNull())
-    first = F.min(F.struct("mention_time", "MentionSourceName"))
-    return (rows.groupBy("GLOBALEVENTID")
-                .agg(first.alias("first"), F.count_distinct("MentionSourceName").alias("sources"))
-                .select("GLOBALEVENTID", F.col("first.mention_time").alias("first_time"),
-                        F.col("first.MentionSourceName").alias("first_source"), "sources"))
+    return (first_mentions.groupBy("GLOBALEVENTID")
+                          .agg(F.min(F.struct("first_time", "MentionSourceName")).alias("first"),
+                               F.count(F.lit(1)).alias("sources"))
+                          .select("GLOBALEVENTID", "first.first_time",
+                                  F.col("first.MentionSourceName").alias("first_source"), "sources"))
 
 
 def mention_lag_daily(mention_feed: DataFrame) -> DataFrame:
@@ -90,11 +94,15 @@ def goldstein_tone_correlation(events: DataFrame) -> DataFrame:
     return agg.select("EventRootCode", "events", F.when(ok, F.col("r")).alias("correlation"))
 
 
+def country() -> Column:
+    """Country of an event: the last part of its action place name."""
+    return F.substring_index(F.col("ActionGeo_FullName"), ", ", -1)
+
+
 def place_tone(events: DataFrame) -> DataFrame:
     """Events and average event tone per country, the last part of the action place name."""
-    country = F.substring_index(F.col("ActionGeo_FullName"), ", ", -1)
     return (events.where(F.col("ActionGeo_FullName").isNotNull())
-                  .groupBy(country.alias("country"))
+                  .groupBy(country().alias("country"))
                   .agg(F.count(F.lit(1)).alias("events"), F.avg("AvgTone").alias("avg_tone")))
 
 
@@ -172,16 +180,55 @@ def approx_sources_per_theme(mentions: DataFrame, documents: DataFrame, lg_k: in
 
     Mergeable sketches keep the join narrow: the mention side is reduced to
     one HyperLogLog sketch of sources per document (a single aggregation), the
-    document side to its distinct themes, and the join then carries one sketch
-    per (document, theme) instead of one row per (document, source, theme).
-    Sketches are unioned per theme and estimated.  A theme whose matched
-    mentions all lack a source is still reported, with 0.
+    document side carries its distinct themes as one array, and themes are
+    exploded after the join.  Sketches are unioned per theme and estimated.  A
+    theme whose matched mentions all lack a source is still reported, with 0.
     """
     per_doc = (mentions.where(F.col("MentionIdentifier").isNotNull())
                        .groupBy("MentionIdentifier")
                        .agg(F.hll_sketch_agg("MentionSourceName", lg_k).alias("sources")))
     d = (documents.where(F.col("DocumentIdentifier").isNotNull())
-                  .select("DocumentIdentifier", F.explode(F.array_distinct(theme_pieces("Themes"))).alias("Themes")))
-    pairs = per_doc.join(d, per_doc.MentionIdentifier == d.DocumentIdentifier)
+                  .select("DocumentIdentifier", F.array_distinct(theme_pieces("Themes")).alias("themes")))
+    pairs = (per_doc.join(d, per_doc.MentionIdentifier == d.DocumentIdentifier)
+                    .select("sources", F.explode("themes").alias("Themes")))
     merged = pairs.groupBy("Themes").agg(F.hll_union_agg("sources", True).alias("sources"))
     return merged.select("Themes", F.hll_sketch_estimate("sources").cast("double").alias("sources_estimate"))
+
+
+def event_tone_impact(top: DataFrame, latest: DataFrame, mentions: DataFrame, days: int = 7) -> DataFrame:
+    """Tone of a country's other news in the ``days`` before each top event and from its day on.
+
+    ``top`` holds the top events (at most the ranking's size), ``latest`` one
+    row per event.  Mentions are first summed per event and day, then per
+    country and day, where only the top events keep sums of their own; so an
+    event's own mentions are left out by comparing ids, and the last join grows
+    with the ranking and not with the feeds.
+    """
+    places = latest.select("GLOBALEVENTID", "SQLDATE", country().alias("country")).where(F.col("country").isNotNull())
+    ids = top.select("GLOBALEVENTID").distinct()
+    # Read twice below; stored once so the ranking behind it runs once.
+    ids = ids.checkpoint()
+    per_event = (mentions.where(F.col("MentionDocTone").isNotNull() & F.col("MentionTimeDate").isNotNull())
+                         .groupBy("GLOBALEVENTID", "MentionTimeDate")
+                         .agg(F.count(F.lit(1)).alias("n"), F.sum("MentionDocTone").alias("tone")))
+    named = F.broadcast(ids.select("GLOBALEVENTID", F.col("GLOBALEVENTID").alias("other")))
+    news = (per_event.join(places.drop("SQLDATE"), "GLOBALEVENTID").join(named, "GLOBALEVENTID", "left")
+                     .groupBy("country", "MentionTimeDate", "other")
+                     .agg(F.sum("n").alias("n"), F.sum("tone").alias("tone")))
+    events = places.where(F.col("SQLDATE").isNotNull()).join(F.broadcast(ids), "GLOBALEVENTID")
+    offsets = F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("offset")
+    spans = events.select("*", offsets).withColumn("MentionTimeDate", F.date_add("SQLDATE", F.col("offset")))
+    found = (spans.join(news, ["country", "MentionTimeDate"], "left")
+                  .withColumn("counts", F.col("other").isNull() | (F.col("other") != F.col("GLOBALEVENTID"))))
+
+    def total(value: str, side: Column) -> Column:
+        return F.sum(F.when(side & F.col("counts"), F.col(value)))
+
+    before, after = F.col("offset") < 0, F.col("offset") >= 0
+    sums = found.groupBy("GLOBALEVENTID", "SQLDATE", "country").agg(
+        F.coalesce(total("n", before), F.lit(0)).alias("mentions_before"), total("tone", before).alias("sum_before"),
+        F.coalesce(total("n", after), F.lit(0)).alias("mentions_after"), total("tone", after).alias("sum_after"))
+    tones = sums.withColumn("tone_before", F.try_divide("sum_before", "mentions_before")) \
+                .withColumn("tone_after", F.try_divide("sum_after", "mentions_after"))
+    return tones.select("GLOBALEVENTID", "SQLDATE", "country", "mentions_before", "tone_before",
+                        "mentions_after", "tone_after", (F.col("tone_after") - F.col("tone_before")).alias("change"))

@@ -1,5 +1,5 @@
-"""Graph jobs as iterated DataFrame joins: connected stories, source influence
-and theme communities.
+"""Graph jobs: connected stories and source influence as iterated DataFrame
+joins, and communities of the leading themes.
 
 Each iteration is a join plus an aggregation, and each round's vertex table
 is written as Parquet under the shared checkpoint folder and read back.  That
@@ -12,13 +12,15 @@ that reach the driver are per-round scalars (rows changed, rank moved).
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgrid.plans import storage
 
 
-
 class _Rounds:
     """Stores each round's table under one fresh folder of the shared checkpoint folder."""
 
@@ -120,60 +122,80 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("node", "rank")
 
 
-def source_rank(first_reports: DataFrame, timed_mentions: DataFrame) -> DataFrame:
-    """Source influence: each other source covering an event links to the event's first reporter."""
-    rows = timed_mentions.where(F.col("GLOBALEVENTID").isNotNull() & F.col("mention_time").isNotNull()
-                                & F.col("MentionSourceName").isNotNull())
-    covered = rows.select("GLOBALEVENTID", F.col("MentionSourceName").alias("src")).distinct()
+def source_rank(first_mentions: DataFrame, first_reports: DataFrame) -> DataFrame:
+    """Source influence: each other source covering an event links to the event's first reporter.
+
+    ``first_mentions`` has one row per event and source.
+    """
     firsts = first_reports.select("GLOBALEVENTID", F.col("first_source").alias("dst"))
-    edges = (covered.join(firsts, "GLOBALEVENTID").where(F.col("src") != F.col("dst"))
-                    .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    nodes = rows.select(F.col("MentionSourceName").alias("node"))
+    edges = (first_mentions.select("GLOBALEVENTID", F.col("MentionSourceName").alias("src")).join(firsts, "GLOBALEVENTID")
+                           .where(F.col("src") != F.col("dst"))
+                           .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    nodes = first_mentions.select(F.col("MentionSourceName").alias("node"))
     return pagerank(nodes, edges).select(F.col("node").alias("MentionSourceName"), "rank")
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """Communities by weighted label propagation on an undirected graph ``(a, b, weight)``.
+def _settle(excess: np.ndarray) -> np.ndarray:
+    """Moves nodes one at a time to the group they are most tied to, until no move gains anything.
 
-    Each round every node takes the label with the largest total edge weight
-    among its neighbours, ties to the smallest label; nodes start with their
-    own name as label.  Stops when no label changes.  Returns ``(node, label)``.
+    Every move raises the total excess within groups, so the moves come to an end.
+    """
+    n = len(excess)
+    groups = np.arange(n)
+    least = 1e-9 * np.abs(excess).sum()
+    moved = True
+    while moved:
+        moved = False
+        for i in range(n):
+            ties = np.bincount(groups, weights=excess[i], minlength=n)
+            best = int(ties.argmax())
+            if ties[best] > ties[groups[i]] + least:
+                groups[i], moved = best, True
+    return groups
+
+
+def communities(weights: np.ndarray) -> np.ndarray:
+    """Groups the nodes of a symmetric weight matrix; returns each node's group number.
+
+    A pair counts by how far its weight exceeds what the two nodes' totals
+    would give by chance, so common nodes do not draw all others in.  Groups
+    found are then treated as nodes themselves until none merge.
     """
-    both = (edges.select(F.col("a").alias("node"), F.col("b").alias("nbr"), "weight")
-                 .unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("nbr"), "weight")))
-    rounds = _Rounds(edges.sparkSession, "label-propagation")
-    both = rounds.keep(both)
-    labels = rounds.keep(both.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        votes = (both.join(labels.withColumnRenamed("node", "nbr"), "nbr")
-                     .groupBy("node", "label").agg(F.sum("weight").alias("w")))
-        best = votes.groupBy("node").agg(F.max("w").alias("w"))
-        top = (votes.join(best, ["node", "w"])
-                    .groupBy("node").agg(F.min("label").alias("label")))
-        new = rounds.keep(top)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                      .where(F.col("label") != F.col("old")).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
-def theme_communities(documents: DataFrame, cooccurrence: DataFrame) -> DataFrame:
-    """Communities of leading themes from their co-occurrence graph.
-
-    Edge weight is the number of documents in which the two themes appear
-    together.  Returns each theme with its community (named after the label
-    theme), the community's size and the theme's weighted degree.
+    degree = weights.sum(axis=1)
+    excess = weights - np.outer(degree, degree) / max(degree.sum(), 1.0)
+    np.fill_diagonal(excess, 0.0)
+    groups = np.arange(len(weights))
+    while True:
+        _, merged = np.unique(_settle(excess), return_inverse=True)
+        groups = merged[groups]
+        if len(excess) == merged.max(initial=-1) + 1:
+            return groups
+        member = np.eye(merged.max() + 1)[merged]
+        excess = member.T @ excess @ member
+        np.fill_diagonal(excess, 0.0)
+
+
+def theme_communities(cooccurrence: DataFrame) -> DataFrame:
+    """Communities of leading themes that appear together more often than by chance.
+
+    The co-occurrence table counts documents over the whole feed; it has one
+    row per pair of leading themes, so its size is bounded by the ranking and
+    the grouping runs on that small matrix.  Returns each theme with its
+    community (named after the member with most shared documents), the
+    community's size and the theme's number of shared documents.
     """
-    edges = _Rounds(cooccurrence.sparkSession, "theme-edges").keep(
-        cooccurrence.select(F.col("theme_a").alias("a"), F.col("theme_b").alias("b"),
-                            F.col("documents").cast("double").alias("weight")))
-    labels = label_propagation(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    degree = (edges.select(F.col("a").alias("node"), "weight")
-                   .unionByName(edges.select(F.col("b").alias("node"), "weight"))
-                   .groupBy("node").agg(F.sum("weight").alias("weighted_degree")))
-    return (labels.join(sizes, "label").join(degree, "node")
-                  .select(F.col("node").alias("Themes"), F.col("label").alias("community"),
-                          "community_size", "weighted_degree"))
+    pairs = cooccurrence.collect()
+    names = sorted({r["theme_a"] for r in pairs} | {r["theme_b"] for r in pairs})
+    slot = {name: i for i, name in enumerate(names)}
+    weights = np.zeros((len(names), len(names)))
+    for r in pairs:
+        a, b = slot[r["theme_a"]], slot[r["theme_b"]]
+        weights[a, b] = weights[b, a] = r["documents"]
+    degree = weights.sum(axis=1)
+    members = defaultdict(list)
+    for i, group in enumerate(communities(weights)):
+        members[group].append(i)
+    rows = [(names[i], names[max(found, key=lambda j: (degree[j], -j))], len(found), float(degree[i]))
+            for found in members.values() for i in found]
+    return cooccurrence.sparkSession.createDataFrame(
+        rows, "Themes string, community string, community_size bigint, weighted_degree double")

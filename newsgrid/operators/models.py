@@ -24,10 +24,10 @@ from pyspark.sql.window import Window
 
 from newsgrid.functions.parsing import theme_pieces
 from newsgrid.operators.themes import keep_top, ranked_values
-from newsgrid.operators.tone import leading_theme_documents, mention_document_pairs
+from newsgrid.operators.tone import leading_theme_documents
 
-# Stand-in category for mentions without a source (an encoder level needs a name).
-NO_SOURCE = "(no source)"
+# Iteration limit for solvers that end by their tolerance.
+UNTIL_SETTLED = 2**31 - 1
 
 
 def _gram_partials(k: int):
@@ -132,42 +132,46 @@ def theme_tone_forecast(daily: DataFrame, smoothing: float = 0.3) -> DataFrame:
 
 
 def mention_tone_features(mentions: DataFrame, documents: DataFrame) -> DataFrame:
-    """Mention-document pairs with the source and the document's theme list as model inputs."""
-    pairs = mention_document_pairs(mentions, documents,
-                                   ["GLOBALEVENTID", "MentionTimeDate", "MentionSourceName", "MentionDocTone"])
-    return pairs.select("GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate",
-                        F.coalesce("MentionSourceName", F.lit(NO_SOURCE)).alias("source"),
-                        F.coalesce(theme_pieces("Themes"), F.array().cast("array<string>")).alias("themes"),
-                        "MentionDocTone")
+    """Every mention with its model inputs: its source and the themes of its document, as words.
+
+    ``documents`` holds one current record per document, so each mention keeps
+    one row; a mention of a document that was not delivered has its source only.
+    """
+    d = documents.select(F.col("DocumentIdentifier").alias("MentionIdentifier"), "Themes")
+    none = F.array().cast("array<string>")
+    source = F.when(F.col("MentionSourceName").isNotNull(), F.array(F.concat(F.lit("source "), "MentionSourceName")))
+    themes = F.transform(theme_pieces("Themes"), lambda t: F.concat(F.lit("theme "), t))
+    return (mentions.join(d, "MentionIdentifier", "left")
+                    .select("GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate", "MentionSourceName", "MentionDocTone",
+                            F.concat(F.coalesce(source, none), F.coalesce(themes, none)).alias("words")))
 
 
 def mention_tone_pipeline(reg: float = 0.1, hash_features: int = 1 << 14):
-    """Source one-hot plus hashed theme counts into a ridge linear regression (Spark ML)."""
+    """Hashed source and theme counts into a ridge linear regression (Spark ML).
+
+    The vector's width is fixed, however many sources and themes there are.
+    """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import HashingTF
     from pyspark.ml.regression import LinearRegression
 
     return Pipeline(stages=[
-        StringIndexer(inputCol="source", outputCol="source_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["source_ix"], outputCols=["source_vec"], handleInvalid="keep"),
-        HashingTF(inputCol="themes", outputCol="theme_vec", numFeatures=hash_features),
-        VectorAssembler(inputCols=["source_vec", "theme_vec"], outputCol="features"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=hash_features),
         LinearRegression(featuresCol="features", labelCol="MentionDocTone", regParam=reg,
-                         elasticNetParam=0.0, maxIter=25, tol=1e-6),
+                         elasticNetParam=0.0, maxIter=UNTIL_SETTLED, tol=1e-6),
     ])
 
 
 def mention_tone_model(mentions: DataFrame, documents: DataFrame) -> DataFrame:
-    """Predicted tone for mentions whose tone is missing, from source and document themes."""
+    """One predicted tone for each mention whose tone is missing, from its source and its document's themes."""
     rows = mention_tone_features(mentions, documents)
     # The optimiser passes over the training rows once per iteration; a reliable
     # checkpoint stores them once instead of re-running the feed join each pass.
-    train = rows.where(F.col("MentionDocTone").isNotNull()).checkpoint()
+    train = rows.where(F.col("MentionDocTone").isNotNull()).select("words", "MentionDocTone").checkpoint()
     todo = rows.where(F.col("MentionDocTone").isNull())
     model = mention_tone_pipeline().fit(train)
     return (model.transform(todo)
-                 .select("GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate",
-                         F.nullif(F.col("source"), F.lit(NO_SOURCE)).alias("MentionSourceName"),
+                 .select("GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate", "MentionSourceName",
                          F.col("prediction").alias("predicted_tone")))
 
 
@@ -185,32 +189,24 @@ def early_event_features(timed_mentions: DataFrame, hours: int = 6) -> DataFrame
     )
 
 
-def popularity_labels(latest: DataFrame, k: int = 1000) -> DataFrame:
-    """1.0 for the ``k`` events ranked first by feed mention count (ties by id), else 0.0.
-
-    The top-k set is a ``TakeOrderedAndProject`` of at most k ids, so joining
-    it back is a join against a table bounded by k.
-    """
-    top = (latest.where(F.col("NumMentions").isNotNull())
-                 .orderBy(F.col("NumMentions").desc(), "GLOBALEVENTID").limit(k)
-                 .select("GLOBALEVENTID", F.lit(1.0).alias("label")))
-    return (latest.select("GLOBALEVENTID").join(F.broadcast(top), "GLOBALEVENTID", "left")
-                  .select("GLOBALEVENTID", F.coalesce("label", F.lit(0.0)).alias("label")))
-
-
-def event_popularity_model(timed_mentions: DataFrame, latest: DataFrame, hours: int = 6,
-                           holdout_share: float = 0.2, k: int = 1000) -> DataFrame:
+def event_popularity_model(timed_mentions: DataFrame, events: DataFrame, top: DataFrame, hours: int = 6,
+                           holdout_share: float = 0.2) -> DataFrame:
     """Chance that an event reaches the top events, judged from its first hours of mentions.
 
-    Events are split into training and held-out sets by a hash of their id, so
-    the split is stable across runs; every event is scored.
+    ``events`` holds one row per delivered event and ``top`` the top events,
+    which are few: both classes get the same total weight, or the model would
+    call no event popular.  Events are split into training and held-out sets by
+    a hash of their id, so the split is stable across runs; every mentioned
+    event is scored.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = early_event_features(timed_mentions, hours).join(popularity_labels(latest, k), "GLOBALEVENTID")
+    reached = top.select("GLOBALEVENTID").distinct().withColumn("label", F.lit(1.0))
+    feats = (early_event_features(timed_mentions, hours).join(events.select("GLOBALEVENTID"), "GLOBALEVENTID")
+             .join(F.broadcast(reached), "GLOBALEVENTID", "left").fillna({"label": 0.0}))
     feats = feats.withColumn("log_mentions", F.log1p("early_mentions")) \
                  .withColumn("log_sources", F.log1p("early_sources"))
     bucket = F.abs(F.xxhash64("GLOBALEVENTID")) % 1000
@@ -219,9 +215,13 @@ def event_popularity_model(timed_mentions: DataFrame, latest: DataFrame, hours:
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30, tol=1e-6),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
+                           maxIter=UNTIL_SETTLED, tol=1e-6),
     ])
-    model = pipe.fit(feats.where(~F.col("holdout")))
+    train = feats.where(~F.col("holdout"))
+    share = train.agg(F.avg("label")).first()[0]
+    model = pipe.fit(train.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - share).otherwise(share)
+                                      if 0 < share < 1 else F.lit(1.0)))
     scored = model.transform(feats)
     return scored.select("GLOBALEVENTID", "early_mentions", "early_sources", "early_tone",
                          vector_to_array("probability")[1].alias("probability"),

@@ -4,19 +4,21 @@ ingestion, merging into current-state tables and loading serving tables.
 Stages talk to each other only through stored Parquet tables under an output
 folder the caller names.  A stored stage is a lineage cut: a lost executor
 recomputes from the last stored table, never from the raw feeds, and a stage
-that is read twice (the fact table) is computed once.
+that is read twice (tone sums per theme, source and day) is computed once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgrid.operators import clean, quality, serving, themes, tone
 from newsgrid.plans import storage
-from newsgrid.schemas import EVENTS_SCHEMA, GKG_SCHEMA, MENTIONS_SCHEMA
+from newsgrid.plans.tables import FeedTables, NewsTables
+from newsgrid.schemas import EVENT_COLUMNS, EVENTS_SCHEMA, GKG_COLUMNS, GKG_SCHEMA, MENTION_COLUMNS, MENTIONS_SCHEMA
 from newsgrid.sources.sinks import repartition_for_write, write_csv, write_jdbc, write_parquet
 
 
@@ -36,18 +38,9 @@ def store_clean(df: DataFrame, path: str, partition_by: str | None, mode: str) -
     write_parquet(df, path, mode=mode, partition_by=[partition_by] if partition_by else None)
 
 
-def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataFrame,
-                   event_feed: DataFrame, out_dir: str, jdbc: JdbcTarget | None = None,
-                   partition_events: bool = False) -> DataFrame:
-    """Raw feeds to clean tables, rankings and the three serving results.
-
-    Untrusted raw lines are written with their reason to a quarantine table
-    beside the clean tables.  Every stored table under ``out_dir`` is replaced, so running twice on the
-    same input stores the same results.  Returns one row per stored result with
-    its row count.
-    """
+def _paths(out_dir: str) -> dict[str, str]:
     out = out_dir.rstrip("/")
-    paths = {
+    return {
         "clean_mentions": f"{out}/clean/mentions",
         "clean_gkg": f"{out}/clean/gkg",
         "clean_events": f"{out}/clean/events",
@@ -58,45 +51,103 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
         "top_events": f"{out}/results/top_events",
     }
 
-    feeds = {"mentions": mention_feed, "gkg": gkg_feed, "events": event_feed}
-    write_parquet(quality.quarantine_lines(feeds), f"{out}/clean/quarantine", partition_by=["feed"])
-    store_clean(clean.clean_mentions(mention_feed), paths["clean_mentions"], "MentionTimeDate", "overwrite")
-    store_clean(clean.clean_gkg(gkg_feed), paths["clean_gkg"], "DATE", "overwrite")
-    store_clean(clean.clean_events(event_feed), paths["clean_events"],
-                "SQLDATE" if partition_events else None, "overwrite")
 
-    mentions = spark.read.schema(MENTIONS_SCHEMA).parquet(paths["clean_mentions"])
-    documents = spark.read.schema(GKG_SCHEMA).parquet(paths["clean_gkg"])
-    events = spark.read.schema(EVENTS_SCHEMA).parquet(paths["clean_events"])
+class StoredTables(NewsTables):
+    """Clean tables and rankings as a run stored them: reports on these parse no feed and rank nothing anew."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, out_dir)
+        self.paths = _paths(out_dir)
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        return self.spark.read.schema(MENTIONS_SCHEMA).parquet(self.paths["clean_mentions"]).select(*MENTION_COLUMNS)
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        return self.spark.read.schema(GKG_SCHEMA).parquet(self.paths["clean_gkg"]).select(*GKG_COLUMNS)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self.spark.read.schema(EVENTS_SCHEMA).parquet(self.paths["clean_events"]).select(*EVENT_COLUMNS)
+
+    @cached_property
+    def top_themes(self) -> DataFrame:
+        return self.spark.read.parquet(self.paths["top_themes"])
+
+    @cached_property
+    def top_sources(self) -> DataFrame:
+        return self.spark.read.parquet(self.paths["top_sources"])
+
+
+def store_feeds(tables: NewsTables, out_dir: str, mode: str = "overwrite", partition_events: bool = False) -> None:
+    """Clean the three feeds of ``tables`` into the stored clean tables; ``append`` adds to what is stored."""
+    paths = _paths(out_dir)
+    store_clean(tables.mentions, paths["clean_mentions"], "MentionTimeDate", mode)
+    store_clean(tables.documents, paths["clean_gkg"], "DATE", mode)
+    store_clean(tables.events, paths["clean_events"], "SQLDATE" if partition_events else None, mode)
 
-    for name, ranking in (("top_themes", themes.top_themes(documents)),
-                          ("top_sources", themes.top_sources(mentions))):
+
+def store_rankings(spark: SparkSession, out_dir: str) -> None:
+    """Rank themes and sources over the stored clean tables; each ranking also as headerless CSV."""
+    paths, stored = _paths(out_dir), StoredTables(spark, out_dir)
+    for name, ranking in (("top_themes", themes.top_themes(stored.documents)),
+                          ("top_sources", themes.top_sources(stored.mentions))):
         write_parquet(ranking, paths[name])
-        write_csv(spark.read.parquet(paths[name]), f"{out}/rankings_csv/{name}")
+        write_csv(spark.read.parquet(paths[name]), f"{out_dir.rstrip('/')}/rankings_csv/{name}")
 
-    fact_path = f"{out}/stages/mention_theme_fact"
-    fact = tone.mention_theme_fact(mentions, documents, spark.read.parquet(paths["top_themes"]),
-                                   spark.read.parquet(paths["top_sources"]))
-    write_parquet(fact, fact_path)
-    fact = spark.read.parquet(fact_path)
 
+def store_results(spark: SparkSession, out_dir: str) -> None:
+    """The three serving results over the stored clean tables and rankings, as they stand."""
+    out, paths, stored = out_dir.rstrip("/"), _paths(out_dir), StoredTables(spark, out_dir)
     partials_path = f"{out}/stages/theme_source_day_partials"
-    write_parquet(tone.theme_source_day_partials(fact), partials_path)
+    write_parquet(tone.theme_source_day_partials(stored.fact), partials_path)
     partials = spark.read.parquet(partials_path)
     write_parquet(tone.source_daily_from_partials(partials), paths["theme_source_daily_tone"])
     write_parquet(tone.daily_from_partials(partials), paths["theme_daily_tone"])
-    write_parquet(tone.top_events(events, mentions), paths["top_events"])
+    write_parquet(tone.top_events(stored.events, stored.mentions), paths["top_events"])
+
+
+def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataFrame,
+                   event_feed: DataFrame, out_dir: str, jdbc: JdbcTarget | None = None,
+                   partition_events: bool = False) -> DataFrame:
+    """Raw feeds to clean tables, rankings and the three serving results.
+
+    Untrusted raw lines are written with their reason to a quarantine table
+    beside the clean tables.  Every stored table under ``out_dir`` is replaced, so running twice on the
+    same input stores the same results.  Returns one row per stored result with
+    its row count.
+    """
+    out, paths = out_dir.rstrip("/"), _paths(out_dir)
+    feeds = {"mentions": mention_feed, "gkg": gkg_feed, "events": event_feed}
+    write_parquet(quality.quarantine_lines(feeds), f"{out}/clean/quarantine", partition_by=["feed"])
+    store_feeds(FeedTables(spark, feeds), out_dir, partition_events=partition_events)
+    store_rankings(spark, out_dir)
+    store_results(spark, out_dir)
 
     violations = serving.serving_violations(spark.read.parquet(paths["theme_daily_tone"]))
     write_parquet(violations, f"{out}/results/serving_violations")
     if jdbc is not None:
         load_serving_tables(spark, paths, jdbc)
 
-    stored = {"clean_mentions": mentions, "clean_gkg": documents, "clean_events": events}
+    tables = StoredTables(spark, out_dir)
+    stored = {"clean_mentions": tables.mentions, "clean_gkg": tables.documents, "clean_events": tables.events}
     counts = [(name, (stored[name] if name in stored else spark.read.parquet(path)).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
+def load_next_period(spark: SparkSession, delivered: NewsTables, out_dir: str) -> DataFrame:
+    """Append a new period's feeds to the stored clean tables and rebuild the tone reports.
+
+    The stored rankings stay as they are, so figures remain comparable between
+    periods.  Each call appends, so a period is loaded once.  Returns the daily
+    tone per theme and source over all periods stored.
+    """
+    store_feeds(delivered, out_dir, mode="append")
+    store_results(spark, out_dir)
+    return spark.read.parquet(_paths(out_dir)["theme_source_daily_tone"])
+
+
 def load_serving_tables(spark: SparkSession, paths: dict[str, str], jdbc: JdbcTarget) -> None:
     """Append the three stored results to their relational tables, rule check first."""
     daily = spark.read.parquet(paths["theme_daily_tone"])
@@ -173,15 +224,16 @@ def read_loaded(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
 def upsert_latest_events(spark: SparkSession, event_feed: DataFrame, table_root: str) -> DataFrame:
     """Merge new event exports into the current-state events table.
 
-    A newer export replaces the stored row and an older one is ignored; the
-    merged table is published as a new version, so readers of the previous
-    version are never disturbed.  Returns the merged table without raw lines.
+    A newer export replaces the stored one and an older one is ignored.  The
+    table keeps each event's raw line, which decides ties; it is published as a
+    new version, so readers of the previous version are never disturbed.
+    Returns the current events, typed.
     """
-    incoming = clean.events_with_stamp(event_feed)
+    lines = event_feed.select("line")
     current = storage.read_current(spark, table_root)
-    rows = incoming if current is None else current.unionByName(incoming)
-    merged = storage.publish(clean.reduce_latest_events(rows), table_root)
-    return merged.drop("line")
+    if current is not None:
+        lines = lines.unionByName(current)
+    return clean.events_with_stamp(storage.publish(clean.latest_event_lines(lines), table_root))
 
 
 def upsert_serving_theme_day(spark: SparkSession, new_daily: DataFrame, initial_stored: DataFrame,

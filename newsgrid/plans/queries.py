@@ -1,8 +1,13 @@
 """Named jobs over one data folder: each takes ``(spark, root)`` and returns a DataFrame.
 
-``root`` is a folder holding the feed tables as ``<name>.parquet``.  Every job
-reads whole tables; the only limits are the top-k cuts that are the point of
-a ranking and the preview that is the point of ``fact_preview``.
+``root`` is a folder holding the feed tables as ``<name>.parquet``, or a
+``NewsTables`` such as ``DeliveredTables`` (text files) or ``StoredTables``
+(what an earlier run cleaned and ranked).  Every job reads whole tables; the
+only limits are the top-k cuts that are the point of a ranking and the preview
+that is the point of ``fact_preview``.
+
+Jobs with a ``state`` argument continue from what an earlier call with the same
+folder stored there; without it each call starts anew.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgrid.functions import parsing
-from newsgrid.operators import clean, events, graph, models, quality, serving, themes, tone, trends
+from newsgrid.operators import clean, events, graph, models, organizations, quality, serving, themes, tone, trends
 from newsgrid.plans import pipeline, storage
 from newsgrid.plans.tables import NewsTables
 from newsgrid.schemas import MENTION_COLUMNS, MENTION_FIELDS
@@ -19,8 +24,13 @@ from newsgrid.sources import sinks
 from newsgrid.streaming import jobs as streams
 
 
-def _t(spark: SparkSession, root: str) -> NewsTables:
-    return NewsTables(spark, root)
+def _t(spark: SparkSession, root: str | NewsTables) -> NewsTables:
+    return root if isinstance(root, NewsTables) else NewsTables(spark, root)
+
+
+def _state(spark: SparkSession, job: str, state: str | None) -> str:
+    """The folder a job continues from, or a fresh one."""
+    return state or storage.new_run_dir(spark, job)
 
 
 # Cleaning ------------------------------------------------------------------
@@ -40,9 +50,10 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root).events
 
 
-def latest_events(spark: SparkSession, root: str) -> DataFrame:
-    """The current state of each event: its most recent export."""
-    return _t(spark, root).latest_events
+def latest_events(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The current state of each event, merged into the stored table: its most recent export."""
+    out = _state(spark, "latest_events", state)
+    return pipeline.upsert_latest_events(spark, _t(spark, root).event_feed, f"{out}/latest_events")
 
 
 def distinct_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +218,7 @@ def source_daily_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def event_first_report(spark: SparkSession, root: str) -> DataFrame:
     """The first source to report each event, when, and how many followed."""
-    return events.event_first_report(_t(spark, root).timed_mentions)
+    return events.event_first_report(_t(spark, root).source_first_mentions)
 
 
 def mention_lag_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +280,17 @@ def event_map_cells(spark: SparkSession, root: str) -> DataFrame:
     return events.event_map_cells(t.events, t.mentions)
 
 
+def event_tone_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Tone of a country's other news in the week before each top event and in the week from its day on."""
+    t = _t(spark, root)
+    return events.event_tone_impact(tone.top_events(t.events, t.mentions), t.latest_events, t.mentions)
+
+
+def organization_weekly_brief(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, tone, its weekly change and the leading theme of each organisation, by week."""
+    return organizations.organization_weekly_brief(clean.latest_document_lines(_t(spark, root).gkg_feed))
+
+
 def orphan_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Mentions naming a document or an event the feeds never delivered."""
     t = _t(spark, root)
@@ -321,76 +343,76 @@ def serving_table_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs with stored stages (write under the session's shared checkpoint folder) ----
 
-def serving_upsert_theme_day(spark: SparkSession, root: str) -> DataFrame:
+def serving_upsert_theme_day(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """This period's theme-day tone merged into the serving table, published as a new version."""
     t = _t(spark, root)
-    out = storage.new_run_dir(spark, "serving_upsert_theme_day")
+    out = _state(spark, "serving_upsert_theme_day", state)
     return pipeline.upsert_serving_theme_day(spark, t.theme_daily, t.table("serving_theme_day"),
                                              f"{out}/serving_theme_day")
 
 
-def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
+def end_to_end_run(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Raw feeds to stored clean tables, rankings and serving results; row count per result."""
     t = _t(spark, root)
-    out = storage.new_run_dir(spark, "end_to_end_run")
+    out = _state(spark, "end_to_end_run", state)
     return pipeline.end_to_end_run(spark, t.mention_feed, t.gkg_feed, t.event_feed, out)
 
 
-def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+def resume_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Load each feed file the log does not show as finished, exactly once; returns the files loaded."""
     t = _t(spark, root)
-    out = storage.new_run_dir(spark, "resume_ingest")
+    out = _state(spark, "resume_ingest", state)
     return pipeline.resume_ingest(spark, _feeds(t), t.table("load_log"), out)
 
 
 # Streams (caught up over the whole feed with an available-now trigger) ----------
 
-def stream_clean_mentions(spark: SparkSession, root: str) -> DataFrame:
+def stream_clean_mentions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Continuous cleaning of arriving mention files into the day-partitioned clean table."""
     t = _t(spark, root)
-    return streams.stream_clean_mentions(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_clean_mentions(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_dedup_lines(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Continuous cleaning that drops mention lines already seen in the stream."""
     t = _t(spark, root)
-    return streams.stream_dedup_lines(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_dedup_lines(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_late_mentions(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_mentions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Side table of mentions arriving more than an hour after their time."""
     t = _t(spark, root)
-    return streams.stream_late_mentions(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_late_mentions(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_source_windows(spark: SparkSession, root: str) -> DataFrame:
+def stream_source_windows(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Mentions and tone per source in 15-minute windows, from the stream."""
     t = _t(spark, root)
-    return streams.stream_source_windows(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_source_windows(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_source_sliding_hour(spark: SparkSession, root: str) -> DataFrame:
+def stream_source_sliding_hour(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Rolling one-hour mention volume per source, every 15 minutes, from the stream."""
     t = _t(spark, root)
-    return streams.stream_source_sliding_hour(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_source_sliding_hour(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_event_bursts(spark: SparkSession, root: str) -> DataFrame:
+def stream_event_bursts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Sessions of mentions per event split by two-hour gaps, from the stream."""
     t = _t(spark, root)
-    return streams.stream_event_bursts(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_event_bursts(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_top_sources(spark: SparkSession, root: str) -> DataFrame:
+def stream_top_sources(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """A live leaderboard of the 100 sources with most mentions."""
     t = _t(spark, root)
-    return streams.stream_top_sources(spark, t.path("mention_feed"), storage.new_run_dir(spark, "stream"))
+    return streams.stream_top_sources(spark, t.path("mention_feed"), _state(spark, "stream", state))
 
 
-def stream_theme_tone_windows(spark: SparkSession, root: str) -> DataFrame:
+def stream_theme_tone_windows(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Hourly mentions and tone of leading themes, from the stream joined to stored documents."""
     t = _t(spark, root)
-    out = storage.new_run_dir(spark, "stream")
+    out = _state(spark, "stream", state)
     stored = {"documents": t.documents, "top_themes": t.top_themes, "top_sources": t.top_sources}
     for name, df in stored.items():
         df.write.mode("overwrite").parquet(f"{out}/static/{name}")
@@ -409,13 +431,16 @@ def story_clusters(spark: SparkSession, root: str) -> DataFrame:
 def source_rank(spark: SparkSession, root: str) -> DataFrame:
     """Source influence by PageRank over who covered whose first reports."""
     t = _t(spark, root)
-    return graph.source_rank(events.event_first_report(t.timed_mentions), t.timed_mentions)
+    path = f"{storage.new_run_dir(spark, 'source_rank')}/first_mentions"
+    t.source_first_mentions.write.parquet(path)
+    first = spark.read.parquet(path)
+    return graph.source_rank(first, events.event_first_report(first))
 
 
 def theme_communities(spark: SparkSession, root: str) -> DataFrame:
     """Communities of leading themes from their co-occurrence graph."""
     t = _t(spark, root)
-    return graph.theme_communities(t.documents, themes.theme_cooccurrence(t.documents, t.top_themes))
+    return graph.theme_communities(themes.theme_cooccurrence(t.documents, t.top_themes))
 
 
 # Models ----------------------------------------------------------------------
@@ -434,13 +459,13 @@ def theme_tone_forecast(spark: SparkSession, root: str) -> DataFrame:
 def mention_tone_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted tone for mentions whose tone is missing, from source and themes."""
     t = _t(spark, root)
-    return models.mention_tone_model(t.mentions, t.documents)
+    return models.mention_tone_model(t.mentions, clean.distinct_documents(t.gkg_feed))
 
 
 def event_popularity_model(spark: SparkSession, root: str) -> DataFrame:
     """Chance that an event reaches the top events, from its first hours of mentions."""
     t = _t(spark, root)
-    return models.event_popularity_model(t.timed_mentions, t.latest_events)
+    return models.event_popularity_model(t.timed_mentions, t.latest_events, tone.top_events(t.events, t.mentions))
 
 
 # Building blocks as jobs over whole tables -------------------------------------
@@ -452,8 +477,7 @@ def split_named_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:
     """The five kept mention fields, still as text."""
-    kept = ["GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate", "MentionSourceName", "MentionDocTone"]
-    return split_named_columns(spark, root).select(*kept)
+    return split_named_columns(spark, root).select(*MENTION_COLUMNS)
 
 
 def explode_themes(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 # Shared building blocks: cleaning rules written once in SQL.  A stamp or date
 # needs a real year (0001 or later) before it is parsed.
-_CLEAN = r"""
+CLEANING_RULES = r"""
 mf AS (
   SELECT source_file, line, string_split(line, chr(9)) AS f FROM mention_feed WHERE line <> ''
 ),
@@ -108,7 +108,7 @@ event_avg_tone AS (
 
 
 def _q(body: str) -> str:
-    return "WITH " + _CLEAN.strip() + "\n" + body.strip() + "\n"
+    return "WITH " + CLEANING_RULES.strip() + "\n" + body.strip() + "\n"
 
 
 CLEAN_MENTIONS_SQL = _q("""
@@ -537,6 +537,68 @@ UNION ALL SELECT 'top_events', count(*) FROM (SELECT * FROM clean_events e JOIN
           ON e.GLOBALEVENTID = t.GLOBALEVENTID LIMIT 1000)
 """)
 
+EVENT_TONE_IMPACT_SQL = _q("""
+, places AS (
+  SELECT GLOBALEVENTID, SQLDATE, string_split(ActionGeo_FullName, ', ')[-1] AS country
+  FROM latest_events WHERE ActionGeo_FullName IS NOT NULL
+),
+top_ids AS (
+  SELECT DISTINCT GLOBALEVENTID FROM (
+    SELECT e.GLOBALEVENTID FROM clean_events e JOIN event_avg_tone t ON e.GLOBALEVENTID = t.GLOBALEVENTID
+    ORDER BY e.NumMentions DESC NULLS LAST, e.GLOBALEVENTID ASC LIMIT 1000)
+),
+news AS (
+  SELECT m.GLOBALEVENTID, p.country, m.MentionTimeDate AS day, m.MentionDocTone AS tone
+  FROM clean_mentions m JOIN places p USING (GLOBALEVENTID) WHERE m.MentionDocTone IS NOT NULL
+),
+sides AS (
+  SELECT p.GLOBALEVENTID, p.SQLDATE, p.country,
+         count(*) FILTER (n.day < p.SQLDATE) AS mentions_before, avg(n.tone) FILTER (n.day < p.SQLDATE) AS tone_before,
+         count(*) FILTER (n.day >= p.SQLDATE) AS mentions_after, avg(n.tone) FILTER (n.day >= p.SQLDATE) AS tone_after
+  FROM places p JOIN top_ids USING (GLOBALEVENTID)
+  LEFT JOIN news n ON n.country = p.country AND n.GLOBALEVENTID <> p.GLOBALEVENTID
+                  AND n.day BETWEEN p.SQLDATE - 7 AND p.SQLDATE + 6
+  WHERE p.SQLDATE IS NOT NULL GROUP BY ALL
+)
+SELECT *, tone_after - tone_before AS change FROM sides
+""")
+
+ORGANIZATION_WEEKLY_BRIEF_SQL = _q("""
+, versions AS (
+  SELECT f, line, CASE WHEN regexp_matches(f[2], '^([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])[0-9]{10}$')
+                       THEN try_strptime(f[2], '%Y%m%d%H%M%S') END AS stamp
+  FROM gf WHERE nullif(f[5], '') IS NOT NULL
+),
+docs AS (
+  SELECT row_number() OVER () AS id, CAST(date_trunc('week', stamp) AS DATE) AS week, f[14] AS orgs,
+         CASE WHEN regexp_matches(string_split(f[16], ',')[1], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$')
+              THEN try_cast(trim(string_split(f[16], ',')[1]) AS DOUBLE) END AS tone,
+         regexp_replace(regexp_replace(regexp_replace(regexp_replace(f[8],
+             'TAX_', '', 'g'), 'WB_', '', 'g'), '[0-9]+', ' ', 'g'), '_', ' ', 'g') AS themes
+  FROM (SELECT *, row_number() OVER (PARTITION BY f[5] ORDER BY stamp DESC NULLS LAST, line DESC) AS rn FROM versions)
+  WHERE rn = 1 AND stamp IS NOT NULL
+),
+orgs AS (
+  SELECT DISTINCT id, week, tone, trim(o, ' ') AS organization
+  FROM (SELECT id, week, tone, unnest(string_split(orgs, ';')) AS o FROM docs) WHERE trim(o, ' ') <> ''
+),
+doc_themes AS (
+  SELECT DISTINCT id, trim(t, ' ') AS theme
+  FROM (SELECT id, unnest(string_split(themes, ';')) AS t FROM docs) WHERE trim(t, ' ') <> ''
+),
+weeks AS (SELECT organization, week, count(*) AS documents, avg(tone) AS AvgTone FROM orgs GROUP BY 1, 2),
+leading AS (
+  SELECT organization, week, theme AS top_theme FROM (
+    SELECT organization, week, theme,
+           row_number() OVER (PARTITION BY organization, week ORDER BY count(*) DESC, theme) AS rn
+    FROM orgs JOIN doc_themes USING (id) GROUP BY 1, 2, 3) WHERE rn = 1
+)
+SELECT w.organization, w.week, w.documents, w.AvgTone, w.AvgTone - p.AvgTone AS change, l.top_theme
+FROM weeks w
+LEFT JOIN weeks p ON p.organization = w.organization AND p.week = w.week - 7
+LEFT JOIN leading l ON l.organization = w.organization AND l.week = w.week
+""")
+
 _TIMED = """
 , timed AS (SELECT * FROM clean_mentions WHERE mention_ts IS NOT NULL)
 """
@@ -758,6 +820,8 @@ SQL_DEFINITIONS = {
     "event_mention_counts": EVENT_MENTION_COUNTS_SQL,
     "event_map_cells": EVENT_MAP_CELLS_SQL,
     "orphan_mentions": ORPHAN_MENTIONS_SQL,
+    "event_tone_impact": EVENT_TONE_IMPACT_SQL,
+    "organization_weekly_brief": ORGANIZATION_WEEKLY_BRIEF_SQL,
     "feed_quality": FEED_QUALITY_SQL,
     "quarantine_lines": QUARANTINE_LINES_SQL,
     "load_log_reconcile": LOAD_LOG_RECONCILE_SQL,

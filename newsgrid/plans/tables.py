@@ -12,8 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsgrid.operators import clean, themes, tone
-from newsgrid.sources.feeds import read_feed_table, read_table
+from newsgrid.operators import clean, events, themes, tone
+from newsgrid.schemas import FEED_SUFFIXES, FEED_TABLES
+from newsgrid.sources.feeds import read_feed_files, read_feed_table, read_table
 
 
 class NewsTables:
@@ -56,12 +57,16 @@ class NewsTables:
 
     @cached_property
     def latest_events(self) -> DataFrame:
-        return clean.latest_events(self.event_feed).drop("line")
+        return clean.latest_events(self.event_feed)
 
     @cached_property
     def timed_mentions(self) -> DataFrame:
         return clean.mentions_with_time(self.mention_feed)
 
+    @cached_property
+    def source_first_mentions(self) -> DataFrame:
+        return events.source_first_mentions(self.timed_mentions)
+
     @cached_property
     def top_themes(self) -> DataFrame:
         return themes.top_themes(self.documents)
@@ -77,3 +82,25 @@ class NewsTables:
     @cached_property
     def theme_daily(self) -> DataFrame:
         return tone.theme_daily_tone(self.fact)
+
+
+class FeedTables(NewsTables):
+    """The same tables over feeds that the caller has read: ``mentions``, ``gkg`` and ``events``."""
+
+    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self.feeds = {FEED_TABLES[name]: feed for name, feed in feeds.items()}
+
+    def feed(self, name: str) -> DataFrame:
+        return self.feeds[name]
+
+
+class DeliveredTables(NewsTables):
+    """The same tables over a folder of delivered text files; ``period`` is the start of their names, such as ``2018``."""
+
+    def __init__(self, spark: SparkSession, root: str, period: str = ""):
+        super().__init__(spark, root)
+        self.period = period
+
+    def feed(self, name: str) -> DataFrame:
+        return read_feed_files(self.spark, self.root, f"{self.period}*.{FEED_SUFFIXES[name]}.csv")

@@ -48,6 +48,9 @@ FEED_FIELDS = {"mentions": MENTION_FIELDS, "gkg": GKG_FIELDS, "events": EVENT_FI
 # Name of each feed as the load log writes it, keyed by the feed table name.
 FEED_TABLES = {"mentions": "mention_feed", "gkg": "gkg_feed", "events": "event_feed"}
 
+# How the names of a feed's delivered files end, before ``.csv``.
+FEED_SUFFIXES = {"mention_feed": "mentions", "gkg_feed": "gkg", "event_feed": "export"}
+
 
 def raw_layout(names: list[str]) -> T.StructType:
     """All-text schema for a headerless delimited file with the given field names."""

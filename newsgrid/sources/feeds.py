@@ -25,19 +25,30 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_feed_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def delivered_files(folder: str, glob: str) -> str:
+    """Path pattern for the delivered files of a folder whose names match ``glob``.
+
+    A file may also be a folder of parts named ``source_file=<name>``, which is
+    how Spark's text writer lays out lines partitioned by ``source_file``.
+    """
+    return f"{folder.rstrip('/')}/{{source_file=,}}{glob}"
+
+
+def with_source_file(lines: DataFrame) -> DataFrame:
+    """Text lines as ``(source_file, line)``; the name is that of the delivered file, not of its parts."""
+    name = F.regexp_extract("_metadata.file_path", r"([^/=]+)(/part-[^/]*)?\z", 1)
+    return lines.select(name.alias("source_file"), F.col("value").alias("line"))
+
+
+def read_feed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Delivered feed files as ``(source_file, line)`` rows.
 
-    ``path`` is a folder or file pattern; ``glob`` keeps only file names that
-    match it, for example ``2018*.mentions.csv`` for one period of one feed.
-    Lines are read whole, so a quote or a comma inside a field cannot shift
-    later fields; splitting on tabs happens in the cleaning step.
+    ``glob`` keeps only file names that match it, for example
+    ``2018*.mentions.csv`` for one period of one feed.  Lines are read whole,
+    so a quote or a comma inside a field cannot shift later fields; splitting
+    on tabs happens in the cleaning step.  Only a line feed ends a line.
     """
-    reader = spark.read.option("lineSep", "\n")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(path)
-    return df.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+    return with_source_file(spark.read.option("lineSep", "\n").text(delivered_files(folder, glob)))
 
 
 def read_delimited(spark: SparkSession, path: str, layout, glob: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from newsgrid.operators.tone import mention_document_pairs
 from newsgrid.functions.parsing import theme_pieces
 from newsgrid.plans import storage
 from newsgrid.schemas import FEED_SCHEMA, MENTIONS_SCHEMA
+from newsgrid.sources.feeds import delivered_files, with_source_file
 from newsgrid.sources.sinks import write_parquet
 
 
@@ -48,20 +49,16 @@ def read_feed_stream(spark: SparkSession, feed: str, max_files_per_trigger: int
     return reader.parquet(feed)
 
 
-def read_feed_text_stream(spark: SparkSession, folder: str, glob: str | None = None,
+def read_feed_text_stream(spark: SparkSession, folder: str, glob: str = "*",
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered feed text files arriving in ``folder`` as ``(source_file, line)`` rows.
 
-    ``glob`` keeps only matching file names (for example ``*.mentions.csv``);
-    each file's name comes from the file metadata column.
+    ``glob`` keeps only matching file names (for example ``*.mentions.csv``).
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(folder)
-    return df.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+    return with_source_file(reader.load(delivered_files(folder, glob)))
 
 
 def _run(writer, checkpoint: str, available_now: bool = True, path: str | None = None) -> None:
@@ -88,13 +85,12 @@ COMPACT_EVERY = 96
 class _Partials:
     """Per-batch partial aggregates of one windowed stream, with periodic compaction.
 
-    Batch ``N`` writes ``partials/batch=N`` (replacing it when a batch is
-    replayed).  Every ``compact_every`` batches the rows up to that batch are
-    merged into ``compacted/upto=N`` and the cut is logged afterwards; readers
-    take the latest logged compaction plus the partial folders after it, so a
-    read costs the compacted table and at most ``compact_every`` small folders,
-    however long the stream has run.  Nothing is deleted: older folders are
-    simply no longer read.
+    Batches form spans of ``compact_every``; batch ``N`` writes
+    ``partials/span=S/batch=N`` (replacing it when a batch is replayed).  The
+    first batch of a span merges all earlier rows into ``compacted/span=S`` and
+    logs the span afterwards.  A read opens the latest compaction and that one
+    span's folders by name, so it costs the same however long the stream has
+    run.  Nothing is deleted: older folders are simply no longer read.
     """
 
     def __init__(self, spark: SparkSession, out: str, schema: str, merge: Callable[[DataFrame], DataFrame],
@@ -102,13 +98,15 @@ class _Partials:
         self.spark, self.out, self.schema, self.merge = spark, out, schema, merge
         self.partition_by, self.compact_every = partition_by, compact_every
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        write_parquet(rows, f"{self.out}/partials/batch={batch_id}", partition_by=self.partition_by)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            merged = self.merge(self.read())
-            write_parquet(merged, f"{self.out}/compacted/upto={batch_id}", partition_by=self.partition_by)
-            self.spark.createDataFrame([(batch_id,)], "upto long") \
-                .write.mode("overwrite").parquet(f"{self.out}/compacted_log/upto={batch_id}")
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's partial rows and return them as stored."""
+        span = batch_id // self.compact_every
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            write_parquet(self.merge(self._upto(span - 1)), f"{self.out}/compacted/span={span}", partition_by=self.partition_by)
+            self.spark.createDataFrame([(span,)], "span int").write.mode("overwrite").parquet(f"{self.out}/spans/span={span}")
+        path = f"{self.out}/partials/span={span}/batch={batch_id}"
+        write_parquet(rows, path, partition_by=self.partition_by)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def sink(self, build: Callable[[DataFrame], DataFrame]):
         """``foreachBatch`` handler storing ``build(batch)`` as the batch's partial rows."""
@@ -116,18 +114,19 @@ class _Partials:
             self.write(build(batch), batch_id)
         return handle
 
+    def _upto(self, span: int) -> DataFrame:
+        """All rows of the batches up to the end of ``span``."""
+        rows = self.spark.createDataFrame([], self.schema)
+        for path in (f"{self.out}/partials/span={span}", f"{self.out}/compacted/span={span}"):
+            if storage.exists(self.spark, path):
+                rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(path).select(*rows.columns))
+        return rows
+
     def read(self) -> DataFrame:
-        """All partial rows so far (compacted ones included); empty before the first batch."""
-        path = f"{self.out}/partials"
-        if not storage.exists(self.spark, path):
-            return self.spark.createDataFrame([], self.schema)
-        parts = self.spark.read.parquet(path)
-        log = f"{self.out}/compacted_log"
-        if not storage.exists(self.spark, log):
-            return parts.drop("batch")
-        upto = self.spark.read.parquet(log).agg(F.max("upto")).first()[0]
-        compacted = self.spark.read.parquet(f"{self.out}/compacted/upto={upto}")
-        return parts.where(F.col("batch") > upto).drop("batch").unionByName(compacted)
+        """All partial rows so far; empty before the first batch."""
+        log = f"{self.out}/spans"
+        span = self.spark.read.parquet(log).agg(F.max("span")).first()[0] if storage.exists(self.spark, log) else 0
+        return self._upto(span)
 
 
 def _timed(stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -152,12 +151,17 @@ def _merge_tone(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 # Clean ingestion ------------------------------------------------------------
 
+def _by_day(mentions: DataFrame, files_per_day: int = 4) -> DataFrame:
+    """Rows of one day in a few tasks, so that catching up over many days writes few files for each."""
+    share = F.pmod(F.xxhash64("MentionIdentifier", "GLOBALEVENTID"), F.lit(files_per_day))
+    return mentions.repartition("MentionTimeDate", share)
+
+
 def stream_clean_mentions(spark: SparkSession, feed_path: str, out_dir: str,
                           available_now: bool = True) -> DataFrame:
     """Clean mention lines as files arrive and append them to the clean table, by day."""
     table = f"{out_dir}/clean_mentions"
-    stream = clean.clean_mentions(read_feed_stream(spark, feed_path))
-    writer = stream.writeStream.format("parquet").partitionBy("MentionTimeDate").outputMode("append")
+    writer = _by_day(clean.clean_mentions(read_feed_stream(spark, feed_path))).writeStream.format("parquet").partitionBy("MentionTimeDate").outputMode("append")
     _run(writer, f"{out_dir}/checkpoints/clean_mentions", available_now, table)
     return spark.read.schema(MENTIONS_SCHEMA).parquet(table).select(*MENTIONS_SCHEMA.fieldNames())
 
@@ -166,8 +170,7 @@ def stream_clean_mention_files(spark: SparkSession, folder: str, out_dir: str, g
                                available_now: bool = True) -> DataFrame:
     """Continuous ingestion from delivered mention text files into the day-partitioned clean table."""
     table = f"{out_dir}/clean_mentions"
-    stream = clean.clean_mentions(read_feed_text_stream(spark, folder, glob))
-    writer = stream.writeStream.format("parquet").partitionBy("MentionTimeDate").outputMode("append")
+    writer = _by_day(clean.clean_mentions(read_feed_text_stream(spark, folder, glob))).writeStream.format("parquet").partitionBy("MentionTimeDate").outputMode("append")
     _run(writer, f"{out_dir}/checkpoints/clean_mention_files", available_now, table)
     return spark.read.schema(MENTIONS_SCHEMA).parquet(table).select(*MENTIONS_SCHEMA.fieldNames())
 
@@ -223,6 +226,8 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
     store = _Partials(spark, out, schema, _merge_tone(["MentionSourceName", "window_start", "day"]),
                       partition_by=["day"], compact_every=compact_every)
 
+    marks = "seen timestamp, emitted timestamp"
+
     def final(partials: DataFrame) -> DataFrame:
         return (partials.groupBy("MentionSourceName", "window_start")
                 .agg(F.sum("n").alias("mentions"), (F.sum("tone_sum") / F.sum("tone_n")).alias("AvgTone")))
@@ -230,34 +235,25 @@ def stream_source_windows(spark: SparkSession, feed_path: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         w = F.window("mention_time", f"{minutes} minutes").start.alias("window_start")
         parts = _tone_partial(batch, ["MentionSourceName", w]).withColumn("day", F.to_date("window_start"))
-        store.write(parts, batch_id)
-        stored = spark.read.schema(schema).parquet(f"{out}/partials/batch={batch_id}")
+        stored = store.write(parts, batch_id)
+        # Each batch hands on two times: the latest window start seen, and up to when windows were emitted.
+        before = f"{out}/marks/batch={batch_id - 1}"
+        seen, emitted = spark.read.schema(marks).parquet(before).first() if storage.exists(spark, before) else (None, None)
         # The start of the latest window is at most the latest mention time, so the
         # cut-off derived from it never closes a window early.
         latest = stored.agg(F.max("window_start")).first()[0]
-        spark.createDataFrame([(batch_id, latest)], "batch long, latest timestamp") \
-             .write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}")
-        seen = spark.read.parquet(f"{out}/progress").agg(F.max("latest")).first()[0]
-        if seen is None:
-            return
-        cutoff = seen - timedelta(minutes=lateness_minutes)
-        log = f"{out}/emitted_upto"
-        before = (spark.read.parquet(log).agg(F.max("upto")).first()[0]
-                  if storage.exists(spark, log) else None)
-        if before is not None and cutoff <= before:
-            return
-        end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
-        # Day bounds only prune folders; they are widened by a day on each side so a
-        # difference between the session and the Python time zone cannot drop a window.
-        window_days = F.col("day") <= F.lit((cutoff + timedelta(days=1)).date())
-        closing = end <= F.lit(cutoff)
-        if before is not None:
-            window_days = window_days & (F.col("day") >= F.lit((before - timedelta(days=1)).date()))
-            closing = closing & (end > F.lit(before))
-        partials = store.read().where(window_days & closing)
-        write_parquet(final(partials), f"{out}/emitted/batch={batch_id}")
-        spark.createDataFrame([(batch_id, cutoff)], "batch long, upto timestamp") \
-             .write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        seen = max((t for t in (seen, latest) if t is not None), default=None)
+        cutoff = seen - timedelta(minutes=lateness_minutes) if seen is not None else None
+        if cutoff is not None and (emitted is None or cutoff > emitted):
+            end = F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
+            # Day bounds only prune folders; they are widened by a day on each side so a
+            # difference between the session and the Python time zone cannot drop a window.
+            closing = (F.col("day") <= F.lit((cutoff + timedelta(days=1)).date())) & (end <= F.lit(cutoff))
+            if emitted is not None:
+                closing = closing & (F.col("day") >= F.lit((emitted - timedelta(days=1)).date())) & (end > F.lit(emitted))
+            write_parquet(final(store.read().where(closing)), f"{out}/emitted/batch={batch_id}")
+            emitted = cutoff
+        spark.createDataFrame([(seen, emitted)], marks).write.mode("overwrite").parquet(f"{out}/marks/batch={batch_id}")
 
     _run(rows.writeStream.foreachBatch(handle), f"{out_dir}/checkpoints/source_windows", available_now)
     return final(store.read())

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-NEWS_TABLES = ["mention_feed", "gkg_feed", "event_feed", "load_log", "serving_theme_day"]
+NEWS_TABLES = ["mention_feed", "gkg_feed", "event_feed", "load_log", "serving_theme_day",
+               "spring_mention_feed", "spring_gkg_feed", "spring_event_feed"]
 
 
 def data_dir(name: str) -> str:

@@ -1,12 +1,13 @@
 """Graph jobs against brute-force answers over the same rows."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from compare import data_dir
-from newsgrid.operators import graph
+from newsgrid.operators import graph, themes
 from newsgrid.plans import queries
 
 ROOT = "sf0.001"
@@ -80,36 +81,33 @@ def test_source_rank_matches_power_iteration(spark):
         assert abs(got[s] - r[i]) < 1e-8
 
 
-def test_label_propagation_two_cliques(spark):
-    a = [("a1", "a2"), ("a1", "a3"), ("a2", "a3")]
-    b = [("b1", "b2"), ("b1", "b3"), ("b2", "b3")]
-    edges = spark.createDataFrame([(x, y, 5.0) for x, y in a + b] + [("a3", "b1", 1.0)],
-                                  "a string, b string, weight double")
-    got = {r[0]: r[1] for r in graph.label_propagation(edges).collect()}
-    assert len({got["a1"], got["a2"], got["a3"]}) == 1
-    assert len({got["b1"], got["b2"], got["b3"]}) == 1
-    assert got["a1"] != got["b1"]
+def test_planted_communities_are_found(spark):
+    # Documents made up for the test: two groups of themes, and one theme that every document has.
+    rnd = random.Random(3)
+    groups = [[f"A{i}" for i in range(8)], [f"B{i}" for i in range(8)]]
+    rows = [(";".join(rnd.sample(groups[i % 2], 4) + ["COMMON"]),) for i in range(400)]
+    documents = spark.createDataFrame(rows, "Themes string")
+    pairs = themes.theme_cooccurrence(documents, themes.top_themes(documents))
+    got = {r["Themes"]: r["community"] for r in graph.theme_communities(pairs).collect()}
+    assert len({got[t] for t in groups[0]}) == len({got[t] for t in groups[1]}) == 1
+    assert got["A0"] != got["B0"]
 
 
-def test_theme_communities_match_python_label_propagation(spark):
+def test_no_theme_is_tied_closer_to_another_community(spark):
     root = data_dir(ROOT)
-    edges = [(r[0], r[1], float(r[2])) for r in queries.theme_cooccurrence(spark, root).collect()]
-    nbrs = defaultdict(list)
-    for a, b, w in edges:
-        nbrs[a].append((b, w))
-        nbrs[b].append((a, w))
-    labels = {n: n for n in nbrs}
-    for _ in range(20):
-        new = {}
-        for n, ns in nbrs.items():
-            votes = defaultdict(float)
-            for m, w in ns:
-                votes[labels[m]] += w
-            best = max(votes.values())
-            new[n] = min(lab for lab, v in votes.items() if v == best)
-        changed = new != labels
-        labels = new
-        if not changed:
-            break
-    got = {r["Themes"]: r["community"] for r in queries.theme_communities(spark, root).collect()}
-    assert got == labels
+    pairs = queries.theme_cooccurrence(spark, root).collect()
+    rows = queries.theme_communities(spark, root).collect()
+    group = {r["Themes"]: r["community"] for r in rows}
+    degree = {r["Themes"]: r["weighted_degree"] for r in rows}
+    total = sum(degree.values())
+    weight = defaultdict(float)
+    for r in pairs:
+        weight[r[0], r[1]] = weight[r[1], r[0]] = float(r[2])
+    assert {t for pair in weight for t in pair} == set(group)
+    within = sum(weight[a, b] - degree[a] * degree[b] / total for a in group for b in group
+                 if a != b and group[a] == group[b])
+    assert len(set(group.values())) > 1 and within > 0
+
+
+def test_no_pairs_give_no_communities(spark):
+    assert graph.theme_communities(spark.createDataFrame([], "theme_a string, theme_b string, documents long")).count() == 0

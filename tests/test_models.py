@@ -3,7 +3,7 @@
 import numpy as np
 
 from compare import data_dir
-from newsgrid.operators import models, themes
+from newsgrid.operators import clean, models, themes
 from newsgrid.plans import queries
 from newsgrid.plans.tables import NewsTables
 
@@ -64,7 +64,7 @@ def test_forecast_beats_long_run_mean_on_held_out_day(spark):
 
 def test_tone_model_beats_mean_on_held_out_rows(spark):
     t = NewsTables(spark, data_dir("sf0.01"))
-    rows = models.mention_tone_features(t.mentions, t.documents).where("MentionDocTone is not null")
+    rows = models.mention_tone_features(t.mentions, clean.distinct_documents(t.gkg_feed)).where("MentionDocTone is not null")
     rows = rows.withColumn("h", (rows.GLOBALEVENTID % 5 == 0))
     train, test = rows.where("not h"), rows.where("h")
     fitted = models.mention_tone_pipeline().fit(train)
@@ -91,7 +91,9 @@ def test_popularity_model_ranks_held_out_events(spark):
     timed = spark.createDataFrame(mentions, "GLOBALEVENTID long, mention_time timestamp, "
                                   "MentionSourceName string, MentionIdentifier string, MentionDocTone double")
     latest = spark.createDataFrame(events, "GLOBALEVENTID long, NumMentions int")
-    scored = models.event_popularity_model(timed, latest, k=60).where("holdout").collect()
+    scored = models.event_popularity_model(timed, latest, latest.orderBy("NumMentions", ascending=False).limit(60))
+    scored = scored.where("holdout").collect()
+    assert any(r["predicted"] == 1.0 for r in scored)
     pos = [r["probability"] for r in scored if r["label"] == 1.0]
     neg = [r["probability"] for r in scored if r["label"] == 0.0]
     assert pos and neg
@@ -125,3 +127,18 @@ def test_forecast_matches_weighted_mean_on_real_days(spark):
         want = sum(wi * v for wi, (_, v) in zip(w, rows)) / sum(w)
         assert abs(got[theme]["forecast_tone"] - want) < 1e-9
         assert got[theme]["history_days"] == len(rows)
+
+
+def test_each_mention_without_a_tone_gets_one_prediction(spark):
+    root = data_dir("sf0.01")
+    missing = queries.clean_mentions(spark, root).where("MentionDocTone is null").drop("MentionDocTone")
+    got = queries.mention_tone_model(spark, root)
+    assert got.where("predicted_tone is null").count() == 0
+    assert sorted(map(str, got.drop("predicted_tone").collect())) == sorted(map(str, missing.select(*got.columns[:-1]).collect()))
+
+
+def test_popular_events_are_the_top_events(spark):
+    root = data_dir(ROOT)
+    top = {r[0] for r in queries.top_events(spark, root).collect()}
+    scored = queries.event_popularity_model(spark, root).collect()
+    assert all((r["GLOBALEVENTID"] in top) == (r["label"] == 1.0) for r in scored)

@@ -6,9 +6,10 @@ import shutil
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff_rows
+from conftest import feed_df
 from newsgrid.operators import clean
 from newsgrid.plans import pipeline, queries, storage
-from newsgrid.plans.tables import NewsTables
+from newsgrid.plans.tables import DeliveredTables, FeedTables, NewsTables
 from newsgrid.sources.feeds import read_feed_table
 from newsgrid.streaming import jobs as streams
 
@@ -182,7 +183,7 @@ def test_compacted_partials_give_the_same_figures(spark, scratch):
                 shutil.copy(f"{folder}/{part}/{f}", f"{landing}/{part}-{f}")
         windows = streams.stream_source_windows(spark, f"{landing}/*.parquet", out, compact_every=1)
         bursts = streams.stream_event_bursts(spark, f"{landing}/*.parquet", out, compact_every=1)
-    assert os.path.isdir(f"{out}/source_windows/compacted/upto=1")
+    assert os.path.isdir(f"{out}/source_windows/compacted/span=1")
     assert diff_rows(_rows(windows), _rows(queries.stream_source_windows(spark, data_dir(ROOT)))) is None
     assert diff_rows(_rows(bursts), _rows(queries.stream_event_bursts(spark, data_dir(ROOT)))) is None
 
@@ -192,3 +193,41 @@ def test_command_line_runs_a_job(spark, scratch):
     assert "theme_daily_tone" in jobs() and len(jobs()) >= 90
     rows = run(spark, "top_sources", data_dir(ROOT), f"{scratch}/top_sources")
     assert rows == queries.top_sources(spark, data_dir(ROOT)).count()
+
+
+def test_jobs_continue_from_their_state_folder(spark, scratch):
+    root = data_dir(ROOT)
+    assert queries.resume_ingest(spark, root, state=scratch).count() > 0
+    assert queries.resume_ingest(spark, root, state=scratch).count() == 0
+
+
+def test_reports_from_stored_tables_equal_those_from_feeds(spark, scratch):
+    root = data_dir(ROOT)
+    queries.end_to_end_run(spark, root, state=scratch)
+    stored = pipeline.StoredTables(spark, scratch)
+    for name in ("theme_tone_trend", "top_events", "tone_rollup"):
+        job = getattr(queries, name)
+        assert diff_rows(_rows(job(spark, stored)), _rows(job(spark, root))) is None
+
+
+def test_jobs_read_delivered_text_files(spark, scratch):
+    # Lines made up for the test; a carriage return is ordinary text.
+    with open(f"{scratch}/20180101000000.c00.mentions.csv", "w", newline="") as out:
+        out.write("7\t\t20180101000000\t1\ta\rb\tu1\n\n8\t\t20180101000000\t1\tc\tu2\n")
+    got = queries.clean_mentions(spark, DeliveredTables(spark, scratch))
+    assert sorted((r[0], r[3]) for r in got.collect()) == [(7, "a\rb"), (8, "c")]
+
+
+def test_next_period_keeps_the_stored_rankings(spark, scratch):
+    # Mentions and documents made up for the test; source "late" and theme "NEW" lead only in the second period.
+    def tables(source, theme, n):
+        mention = "\t".join(["1", "", "20180101000000", "1", source, f"u-{theme}"] + [""] * 7 + ["2.0", ""])
+        document = "\t".join(["", "20180101000000", "", "x", f"u-{theme}", "", "", f"OLD;{theme};"])
+        return FeedTables(spark, {"mentions": feed_df(spark, [mention] * n), "gkg": feed_df(spark, [document]),
+                                  "events": feed_df(spark, ["1"])})
+    pipeline.store_feeds(tables("early", "FIRST", 1), scratch)
+    pipeline.store_rankings(spark, scratch)
+    assert pipeline.load_next_period(spark, tables("late", "NEW", 9), scratch).count() == 2
+    got = pipeline.load_next_period(spark, tables("early", "NEW", 3), scratch)
+    # Two stored copies of the document that the three new mentions name.
+    assert {r["Themes"]: r["count"] for r in got.collect()} == {"OLD": 7, "FIRST": 1}
