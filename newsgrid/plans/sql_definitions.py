@@ -587,7 +587,7 @@ doc_themes AS (
   FROM (SELECT id, unnest(string_split(themes, ';')) AS t FROM docs) WHERE trim(t, ' ') <> ''
 ),
 weeks AS (SELECT organization, week, count(*) AS documents, avg(tone) AS AvgTone FROM orgs GROUP BY 1, 2),
-leading AS (
+first_themes AS (
   SELECT organization, week, theme AS top_theme FROM (
     SELECT organization, week, theme,
            row_number() OVER (PARTITION BY organization, week ORDER BY count(*) DESC, theme) AS rn
@@ -596,7 +596,7 @@ leading AS (
 SELECT w.organization, w.week, w.documents, w.AvgTone, w.AvgTone - p.AvgTone AS change, l.top_theme
 FROM weeks w
 LEFT JOIN weeks p ON p.organization = w.organization AND p.week = w.week - 7
-LEFT JOIN leading l ON l.organization = w.organization AND l.week = w.week
+LEFT JOIN first_themes l ON l.organization = w.organization AND l.week = w.week
 """)
 
 _TIMED = """
