@@ -1,26 +1,29 @@
 """License scan by diagonal voting.
 
-All rolling word pairs of all documents are joined to the word pairs of short
-license templates.  A match votes for the diagonal (document position less
+All rolling word pairs of all documents are looked up among the word pairs of
+short license templates.  A match votes for the diagonal (document position less
 template position) on which the template would lie.  Votes of neighbouring
-diagonals are merged, so a few added or missing words do not hide a notice,
-and a span counts when enough of its template is there.
+diagonals are merged, so a few added or missing words do not hide a notice.  A
+span with enough of its template is then compared with it word by word: the
+words that tell licenses apart must be the same in both.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from newsgrid.llm.text import WordHashes, rolling, utf8, words
 
 PAIR = 2
+SPAN = ("label", "exact", "first_word", "last_word", "share")
 
 
 @dataclass(frozen=True)
@@ -47,27 +50,41 @@ NOTICES = (
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     Template("gpl-3.0", "licensed under the GNU General Public License, version 3"),
     Template("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    Template("lgpl", "under the terms of the GNU Library General Public License as published by the Free Software Foundation"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution-Share Alike 4.0 International License"),
 )
 
+#: Names of licenses, their variants and what they cover.  The words of a template's label tell it apart as well.
+NAMES = frozenset(words(b"""
+    apache mit bsd gnu gpl lgpl agpl mozilla mpl eclipse boost creative cc lesser library affero documentation
+    attribution nc sa nd noncommercial commercial sharealike share alike noderivatives noderivs derivatives derivs
+    software font unicode organization"""))
 
-def _pair_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each word pair, and one at position -1 with the word count in place of a hash."""
-    known, row = WordHashes(), TaskContext.get().partitionId() << 36
-    for pdf in batches:
-        for a in range(0, len(pdf), 500):
-            part = pdf.iloc[a:a + 500]
-            hashes = [known.of(words(t)) for t in part["text"]]
-            pairs = [np.concatenate([[np.uint64(len(h))], rolling(h, PAIR)]).view(np.int64) for h in hashes]
-            sizes = np.array([len(p) for p in pairs])
-            ends = np.cumsum(sizes)
-            yield pd.DataFrame({"row": np.repeat(np.arange(row, row + len(part)), sizes),
-                                "doc_id": part["doc_id"].repeat(sizes).array,
-                                "position": np.arange(ends[-1]) - np.repeat(ends - sizes, sizes) - 1,
-                                "pair": np.concatenate(pairs)})
-            row += len(part)
+
+def _plain(found: list[bytes]) -> list[bytes]:
+    """The words with versions such as ``v3`` as numbers."""
+    return [w[1:] if w[:1] == b"v" and w[1:].isdigit() else w for w in found]
+
+
+def _same_license(template: Template, found: list[bytes]) -> bool:
+    """Whether the words that tell licenses apart are the same in the template and where it lies in ``found``.
+
+    Numbers are among them if the label names a version.
+    """
+    label, wanted, found = words(template.label.encode()), _plain(words(template.text.encode())), _plain(found)
+    versioned = any(w.isdigit() for w in label)
+
+    def tells(w: bytes) -> bool:
+        return w in NAMES or w in label or versioned and w.isdigit()
+
+    blocks = [b for b in SequenceMatcher(None, wanted, found, autojunk=False).get_matching_blocks() if b.size]
+    if not blocks:
+        return False
+    there = found[blocks[0].b:blocks[-1].b + blocks[-1].size]
+    return list(filter(tells, wanted)) == list(filter(tells, there))
 
 
 def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, slack: int = 3,
@@ -77,37 +94,55 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     A span has ``label, exact, first_word, last_word`` (word positions from 0)
     and ``share``, the part of the template's word pairs found on diagonals no
     more than ``slack`` apart.  Exact templates need all pairs on one diagonal,
-    others ``coverage`` of them.  Null and empty texts have no spans.
+    others ``coverage`` of them and the same names, variant and version.  Null
+    and empty texts have no spans.
     """
-    known = WordHashes()
-    cells = [(number, t.label, t.exact, len(h), at, int(pair))
-             for number, t in enumerate(templates) for h in [rolling(known.of(words(t.text.encode())), PAIR).view(np.int64)]
-             for at, pair in enumerate(h)]
-    spark = documents.sparkSession
-    places = spark.createDataFrame(cells, "template int, label string, exact boolean, size int, at int, pair long")
+    def find(found: list[bytes], pairs: list[tuple[int, int]], places: dict[int, list[tuple[int, int]]], sizes: list[int]) -> list[tuple]:
+        diagonals: dict[tuple[int, int], list[int]] = defaultdict(list)
+        for position, pair in pairs:
+            for number, at in places[pair]:
+                diagonals[number, position - at].append(position)
+        groups: list[tuple[int, int, int, list[int]]] = []
+        for (number, diagonal), positions in sorted(diagonals.items()):
+            if groups and groups[-1][0] == number and not templates[number].exact and diagonal - groups[-1][2] <= slack:
+                _, first, _, before = groups.pop()
+                groups.append((number, first, diagonal, before + positions))
+            else:
+                groups.append((number, diagonal, diagonal, positions))
+        spans = []
+        for number, low, high, positions in groups:
+            t, size, first, last = templates[number], sizes[number], min(positions), max(positions) + PAIR - 1
+            share = min(len(positions) / size, 1.0)
+            if t.exact:
+                enough = len(positions) == size
+            else:
+                enough = (share >= coverage and last - first <= 2 * size + slack
+                          and _same_license(t, found[max(low, 0):high + size + PAIR - 1 + slack]))
+            if enough:
+                spans.append((t.label, t.exact, first, last, share))
+        return sorted(spans)
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, row = WordHashes(), TaskContext.get().partitionId() << 36
+        places, sizes = defaultdict(list), []
+        for number, t in enumerate(templates):
+            own = rolling(known.of(words(t.text.encode())), PAIR)
+            sizes.append(len(own))
+            for at, pair in enumerate(own.tolist()):
+                places[pair].append((number, at))
+        looked = np.array(sorted(places), np.uint64)
+        for pdf in batches:
+            counts, spans = [], []
+            for text in pdf["text"]:
+                found = words(text)
+                pairs = rolling(known.of(found), PAIR)
+                hits = np.flatnonzero(np.isin(pairs, looked))
+                counts.append(len(found))
+                spans.append([dict(zip(SPAN, s)) for s in find(found, list(zip(hits.tolist(), pairs[hits].tolist())), places, sizes)])
+            yield pd.DataFrame({"row": np.arange(row, row + len(pdf)), "doc_id": pdf["doc_id"].array, "n_words": counts, "spans": spans})
+            row += len(pdf)
+
     kind = documents.schema["doc_id"].dataType.simpleString()
-    pairs = (documents.select("doc_id", utf8("text"))
-                      .mapInPandas(_pair_hashes, f"row long, doc_id {kind}, position long, pair long"))
-    # The templates are the few above or the caller's own list, so they are small enough to broadcast.
-    votes = (pairs.join(F.broadcast(places), "pair", "left")
-                  .where(F.when(F.col("position") < 0, True).otherwise(F.col("template").isNotNull())))
-    counted = F.col("position") < 0
-    diagonals = (votes.withColumn("template", F.when(~counted, F.col("template")))
-                      .groupBy("row", "doc_id", "template", "label", "exact", "size",
-                               F.when(~counted & F.col("template").isNotNull(), F.col("position") - F.col("at")).alias("diagonal"))
-                      .agg(F.count(F.lit(1)).alias("votes"), F.min("position").alias("first_word"),
-                           (F.max("position") + PAIR - 1).alias("last_word"),
-                           F.max(F.when(counted, F.col("pair"))).alias("n_words")))
-    by_template = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_template) > slack)
-    grouped = (diagonals.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
-                        .withColumn("group", F.sum("starts").over(by_template))
-                        .groupBy("row", "doc_id", "template", "label", "exact", "size", "group")
-                        .agg(F.sum("votes").alias("votes"), F.min("first_word").alias("first_word"),
-                             F.max("last_word").alias("last_word"), F.max("n_words").alias("n_words")))
-    share = F.least(F.col("votes") / F.col("size"), F.lit(1.0))
-    enough = F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise(
-        (share >= coverage) & (F.col("last_word") - F.col("first_word") <= 2 * F.col("size") + slack))
-    span = F.when(enough, F.struct("label", "exact", "first_word", "last_word", share.alias("share")))
-    return (grouped.groupBy("row", "doc_id")
-                   .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(span)).alias("spans")))
+    return documents.select("doc_id", utf8("text")).mapInPandas(
+        apply, f"row long, doc_id {kind}, n_words long, "
+               "spans array<struct<label:string,exact:boolean,first_word:long,last_word:long,share:double>>")

@@ -112,3 +112,32 @@ def test_license_phrases_at_every_place(spark, odd_documents, no_documents):
     assert exact == [(0, []), (3, []), (7, [("cc-by", 0), ("cc-by", 3), ("cc-by", 5)]), (7, [("gpl", 1), ("reserved", 4)])]
     assert licenses.scan(odd_documents).count() == odd_documents.count()
     assert licenses.scan(no_documents).count() == 0
+
+
+def test_license_notices_get_no_other_label(spark):
+    # Notices as commonly written, with made-up words around them.
+    notices = {
+        "licensed under a Creative Commons Attribution 4.0 International License": [],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": [],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": [],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "licensed under a Creative Commons Attribution-Share Alike 4.0 International License": ["cc-by-sa"],
+        "licensed under the GNU General Public License, version 2": [],
+        "licensed under the GNU Lesser General Public License, version 3": [],
+        "licensed under the GNU General Public License, version 3": ["gpl-3.0"],
+        "licensed under the GNU General Public License v3.0": ["gpl-3.0"],
+        "under the terms of the GNU General Public License as published by the Free Software Foundation": [],
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": ["lgpl"],
+        "under the terms of the GNU Library General Public License as published by the Free Software Foundation": ["lgpl"],
+        "Licensed under the Mozilla Public License, Version 2.0": [],
+        "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the well-known Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under CC BY-NC-ND 4.0": [],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": [],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+    }
+    rows = [(notice, f"This text is {notice} and 7 more words follow.") for notice in notices]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: [s["label"] for s in r["spans"] if not s["exact"]] for r in found} == notices
