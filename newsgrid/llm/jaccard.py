@@ -1,9 +1,9 @@
-"""Similarity join of documents on word shingles with a MinHash forest.
+"""Similarity join of documents on word shingles with MinHash bands.
 
-Every tree of the forest sorts the texts by its own part of their MinHash
-signature; texts below a common prefix are candidates.  The prefix is shortened
-from its full depth until the trees together reach the wanted recall at the
-threshold, and every candidate pair is then compared by its real shingles.
+Every tree has its own part of the texts' MinHash signatures; texts whose first
+minima in it are all equal are candidates.  How many minima count is the same
+for all texts and follows from the threshold and the wanted recall.  Every
+candidate pair is then compared by its real shingles.
 """
 
 from __future__ import annotations
