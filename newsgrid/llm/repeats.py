@@ -4,7 +4,9 @@ Suffixes that may share a long prefix have to meet in one shard.  Any ``length``
 bytes hold one 24-byte anchor with the least hash, wherever they stand, so the
 text around anchors that occur more than once is dealt out by anchor.  Each
 shard sorts its suffixes by induced sorting, and permuted common prefixes tell
-which byte strings occurred before.
+which byte strings occurred before.  An anchor with more text around it than a
+shard holds has its strings dealt out one by one, by their digests, so that
+only equal ones meet.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,12 @@ ANCHOR = 24
 PIECE, SHARD = 1 << 20, 1 << 20
 #: How an anchor stands in its batch: just once, first of several, or a later one of several.
 ALONE, FIRST, COPY = 0, 1, 2
+#: One of this many places is looked at to find frequent anchors.
+SAMPLE = 64
+#: Stands for every frequent anchor.  One with this very hash is treated as frequent everywhere, which finds the same.
+FREQUENT = 0
+#: Bytes of a string's digest besides those in its shard key; fewer than any context has.
+DIGEST = 12
 
 
 def _anchor_hashes(a: np.ndarray) -> np.ndarray:
@@ -111,6 +120,16 @@ def equal_texts(documents: DataFrame) -> DataFrame:
                 .select("row_key").distinct())
 
 
+def frequent_anchors(found: DataFrame, length: int) -> DataFrame:
+    """``anchor`` of those in so many places that the text around them may exceed a shard, judged by a sample of the places.
+
+    Strings meet whether their anchor is listed or not, so the sample has no effect on what is found.
+    """
+    places = found.select("row_key", F.explode(F.arrays_zip("anchor", "end")).alias("a")).select("row_key", "a.*")
+    return (places.where(F.pmod(F.xxhash64("row_key", "end"), F.lit(SAMPLE)) == 0).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") * (SAMPLE * 2 * length) > SHARD).select("anchor"))
+
+
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """``row_key, start, end`` of bytes in ``length``-byte strings that start earlier in rows of ``doc_id, text``.
 
@@ -130,9 +149,10 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                                 "end": [x[1] for x in found], "kind": kinds})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The end stands only where it does not follow from the context or the length.
         columns = ["doc_id", "row_key", "shard_key", "start", "end", "context"]
         for pdf in batches:
-            rows, seen = [], {}
+            rows, seen, strings = [], {}, set()
             pdf = pdf.sort_values(["doc_id", "row_key"], na_position="first")
             for doc_id, key, packed, parts in zip(*(pdf[c] for c in ("doc_id", "row_key", "packed", "parts"))):
                 text = unpack(packed)
@@ -140,33 +160,60 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                     start, end = p["start"], p["end"] + length - 1
                     context = text[start:end]
                     # Of equal contexts at hand the first goes on; the others' strings all start earlier.
-                    first = seen.setdefault(context, (key, start, len(rows)))
-                    if first[:2] == (key, start) and first[2] != len(rows):
-                        continue  # an equal row
-                    again = first[:2] != (key, start)
-                    rows.append((doc_id, key, (key if again else p["anchor"]) & 0x7FFFFFFF, start, end, None if again else context))
+                    if context in seen:
+                        if seen[context] != (key, start):  # else an equal row
+                            rows.append((doc_id, key, key & 0x7FFFFFFF, start, end, None))
+                        continue
+                    seen[context] = key, start
+                    if p["anchor"] != FREQUENT:
+                        rows.append((doc_id, key, p["anchor"] & 0x7FFFFFFF, start, 0, context))
+                        continue
+                    again = None
+                    for i in range(start, p["end"]):
+                        digest = xxhash.xxh3_128_digest(text[i:i + length])
+                        if digest not in strings:
+                            strings.add(digest)
+                            rows.append((doc_id, key, int.from_bytes(digest[:4]) & 0x7FFFFFFF, i, 0, digest[4:]))
+                        elif again and again[1] == i + length - 1:
+                            again[1] += 1
+                        else:
+                            if again:
+                                rows.append((doc_id, key, key & 0x7FFFFFFF, *again, None))
+                            again = [i, i + length]
+                    if again:
+                        rows.append((doc_id, key, key & 0x7FFFFFFF, *again, None))
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
             yield pd.DataFrame(rows, columns=columns)
 
     def sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         contexts: dict[bytes, tuple[int, int]] = {}
+        strings: dict[bytes, tuple[int, int]] = {}
         copies, size, last = [], 0, None
 
         def search() -> pd.DataFrame:
             rows = [(key, start + a, start + b) for (key, start), found
-                    in zip(contexts.values(), _earlier_strings(list(contexts), length)) for a, b in found]
+                    in zip(contexts.values(), _earlier_strings(list(contexts), length) if contexts else []) for a, b in found]
             return pd.DataFrame(copies + rows, columns=["row_key", "start", "end"])
 
         for pdf in batches:
             for shard_key, key, start, end, context in zip(*(pdf[c].tolist() for c in ("shard_key", "row_key", "start", "end", "context"))):
-                if size > SHARD and shard_key != last:
-                    yield search()
-                    contexts, copies, size = {}, [], 0
-                last = shard_key
-                # Rows arrive by anchor and then in document order, so the first of equal contexts is the earliest.
-                if context is None or contexts.setdefault(context, (key, start)) != (key, start):
+                if shard_key != last:
+                    if size > SHARD:
+                        yield search()
+                        contexts, copies, size = {}, [], 0
+                    strings, last = {}, shard_key
+                # Rows arrive by shard key and then in document order, so the first of equal contexts or strings is the earliest.
+                if context is None:
                     copies.append((key, start, end))
+                elif len(context) == DIGEST:
+                    if strings.setdefault(context, (key, start)) != (key, start):
+                        copies.append((key, start, start + length))
+                elif contexts.setdefault(context, (key, start)) != (key, start):
+                    copies.append((key, start, start + len(context)))
                 else:
-                    size += end - start + 1
+                    size += len(context) + 1
             if len(copies) > 50_000:
                 yield pd.DataFrame(copies, columns=["row_key", "start", "end"])
                 copies = []
@@ -181,7 +228,10 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     # An anchor that one batch holds many times is counted once for it, so frequent ones stay small.
     counted = each.where(F.col("kind") != COPY).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
     several = counted.where((F.col("n") > 1) | (F.col("kind") == FIRST)).drop("n").unionByName(each.where(F.col("kind") == COPY))
-    around = several.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("parts"))
+    # Stored, so that its size is known when the join is planned.  Frequent anchors become one value.
+    frequent = stored(frequent_anchors(found, length), "frequent-anchors").withColumnRenamed("anchor", "frequent")
+    dealt = several.join(frequent, F.col("anchor") == F.col("frequent"), "left").withColumn("anchor", F.when(F.col("frequent").isNull(), F.col("anchor")).otherwise(FREQUENT))
+    around = dealt.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("parts"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     contexts = (packed_texts(documents).join(around, "row_key").join(equal_texts(documents), "row_key", "left_anti")
                          .select("doc_id", "row_key", "packed", "parts")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from newsgrid.llm import repeats
 from newsgrid.llm.repeats import remove_repeats, whole_characters
 from newsgrid.llm.suffixes import permuted_common_prefixes, suffix_array
 
@@ -61,6 +62,26 @@ def test_random_texts(spark):
     assert [rows[i] for i in range(60)] == brute_force([t.encode() for t in texts], 100)
 
 
+def test_a_passage_of_many_documents_exceeds_no_shard(spark, monkeypatch):
+    limit, search = 4000, repeats._earlier_strings
+
+    def bounded(contexts, length):
+        assert sum(map(len, contexts)) < 3 * limit
+        return search(contexts, length)
+
+    monkeypatch.setattr(repeats, "SHARD", limit)
+    monkeypatch.setattr(repeats, "SAMPLE", 1, raising=False)
+    monkeypatch.setattr(repeats, "_earlier_strings", bounded)
+    rng = np.random.default_rng(5)
+    # Made-up texts: the same passage between different ones, at times followed by one of three endings.
+    passage, *endings = ("".join(rng.choice(list("abcdefgh "), 150)) for _ in range(4))
+    texts = ["".join(rng.choice(list("abcdefgh "), 120)) + passage + (endings[i % 3] if i % 4 == 0 else "")
+             + "".join(rng.choice(list("abcdefgh "), 120)) for i in range(300)]
+    found = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), 100)
+    rows = {r["doc_id"]: positions(r["removed"]) for r in found.collect()}
+    assert [rows[i] for i in range(300)] == brute_force([t.encode() for t in texts], 100)
+
+
 def test_empty_table_and_cut_characters(spark, no_documents):
     assert remove_repeats(no_documents).count() == 0
     cut = spark.createDataFrame([("é".encode()[1:] + b"a",), (None,)], "kept binary").select(whole_characters("kept").alias("t"))
