@@ -3,7 +3,7 @@ NULL tones, a NULL source, an orphan mention and a tie."""
 
 import datetime as dt
 
-from conftest import feed_df
+from feed_rows import feed_df
 from newsgrid.operators import clean, themes, tone
 
 

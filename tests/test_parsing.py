@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import feed_df
+from feed_rows import feed_df
 from newsgrid.functions import parsing as P
 from newsgrid.operators import clean, themes
 

@@ -6,7 +6,7 @@ import io
 import re
 from collections import Counter
 
-from conftest import feed_df
+from feed_rows import feed_df
 from newsgrid.operators import clean, themes, tone
 
 SKEW_CONF = {

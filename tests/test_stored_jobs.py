@@ -6,7 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff_rows
-from conftest import feed_df
+from feed_rows import feed_df
 from newsgrid.operators import clean
 from newsgrid.plans import pipeline, queries, storage
 from newsgrid.plans.tables import DeliveredTables, FeedTables, NewsTables
