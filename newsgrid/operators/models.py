@@ -163,14 +163,20 @@ def mention_tone_pipeline(reg: float = 0.1, hash_features: int = 1 << 14):
 
 
 def mention_tone_model(mentions: DataFrame, documents: DataFrame) -> DataFrame:
-    """One predicted tone for each mention whose tone is missing, from its source and its document's themes."""
+    """One predicted tone for each mention whose tone is missing, from its source and its document's themes.
+
+    Predictions are NULL when no mention has a tone to learn from.
+    """
     rows = mention_tone_features(mentions, documents)
     # The optimiser passes over the training rows once per iteration; a reliable
     # checkpoint stores them once instead of re-running the feed join each pass.
     train = rows.where(F.col("MentionDocTone").isNotNull()).select("words", "MentionDocTone").checkpoint()
     todo = rows.where(F.col("MentionDocTone").isNull())
-    model = mention_tone_pipeline().fit(train)
-    return (model.transform(todo)
+    if train.isEmpty():
+        scored = todo.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = mention_tone_pipeline().fit(train).transform(todo)
+    return (scored
                  .select("GLOBALEVENTID", "MentionIdentifier", "MentionTimeDate", "MentionSourceName",
                          F.col("prediction").alias("predicted_tone")))
 
@@ -197,7 +203,7 @@ def event_popularity_model(timed_mentions: DataFrame, events: DataFrame, top: Da
     which are few: both classes get the same total weight, or the model would
     call no event popular.  Events are split into training and held-out sets by
     a hash of their id, so the split is stable across runs; every mentioned
-    event is scored.
+    event is scored, with NULL when there is no event to learn from.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -220,9 +226,12 @@ def event_popularity_model(timed_mentions: DataFrame, events: DataFrame, top: Da
     ])
     train = feats.where(~F.col("holdout"))
     share = train.agg(F.avg("label")).first()[0]
+    found = ("GLOBALEVENTID", "early_mentions", "early_sources", "early_tone")
+    if share is None:
+        unknown = F.lit(None).cast("double")
+        return feats.select(*found, unknown.alias("probability"), unknown.alias("predicted"), "label", "holdout")
     model = pipe.fit(train.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - share).otherwise(share)
                                       if 0 < share < 1 else F.lit(1.0)))
     scored = model.transform(feats)
-    return scored.select("GLOBALEVENTID", "early_mentions", "early_sources", "early_tone",
-                         vector_to_array("probability")[1].alias("probability"),
+    return scored.select(*found, vector_to_array("probability")[1].alias("probability"),
                          F.col("prediction").alias("predicted"), "label", "holdout")

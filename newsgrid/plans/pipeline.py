@@ -9,11 +9,13 @@ that is read twice (tone sums per theme, source and day) is computed once.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from newsgrid.operators import clean, quality, serving, themes, tone
 from newsgrid.plans import storage
@@ -38,6 +40,10 @@ def store_clean(df: DataFrame, path: str, partition_by: str | None, mode: str) -
     write_parquet(df, path, mode=mode, partition_by=[partition_by] if partition_by else None)
 
 
+#: Name of the load that an end-to-end run stores; later periods are stored beside it.
+FIRST_LOAD = "first"
+
+
 def _paths(out_dir: str) -> dict[str, str]:
     out = out_dir.rstrip("/")
     return {
@@ -59,17 +65,22 @@ class StoredTables(NewsTables):
         super().__init__(spark, out_dir)
         self.paths = _paths(out_dir)
 
+    def _clean(self, name: str, schema: StructType, columns: list[str]) -> DataFrame:
+        """Rows of the finished loads only."""
+        found = self.spark.read.schema(StructType([*schema.fields, StructField("load", StringType())])).parquet(self.paths[name])
+        return found.where(F.col("load").isin(finished_loads(self.spark, self.root))).select(*columns)
+
     @cached_property
     def mentions(self) -> DataFrame:
-        return self.spark.read.schema(MENTIONS_SCHEMA).parquet(self.paths["clean_mentions"]).select(*MENTION_COLUMNS)
+        return self._clean("clean_mentions", MENTIONS_SCHEMA, MENTION_COLUMNS)
 
     @cached_property
     def documents(self) -> DataFrame:
-        return self.spark.read.schema(GKG_SCHEMA).parquet(self.paths["clean_gkg"]).select(*GKG_COLUMNS)
+        return self._clean("clean_gkg", GKG_SCHEMA, GKG_COLUMNS)
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.spark.read.schema(EVENTS_SCHEMA).parquet(self.paths["clean_events"]).select(*EVENT_COLUMNS)
+        return self._clean("clean_events", EVENTS_SCHEMA, EVENT_COLUMNS)
 
     @cached_property
     def top_themes(self) -> DataFrame:
@@ -80,12 +91,29 @@ class StoredTables(NewsTables):
         return self.spark.read.parquet(self.paths["top_sources"])
 
 
-def store_feeds(tables: NewsTables, out_dir: str, mode: str = "overwrite", partition_events: bool = False) -> None:
-    """Clean the three feeds of ``tables`` into the stored clean tables; ``append`` adds to what is stored."""
-    paths = _paths(out_dir)
-    store_clean(tables.mentions, paths["clean_mentions"], "MentionTimeDate", mode)
-    store_clean(tables.documents, paths["clean_gkg"], "DATE", mode)
-    store_clean(tables.events, paths["clean_events"], "SQLDATE" if partition_events else None, mode)
+def finished_loads(spark: SparkSession, out_dir: str) -> list[str]:
+    """Names of the loads whose clean tables are complete, one for each period stored."""
+    return [r[0] for r in spark.read.schema("load string").parquet(f"{out_dir.rstrip('/')}/loads").distinct().collect()]
+
+
+def store_feeds(tables: NewsTables, out_dir: str, load: str = FIRST_LOAD, partition_events: bool = False) -> None:
+    """Clean the three feeds of ``tables`` into the stored clean tables.
+
+    The first load replaces everything stored.  Any other is added in folders of
+    its own, and its three tables become visible together once all are complete;
+    until then a repeat starts them anew.
+    """
+    paths, mode = _paths(out_dir), "overwrite" if load == FIRST_LOAD else "append"
+    feeds = (("clean_mentions", tables.mentions, "MentionTimeDate"), ("clean_gkg", tables.documents, "DATE"),
+             ("clean_events", tables.events, "SQLDATE" if partition_events else None))
+    if load == FIRST_LOAD:
+        for name, df, day in feeds:
+            write_parquet(df.withColumn("load", F.lit(load)), paths[name], partition_by=["load", day] if day else ["load"])
+    else:
+        for name, df, day in feeds:
+            store_clean(df, f"{paths[name]}/load={load}", day, "overwrite")
+    spark = tables.spark
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode(mode).parquet(f"{out_dir.rstrip('/')}/loads")
 
 
 def store_rankings(spark: SparkSession, out_dir: str) -> None:
@@ -136,14 +164,20 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
-def load_next_period(spark: SparkSession, delivered: NewsTables, out_dir: str) -> DataFrame:
-    """Append a new period's feeds to the stored clean tables and rebuild the tone reports.
+def load_next_period(spark: SparkSession, delivered: NewsTables, out_dir: str, period: str,
+                     partition_events: bool = False) -> DataFrame:
+    """Add a new period's feeds to the stored clean tables and rebuild the tone reports.
 
-    The stored rankings stay as they are, so figures remain comparable between
-    periods.  Each call appends, so a period is loaded once.  Returns the daily
-    tone per theme and source over all periods stored.
+    ``period`` names the load, such as ``2018-q2``.  A period is loaded once: a
+    load that stopped half-way can be repeated, and repeating a finished one only
+    rebuilds the reports.  ``partition_events`` is as in the first run.  The
+    stored rankings stay as they are, so figures remain comparable between
+    periods.  Returns the daily tone per theme and source over all periods stored.
     """
-    store_feeds(delivered, out_dir, mode="append")
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", period) or period == FIRST_LOAD:
+        raise ValueError(f"not a name for a later period: {period!r}")
+    if period not in finished_loads(spark, out_dir):
+        store_feeds(delivered, out_dir, period, partition_events)
     store_results(spark, out_dir)
     return spark.read.parquet(_paths(out_dir)["theme_source_daily_tone"])
 

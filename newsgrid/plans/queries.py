@@ -19,7 +19,7 @@ from newsgrid.functions import parsing
 from newsgrid.operators import clean, events, graph, models, organizations, quality, serving, themes, tone, trends
 from newsgrid.plans import pipeline, storage
 from newsgrid.plans.tables import NewsTables
-from newsgrid.schemas import MENTION_COLUMNS, MENTION_FIELDS
+from newsgrid.schemas import MENTION_COLUMNS, MENTION_FIELDS, MENTIONS_SCHEMA
 from newsgrid.sources import sinks
 from newsgrid.streaming import jobs as streams
 
@@ -585,7 +585,7 @@ def sink_parquet_append(spark: SparkSession, root: str) -> DataFrame:
     """Clean mentions appended, day-partitioned, to a fresh clean table, read back."""
     path = f"{storage.new_run_dir(spark, 'sink')}/clean_mentions"
     pipeline.store_clean(_t(spark, root).mentions, path, "MentionTimeDate", "append")
-    return spark.read.parquet(path).select(*MENTION_COLUMNS)
+    return spark.read.schema(MENTIONS_SCHEMA).parquet(path).select(*MENTION_COLUMNS)
 
 
 def sink_parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:

@@ -52,11 +52,6 @@ FEED_TABLES = {"mentions": "mention_feed", "gkg": "gkg_feed", "events": "event_f
 FEED_SUFFIXES = {"mention_feed": "mentions", "gkg_feed": "gkg", "event_feed": "export"}
 
 
-def raw_layout(names: list[str]) -> T.StructType:
-    """All-text schema for a headerless delimited file with the given field names."""
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-
-
 MENTIONS_SCHEMA = T.StructType([
     T.StructField("GLOBALEVENTID", T.LongType()),
     T.StructField("MentionIdentifier", T.StringType()),

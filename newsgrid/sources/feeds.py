@@ -8,9 +8,11 @@ schema up front, so no inference pass runs over the data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgrid.functions.parsing import field, split_fields
 from newsgrid.schemas import FEED_SCHEMA
 
 
@@ -46,23 +48,28 @@ def read_feed_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFr
     ``glob`` keeps only file names that match it, for example
     ``2018*.mentions.csv`` for one period of one feed.  Lines are read whole,
     so a quote or a comma inside a field cannot shift later fields; splitting
-    on tabs happens in the cleaning step.  Only a line feed ends a line.
+    on tabs happens in the cleaning step.  Only a line feed ends a line.  A
+    period without files gives no rows; a missing ``folder`` is an error.
     """
-    return with_source_file(spark.read.option("lineSep", "\n").text(delivered_files(folder, glob)))
-
-
-def read_delimited(spark: SparkSession, path: str, layout, glob: str | None = None) -> DataFrame:
-    """Headerless tab-separated files with a fixed all-text layout.
-
-    Quoting is off, so a field that starts with a double quote is kept whole.
-    Short lines are padded with NULLs and surplus fields are ignored.
+    reader = spark.read.option("lineSep", "\n")
+    try:
+        lines = reader.text(delivered_files(folder, glob))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = reader.option("recursiveFileLookup", "true").text(folder).where("false")
+    return with_source_file(lines)
+
+
+def read_delimited(spark: SparkSession, folder: str, names: list[str], glob: str = "*") -> DataFrame:
+    """Delivered headerless tab-separated files as text fields with the given names.
+
+    Every line that is not empty gives one row, also one of spaces or tabs only.
+    There is no quoting, so a field that starts with a double quote is kept
+    whole.  Missing and empty fields are NULL and surplus ones are ignored.
     """
-    reader = (spark.read.schema(layout)
-              .option("sep", "\t").option("quote", "").option("escape", "")
-              .option("header", "false").option("mode", "PERMISSIVE").option("lineSep", "\n"))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.csv(path)
+    lines = read_feed_files(spark, folder, glob).where(F.col("line") != "").select(split_fields("line").alias("f"))
+    return lines.select(*(field(F.col("f"), i).alias(name) for i, name in enumerate(names)))
 
 
 def period_glob(prefix: str, feed_suffix: str) -> str:

@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, diff_rows
@@ -227,7 +228,33 @@ def test_next_period_keeps_the_stored_rankings(spark, scratch):
                                   "events": feed_df(spark, ["1"])})
     pipeline.store_feeds(tables("early", "FIRST", 1), scratch)
     pipeline.store_rankings(spark, scratch)
-    assert pipeline.load_next_period(spark, tables("late", "NEW", 9), scratch).count() == 2
-    got = pipeline.load_next_period(spark, tables("early", "NEW", 3), scratch)
+    assert pipeline.load_next_period(spark, tables("late", "NEW", 9), scratch, "second").count() == 2
+    got = pipeline.load_next_period(spark, tables("early", "NEW", 3), scratch, "third")
     # Two stored copies of the document that the three new mentions name.
     assert {r["Themes"]: r["count"] for r in got.collect()} == {"OLD": 7, "FIRST": 1}
+
+
+def test_a_stopped_period_load_can_be_repeated(spark, scratch):
+    # Lines made up for the test.
+    mention = "\t".join(["1", "", "20180101000000", "1", "a", "u"] + [""] * 7 + ["2.0", ""])
+    document = "\t".join(["", "20180101000000", "", "x", "u", "", "", "OLD;"])
+    feeds = {"mentions": feed_df(spark, [mention]), "gkg": feed_df(spark, [document]), "events": feed_df(spark, ["1"])}
+    pipeline.store_feeds(FeedTables(spark, feeds), scratch)
+    pipeline.store_rankings(spark, scratch)
+
+    class Stopped(FeedTables):
+        @property
+        def documents(self):
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        pipeline.load_next_period(spark, Stopped(spark, feeds), scratch, "next")
+    # What the stopped load left is not visible, and neither a repeat nor a second one doubles rows.
+    assert pipeline.StoredTables(spark, scratch).mentions.count() == 1
+    for _ in range(2):
+        report = pipeline.load_next_period(spark, FeedTables(spark, feeds), scratch, "next")
+        assert pipeline.StoredTables(spark, scratch).mentions.count() == 2
+        assert [r["count"] for r in report.collect()] == [4]
+    for name in ("first", "a/b", ""):
+        with pytest.raises(ValueError):
+            pipeline.load_next_period(spark, FeedTables(spark, feeds), scratch, name)
