@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgrid.llm import (fm_index, host_rules, jaccard, language, licenses, packing, repeats, toxicity, url_reputation,
-                          warc)
+from newsgrid.llm import (fm_index, host_rules, jaccard, language, licenses, packing, personal_data, repeats, toxicity,
+                          url_reputation, warc)
 from newsgrid.llm.text import crc32_fold
 from newsgrid.plans import storage
 
@@ -133,3 +133,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity_scores(read(spark, folder, "documents"), folder)
     return found.select("doc_id", F.coalesce(crc32_fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score",
                         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "sentences")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card, phone and account numbers in each document; the digest covers the first four kinds."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    base = ("email", "ip", "card", "phone")
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
