@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from newsgrid.llm import fm_index, host_rules, jaccard, licenses
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -53,12 +55,47 @@ def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, found.select("doc_id", "class_id", "n_links", "n_copies").collect()), key=order) == brute_force_classes(rows)
 
 
+def test_prefixes_are_shortened_where_few_texts_join():
+    # Sizes by symbols left out: the first tree is crowded, the second is not.
+    short = jaccard.shorten_prefixes([[2, 900, 900, 900]] + [[2, 2, 2, 3]] * 11, 0.8, 0.998)
+    assert short[0] == 0 and max(short[1:]) == 2
+    assert jaccard.shorten_prefixes([[2, 2, 2, 2]] * 16, 0.8, 0.9) == [0] * 16
+
+    def found(short):
+        return 1 - np.prod([1 - 0.8 ** (jaccard.DEPTH - s) for s in short + [jaccard.SYMBOLS] * (jaccard.TREES - len(short))])
+
+    assert found(short) >= 0.998 > found([0] * 16) > 0.97
+
+
+def test_recall_of_barely_similar_texts(spark):
+    # Made-up pairs: of 200 words, each pair's second text has another word at two to four places, so that 0.8 is just met or missed.
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(600):
+        own = [f"w{x}" for x in rng.integers(0, 50_000, 200)]
+        rows.append((2 * i, " ".join(own)))
+        for at in rng.permutation(40)[:4] * 5:
+            own[at] = "new"
+        rows.append((2 * i + 1, " ".join(own)))
+    found = {r["doc_id"]: r["class_id"] for r in jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = []
+    for (key, a), (other, b) in zip(rows[::2], rows[1::2]):
+        a, b = ({tuple(t.split()[i:i + 5]) for i in range(196)} for t in (a, b))
+        if len(a & b) >= 0.8 * len(a | b):
+            linked.append(found[other] == key)
+        else:
+            assert found[other] == other
+    assert len(linked) > 500 and np.mean(linked) >= 0.98
+
+
 def test_one_document_of_each_class_stays(odd_documents, no_documents):
     kept = jaccard.keep_one(odd_documents)
     ids = sorted((r["doc_id"] for r in kept.collect()), key=lambda k: -1 if k is None else k)
     # 5 and 7 are near copies of 2; "One!" has the words of "one".
     assert ids == [None, 2, 3, 9, 9, 11, 12, 13, 14, 15, 16, 17, 18]
     assert kept.columns == odd_documents.columns
+    clashing = odd_documents.selectExpr("*", "doc_id as _row_key", "'a' as row", "source as class_id")
+    assert jaccard.keep_one(clashing).where("_row_key <=> doc_id and row = 'a' and class_id <=> source").count() == len(ids)
     assert jaccard.keep_one(no_documents).count() == 0
 
 
