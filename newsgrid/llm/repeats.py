@@ -29,6 +29,8 @@ from newsgrid.llm.text import stored, utf8
 ANCHOR = 24
 #: Bytes of a text whose anchors are found at once, and of a shard whose suffixes are sorted at once.
 PIECE, SHARD = 1 << 20, 1 << 20
+#: Most strings in a row that count as one place of their anchor, so that a text of one character needs few and small places.
+STRETCH = 4096
 #: How an anchor stands in its batch: just once, first of several, or a later one of several.
 ALONE, FIRST, COPY = 0, 1, 2
 #: One of this many places is looked at to find frequent anchors.
@@ -51,9 +53,13 @@ def _anchor_hashes(a: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(hash, end)``: the anchors of ``length``-byte strings in text order, and the start at which each ends to be theirs."""
-    found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(hash, end, again)`` of the anchors of ``length``-byte strings in text order.
+
+    ``end`` is the start at which an anchor ends to be theirs, and ``again`` says
+    that it stands at several places up to there.
+    """
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool))]
     width = length - ANCHOR + 1
     for first in range(0, len(data) - length + 1, PIECE):
         h = _anchor_hashes(np.frombuffer(data[first:first + PIECE + length - 1], np.uint8))
@@ -66,8 +72,12 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
         back = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
         n = len(h) - width + 1
         at = (np.minimum(back[:n], ahead[width - 1:width - 1 + n]) & np.uint64(2 ** 21 - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        found.append((h[at[starts]], np.append(starts[1:], n) + first))
+        # Text that repeats itself has the same anchor at many places in a row.
+        changes = np.concatenate([[True], h[at[1:]] != h[at[:-1]]])
+        since = np.arange(n) - np.maximum.accumulate(np.where(changes, np.arange(n), 0))
+        starts = np.flatnonzero(since % STRETCH == 0)
+        ends = np.append(starts[1:], n)
+        found.append((h[at[starts]], ends + first, at[starts] != at[ends - 1]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -142,7 +152,8 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
             found = [anchors(t or b"", length) for t in pdf["text"]]
             every = np.concatenate([x[0] for x in found]) if found else np.empty(0, np.uint64)
             _, first, back, counts = np.unique(every, return_index=True, return_inverse=True, return_counts=True)
-            kind = np.where(counts[back] == 1, ALONE, COPY).astype(np.int8)
+            again = np.concatenate([x[2] for x in found]) if found else np.empty(0, bool)
+            kind = np.where(counts[back] > 1, COPY, np.where(again, FIRST, ALONE)).astype(np.int8)
             kind[first[counts > 1]] = FIRST
             kinds = np.split(kind, np.cumsum([len(x[0]) for x in found])[:-1]) if found else []
             yield pd.DataFrame({"row_key": pdf["row_key"].array, "anchor": [x[0].view(np.int64) for x in found],

@@ -3,8 +3,12 @@
 A suffix is S-type when it is smaller than the one after it, else L-type; an
 LMS position is an S-type one after an L-type one.  Sorting the LMS suffixes is
 enough: one pass over the buckets upwards induces the order of all L-type
-suffixes and one downwards that of all S-type ones.  Each pass handles a whole
-bucket at a time, so its steps are array operations.
+suffixes and one downwards that of all S-type ones.  The LMS suffixes are sorted
+by the same method, with their substrings' ranks as symbols.
+
+Each step of a pass takes as many neighbouring buckets as do not induce each
+other, about the square root of a text's length for large alphabets, and whole
+runs of one symbol, so that its work is done by array operations.
 """
 
 from __future__ import annotations
@@ -25,45 +29,98 @@ def _types(t: np.ndarray) -> np.ndarray:
     return smaller
 
 
+def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places from each start to its end, in order."""
+    if len(starts) == 1:
+        return np.arange(starts[0], ends[0])
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _with_runs(found: np.ndarray, t: np.ndarray, before: np.ndarray, direction: int) -> np.ndarray:
+    """``found``, ordered by symbol, with the suffixes that start earlier in the same runs of one symbol.
+
+    A suffix starting k places earlier comes k turns later; ``direction`` is -1 where symbols descend.
+    """
+    sizes = before[found] + 1
+    total = int(sizes.sum())
+    if total == len(found):
+        return found
+    owner = np.repeat(np.arange(len(found)), sizes)
+    back = np.arange(total) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((back, direction * t[found].astype(np.int64)[owner]))
+    return (found[owner] - back)[order]
+
+
+def _steps(t: np.ndarray, induced: np.ndarray, sigma: int) -> list[tuple[int, int]]:
+    """Ranges of symbols none of which induces another of its range; ``induced`` are places of smaller symbols than the one before."""
+    least = np.full(sigma + 1, sigma)
+    np.minimum.at(least, t[induced], t[induced - 1])
+    limit = np.minimum.accumulate(least[::-1])[::-1].tolist()
+    steps, c = [], 0
+    while c < sigma:
+        steps.append((c, max(limit[c], c + 1)))
+        c = steps[-1][1]
+    return steps
+
+
 def _induce(t: np.ndarray, s_type: np.ndarray, lms: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All suffixes in order, from the LMS ones in order; ``ends`` are the buckets' ends."""
     n, sigma = len(t), len(ends)
     sa = np.full(n, -1, np.int64)
-    starts = np.concatenate([[0], ends[:-1]])
-    used = np.flatnonzero(ends > starts)
+    starts = ends - np.diff(ends, prepend=0)
     by_symbol = lms[np.argsort(t[lms], kind="stable")]
-    lms_ends = np.cumsum(np.bincount(t[lms], minlength=sigma))
-    lms_starts = np.concatenate([[0], lms_ends[:-1]])
+    lms_ends = np.concatenate([[0], np.cumsum(np.bincount(t[lms], minlength=sigma))])
+    at = np.arange(n)
+    changes = np.concatenate([[False], t[1:] != t[:-1]])
+    before = at - np.maximum.accumulate(np.where(changes, at, 0))
+    larger = np.flatnonzero(changes & np.concatenate([[False], ~s_type[:-1]]))
+    smaller = np.flatnonzero(changes & np.concatenate([[False], s_type[:-1]]))
+    induces_l, induces_s = np.zeros(n, bool), np.zeros(n, bool)
+    induces_l[larger], induces_s[smaller] = True, True
 
     def put(source: np.ndarray, free: np.ndarray, step: int) -> None:
-        order = np.argsort(t[source], kind="stable")
-        source, symbols = source[order], t[source[order]]
-        counts = np.bincount(symbols, minlength=sigma)
-        rank = np.arange(len(source)) - (np.cumsum(counts) - counts)[symbols]
-        sa[free[symbols] + step * rank] = source
-        free += step * counts
+        """Appends the suffixes before those in ``source`` to their buckets."""
+        source = source - 1
+        symbols = t[source]
+        order = np.argsort(symbols, kind="stable")
+        source, symbols = source[order], symbols[order]
+        first = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]])) if len(symbols) else symbols
+        counts = np.diff(np.append(first, len(symbols)))
+        sa[free[symbols] + step * (np.arange(len(symbols)) - np.repeat(first, counts))] = source
+        free[symbols[first]] += step * counts
 
     free = starts.copy()
-    for c in used:
-        done = starts[c]
-        while done < free[c]:
-            now, done = sa[done:free[c]] - 1, free[c]
-            now = now[now >= 0]
-            put(now[~s_type[now]], free, 1)
-        now = by_symbol[lms_starts[c]:lms_ends[c]] - 1
-        now = now[now >= 0]
-        put(now[~s_type[now]], free, 1)
+    for a, b in _steps(t, larger, sigma):
+        found = _with_runs(sa[_places(starts[a:b], free[a:b])], t, before, 1)
+        kept = by_symbol[lms_ends[a]:lms_ends[b]]
+        if b - a == 1:
+            sa[starts[a]:starts[a] + len(found)] = found
+            free[a] = starts[a] + len(found)
+            source = np.concatenate([found, kept])
+        else:
+            free[a:b] = starts[a:b] + np.bincount(t[found] - a, minlength=b - a)
+            sa[_places(starts[a:b], free[a:b])] = found
+            source = np.concatenate([found, kept])
+            source = source[np.argsort(t[source], kind="stable")]
+        put(source[induces_l[source]], free, 1)
     l_ends = free
+
+    # Downwards the same with symbols and places turned round.
     free = ends - 1
-    for c in used[::-1]:
-        done = ends[c] - 1
-        while done > free[c]:
-            now, done = sa[free[c] + 1:done + 1][::-1] - 1, free[c]
-            now = now[now >= 0]
-            put(now[s_type[now]], free, -1)
-        now = sa[starts[c]:l_ends[c]][::-1] - 1
-        now = now[now >= 0]
-        put(now[s_type[now]], free, -1)
+    turned = (sigma - 1 - t.astype(np.int64)).astype(t.dtype)
+    for a, b in _steps(turned, smaller, sigma):
+        low, high = sigma - b, sigma - a
+        found = _with_runs(sa[_places(free[low:high] + 1, ends[low:high])][::-1], t, before, -1)
+        if high - low == 1:
+            free[low] = ends[low] - 1 - len(found)
+        else:
+            free[low:high] = ends[low:high] - 1 - np.bincount(t[found] - low, minlength=high - low)
+        sa[_places(free[low:high] + 1, ends[low:high])] = found[::-1]
+        source = np.concatenate([found, sa[_places(starts[low:high], l_ends[low:high])][::-1]])
+        if high - low > 1:
+            source = source[np.argsort(turned[source], kind="stable")]
+        put(source[induces_s[source]], free, -1)
     if s_type[n - 1]:
         sa[0] = n - 1
     return sa
@@ -78,8 +135,8 @@ def suffix_array(t: np.ndarray) -> np.ndarray:
     if n == 1:
         return np.zeros(1, np.int64)
     sigma = int(t.max()) + 1
-    if sigma > 1024:
-        return _doubled(t)
+    # NumPy sorts 16-bit integers in linear time.
+    t = t.astype(np.uint16 if sigma <= 1 << 16 else np.int32, copy=False)
     s_type = _types(t)
     lms = np.flatnonzero(s_type[1:] & ~s_type[:-1]) + 1
     ends = np.cumsum(np.bincount(t, minlength=sigma))
@@ -111,30 +168,6 @@ def _names(t: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
     return rank[lms]
 
 
-def _doubled(t: np.ndarray) -> np.ndarray:
-    """The recursion's end for large alphabets: ranks of prefixes of doubling length; only ties are sorted again."""
-    n = len(t)
-    order = np.argsort(t, kind="stable")
-    new = np.concatenate([[True], t[order[1:]] != t[order[:-1]]])
-    group = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    rank = np.empty(n, np.int64)
-    rank[order] = group
-    k = 1
-    while True:
-        tied = ~(new & np.append(new[1:], True))
-        at = np.flatnonzero(tied)
-        if not len(at):
-            return order
-        pos = order[at]
-        key = rank[pos] * (n + 1) + rank[np.minimum(pos + k, n - 1)]
-        by = np.argsort(key, kind="stable")
-        order[at], key = pos[by], key[by]
-        new[at] = np.concatenate([[True], key[1:] != key[:-1]])
-        group = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        rank[order[at]] = group[at]
-        k *= 2
-
-
 def permuted_common_prefixes(t: np.ndarray, sa: np.ndarray) -> np.ndarray:
     """For each start in text order, the length shared with the suffix before it in ``sa``.
 

@@ -24,6 +24,28 @@ def positions(spans):
     return {i for s in spans for i in range(s["start"], s["end"])}
 
 
+def test_suffix_array_of_large_alphabets_and_runs():
+    rng = np.random.default_rng(2)
+    for n, largest in ((3000, 2500), (5000, 100_000), (4000, 3)):
+        t = np.append(np.repeat(rng.integers(1, largest, n), rng.integers(1, 4, n)), 0)
+        sa = suffix_array(t)
+        # In a suffix array, equal first symbols leave the order to the suffixes one further on.
+        rank = np.empty(len(t), np.int64)
+        rank[sa] = np.arange(len(t))
+        a, b = sa[1:-1], sa[2:]
+        assert (np.sort(sa) == np.arange(len(t))).all() and sa[0] == len(t) - 1
+        assert ((t[a] < t[b]) | (t[a] == t[b]) & (rank[a + 1] < rank[b + 1])).all()
+
+
+def test_a_run_of_one_character_has_few_anchors(spark):
+    data = b"x" + b"-" * 3_000_000 + b"y"
+    assert len(repeats.anchors(data, 100)[0]) < 1000
+    rows = [(1, "-" * 20_000), (2, "a" + "-" * 9_000 + "b" * 150), (3, "ab" * 3_000 + "-" * 99)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = brute_force([t.encode() for _, t in rows], 100)
+    assert {r["doc_id"]: positions(r["removed"]) for r in found} == {i + 1: w for i, w in enumerate(wanted)}
+
+
 def test_suffix_array_and_common_prefixes_match_plain_sorting():
     rng = np.random.default_rng(0)
     for n in range(1, 80):
