@@ -1,61 +1,31 @@
 """License scan by diagonal voting.
 
-All rolling word pairs of all documents are looked up among the word pairs of
-short license templates.  A match votes for the diagonal (document position less
-template position) on which the template would lie.  Votes of neighbouring
-diagonals are merged, so a few added or missing words do not hide a notice.  A
-span with enough of its template is then compared with it word by word: the
-words that tell licenses apart must be the same in both.
+Hashes of all rolling word pairs and word fives of all documents are joined to
+their positions in license templates: notices are looked up by pairs, whole
+license texts by fives.  Each match votes for the diagonal (document position
+less template position) on which the template would lie, and Spark counts the
+votes.  Neighbouring diagonals are merged, so a few added or missing words do
+not hide a license.  A span with enough votes is then compared word by word.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from newsgrid.llm.text import WordHashes, rolling, utf8, words
+from newsgrid.llm.jaccard import row_key
+from newsgrid.llm.license_texts import NOTICES, PHRASES, TEXTS, Template
+from newsgrid.llm.text import WordHashes, rolling, stored, utf8, words
 
-PAIR = 2
+#: Words in a hashed run, for templates of few words and for whole texts of at least LONG words.
+PAIR, FIVE, LONG = 2, 5, 40
 SPAN = ("label", "exact", "first_word", "last_word", "share")
-
-
-@dataclass(frozen=True)
-class Template:
-    """``exact``: only places where the words stand consecutively count."""
-
-    label: str
-    text: str
-    exact: bool = False
-
-
-#: Phrases that name a license by themselves.
-PHRASES = (
-    Template("cc-by", "cc by", exact=True),
-    Template("gpl", "general public license", exact=True),
-    Template("reserved", "all rights reserved", exact=True),
-)
-
-#: Usual sentences of license notices.
-NOTICES = (
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    Template("mit", "Released under the MIT License"),
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    Template("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
-    Template("lgpl", "under the terms of the GNU Library General Public License as published by the Free Software Foundation"),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    Template("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    Template("cc-by-sa", "licensed under a Creative Commons Attribution-Share Alike 4.0 International License"),
-)
+SPANS = "array<struct<label:string,exact:boolean,first_word:long,last_word:long,share:double>>"
 
 #: Names of licenses, their variants and what they cover.  The words of a template's label tell it apart as well.
 NAMES = frozenset(words(b"""
@@ -87,62 +57,94 @@ def _same_license(template: Template, found: list[bytes]) -> bool:
     return list(filter(tells, wanted)) == list(filter(tells, there))
 
 
-def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, slack: int = 3,
+def run_hashes(known: WordHashes, found: list[bytes]) -> np.ndarray:
+    """Hashes of all pairs of consecutive words, then of all fives."""
+    h = known.of(found)
+    return np.concatenate([rolling(h, PAIR), rolling(h, FIVE)]).view(np.int64)
+
+
+def template_places(templates: tuple[Template, ...]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
+    """``(hash, template, position)`` of every run that is looked up, and each template's length of runs and their number."""
+    known, places, sizes = WordHashes(), [], []
+    for number, t in enumerate(templates):
+        found = words(t.text.encode())
+        k = FIVE if len(found) >= LONG else PAIR
+        own = rolling(known.of(found), k).view(np.int64).tolist()
+        places += [(run, number, at) for at, run in enumerate(own)]
+        sizes.append((k, len(own)))
+    return places, sizes
+
+
+def _same_text(template: Template, found: list[bytes], coverage: float) -> bool:
+    """Whether ``found`` has enough of a whole license text's words in their order."""
+    wanted = words(template.text.encode())
+    blocks = SequenceMatcher(None, wanted, found, autojunk=False).get_matching_blocks()
+    return sum(b.size for b in blocks) >= coverage * len(wanted)
+
+
+def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + TEXTS, slack: int = 3,
          coverage: float = 0.7) -> DataFrame:
-    """``row, doc_id, n_words, spans`` for every row of ``doc_id, text``; ``row`` tells apart rows that share an id.
+    """``doc_id, n_words, spans`` for every row of ``doc_id, text``.
 
     A span has ``label, exact, first_word, last_word`` (word positions from 0)
-    and ``share``, the part of the template's word pairs found on diagonals no
-    more than ``slack`` apart.  Exact templates need all pairs on one diagonal,
-    others ``coverage`` of them and the same names, variant and version.  Null
-    and empty texts have no spans.
+    and ``share``, the part of the template's runs found on diagonals no more
+    than ``slack`` apart.  Exact templates need all runs on one diagonal, others
+    ``coverage`` of them; a notice then needs the same names, variant and version
+    and a whole text ``coverage`` of its words.  Null and empty texts have no
+    spans and repeated rows the same ones.
+
+    Only the templates' runs, whose number does not depend on the documents, are
+    sent to all tasks, and only matches are shuffled.
     """
-    def find(found: list[bytes], pairs: list[tuple[int, int]], places: dict[int, list[tuple[int, int]]], sizes: list[int]) -> list[tuple]:
-        diagonals: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for position, pair in pairs:
-            for number, at in places[pair]:
-                diagonals[number, position - at].append(position)
-        groups: list[tuple[int, int, int, list[int]]] = []
-        for (number, diagonal), positions in sorted(diagonals.items()):
-            if groups and groups[-1][0] == number and not templates[number].exact and diagonal - groups[-1][2] <= slack:
-                _, first, _, before = groups.pop()
-                groups.append((number, first, diagonal, before + positions))
-            else:
-                groups.append((number, diagonal, diagonal, positions))
-        spans = []
-        for number, low, high, positions in groups:
-            t, size, first, last = templates[number], sizes[number], min(positions), max(positions) + PAIR - 1
-            share = min(len(positions) / size, 1.0)
-            if t.exact:
-                enough = len(positions) == size
-            else:
-                enough = (share >= coverage and last - first <= 2 * size + slack
-                          and _same_license(t, found[max(low, 0):high + size + PAIR - 1 + slack]))
-            if enough:
-                spans.append((t.label, t.exact, first, last, share))
-        return sorted(spans)
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, row = WordHashes(), TaskContext.get().partitionId() << 36
-        places, sizes = defaultdict(list), []
-        for number, t in enumerate(templates):
-            own = rolling(known.of(words(t.text.encode())), PAIR)
-            sizes.append(len(own))
-            for at, pair in enumerate(own.tolist()):
-                places[pair].append((number, at))
-        looked = np.array(sorted(places), np.uint64)
+    spark = documents.sparkSession
+    places, sizes = template_places(templates)
+
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for pdf in batches:
+            found = [words(t) for t in pdf["text"]]
+            yield pd.DataFrame({"row_key": pdf["row_key"].array, "pairs": [max(len(w) - PAIR + 1, 0) for w in found],
+                                "runs": pd.Series([run_hashes(known, w) for w in found], dtype=object)})
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            counts, spans = [], []
-            for text in pdf["text"]:
-                found = words(text)
-                pairs = rolling(known.of(found), PAIR)
-                hits = np.flatnonzero(np.isin(pairs, looked))
-                counts.append(len(found))
-                spans.append([dict(zip(SPAN, s)) for s in find(found, list(zip(hits.tolist(), pairs[hits].tolist())), places, sizes)])
-            yield pd.DataFrame({"row": np.arange(row, row + len(pdf)), "doc_id": pdf["doc_id"].array, "n_words": counts, "spans": spans})
-            row += len(pdf)
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", utf8("text")).mapInPandas(
-        apply, f"row long, doc_id {kind}, n_words long, "
-               "spans array<struct<label:string,exact:boolean,first_word:long,last_word:long,share:double>>")
+            spans = []
+            for text, votes in zip(pdf["text"], pdf["votes"]):
+                found, groups, own = words(text), [], []
+                for v in sorted(votes, key=lambda v: (v["template"], v["diagonal"])):
+                    last = groups[-1] if groups else None
+                    if last and last["template"] == v["template"] and not templates[v["template"]].exact and v["diagonal"] - last["high"] <= slack:
+                        last.update(high=v["diagonal"], n=last["n"] + v["n"], first=min(last["first"], v["first"]), last=max(last["last"], v["last"]))
+                    else:
+                        groups.append({**v, "low": v["diagonal"], "high": v["diagonal"]})
+                for g in groups:
+                    t, (k, size) = templates[g["template"]], sizes[g["template"]]
+                    there = found[max(g["low"], 0):g["high"] + size + k - 1 + slack]
+                    share = min(g["n"] / size, 1.0)
+                    if t.exact:
+                        enough = g["n"] == size
+                    else:
+                        enough = share >= coverage and g["last"] - g["first"] < 2 * size + slack and (
+                            _same_text(t, there, coverage) if k == FIVE else _same_license(t, there))
+                    if enough:
+                        own.append((t.label, t.exact, g["first"], g["last"] + k - 1, share))
+                spans.append([dict(zip(SPAN, s)) for s in sorted(own)])
+            yield pd.DataFrame({"row_key": pdf["row_key"].array, "spans": pd.Series(spans, dtype=object)})
+
+    keyed = documents.select("doc_id", row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
+    runs = (keyed.select("row_key", utf8("text")).mapInPandas(hashes, "row_key long, pairs int, runs array<long>")
+                 .select("row_key", "pairs", F.posexplode("runs").alias("place", "run")))
+    table = spark.createDataFrame(pd.DataFrame(places, columns=["run", "template", "at"]), "run long, template int, at int")
+    lengths = F.array(*(F.lit(k) for k, _ in sizes))
+    in_pairs = F.col("place") < F.col("pairs")
+    matches = (runs.join(F.broadcast(table), "run").where(in_pairs == (F.get(lengths, F.col("template")) == PAIR))
+                   .select("row_key", "template", F.when(in_pairs, F.col("place")).otherwise(F.col("place") - F.col("pairs")).alias("position"), "at").distinct())
+    votes = (matches.groupBy("row_key", "template", (F.col("position") - F.col("at")).alias("diagonal"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("first"), F.max("position").alias("last")))
+    needed = F.array(*(F.lit(float(size if t.exact else coverage * size)) for t, (_, size) in zip(templates, sizes)))
+    enough = votes.groupBy("row_key", "template").agg(F.sum("n").alias("n"), F.collect_list(F.struct("template", "diagonal", "n", "first", "last")).alias("votes"))
+    candidates = stored(enough.where(F.col("n") >= F.get(needed, F.col("template"))).groupBy("row_key").agg(F.flatten(F.collect_list("votes")).alias("votes")), "licenses")
+    texts = keyed.select("row_key", utf8("text")).join(candidates, "row_key").dropDuplicates(["row_key"])
+    spans = texts.select("row_key", "text", "votes").mapInPandas(verify, f"row_key long, spans {SPANS}")
+    counted = keyed.select("doc_id", "row_key", F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long").alias("n_words"))
+    return counted.join(spans, "row_key", "left").select("doc_id", "n_words", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))

@@ -13,6 +13,8 @@ runs of one symbol, so that its work is done by array operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -29,33 +31,31 @@ def _types(t: np.ndarray) -> np.ndarray:
     return smaller
 
 
-def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All places from each start to its end, in order."""
-    if len(starts) == 1:
-        return np.arange(starts[0], ends[0])
-    sizes = ends - starts
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
-def _with_runs(found: np.ndarray, t: np.ndarray, before: np.ndarray, direction: int) -> np.ndarray:
-    """``found``, ordered by symbol, with the suffixes that start earlier in the same runs of one symbol.
+def _with_runs(found: np.ndarray, t: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """``found``, grouped by symbol, with the suffixes that start earlier in the same runs of one symbol.
 
-    A suffix starting k places earlier comes k turns later; ``direction`` is -1 where symbols descend.
+    A suffix starting k places earlier comes k turns later.
     """
     sizes = before[found] + 1
-    total = int(sizes.sum())
-    if total == len(found):
-        return found
     owner = np.repeat(np.arange(len(found)), sizes)
-    back = np.arange(total) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = np.lexsort((back, direction * t[found].astype(np.int64)[owner]))
+    back = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.lexsort((back, t[found][owner]))
     return (found[owner] - back)[order]
 
 
+def _ranks(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sorted symbols, each one's place among its equals, the different ones and how often they occur."""
+    new = np.ones(len(symbols), bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    counts = np.append(first[1:], len(symbols)) - first
+    return np.arange(len(symbols)) - np.repeat(first, counts), symbols[first], counts
+
+
 def _steps(t: np.ndarray, induced: np.ndarray, sigma: int) -> list[tuple[int, int]]:
     """Ranges of symbols none of which induces another of its range; ``induced`` are places of smaller symbols than the one before."""
     least = np.full(sigma + 1, sigma)
-    np.minimum.at(least, t[induced], t[induced - 1])
+    np.minimum.at(least, t[induced].astype(np.int64), t[induced - 1].astype(np.int64))
     limit = np.minimum.accumulate(least[::-1])[::-1].tolist()
     steps, c = [], 0
     while c < sigma:
@@ -64,66 +64,57 @@ def _steps(t: np.ndarray, induced: np.ndarray, sigma: int) -> list[tuple[int, in
     return steps
 
 
-def _induce(t: np.ndarray, s_type: np.ndarray, lms: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All suffixes in order, from the LMS ones in order; ``ends`` are the buckets' ends."""
+def _inducer(t: np.ndarray, s_type: np.ndarray, ends: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the LMS suffixes in order to all suffixes in order; ``ends`` are the buckets' ends."""
     n, sigma = len(t), len(ends)
-    sa = np.full(n, -1, np.int64)
     starts = ends - np.diff(ends, prepend=0)
-    by_symbol = lms[np.argsort(t[lms], kind="stable")]
-    lms_ends = np.concatenate([[0], np.cumsum(np.bincount(t[lms], minlength=sigma))])
     at = np.arange(n)
     changes = np.concatenate([[False], t[1:] != t[:-1]])
     before = at - np.maximum.accumulate(np.where(changes, at, 0))
-    larger = np.flatnonzero(changes & np.concatenate([[False], ~s_type[:-1]]))
-    smaller = np.flatnonzero(changes & np.concatenate([[False], s_type[:-1]]))
-    induces_l, induces_s = np.zeros(n, bool), np.zeros(n, bool)
-    induces_l[larger], induces_s[smaller] = True, True
-
-    def put(source: np.ndarray, free: np.ndarray, step: int) -> None:
-        """Appends the suffixes before those in ``source`` to their buckets."""
-        source = source - 1
-        symbols = t[source]
-        order = np.argsort(symbols, kind="stable")
-        source, symbols = source[order], symbols[order]
-        first = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]])) if len(symbols) else symbols
-        counts = np.diff(np.append(first, len(symbols)))
-        sa[free[symbols] + step * (np.arange(len(symbols)) - np.repeat(first, counts))] = source
-        free[symbols[first]] += step * counts
-
-    free = starts.copy()
-    for a, b in _steps(t, larger, sigma):
-        found = _with_runs(sa[_places(starts[a:b], free[a:b])], t, before, 1)
-        kept = by_symbol[lms_ends[a]:lms_ends[b]]
-        if b - a == 1:
-            sa[starts[a]:starts[a] + len(found)] = found
-            free[a] = starts[a] + len(found)
-            source = np.concatenate([found, kept])
-        else:
-            free[a:b] = starts[a:b] + np.bincount(t[found] - a, minlength=b - a)
-            sa[_places(starts[a:b], free[a:b])] = found
-            source = np.concatenate([found, kept])
-            source = source[np.argsort(t[source], kind="stable")]
-        put(source[induces_l[source]], free, 1)
-    l_ends = free
-
-    # Downwards the same with symbols and places turned round.
-    free = ends - 1
-    turned = (sigma - 1 - t.astype(np.int64)).astype(t.dtype)
-    for a, b in _steps(turned, smaller, sigma):
-        low, high = sigma - b, sigma - a
-        found = _with_runs(sa[_places(free[low:high] + 1, ends[low:high])][::-1], t, before, -1)
-        if high - low == 1:
-            free[low] = ends[low] - 1 - len(found)
-        else:
-            free[low:high] = ends[low:high] - 1 - np.bincount(t[found] - low, minlength=high - low)
-        sa[_places(free[low:high] + 1, ends[low:high])] = found[::-1]
-        source = np.concatenate([found, sa[_places(starts[low:high], l_ends[low:high])][::-1]])
-        if high - low > 1:
-            source = source[np.argsort(turned[source], kind="stable")]
-        put(source[induces_s[source]], free, -1)
-    if s_type[n - 1]:
-        sa[0] = n - 1
-    return sa
+    sweeps = []
+    for s_pass, symbols in ((False, t), (True, sigma - 1 - t.astype(np.int64))):
+        induces = changes & np.concatenate([[False], s_type[:-1] == s_pass])
+        steps = _steps(symbols, np.flatnonzero(induces), sigma)
+        own = np.where(s_type == s_pass, before, 0)
+        sweeps.append((s_pass, induces, own if own.any() else None, [(sigma - b, sigma - a) for a, b in steps] if s_pass else steps))
+
+    def induce(lms: np.ndarray) -> np.ndarray:
+        sa = np.full(n, -1, np.int64)
+
+        def put(source: np.ndarray, free: np.ndarray, step: int) -> None:
+            """Appends suffixes to their buckets."""
+            if len(source):
+                symbols = t[source]
+                order = np.argsort(symbols, kind="stable")
+                symbols = symbols[order]
+                rank, different, counts = _ranks(symbols)
+                sa[free[symbols] + step * rank] = source[order]
+                free[different] += step * counts
+
+        def sources(a: int, b: int, step: int) -> np.ndarray:
+            found = sa[starts[a]:ends[b - 1]][::step]
+            return found[found >= 0]
+
+        # The LMS suffixes wait at their buckets' ends, behind the L-type ones to come.
+        put(lms[::-1], ends - 1, -1)
+        for s_pass, induces, runs, steps in sweeps:
+            free, step = (ends - 1, -1) if s_pass else (starts.copy(), 1)
+            for a, b in steps:
+                found = sources(a, b, step)
+                if runs is not None and runs[found].any():
+                    own = found[s_type[found] == s_pass]
+                    changed = np.unique(t[own])
+                    free[changed] = ends[changed] - 1 if s_pass else starts[changed]
+                    put(_with_runs(own, t, before), free, step)
+                    found = sources(a, b, step)
+                put(found[induces[found]] - 1, free, step)
+            if not s_pass:
+                sa[(sa >= 0) & s_type[sa]] = -1
+        if s_type[n - 1]:
+            sa[0] = n - 1
+        return sa
+
+    return induce
 
 
 def suffix_array(t: np.ndarray) -> np.ndarray:
@@ -140,14 +131,15 @@ def suffix_array(t: np.ndarray) -> np.ndarray:
     s_type = _types(t)
     lms = np.flatnonzero(s_type[1:] & ~s_type[:-1]) + 1
     ends = np.cumsum(np.bincount(t, minlength=sigma))
-    order = _induce(t, s_type, lms, ends)
+    induce = _inducer(t, s_type, ends)
+    order = induce(lms)
     is_lms = np.zeros(n, bool)
     is_lms[lms] = True
     order = order[is_lms[order]]
     names = _names(t, lms, order)
     if names.max() + 1 < len(lms):
         order = lms[suffix_array(names)]
-    return _induce(t, s_type, order, ends)
+    return induce(order)
 
 
 def _names(t: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:

@@ -178,3 +178,19 @@ def test_license_notices_get_no_other_label(spark):
     rows = [(notice, f"This text is {notice} and 7 more words follow.") for notice in notices]
     found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert {r["doc_id"]: [s["label"] for s in r["spans"] if not s["exact"]] for r in found} == notices
+
+
+def test_whole_license_texts_are_found_with_changes(spark):
+    from newsgrid.llm.license_texts import TEXTS
+
+    # Made-up files: license texts with a few other words, and a text that only shares its beginning.
+    rows = []
+    for t in TEXTS:
+        own = t.text.split()
+        own[12:13] = ["some", "other", "words"]
+        rows.append((t.label, "Copyright 2020 Somebody " * 3 + " ".join(own) + " The end of it."))
+    rows.append(("none", " ".join(TEXTS[1].text.split()[:25]) + " and then something else " * 20))
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string"), templates=TEXTS).collect()
+    spans = [(r["doc_id"], [(s["label"], s["first_word"]) for s in r["spans"]]) for r in found]
+    assert sorted(spans) == sorted([(t.label, [(t.label, 9)]) for t in TEXTS] + [("none", [])])
+
