@@ -24,6 +24,8 @@ from newsgrid.llm.text import WordHashes, rolling, stored, utf8, words
 
 #: Words in a hashed run, for templates of few words and for whole texts of at least LONG words.
 PAIR, FIVE, LONG = 2, 5, 40
+#: Words whose runs go to Spark at once, or those of one longer text.
+HASHED_WORDS = 100_000
 SPAN = ("label", "exact", "first_word", "last_word", "share")
 SPANS = "array<struct<label:string,exact:boolean,first_word:long,last_word:long,share:double>>"
 
@@ -102,9 +104,16 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for pdf in batches:
-            found = [words(t) for t in pdf["text"]]
-            yield pd.DataFrame({"row_key": pdf["row_key"].array, "pairs": [max(len(w) - PAIR + 1, 0) for w in found],
-                                "runs": pd.Series([run_hashes(known, w) for w in found], dtype=object)})
+            rows, size = [], 0
+            for key, text in zip(pdf["row_key"], pdf["text"]):
+                found = words(text)
+                rows.append((key, max(len(found) - PAIR + 1, 0), run_hashes(known, found)))
+                size += len(found)
+                if size > HASHED_WORDS:
+                    yield pd.DataFrame(rows, columns=["row_key", "pairs", "runs"])
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["row_key", "pairs", "runs"])
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -43,15 +43,6 @@ def _with_runs(found: np.ndarray, t: np.ndarray, before: np.ndarray) -> np.ndarr
     return (found[owner] - back)[order]
 
 
-def _ranks(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sorted symbols, each one's place among its equals, the different ones and how often they occur."""
-    new = np.ones(len(symbols), bool)
-    np.not_equal(symbols[1:], symbols[:-1], out=new[1:])
-    first = np.flatnonzero(new)
-    counts = np.append(first[1:], len(symbols)) - first
-    return np.arange(len(symbols)) - np.repeat(first, counts), symbols[first], counts
-
-
 def _steps(t: np.ndarray, induced: np.ndarray, sigma: int) -> list[tuple[int, int]]:
     """Ranges of symbols none of which induces another of its range; ``induced`` are places of smaller symbols than the one before."""
     least = np.full(sigma + 1, sigma)
@@ -71,12 +62,13 @@ def _inducer(t: np.ndarray, s_type: np.ndarray, ends: np.ndarray) -> Callable[[n
     at = np.arange(n)
     changes = np.concatenate([[False], t[1:] != t[:-1]])
     before = at - np.maximum.accumulate(np.where(changes, at, 0))
+    # For each pass its steps, and what a suffix does in it: 1 if it induces the one before it, 2 if it ends a run of its own type.
     sweeps = []
     for s_pass, symbols in ((False, t), (True, sigma - 1 - t.astype(np.int64))):
         induces = changes & np.concatenate([[False], s_type[:-1] == s_pass])
         steps = _steps(symbols, np.flatnonzero(induces), sigma)
-        own = np.where(s_type == s_pass, before, 0)
-        sweeps.append((s_pass, induces, own if own.any() else None, [(sigma - b, sigma - a) for a, b in steps] if s_pass else steps))
+        acts = induces + 2 * ((s_type == s_pass) & (before > 0)).astype(np.uint8)
+        sweeps.append((s_pass, acts, [(sigma - b, sigma - a) for a, b in steps] if s_pass else steps))
 
     def induce(lms: np.ndarray) -> np.ndarray:
         sa = np.full(n, -1, np.int64)
@@ -87,8 +79,13 @@ def _inducer(t: np.ndarray, s_type: np.ndarray, ends: np.ndarray) -> Callable[[n
                 symbols = t[source]
                 order = np.argsort(symbols, kind="stable")
                 symbols = symbols[order]
-                rank, different, counts = _ranks(symbols)
-                sa[free[symbols] + step * rank] = source[order]
+                new = np.ones(len(symbols), bool)
+                np.not_equal(symbols[1:], symbols[:-1], out=new[1:])
+                first = np.flatnonzero(new)
+                counts, different = np.append(first[1:], len(symbols)) - first, symbols[first]
+                places = np.repeat(free[different] - step * first, counts)
+                places += step * at[:len(symbols)]
+                sa[places] = source[order]
                 free[different] += step * counts
 
         def sources(a: int, b: int, step: int) -> np.ndarray:
@@ -97,17 +94,19 @@ def _inducer(t: np.ndarray, s_type: np.ndarray, ends: np.ndarray) -> Callable[[n
 
         # The LMS suffixes wait at their buckets' ends, behind the L-type ones to come.
         put(lms[::-1], ends - 1, -1)
-        for s_pass, induces, runs, steps in sweeps:
+        for s_pass, acts, steps in sweeps:
             free, step = (ends - 1, -1) if s_pass else (starts.copy(), 1)
             for a, b in steps:
                 found = sources(a, b, step)
-                if runs is not None and runs[found].any():
+                does = acts[found]
+                if (does > 1).any():
                     own = found[s_type[found] == s_pass]
                     changed = np.unique(t[own])
                     free[changed] = ends[changed] - 1 if s_pass else starts[changed]
                     put(_with_runs(own, t, before), free, step)
                     found = sources(a, b, step)
-                put(found[induces[found]] - 1, free, step)
+                    does = acts[found]
+                put(found[(does & 1).view(bool)] - 1, free, step)
             if not s_pass:
                 sa[(sa >= 0) & s_type[sa]] = -1
         if s_type[n - 1]:
@@ -137,8 +136,16 @@ def suffix_array(t: np.ndarray) -> np.ndarray:
     is_lms[lms] = True
     order = order[is_lms[order]]
     names = _names(t, lms, order)
-    if names.max() + 1 < len(lms):
-        order = lms[suffix_array(names)]
+    counts = np.bincount(names)
+    if len(counts) < len(lms):
+        # Comparing suffixes ends at a name that occurs once, so what follows such a name matters only where it starts a tie.
+        tied = counts[names] > 1
+        kept = tied | np.concatenate([[True], tied[:-1]])
+        kept[-1] = True
+        symbol = np.zeros(len(counts), np.int64)
+        symbol[names[kept]] = 1
+        found = np.flatnonzero(kept)[suffix_array((np.cumsum(symbol) - 1)[names[kept]])]
+        order[np.repeat(counts > 1, counts)] = lms[found[tied[found]]]
     return induce(order)
 
 
