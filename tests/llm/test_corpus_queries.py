@@ -6,8 +6,6 @@ import re
 import zlib
 from collections import Counter
 
-import pytest
-
 from newsgrid.llm import queries
 from test_personal_data import by_expressions
 
@@ -22,27 +20,6 @@ def sha(text):
     return hashlib.sha256(text if isinstance(text, bytes) else text.encode()).hexdigest()
 
 
-@pytest.fixture(scope="module")
-def folder(spark, odd_documents, tmp_path_factory):
-    """All tables of a corpus; ids are unique, as results name documents by them."""
-    path = str(tmp_path_factory.mktemp("corpus"))
-    extra = [(100 + i, t, "en", f"h{i % 3}", 1) for i, t in enumerate([
-        "mail a.b@c.de or +49 30 1234567, 4111 1111 1111 1111 from 10.0.0.1", "Licensed CC-BY, cc by. All rights reserved. All rights reserved",
-        "GNU General Public License", "a b c d e " * 9, "one two three\none two three\n\nfour # $ five six seven eight"])]
-    documents = odd_documents.where("doc_id is null or doc_id not in (7, 9)").unionByName(
-        spark.createDataFrame(extra, "doc_id long, text string, lang string, source string, n_chars long"), allowMissingColumns=True)
-    documents.write.parquet(f"{path}/documents.parquet")
-    long = odd_documents.where("doc_id = 3").first()["text"].split()
-    items = [(1, " ".join(long[5:25])), (20, "One"), (3, None), (4, "!!"), (15, " ".join(long[20:33]).upper()), (6, "not there at all")]
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
-    labels = [(i, 1, int(i % 2)) for i in range(20)]
-    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
-    pages = [(5, "http://x.example.net/en/a?b", "<p>é</p>"), (4, "https://A.org/fr/", "<p>é</p>"), (7, None, None), (8, "x", ""), (9, "http://example.com/de/#x", "z"),
-             (10, "http://example.com/d", "y"), (11, "ftp://a.net/", "<p>é</p>")]
-    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
-    return path
-
-
 def texts(spark, folder):
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     return sorted(map(tuple, rows), key=lambda r: (r[0] is not None, r[0]))
