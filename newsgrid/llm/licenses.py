@@ -5,11 +5,13 @@ their positions in license templates: notices are looked up by pairs, whole
 license texts by fives.  Each match votes for the diagonal (document position
 less template position) on which the template would lie, and Spark counts the
 votes.  Neighbouring diagonals are merged, so a few added or missing words do
-not hide a license.  A span with enough votes is then compared word by word.
+not hide a license.  In a span with enough votes the words that tell licenses apart
+have to be those of the template.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from newsgrid.llm.jaccard import row_key
 from newsgrid.llm.license_texts import NOTICES, PHRASES, TEXTS, Template
-from newsgrid.llm.text import WordHashes, rolling, stored, utf8, words
+from newsgrid.llm.text import WordHashes, rolling, utf8, words
 
 #: Words in a hashed run, for templates of few words and for whole texts of at least LONG words.
 PAIR, FIVE, LONG = 2, 5, 40
@@ -36,27 +38,36 @@ NAMES = frozenset(words(b"""
     software font unicode organization"""))
 
 
-def _plain(found: list[bytes]) -> list[bytes]:
-    """The words with versions such as ``v3`` as numbers."""
-    return [w[1:] if w[:1] == b"v" and w[1:].isdigit() else w for w in found]
+def _plain(w: bytes) -> str:
+    """The word, a version such as ``v3`` as its number."""
+    return (w[1:] if w[:1] == b"v" and w[1:].isdigit() else w).decode()
 
 
-def _same_license(template: Template, found: list[bytes]) -> bool:
-    """Whether the words that tell licenses apart are the same in the template and where it lies in ``found``.
+class Telling:
+    """Tells which words tell a template's license apart: names, those of its label, and numbers if that has a version."""
 
-    Numbers are among them if the label names a version.
-    """
-    label, wanted, found = words(template.label.encode()), _plain(words(template.text.encode())), _plain(found)
-    versioned = any(w.isdigit() for w in label)
+    def __init__(self, templates: tuple[Template, ...]):
+        self.labels = [set(map(_plain, words(t.label.encode()))) for t in templates]
+        self.versioned = [any(map(str.isdigit, label)) for label in self.labels]
+        self.names = {w.decode() for w in NAMES}
+        self.all = self.names.union(*self.labels)
+        self.wanted = [[w for w in map(_plain, words(t.text.encode())) if self.of(i, w)] for i, t in enumerate(templates)]
+
+    def of(self, template: int, word: str) -> bool:
+        return word in self.names or word in self.labels[template] or self.versioned[template] and word.isdigit()
 
-    def tells(w: bytes) -> bool:
-        return w in NAMES or w in label or versioned and w.isdigit()
+    def found(self, text: list[bytes]) -> tuple[list[int], list[str]]:
+        """Positions and words of a text that may tell any template apart."""
+        found = [(i, w) for i, w in enumerate(map(_plain, text)) if w in self.all or w.isdigit()]
+        return [i for i, _ in found], [w for _, w in found]
 
-    blocks = [b for b in SequenceMatcher(None, wanted, found, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return False
-    there = found[blocks[0].b:blocks[-1].b + blocks[-1].size]
-    return list(filter(tells, wanted)) == list(filter(tells, there))
+    def same_license(self, template: int, there: list[tuple[int, str]], first: int, last: int) -> bool:
+        """Whether a span from ``first`` to ``last``, or on to the last telling words that fit, has just the template's telling words."""
+        there, wanted = [(i, w) for i, w in there if self.of(template, w)], self.wanted[template]
+        blocks = [b for b in SequenceMatcher(None, wanted, [w for _, w in there], autojunk=False).get_matching_blocks() if b.size]
+        if blocks:
+            first, last = min(first, there[blocks[0].b][0]), max(last, there[blocks[-1].b + blocks[-1].size - 1][0])
+        return wanted == [w for i, w in there if first <= i <= last]
 
 
 def run_hashes(known: WordHashes, found: list[bytes]) -> np.ndarray:
@@ -77,13 +88,6 @@ def template_places(templates: tuple[Template, ...]) -> tuple[list[tuple[int, in
     return places, sizes
 
 
-def _same_text(template: Template, found: list[bytes], coverage: float) -> bool:
-    """Whether ``found`` has enough of a whole license text's words in their order."""
-    wanted = words(template.text.encode())
-    blocks = SequenceMatcher(None, wanted, found, autojunk=False).get_matching_blocks()
-    return sum(b.size for b in blocks) >= coverage * len(wanted)
-
-
 def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + TEXTS, slack: int = 3,
          coverage: float = 0.7) -> DataFrame:
     """``doc_id, n_words, spans`` for every row of ``doc_id, text``.
@@ -91,14 +95,13 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
     A span has ``label, exact, first_word, last_word`` (word positions from 0)
     and ``share``, the part of the template's runs found on diagonals no more
     than ``slack`` apart.  Exact templates need all runs on one diagonal, others
-    ``coverage`` of them; a notice then needs the same names, variant and version
-    and a whole text ``coverage`` of its words.  Null and empty texts have no
-    spans and repeated rows the same ones.
+    ``coverage`` of them; a notice then needs the same names, variant and version.
+    Null and empty texts have no spans and repeated rows the same ones.
 
     Only the templates' runs, whose number does not depend on the documents, are
-    sent to all tasks, and only matches are shuffled.
+    sent to all tasks.  Only matches and telling words are shuffled, no texts.
     """
-    spark = documents.sparkSession
+    spark, telling = documents.sparkSession, Telling(templates)
     places, sizes = template_places(templates)
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,30 +118,39 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
             if rows:
                 yield pd.DataFrame(rows, columns=["row_key", "pairs", "runs"])
 
+    def tell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            texts = pdf.pop("text").map(words, na_action=None)
+            found = texts.map(telling.found)
+            yield pdf.assign(n_words=texts.map(len).astype("int64"), places=found.map(lambda f: f[0]).astype(object), telling=found.map(lambda f: f[1]).astype(object))
+
+    def spans(places: list[int], told: list[str], votes: list[dict]) -> list[dict]:
+        groups, own = [], []
+        for v in sorted(votes, key=lambda v: (v["template"], v["diagonal"])):
+            last = groups[-1] if groups else None
+            if last and last["template"] == v["template"] and not templates[v["template"]].exact and v["diagonal"] - last["high"] <= slack:
+                last.update(high=v["diagonal"], n=last["n"] + v["n"], first=min(last["first"], v["first"]), last=max(last["last"], v["last"]))
+            else:
+                groups.append({**v, "low": v["diagonal"], "high": v["diagonal"]})
+        for g in groups:
+            number, first, last = g["template"], g["first"], g["last"]
+            t, (k, size) = templates[number], sizes[number]
+            share = min(g["n"] / size, 1.0)
+            if t.exact:
+                enough = g["n"] == size
+            else:
+                enough = share >= coverage and last - first < 2 * size + slack
+                if enough and k == PAIR:
+                    a, b = bisect_left(places, g["low"]), bisect_left(places, g["high"] + size + k - 1 + slack)
+                    enough = telling.same_license(number, list(zip(places[a:b], told[a:b])), first, last + k - 1)
+            if enough:
+                own.append((t.label, t.exact, first, last + k - 1, share))
+        return [dict(zip(SPAN, s)) for s in sorted(own)]
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            spans = []
-            for text, votes in zip(pdf["text"], pdf["votes"]):
-                found, groups, own = words(text), [], []
-                for v in sorted(votes, key=lambda v: (v["template"], v["diagonal"])):
-                    last = groups[-1] if groups else None
-                    if last and last["template"] == v["template"] and not templates[v["template"]].exact and v["diagonal"] - last["high"] <= slack:
-                        last.update(high=v["diagonal"], n=last["n"] + v["n"], first=min(last["first"], v["first"]), last=max(last["last"], v["last"]))
-                    else:
-                        groups.append({**v, "low": v["diagonal"], "high": v["diagonal"]})
-                for g in groups:
-                    t, (k, size) = templates[g["template"]], sizes[g["template"]]
-                    there = found[max(g["low"], 0):g["high"] + size + k - 1 + slack]
-                    share = min(g["n"] / size, 1.0)
-                    if t.exact:
-                        enough = g["n"] == size
-                    else:
-                        enough = share >= coverage and g["last"] - g["first"] < 2 * size + slack and (
-                            _same_text(t, there, coverage) if k == FIVE else _same_license(t, there))
-                    if enough:
-                        own.append((t.label, t.exact, g["first"], g["last"] + k - 1, share))
-                spans.append([dict(zip(SPAN, s)) for s in sorted(own)])
-            yield pd.DataFrame({"row_key": pdf["row_key"].array, "spans": pd.Series(spans, dtype=object)})
+            found = [[] if votes is None else spans(list(places), list(told), list(votes)) for places, told, votes in zip(pdf["places"], pdf["telling"], pdf["votes"])]
+            yield pdf[["doc_id", "n_words"]].assign(spans=pd.Series(found, index=pdf.index, dtype=object))
 
     keyed = documents.select("doc_id", row_key().alias("row_key"), F.col("text").cast("string").alias("text"))
     runs = (keyed.select("row_key", utf8("text")).mapInPandas(hashes, "row_key long, pairs int, runs array<long>")
@@ -152,8 +164,7 @@ def scan(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTIC
                     .agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("first"), F.max("position").alias("last")))
     needed = F.array(*(F.lit(float(size if t.exact else coverage * size)) for t, (_, size) in zip(templates, sizes)))
     enough = votes.groupBy("row_key", "template").agg(F.sum("n").alias("n"), F.collect_list(F.struct("template", "diagonal", "n", "first", "last")).alias("votes"))
-    candidates = stored(enough.where(F.col("n") >= F.get(needed, F.col("template"))).groupBy("row_key").agg(F.flatten(F.collect_list("votes")).alias("votes")), "licenses")
-    texts = keyed.select("row_key", utf8("text")).join(candidates, "row_key").dropDuplicates(["row_key"])
-    spans = texts.select("row_key", "text", "votes").mapInPandas(verify, f"row_key long, spans {SPANS}")
-    counted = keyed.select("doc_id", "row_key", F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long").alias("n_words"))
-    return counted.join(spans, "row_key", "left").select("doc_id", "n_words", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    candidates = enough.where(F.col("n") >= F.get(needed, F.col("template"))).groupBy("row_key").agg(F.flatten(F.collect_list("votes")).alias("votes"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    told = keyed.select("doc_id", "row_key", utf8("text")).mapInPandas(tell, f"doc_id {kind}, row_key long, n_words long, places array<int>, telling array<string>")
+    return told.join(candidates, "row_key", "left").select("doc_id", "n_words", "places", "telling", "votes").mapInPandas(verify, f"doc_id {kind}, n_words long, spans {SPANS}")
