@@ -67,9 +67,9 @@ def gkg_columns(f: Column) -> list[Column]:
     ]
 
 
-def clean_gkg(feed: DataFrame) -> DataFrame:
-    """Four-column documents table with normalised theme lists."""
-    return _split(feed).select(*gkg_columns(F.col("f")))
+def clean_gkg(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Four-column documents table with normalised theme lists, after the feed columns named in ``keep``."""
+    return _split(feed, keep).select(*(keep or []), *gkg_columns(F.col("f")))
 
 
 def event_columns(f: Column) -> list[Column]:

@@ -7,8 +7,8 @@ indices with built-in expressions; executors fold their rows into partial
 summed by a shuffle on the matrix cell, and only the summed (k+1)-square
 system, bounded by the ranking size, reaches the driver to be solved.
 
-The other models use Spark ML's distributed estimators (linear and logistic
-regression trained with tree aggregation), and the forecast is a plain
+The tone model uses Spark ML's linear regression, the popularity model and the
+tone index are fitted by a few aggregations each, and the forecast is a plain
 exponentially weighted aggregate.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -182,56 +182,116 @@ def mention_tone_model(mentions: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def early_event_features(timed_mentions: DataFrame, hours: int = 6) -> DataFrame:
-    """Per event, what its first ``hours`` of mentions look like."""
-    rows = timed_mentions.where(F.col("GLOBALEVENTID").isNotNull() & F.col("mention_time").isNotNull())
+    """Per event, its first mention time and the mentions and sources of the ``hours`` from then on."""
+    rows = (timed_mentions.where(F.col("GLOBALEVENTID").isNotNull() & F.col("mention_time").isNotNull())
+                          .select("GLOBALEVENTID", "mention_time", "MentionSourceName"))
     first = rows.groupBy("GLOBALEVENTID").agg(F.min("mention_time").alias("first_time"))
     early = (rows.join(first, "GLOBALEVENTID")
-                 .where(F.unix_seconds("mention_time") - F.unix_seconds("first_time") < hours * 3600))
-    return early.groupBy("GLOBALEVENTID").agg(
-        F.count(F.lit(1)).cast("double").alias("early_mentions"),
-        F.count_distinct("MentionSourceName").cast("double").alias("early_sources"),
-        F.count_distinct("MentionIdentifier").cast("double").alias("early_documents"),
-        F.coalesce(F.avg("MentionDocTone"), F.lit(0.0)).alias("early_tone"),
-    )
+                 .where(F.unix_micros("mention_time") - F.unix_micros("first_time") < hours * 3_600_000_000))
+    sources = early.groupBy("GLOBALEVENTID", "first_time", "MentionSourceName").agg(F.count(F.lit(1)).alias("n"))
+    return sources.groupBy("GLOBALEVENTID", "first_time").agg(
+        F.sum("n").alias("early_mentions"), F.count("MentionSourceName").alias("early_sources"))
+
+
+def fit_logistic(rows: DataFrame, inputs: list[Column], label: str, penalty: float = 0.5) -> np.ndarray:
+    """Intercept and weights that minimise the log loss of all ``rows`` plus ``penalty`` times their squares.
+
+    ``rows`` are groups of equal rows, counted in ``n``.  Newton's method: each
+    step is one aggregation of the loss, its gradient and its curvature, a few
+    numbers whatever the size of ``rows``.  A step that does not lower the loss is halved.
+    """
+    x = [F.lit(1.0), *inputs]
+    k, y = len(x), F.col(label).cast("double")
+    cells = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def measure(b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        z = sum((float(w) * c for w, c in zip(b[1:], x[1:])), F.lit(float(b[0])))
+        p = 1 / (1 + F.exp(-z))
+        loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - y * z
+        sums = [loss, *[(p - y) * c for c in x], *[p * (1 - p) * x[i] * x[j] for i, j in cells]]
+        got = [v or 0.0 for v in rows.agg(*[F.sum(F.col("n") * s).alias(f"s{i}") for i, s in enumerate(sums)]).first()]
+        curve = np.eye(k) * 2 * penalty
+        for (i, j), v in zip(cells, got[1 + k:]):
+            curve[i, j] += v
+            curve[j, i] = curve[i, j]
+        return got[0] + penalty * float(b @ b), np.array(got[1:1 + k]) + 2 * penalty * b, curve
+
+    b = np.zeros(k)
+    loss, slope, curve = measure(b)
+    step = np.linalg.solve(curve, slope)
+    while np.abs(step).max() > 1e-10:
+        found = measure(b - step)
+        if found[0] <= loss + 1e-12 * abs(loss):
+            b, (loss, slope, curve) = b - step, found
+            step = np.linalg.solve(curve, slope)
+        else:
+            step = step / 2
+    return b
 
 
 def event_popularity_model(timed_mentions: DataFrame, events: DataFrame, top: DataFrame, hours: int = 6,
-                           holdout_share: float = 0.2) -> DataFrame:
+                           held_out_from: str = "2018-06-01T00:00:00Z") -> DataFrame:
     """Chance that an event reaches the top events, judged from its first hours of mentions.
 
-    ``events`` holds one row per delivered event and ``top`` the top events,
-    which are few: both classes get the same total weight, or the model would
-    call no event popular.  Events are split into training and held-out sets by
-    a hash of their id, so the split is stable across runs; every mentioned
-    event is scored, with NULL when there is no event to learn from.
+    One row per event of ``events`` with a timed mention.  Events first mentioned
+    at ``held_out_from`` or later are scored but not learnt from, so the model is
+    judged on later events than it has seen.  ``top`` holds the top events, which are few.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    reached = top.select("GLOBALEVENTID").distinct().withColumn("label", F.lit(1.0))
-    feats = (early_event_features(timed_mentions, hours).join(events.select("GLOBALEVENTID"), "GLOBALEVENTID")
-             .join(F.broadcast(reached), "GLOBALEVENTID", "left").fillna({"label": 0.0}))
-    feats = feats.withColumn("log_mentions", F.log1p("early_mentions")) \
-                 .withColumn("log_sources", F.log1p("early_sources"))
-    bucket = F.abs(F.xxhash64("GLOBALEVENTID")) % 1000
-    feats = feats.withColumn("holdout", bucket < int(holdout_share * 1000)).checkpoint()
-    cols = ["log_mentions", "log_sources", "early_documents", "early_tone"]
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01,
-                           maxIter=UNTIL_SETTLED, tol=1e-6),
-    ])
-    train = feats.where(~F.col("holdout"))
-    share = train.agg(F.avg("label")).first()[0]
-    found = ("GLOBALEVENTID", "early_mentions", "early_sources", "early_tone")
-    if share is None:
-        unknown = F.lit(None).cast("double")
-        return feats.select(*found, unknown.alias("probability"), unknown.alias("predicted"), "label", "holdout")
-    model = pipe.fit(train.withColumn("weight", F.when(F.col("label") == 1.0, 1.0 - share).otherwise(share)
-                                      if 0 < share < 1 else F.lit(1.0)))
-    scored = model.transform(feats)
-    return scored.select(*found, vector_to_array("probability")[1].alias("probability"),
-                         F.col("prediction").alias("predicted"), "label", "holdout")
+    reached = top.select("GLOBALEVENTID").distinct().withColumn("is_top", F.lit(True))
+    feats = (early_event_features(timed_mentions, hours)
+             .join(events.select("GLOBALEVENTID").distinct(), "GLOBALEVENTID", "left_semi")
+             .join(F.broadcast(reached), "GLOBALEVENTID", "left")
+             .withColumn("is_top", F.coalesce("is_top", F.lit(False)))
+             .withColumn("held_out", F.col("first_time") >= F.lit(held_out_from).cast("timestamp")).checkpoint())
+    inputs = [F.log("early_mentions"), F.log1p("early_sources")]
+    seen = (feats.where(~F.col("held_out")).groupBy("early_mentions", "early_sources", "is_top")
+                 .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    b = [float(w) for w in fit_logistic(seen, inputs, "is_top")]
+    z = F.lit(b[0]) + b[1] * inputs[0] + b[2] * inputs[1]
+    return feats.select("GLOBALEVENTID", "first_time", "early_mentions", "early_sources", "is_top", "held_out",
+                        (1 / (1 + F.exp(-z))).alias("probability"))
+
+
+def world_tone_index(mentions: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """One value per day for the tone of all news, freed of which sources reported that day.
+
+    A mention's expected tone is its day's value plus its source's effect; both
+    minimise the squared errors plus ``penalty`` times the squared effects.
+    The source effects follow from the day values, which leaves one equation per
+    day.  Conjugate gradients solve these: each step is one pass over the
+    mention counts per source and day.  Only vectors with one number per
+    calendar day reach the driver or are broadcast.
+    """
+    spark = mentions.sparkSession
+    cells = (mentions.where(F.col("MentionTimeDate").isNotNull() & F.col("MentionSourceName").isNotNull()
+                            & F.col("MentionDocTone").isNotNull())
+                     .groupBy("MentionSourceName", F.unix_date("MentionTimeDate").alias("day"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.sum("MentionDocTone").alias("tones")).checkpoint())
+    source = Window.partitionBy("MentionSourceName")
+
+    def less_effects(rows: DataFrame, total: str) -> pd.Series:
+        """Per day, ``total`` less the effects that its sources would have if ``total`` were their tones."""
+        effect = F.sum(total).over(source) / (F.sum("n").over(source) + penalty)
+        return (rows.select("day", (F.col(total) - F.col("n") * effect).alias("v"))
+                    .groupBy("day").agg(F.sum("v").alias("v")).toPandas().set_index("day")["v"].sort_index())
+
+    days = cells.groupBy("day").agg(F.sum("n").alias("n"), F.sum("tones").alias("tones")).toPandas().set_index("day").sort_index()
+
+    def applied(values: pd.Series) -> pd.Series:
+        per_day = spark.createDataFrame(values.rename("value").reset_index(), "day int, value double")
+        return less_effects(cells.join(F.broadcast(per_day), "day").withColumn("part", F.col("n") * F.col("value")), "part")
+
+    index = days["tones"] / days["n"]
+    if len(days):
+        rest = less_effects(cells, "tones") - applied(index)
+        towards = rest / days["n"]
+        size = float(rest @ towards)
+        while (rest / days["n"]).abs().max() > 1e-13 * max(1.0, index.abs().max()):
+            image = applied(towards)
+            step = size / float(towards @ image)
+            index, rest = index + step * towards, rest - step * image
+            size, before = float(rest @ (rest / days["n"])), size
+            towards = rest / days["n"] + size / before * towards
+    found = pd.DataFrame({"day": days.index, "mentions": days["n"], "AvgTone": days["tones"] / days["n"], "tone_index": index})
+    return (spark.createDataFrame(found, "day int, mentions long, AvgTone double, tone_index double")
+                 .select(F.date_from_unix_date("day").alias("MentionTimeDate"), "mentions", "AvgTone", "tone_index"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgrid.functions.parsing import theme_pieces
+from newsgrid.functions.parsing import parse_stamp, theme_pieces
 from newsgrid.operators.themes import keep_top, ranked_values
 from newsgrid.schemas import EVENT_COLUMNS
 
@@ -40,7 +40,7 @@ def mention_document_pairs(mentions: DataFrame, documents: DataFrame,
     return m.join(d, m.MentionIdentifier == d.DocumentIdentifier, "inner")
 
 
-def leading_theme_documents(documents: DataFrame, top_themes: DataFrame) -> DataFrame:
+def leading_theme_documents(documents: DataFrame, top_themes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Document rows reduced to their leading-theme occurrences, repeats kept.
 
     The ranking holds at most k values, so it is applied as a literal set that
@@ -54,18 +54,18 @@ def leading_theme_documents(documents: DataFrame, top_themes: DataFrame) -> Data
     leading = ranked_values(top_themes, "Themes")
     lead = F.filter(theme_pieces("Themes"), lambda t: t.isin(leading))
     return (documents.where(F.col("DocumentIdentifier").isNotNull())
-                     .select("DocumentIdentifier", lead.alias("lead")))
+                     .select("DocumentIdentifier", *keep, lead.alias("lead")))
 
 
-def mention_theme_fact(mentions: DataFrame, documents: DataFrame,
-                       top_themes: DataFrame, top_sources: DataFrame) -> DataFrame:
-    """Mention-theme pairs for leading themes in leading sources."""
+def mention_theme_fact(mentions: DataFrame, documents: DataFrame, top_themes: DataFrame, top_sources: DataFrame,
+                       keep_mention: tuple[str, ...] = (), keep_document: tuple[str, ...] = ()) -> DataFrame:
+    """Mention-theme pairs for leading themes in leading sources, with the named further columns of either side."""
     m = (keep_top(mentions, top_sources, "MentionSourceName")
          .where(F.col("MentionIdentifier").isNotNull())
-         .select("MentionIdentifier", "MentionTimeDate", "MentionSourceName", "MentionDocTone"))
-    d = leading_theme_documents(documents, top_themes)
+         .select("MentionIdentifier", "MentionTimeDate", "MentionSourceName", "MentionDocTone", *keep_mention))
+    d = leading_theme_documents(documents, top_themes, keep_document)
     pairs = m.join(d, m.MentionIdentifier == d.DocumentIdentifier, "inner")
-    return pairs.select("MentionTimeDate", "MentionSourceName", "MentionDocTone",
+    return pairs.select("MentionTimeDate", "MentionSourceName", "MentionDocTone", *keep_mention, *keep_document,
                         F.explode("lead").alias("Themes"))
 
 
@@ -84,6 +84,25 @@ def theme_daily_tone(fact: DataFrame) -> DataFrame:
     return fact.groupBy("Themes", "MentionTimeDate").agg(*tone_measures())
 
 
+def arrival_seconds(source_file: str = "source_file") -> Column:
+    """When a feed file arrived, in seconds since 1970: the stamp its name starts with, NULL if that is no time."""
+    return F.unix_seconds(parse_stamp(F.substring(source_file, 1, 14)))
+
+
+def theme_tone_as_known(fact: DataFrame) -> DataFrame:
+    """Daily theme tone from what had arrived when the day ended, beside the final figures.
+
+    ``fact`` also carries ``mention_arrival`` and ``document_arrival`` in seconds
+    since 1970.  A pair was known in time if both its lines had arrived by the
+    midnight (UTC) that ends the mention day; a NULL arrival is never in time.
+    """
+    midnight = (F.unix_date("MentionTimeDate").cast("long") + 1) * 86400
+    in_time = (F.col("mention_arrival") <= midnight) & (F.col("document_arrival") <= midnight)
+    return (fact.where(F.col("MentionTimeDate").isNotNull()).groupBy("Themes", "MentionTimeDate")
+                .agg(F.count_if(in_time).alias("known_count"),
+                     F.avg(F.when(in_time, F.col("MentionDocTone"))).alias("known_AvgTone"), *tone_measures()))
+
+
 def theme_source_daily_tone(fact: DataFrame) -> DataFrame:
     """Mentions and average tone per theme, mention day and source."""
     return (fact.groupBy("Themes", "MentionTimeDate", "MentionSourceName").agg(*tone_measures())

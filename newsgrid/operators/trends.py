@@ -194,3 +194,36 @@ __all__ = [
     "source_tone_bias", "approx_tone_quantiles", "theme_momentum", "theme_tone_trend",
     "tone_distribution",
 ]
+
+
+def theme_tone_drivers(fact: DataFrame) -> DataFrame:
+    """How much each source moved a theme's weekly mean tone away from that of the week before.
+
+    A source moves the mean by what it reports now and by what it no longer
+    reports: its share of this week's distance from last week's mean, less its
+    share of last week's (which sums to nothing over all sources).  A theme's
+    contributions of a week therefore add up to the change.  Each source's week
+    counts twice, as the present and as the past of the next one, so no join
+    of a week with its predecessor is needed; a theme's week holds at most one
+    row per leading source.
+    """
+    days = fact.where(F.col("MentionTimeDate").isNotNull() & F.col("MentionDocTone").isNotNull())
+    weekly = (days.groupBy("Themes", F.trunc("MentionTimeDate", "week").alias("week"), "MentionSourceName")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("MentionDocTone").alias("tones")))
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("tones"))
+    own = F.struct("n", "tones")
+    roles = F.array(F.struct(F.col("week"), own.alias("now"), none.alias("before")),
+                    F.struct(F.date_add("week", 7).alias("week"), none.alias("now"), own.alias("before")))
+    both = (weekly.select("Themes", "MentionSourceName", F.explode(roles).alias("r"))
+                  .groupBy("Themes", F.col("r.week").alias("week"), "MentionSourceName")
+                  .agg(F.sum("r.now.n").alias("mentions"), F.sum("r.now.tones").alias("tones"),
+                       F.sum("r.before.n").alias("old_mentions"), F.sum("r.before.tones").alias("old_tones")))
+    theme_week = Window.partitionBy("Themes", "week")
+    totals = {f"all_{c}": F.sum(c).over(theme_week) for c in ("mentions", "tones", "old_mentions", "old_tones")}
+    past = F.col("all_old_tones") / F.col("all_old_mentions")
+    moved = ((F.col("tones") - past * F.col("mentions")) / F.col("all_mentions")
+             - (F.col("old_tones") - past * F.col("old_mentions")) / F.col("all_old_mentions"))
+    return (both.withColumns(totals).where("all_mentions > 0 AND all_old_mentions > 0")
+                .select("Themes", "week", "MentionSourceName", "mentions",
+                        F.round(F.col("all_tones") / F.col("all_mentions") - past, 9).alias("change"),
+                        F.round(moved, 9).alias("contribution")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,10 @@ def store_clean(df: DataFrame, path: str, partition_by: str | None, mode: str) -
 #: Name of the load that an end-to-end run stores; later periods are stored beside it.
 FIRST_LOAD = "first"
 
+#: The stored clean tables in the order of their loading: their name among ``NewsTables`` and their day column.
+CLEAN_TABLES = {"clean_mentions": ("mentions", "MentionTimeDate"), "clean_gkg": ("documents", "DATE"),
+                "clean_events": ("events", "SQLDATE")}
+
 
 def _paths(out_dir: str) -> dict[str, str]:
     out = out_dir.rstrip("/")
@@ -65,22 +69,22 @@ class StoredTables(NewsTables):
         super().__init__(spark, out_dir)
         self.paths = _paths(out_dir)
 
-    def _clean(self, name: str, schema: StructType, columns: list[str]) -> DataFrame:
-        """Rows of the finished loads only."""
+    def clean(self, name: str, schema: StructType, columns: list[str]) -> DataFrame:
+        """Rows of the finished loads only; ``load`` is a column too."""
         found = self.spark.read.schema(StructType([*schema.fields, StructField("load", StringType())])).parquet(self.paths[name])
         return found.where(F.col("load").isin(finished_loads(self.spark, self.root))).select(*columns)
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return self._clean("clean_mentions", MENTIONS_SCHEMA, MENTION_COLUMNS)
+        return self.clean("clean_mentions", MENTIONS_SCHEMA, MENTION_COLUMNS)
 
     @cached_property
     def documents(self) -> DataFrame:
-        return self._clean("clean_gkg", GKG_SCHEMA, GKG_COLUMNS)
+        return self.clean("clean_gkg", GKG_SCHEMA, GKG_COLUMNS)
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._clean("clean_events", EVENTS_SCHEMA, EVENT_COLUMNS)
+        return self.clean("clean_events", EVENTS_SCHEMA, EVENT_COLUMNS)
 
     @cached_property
     def top_themes(self) -> DataFrame:
@@ -104,14 +108,12 @@ def store_feeds(tables: NewsTables, out_dir: str, load: str = FIRST_LOAD, partit
     until then a repeat starts them anew.
     """
     paths, mode = _paths(out_dir), "overwrite" if load == FIRST_LOAD else "append"
-    feeds = (("clean_mentions", tables.mentions, "MentionTimeDate"), ("clean_gkg", tables.documents, "DATE"),
-             ("clean_events", tables.events, "SQLDATE" if partition_events else None))
-    if load == FIRST_LOAD:
-        for name, df, day in feeds:
-            write_parquet(df.withColumn("load", F.lit(load)), paths[name], partition_by=["load", day] if day else ["load"])
-    else:
-        for name, df, day in feeds:
-            store_clean(df, f"{paths[name]}/load={load}", day, "overwrite")
+    for name, (table, day) in CLEAN_TABLES.items():
+        df, by_day = getattr(tables, table), day if partition_events or name != "clean_events" else None
+        if load == FIRST_LOAD:
+            write_parquet(df.withColumn("load", F.lit(load)), paths[name], partition_by=["load", by_day] if by_day else ["load"])
+        else:
+            store_clean(df, f"{paths[name]}/load={load}", by_day, "overwrite")
     spark = tables.spark
     spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode(mode).parquet(f"{out_dir.rstrip('/')}/loads")
 
@@ -164,6 +166,28 @@ def end_to_end_run(spark: SparkSession, mention_feed: DataFrame, gkg_feed: DataF
     return spark.createDataFrame(counts, "name string, rows bigint")
 
 
+def add_period(spark: SparkSession, delivered: NewsTables, out_dir: str, period: str, partition_events: bool = False) -> None:
+    """Add a period's feeds to the stored clean tables, once.
+
+    A load that stopped half-way left nothing that readers see and can be
+    repeated; repeating a finished one changes nothing.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", period) or period == FIRST_LOAD:
+        raise ValueError(f"not a name for a later period: {period!r}")
+    if period not in finished_loads(spark, out_dir):
+        store_feeds(delivered, out_dir, period, partition_events)
+
+
+def stored_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of each stored clean table per day, and how many of them later periods added."""
+    tables = StoredTables(spark, out_dir)
+    schemas = {"clean_mentions": MENTIONS_SCHEMA, "clean_gkg": GKG_SCHEMA, "clean_events": EVENTS_SCHEMA}
+    counts = [tables.clean(name, schemas[name], [day, "load"]).groupBy(F.lit(name).alias("name"), F.col(day).alias("day"))
+                    .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("load") != FIRST_LOAD).alias("added"))
+              for name, (_, day) in CLEAN_TABLES.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def load_next_period(spark: SparkSession, delivered: NewsTables, out_dir: str, period: str,
                      partition_events: bool = False) -> DataFrame:
     """Add a new period's feeds to the stored clean tables and rebuild the tone reports.
@@ -174,10 +198,7 @@ def load_next_period(spark: SparkSession, delivered: NewsTables, out_dir: str, p
     stored rankings stay as they are, so figures remain comparable between
     periods.  Returns the daily tone per theme and source over all periods stored.
     """
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", period) or period == FIRST_LOAD:
-        raise ValueError(f"not a name for a later period: {period!r}")
-    if period not in finished_loads(spark, out_dir):
-        store_feeds(delivered, out_dir, period, partition_events)
+    add_period(spark, delivered, out_dir, period, partition_events)
     store_results(spark, out_dir)
     return spark.read.parquet(_paths(out_dir)["theme_source_daily_tone"])
 

@@ -204,6 +204,23 @@ def theme_tone_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.theme_tone_trend(_t(spark, root).fact)
 
 
+def theme_tone_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What each source contributed to the weekly change of a leading theme's tone, over the spring feeds."""
+    return trends.theme_tone_drivers(_t(spark, root).spring.fact)
+
+
+def theme_tone_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Daily theme tone of the spring feeds as it was known when each day ended, beside the final figures.
+
+    Themes and sources are those that led the quarter before, as known by then.
+    """
+    t = _t(spark, root)
+    m = clean.mentions_with_time(t.spring.mention_feed, ["source_file"]).withColumn("mention_arrival", tone.arrival_seconds())
+    d = clean.clean_gkg(t.spring.gkg_feed, ["source_file"]).withColumn("document_arrival", tone.arrival_seconds())
+    return tone.theme_tone_as_known(tone.mention_theme_fact(m, d, t.top_themes, t.top_sources,
+                                                            ("mention_arrival",), ("document_arrival",)))
+
+
 def tone_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of mention tone per leading theme in bins of width one."""
     return trends.tone_distribution(_t(spark, root).fact)
@@ -463,9 +480,15 @@ def mention_tone_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_popularity_model(spark: SparkSession, root: str) -> DataFrame:
-    """Chance that an event reaches the top events, from its first hours of mentions."""
+    """Chance that an event of the spring feeds reaches the top events, from its first six hours of mentions."""
+    t = _t(spark, root).spring
+    return models.event_popularity_model(t.timed_mentions, t.events, tone.top_events(t.events, t.mentions))
+
+
+def world_tone_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tone of the world's news over both quarters, freed of which sources reported that day."""
     t = _t(spark, root)
-    return models.event_popularity_model(t.timed_mentions, t.latest_events, tone.top_events(t.events, t.mentions))
+    return models.world_tone_index(t.mentions.unionByName(t.spring.mentions))
 
 
 # Building blocks as jobs over whole tables -------------------------------------

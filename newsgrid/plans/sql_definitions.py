@@ -765,6 +765,46 @@ SELECT nullif(f[2], '') AS raw,
 FROM ef
 """)
 
+# The same rules over the spring feeds; clean mentions and documents also name their source file.
+SPRING_RULES = (CLEANING_RULES.strip().replace("FROM mention_feed", "FROM spring_mention_feed")
+                .replace("FROM gkg_feed", "FROM spring_gkg_feed").replace("FROM event_feed", "FROM spring_event_feed")
+                .replace("\n  FROM mf", ", source_file\n  FROM mf").replace("\n  FROM gf", ", source_file\n  FROM gf"))
+
+THEME_TONE_DRIVERS_SQL = "WITH " + SPRING_RULES + """
+, rows AS (
+  SELECT Themes, CAST(date_trunc('week', MentionTimeDate) AS DATE) AS week, MentionSourceName, MentionDocTone AS tone
+  FROM fact WHERE MentionTimeDate IS NOT NULL AND MentionDocTone IS NOT NULL
+),
+means AS (SELECT Themes, week, avg(tone) AS mean, count(*) AS n FROM rows GROUP BY ALL),
+pairs AS (
+  SELECT a.Themes, a.week, a.mean - b.mean AS change, b.mean AS past, a.n, b.n AS old_n
+  FROM means a JOIN means b ON a.Themes = b.Themes AND b.week = a.week - INTERVAL 7 DAY
+)
+SELECT p.Themes, p.week, r.MentionSourceName, count(*) FILTER (WHERE r.week = p.week) AS mentions,
+       round(any_value(change), 9) AS change,
+       round(coalesce(sum(tone - past) FILTER (WHERE r.week = p.week), 0) / any_value(n)
+             - coalesce(sum(tone - past) FILTER (WHERE r.week < p.week), 0) / any_value(old_n), 9) AS contribution
+FROM pairs p JOIN rows r ON r.Themes = p.Themes AND (r.week = p.week OR r.week = p.week - INTERVAL 7 DAY)
+GROUP BY p.Themes, p.week, r.MentionSourceName
+"""
+
+THEME_TONE_AS_KNOWN_SQL = ("WITH old_themes AS (WITH " + CLEANING_RULES.strip() + " SELECT Themes FROM top_themes), "
+                           "old_sources AS (WITH " + CLEANING_RULES.strip() + " SELECT MentionSourceName FROM top_sources), "
+                           + SPRING_RULES + """
+, pairs AS (
+  SELECT m.MentionTimeDate, m.MentionDocTone AS tone, trim(t, ' ') AS Themes,
+         coalesce(greatest(try_strptime(ms, '%Y%m%d%H%M%S'), try_strptime(ds, '%Y%m%d%H%M%S'))
+                  <= m.MentionTimeDate + INTERVAL 1 DAY
+                  AND try_strptime(ms, '%Y%m%d%H%M%S') IS NOT NULL AND try_strptime(ds, '%Y%m%d%H%M%S') IS NOT NULL, false) AS known
+  FROM (SELECT m.*, m.source_file[1:14] AS ms, g.source_file[1:14] AS ds, unnest(string_split(g.Themes, ';')) AS t
+        FROM clean_mentions m JOIN clean_gkg g ON m.MentionIdentifier = g.DocumentIdentifier
+        WHERE m.MentionSourceName IN (SELECT MentionSourceName FROM old_sources) AND m.MentionTimeDate IS NOT NULL) m
+)
+SELECT Themes, MentionTimeDate, count(*) FILTER (WHERE known) AS known_count, avg(tone) FILTER (WHERE known) AS known_AvgTone,
+       count(*) AS count, avg(tone) AS AvgTone
+FROM pairs WHERE Themes IN (SELECT Themes FROM old_themes) GROUP BY Themes, MentionTimeDate
+""")
+
 SINK_PARQUET_APPEND_SQL = CLEAN_MENTIONS_SQL
 
 SINK_PARQUET_OVERWRITE_SQL = TOP_THEMES_SQL
@@ -808,6 +848,8 @@ SQL_DEFINITIONS = {
     "source_tone_bias": SOURCE_TONE_BIAS_SQL,
     "theme_momentum": THEME_MOMENTUM_SQL,
     "theme_tone_trend": THEME_TONE_TREND_SQL,
+    "theme_tone_drivers": THEME_TONE_DRIVERS_SQL,
+    "theme_tone_as_known": THEME_TONE_AS_KNOWN_SQL,
     "tone_distribution": TONE_DISTRIBUTION_SQL,
     "event_first_report": EVENT_FIRST_REPORT_SQL,
     "mention_lag_daily": MENTION_LAG_DAILY_SQL,

@@ -84,6 +84,12 @@ class NewsTables:
         return tone.theme_daily_tone(self.fact)
 
 
+    @cached_property
+    def spring(self) -> NewsTables:
+        """The same tables over the folder's feeds of the following quarter, ``spring_mention_feed`` and so on."""
+        return FeedTables(self.spark, {name: self.feed(f"spring_{table}") for name, table in FEED_TABLES.items()})
+
+
 class FeedTables(NewsTables):
     """The same tables over feeds that the caller has read: ``mentions``, ``gkg`` and ``events``."""
 
@@ -102,5 +108,10 @@ class DeliveredTables(NewsTables):
         super().__init__(spark, root)
         self.period = period
 
+    @property
+    def spring(self) -> NewsTables:
+        """The folder's own files, whose period the caller chooses."""
+        return self
+
     def feed(self, name: str) -> DataFrame:
         return read_feed_files(self.spark, self.root, f"{self.period}*.{FEED_SUFFIXES[name]}.csv")

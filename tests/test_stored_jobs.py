@@ -249,12 +249,15 @@ def test_a_stopped_period_load_can_be_repeated(spark, scratch):
 
     with pytest.raises(RuntimeError, match="stopped"):
         pipeline.load_next_period(spark, Stopped(spark, feeds), scratch, "next")
-    # What the stopped load left is not visible, and neither a repeat nor a second one doubles rows.
+    # The first table is written, but what the stopped load left is not visible, and neither a repeat nor a second one doubles rows.
+    assert spark.read.parquet(f"{scratch}/clean/mentions").count() == 2
     assert pipeline.StoredTables(spark, scratch).mentions.count() == 1
     for _ in range(2):
         report = pipeline.load_next_period(spark, FeedTables(spark, feeds), scratch, "next")
         assert pipeline.StoredTables(spark, scratch).mentions.count() == 2
         assert [r["count"] for r in report.collect()] == [4]
+        assert {(r["name"], str(r["day"]), r["rows"], r["added"]) for r in pipeline.stored_days(spark, scratch).collect()} == {
+            ("clean_mentions", "2018-01-01", 2, 1), ("clean_gkg", "2018-01-01", 2, 1), ("clean_events", "None", 2, 1)}
     for name in ("first", "a/b", ""):
         with pytest.raises(ValueError):
             pipeline.load_next_period(spark, FeedTables(spark, feeds), scratch, name)
