@@ -1,9 +1,9 @@
 """Packs documents into training sequences along a space-filling curve.
 
 Each document's hashed words are projected to three dimensions and numbered by
-a Hilbert curve.  Spark range-sorts the documents by that number, so that
-neighbours in a sequence use similar words, and every range is cut into
-sequences without gaps.
+a Hilbert curve.  Spark deals the documents to ranges of the curve that hold
+about equally many bytes and sorts each by that number, so that neighbours in a
+sequence use similar words, and every range is cut into sequences without gaps.
 """
 
 from __future__ import annotations
@@ -18,10 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from pyspark.sql.window import Window
 
 from newsgrid.llm.text import WordHashes, mix, stored, utf8, words
 
 DIMENSIONS, BITS = 3, 10
+#: Bytes of text that a range of the curve holds.
+RANGE_BYTES = 16 << 20
+#: The curve is weighed in at most 2**18 cells of this many keys.
+CELL = 1 << 12
 #: Python splits text at these four, the tokenizer does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile(r"(?:\S|[\x1c-\x1f])+")
@@ -54,12 +59,13 @@ def hilbert(points: np.ndarray) -> np.ndarray:
 
 
 def _project(h: np.ndarray) -> np.ndarray:
-    """The words' random directions, summed and scaled to about one standard deviation each."""
+    """The word counts, scaled to unit length so that long texts lie no further out, along random directions."""
     if not len(h):
         return np.zeros(DIMENSIONS)
+    h, n = np.unique(h, return_counts=True)
     h = mix(h)
-    parts = np.array([(h >> np.uint64(16 * i) & np.uint64(0xFFFF)).astype(float).sum() for i in range(DIMENSIONS)])
-    return (parts / 65535 - len(h) / 2) * np.sqrt(12 / len(h))
+    parts = np.array([(h >> np.uint64(16 * i) & np.uint64(0xFFFF)).astype(float) @ n for i in range(DIMENSIONS)])
+    return (parts / 65535 - n.sum() / 2) * np.sqrt(12 / (n @ n))
 
 
 @F.pandas_udf(LongType())
@@ -68,7 +74,7 @@ def curve_key(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     known = WordHashes()
     for texts in batches:
         spread = np.array([_project(known.of(words(t))) for t in texts]).reshape(-1, DIMENSIONS)
-        yield pd.Series(hilbert(((np.tanh(spread / 4) + 1) / 2 * ((1 << BITS) - 1)).round()))
+        yield pd.Series(hilbert(((np.tanh(spread / 2) + 1) / 2 * ((1 << BITS) - 1)).round()))
 
 
 class _Tokens(dict):
@@ -116,8 +122,9 @@ def pack(documents: DataFrame, tokenizer_path: str, length: int = 2048, end_id:
     and that drops white space and splits letters from other characters, so a
     text may be tokenised word by word.
     Documents are cut where a sequence is full.  Only the last sequence of each
-    sorted range is shorter than ``length`` and needs padding.  Equal texts share
-    a curve key; a hash of the id spreads them over several ranges.
+    range is shorter than ``length`` and needs padding.  A crowded cell of the
+    curve, such as that of many equal texts, is dealt to several ranges by a
+    hash of the id.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, end = _Tokens(tokenizer_path), np.array([end_id], "<u4").tobytes()
@@ -136,8 +143,22 @@ def pack(documents: DataFrame, tokenizer_path: str, length: int = 2048, end_id:
             yield pd.DataFrame(rows, columns=["doc_id", *(x.split()[0] for x in PIECE.split(", "))])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    # Stored, as Spark reads the keys once to choose the ranges and again to deal the documents out.
-    keyed = stored(documents.select("doc_id", F.col("text").cast("string").alias("text"), curve_key(utf8("text")).alias("key")), "curve")
-    order = [F.col("key"), F.xxhash64("doc_id")]
-    return (keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-                 .mapInPandas(cut, f"doc_id {kind}, {PIECE}"))
+    # Stored, as the keys are read once to weigh the curve and again to deal the documents out.
+    keyed = stored(documents.select("doc_id", F.col("text").cast("string").alias("text"), curve_key(utf8("text")).alias("key"),
+                                    (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("weight")), "curve")
+    ranges, n = _ranges(keyed)
+    return (ranges.repartitionById(n, F.col("range")).sortWithinPartitions("key", F.xxhash64("doc_id")).select("doc_id", "text")
+                  .mapInPandas(cut, f"doc_id {kind}, {PIECE}"))
+
+
+def _ranges(keyed: DataFrame, size: int = RANGE_BYTES) -> tuple[DataFrame, int]:
+    """Adds the ``range`` of the curve that each row of ``key, weight, doc_id`` belongs to; also the number of ranges."""
+    cells = keyed.groupBy((F.col("key") / CELL).cast("int").alias("cell")).agg(F.sum("weight").alias("held"))
+    total = cells.agg(F.sum("held")).first()[0] or 1
+    n = -(-total // size)
+    before = cells.withColumn("before", F.sum("held").over(Window.orderBy("cell")) - F.col("held"))
+    within = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    place = (F.col("before") + F.col("held") * within) / total
+    # There are at most 2**18 cells, however many documents.
+    dealt = keyed.withColumn("cell", (F.col("key") / CELL).cast("int")).join(F.broadcast(before), "cell")
+    return dealt.withColumn("range", F.least(F.floor(place * n), F.lit(n - 1)).cast("int")), n

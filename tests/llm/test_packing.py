@@ -2,8 +2,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from newsgrid.llm import packing
 from newsgrid.llm.packing import pack
+from newsgrid.llm.text import utf8
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizers")
 
@@ -30,3 +33,14 @@ def test_pieces_join_to_the_whole_token_stream(spark, odd_documents, no_document
         assert sequence["length"].sum() <= 64
     assert pack(no_documents, path).count() == 0
     assert pack(odd_documents, path).where("start = 0").count() == odd_documents.count()
+
+
+def test_ranges_hold_equally_many_bytes(spark):
+    # Made-up texts: a third are copies of one text, some are very long, and all use the same few words.
+    rows = [(i, "same old text " * 20 if i % 3 == 0 else f"word{i % 7} and word{i % 11} " * (4000 if i % 50 == 1 else 15)) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    keyed = documents.select("doc_id", packing.curve_key(utf8("text")).alias("key"), F.octet_length("text").cast("long").alias("weight"))
+    ranges, n = packing._ranges(keyed, 300_000)
+    held = [r[0] for r in ranges.groupBy("range").agg(F.sum("weight")).select("sum(weight)").collect()]
+    assert n > 10 and ranges.count() == 3000
+    assert max(held) < 2.5 * sum(held) / n

@@ -41,3 +41,35 @@ def test_longest_fitting_rule_decides(spark):
         4: ("a.org", "/1", None, "allow"), 9: ("example.com", "/de/", "example.com/de/", "block"), 10: ("", "", None, "allow"),
         11: ("notnet", "", None, "allow"), 12: ("x.org", "", None, "block"), 13: ("x.org", "/fr/", "org/fr/", "allow")}
     assert url_reputation.judge(pages(spark).where("page_id < 0"), outcomes, rules).count() == 0
+
+
+def levels(df):
+    return {r["host"]: (r["domain"], r["suffix"]) for r in df.collect()}
+
+
+def test_registered_domains(spark):
+    hosts = spark.createDataFrame([(h,) for h in (
+        "a.b.example.co.uk", "example.co.uk:8080", "co.uk", "x.y.github.io", "me@www.site.com.", "10.0.0.1:80", "[::1]:80", "localhost", "")], "host string")
+    common = {"a.b.example.co.uk": ("example.co.uk", "co.uk"), "example.co.uk:8080": ("example.co.uk", "co.uk"),
+              "me@www.site.com.": ("site.com", "com"), "10.0.0.1:80": ("10.0.0.1", "ip"), "[::1]:80": ("[::1]", "ip"),
+              "localhost": ("localhost", "localhost"), "": ("", "")}
+    assert levels(url_reputation.with_levels(hosts)) == {**common, "co.uk": ("co.uk", "uk"), "x.y.github.io": ("github.io", "io")}
+    listed = spark.createDataFrame([("uk",), ("co.uk",), ("com",), ("io",), ("github.io",), ("github.io",)], "suffix string")
+    assert levels(url_reputation.with_levels(hosts, listed)) == {**common, "co.uk": ("co.uk", "co.uk"), "x.y.github.io": ("y.github.io", "github.io")}
+
+
+def test_posteriors_at_all_levels(spark):
+    # One page for each of four hosts, so no level shows how much groups differ and every prior counts as ten pages.
+    outcomes = spark.createDataFrame([("a.one.org", True), ("b.two.org", True), ("c.three.com", False), ("d.four.net", False)], "host string, bad boolean")
+    found = {r["host"]: r["bad_rate"] for r in url_reputation.reputation(outcomes.where("host != 'b.two.org'")).collect()}
+    suffix = (1 + 10 / 3) / 11
+    domain = (1 + 10 * suffix) / 11
+    assert abs(found["a.one.org"] - (1 + 10 * domain) / 11) < 1e-12
+    assert abs(found["c.three.com"] - 10 / 11 * 10 / 11 * 10 / 11 / 3) < 1e-12
+
+
+def test_a_bad_host_is_blocked_and_its_good_neighbour_is_not(spark):
+    outcomes = spark.createDataFrame([("bad.site.org", True)] * 60 + [("good.site.org", False)] * 60 + [("few.org", True)]
+                                     + [(f"h{i}.com", False) for i in range(80)], "host string, bad boolean")
+    asked = spark.createDataFrame([(1, "http://bad.site.org/"), (2, "http://good.site.org/"), (3, "http://few.org/")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_reputation.judge(asked, outcomes).collect()} == {1: "block", 2: "allow", 3: "allow"}
