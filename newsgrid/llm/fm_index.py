@@ -8,21 +8,28 @@ positions locate their occurrences, which merge into spans to remove.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgrid.llm.suffixes import suffix_array
 from newsgrid.llm.text import utf8, words
+from newsgrid.plans import storage
 
 #: Each this many text positions, the index keeps one.
 SAMPLE = 8
 SHARD_WORDS = 2_000_000
-BLOCK_BYTES = 64 << 20
+#: Benchmark words that a task searches at a time, and words of an item stored in one row.
+BLOCK_BYTES = 4 << 20
+PIECE_WORDS = 10_000
 
 
 class FMIndex:
@@ -82,26 +89,69 @@ class FMIndex:
 
 @dataclass
 class Phrases:
-    """Windows of a block of benchmark items: their words' numbers, and the windows of each length with their items."""
+    """Windows of a block of benchmark texts: their words' numbers, and the windows of each length with their items.
+
+    Window ``w`` of a length belongs to ``items[first[w]:first[w + 1]]``.
+    """
 
     number: dict[bytes, int]
-    windows: dict[int, tuple[np.ndarray, list[list[str]]]]
+    windows: dict[int, tuple[np.ndarray, list[str | None], np.ndarray]]
     shortest: int
 
 
-def phrases(items: list[tuple[str, bytes]], window: int) -> Phrases:
-    """All runs of ``window`` words of each item; an item of fewer words is one run, an item of none has no run."""
+def phrases(texts: list[tuple[str | None, bytes]], window: int) -> Phrases:
+    """All runs of ``window`` words of each text; a text of fewer words is one run."""
     number: dict[bytes, int] = {}
-    owners: dict[tuple[int, ...], set[str]] = {}
-    for item_id, text in items:
-        ids = [number.setdefault(w, len(number) + 2) for w in words(text)]
-        for i in range(max(len(ids) - window + 1, min(len(ids), 1))):
-            owners.setdefault(tuple(ids[i:i + window]), set()).add(item_id)
-    by_length: dict[int, tuple[np.ndarray, list[list[str]]]] = {}
-    for n in sorted({len(x) for x in owners}):
-        runs = [x for x in owners if len(x) == n]
-        by_length[n] = np.array(runs, np.int64), [sorted(owners[x] - {None}) for x in runs]
-    return Phrases(number, by_length, min(by_length, default=0))
+    found: dict[int, list[tuple[str | None, np.ndarray]]] = {}
+    for item_id, text in texts:
+        ids = np.array([number.setdefault(w, len(number) + 2) for w in text.split(b" ")], np.int64)
+        n = min(window, len(ids))
+        found.setdefault(n, []).append((item_id, np.lib.stride_tricks.sliding_window_view(ids, n)))
+    windows = {}
+    for n, runs in found.items():
+        different, which = np.unique(np.concatenate([r for _, r in runs]), axis=0, return_inverse=True)
+        owner = np.repeat(np.arange(len(runs)), [len(r) for _, r in runs])[np.argsort(which, kind="stable")]
+        first = np.concatenate([[0], np.cumsum(np.bincount(which))])
+        windows[n] = different, [runs[i][0] for i in owner.tolist()], first
+    return Phrases(number, windows, min(windows, default=0))
+
+
+def store_benchmark(benchmark: DataFrame, window: int) -> list[str]:
+    """Writes the words of all items to the shared folder and returns the files' addresses.
+
+    Long items are cut into pieces that overlap by ``window - 1`` words, so that
+    each window lies in one piece.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for item_id, data in zip(pdf["item_id"], pdf["text"]):
+                found = words(data)
+                starts = range(0, max(len(found) - window + 1, min(len(found), 1)), PIECE_WORDS)
+                yield pd.DataFrame({"item_id": [item_id] * len(starts),
+                                    "words": [b" ".join(found[i:i + PIECE_WORDS + window - 1]) for i in starts]}, dtype=object)
+
+    path = storage.new_run_dir(benchmark.sparkSession, "benchmark")
+    schema = "item_id string, words binary"
+    (benchmark.select(F.col("item_id").cast("string"), utf8("text")).mapInPandas(cut, schema)
+              .write.option("parquet.block.size", BLOCK_BYTES).parquet(path))
+    return benchmark.sparkSession.read.schema(schema).parquet(path).inputFiles()
+
+
+def stored_phrases(files: list[str], window: int, block_bytes: int) -> Iterator[Phrases]:
+    """The stored benchmark in blocks of about ``block_bytes``, each read when it is asked for."""
+    rows, size = [], 0
+    for address in files:
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+        with system.open_input_file(path) as file:
+            for batch in ParquetFile(file).iter_batches(batch_size=16):
+                for row in batch.to_pylist():
+                    rows.append((row["item_id"], row["words"]))
+                    size += len(row["words"])
+                    if size >= block_bytes:
+                        yield phrases(rows, window)
+                        rows, size = [], 0
+    if rows:
+        yield phrases(rows, window)
 
 
 def _search_shard(docs: list[np.ndarray], p: Phrases) -> tuple[list[list[tuple[int, int]]], list[set[str]]]:
@@ -122,13 +172,13 @@ def _search_shard(docs: list[np.ndarray], p: Phrases) -> tuple[list[list[tuple[i
     origin = np.repeat(gaps[long] + 1 - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
     index = FMIndex(np.maximum(text[origin], 1))
     inside = np.zeros(len(text) + 1, np.int64)
-    for n, (runs, owners) in p.windows.items():
+    for n, (runs, owners, first) in p.windows.items():
         which, at = index.search(runs)
         at = origin[at]
         np.add.at(inside, at, 1)
         np.add.at(inside, at + n, -1)
         for w, d in set(zip(which.tolist(), (np.searchsorted(starts, at, side="right") - 1).tolist())):
-            items[d].update(owners[w])
+            items[d].update(owners[first[w]:first[w + 1]])
     hit = np.concatenate([[False], np.cumsum(inside) > 0])
     turns = np.flatnonzero(hit[1:] != hit[:-1])
     for a, b in turns.reshape(-1, 2):
@@ -137,36 +187,40 @@ def _search_shard(docs: list[np.ndarray], p: Phrases) -> tuple[list[list[tuple[i
     return spans, items
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13,
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, n_words, spans, item_ids`` for every row of ``doc_id, text``.
 
     ``spans`` are word ranges (start, end) inside occurrences of a benchmark
     window, merged where they touch; ``item_ids`` are the benchmark items of
     those windows as text.  Null and wordless texts have neither, nor do null
-    and wordless items.  The benchmark is searched in blocks of at most
-    64 MiB, one pass over the documents for all blocks.
+    and wordless items.  Tasks read the benchmark from the session's shared
+    folder, which must be of a kind that pyarrow opens too (local or mounted,
+    HDFS, S3, GCS, ABFS), and hold one block of
+    about ``block_bytes`` of it at a time.
     """
-    blocks, rows, size = [], [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), utf8("text")).where("text is not null").toLocalIterator():
-        if rows and size + len(text) > BLOCK_BYTES:
-            blocks.append(phrases(rows, window))
-            rows, size = [], 0
-        rows.append((item_id, bytes(text)))
-        size += len(text)
-    blocks.append(phrases(rows, window))
-
-    def search(keys: list, texts: list[list[bytes]]) -> pd.DataFrame:
+    files = store_benchmark(benchmark, window)
+
+    def blocks() -> Iterator[Phrases]:
+        return stored_phrases(files, window, block_bytes)
+
+    def search(keys: list, texts: list[list[bytes]], benchmark_blocks: Iterable[Phrases]) -> pd.DataFrame:
         spans: list[list[tuple[int, int]]] = [[] for _ in keys]
-        items: list[set[str]] = [set() for _ in keys]
-        for p in blocks:
+        items: list[set[str | None]] = [set() for _ in keys]
+        for p in benchmark_blocks:
             numbered = [np.fromiter((p.number.get(w, 0) for w in t), np.int64, len(t)) for t in texts]
             for k, (s, i) in enumerate(zip(*_search_shard(numbered, p))):
                 spans[k] += s
                 items[k] |= i
         return pd.DataFrame({"doc_id": keys, "n_words": [len(t) for t in texts], "spans": [merged(s) for s in spans],
-                             "item_ids": [sorted(i) for i in items]})
+                             "item_ids": [sorted(i - {None}) for i in items]})
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A benchmark of a single block is read once for all shards of the task.
+        held = list(islice(blocks(), 2))
+        several = len(held) > 1
+        if several:
+            held.clear()
         keys, texts, total = [], [], 0
         for pdf in batches:
             for key, data in zip(pdf["doc_id"], pdf["text"]):
@@ -175,10 +229,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13)
                 texts.append(found)
                 total += len(found)
                 if total >= SHARD_WORDS:
-                    yield search(keys, texts)
+                    yield search(keys, texts, blocks() if several else held)
                     keys, texts, total = [], [], 0
         if keys:
-            yield search(keys, texts)
+            yield search(keys, texts, blocks() if several else held)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", utf8("text")).mapInPandas(

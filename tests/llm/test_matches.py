@@ -102,7 +102,8 @@ def test_one_document_of_each_class_stays(odd_documents, no_documents):
 def test_benchmark_passages_match_a_plain_search(spark, odd_documents, no_documents):
     texts = {r["doc_id"]: r["text"] for r in odd_documents.where("doc_id in (2, 3, 16)").collect()}
     items = [("a", " ".join(texts[3].split()[70:100]).upper()), ("b", "One"), ("c", None), ("d", "!!"), ("e", texts[2]),
-             ("f", " ".join(texts[16].split()[29_900:29_915])), ("f2", "never seen here"), ("g", "12 34"), ("a", "one")]
+             ("f", " ".join(texts[16].split()[29_900:29_915])), ("f2", "never seen here"), ("g", "12 34"), ("a", "one"),
+             (None, texts[3]), ("long", texts[16])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
 
     expected = []
@@ -115,11 +116,12 @@ def test_benchmark_passages_match_a_plain_search(spark, odd_documents, no_docume
             for i in range(len(own) - k + 1 if windows else 0):
                 if tuple(own[i:i + k]) in windows:
                     hit.update(range(i, i + k))
-                    ids.add(item)
+                    ids.update({item} - {None})
         expected.append((key, len(own), sorted(hit), sorted(ids)))
-    found = [(r["doc_id"], r["n_words"], sorted({i for s in r["spans"] for i in range(s["start"], s["end"])}), sorted(r["item_ids"]))
-             for r in fm_index.find_passages(odd_documents, benchmark).collect()]
-    assert sorted(found, key=order) == sorted(expected, key=order)
+    for block_bytes in (fm_index.BLOCK_BYTES, 100):
+        found = [(r["doc_id"], r["n_words"], sorted({i for s in r["spans"] for i in range(s["start"], s["end"])}), sorted(r["item_ids"]))
+                 for r in fm_index.find_passages(odd_documents, benchmark, block_bytes=block_bytes).collect()]
+        assert sorted(found, key=order) == sorted(expected, key=order)
     assert fm_index.find_passages(no_documents, benchmark).count() == 0
     assert fm_index.find_passages(odd_documents, benchmark.where("item_id = 'none'")).where("size(spans) > 0").count() == 0
 
