@@ -30,6 +30,18 @@ def test_archives_give_back_every_page(spark, scratch):
     assert not found
 
 
+def test_full_bitmaps_change_no_record(spark):
+    found = pages(spark).union(pages(spark)).union(spark.range(100, 400).selectExpr("id", "'u'", "string(id % 150)"))
+    headers = warc.resolve_revisits(found)
+    payload = {(r["page_id"], r["html"] or "") for r in found.collect()}
+    for bits in (1, 64, warc.BITS):
+        records = warc.pages_to_write(found, headers, bits).collect()
+        assert len(records) == 2 * len(PAGES) + 300
+        assert all((r["html"] is None) == (r["refers_to"] is not None) for r in records)
+        assert all(r["html"] is None or (r["page_id"], r["html"]) in payload for r in records)
+        assert sorted(r["page_id"] for r in records if r["refers_to"]) == sorted([4, 4, 3, 3, 10, 10, *range(250, 400)])
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = (url_reputation.Rule("block", "net"), url_reputation.Rule("allow", "example.net", "/en/"),
              url_reputation.Rule("block", "example.com", "/de/"), url_reputation.Rule("allow", "org", "/fr/"))
