@@ -31,3 +31,9 @@ def test_only_matching_files_and_folders_of_parts_are_read(spark, scratch, files
     put(scratch, "20190101.gkg.csv", *files, *others)
     found = read_feed_files(spark, scratch, "2018*.gkg.csv").collect()
     assert sorted(map(tuple, found)) == sorted((f"2018010{i}.gkg.csv", name) for i, name in enumerate(files, 1))
+
+
+def test_names_of_source_files_take_no_search_of_the_path_per_line(spark, scratch, capsys):
+    put(scratch, "20180101.gkg.csv")
+    read_feed_files(spark, scratch).explain()
+    assert "regexp" not in capsys.readouterr().out
